@@ -98,13 +98,12 @@ def batch_features(df: DataFrame, day: str, key: str, category: str, flags: Mapp
             (total(F.col("rows") - 1, F.col(key).isNotNull()) / rows).alias("duplicate_rate"),
         )
     )
-    days = df.groupBy(day).agg(F.count("*").alias("day_rows"))
+    counts = df.where(F.col(day).isNotNull()).groupBy(day, category).count()
+    days = counts.groupBy(day).agg(F.sum("count").alias("day_rows"))
     share = F.col("count") / F.col("day_rows")
-    usual_share = F.sum(share).over(Window.partitionBy(category)) / days.select(F.count("*")).scalar()
+    usual_share = F.sum(share).over(Window.partitionBy(category)) / days.select(F.count("day_rows")).scalar()
     mixes = (
-        df.groupBy(day, category)
-        .count()
-        .join(days, day)
+        counts.join(days, day)
         .withColumn("excess", F.greatest(share - usual_share, F.lit(0.0)))
         .groupBy(day)
         .agg(F.round(F.sum("excess"), 12).alias("mix_distance"))

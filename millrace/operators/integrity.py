@@ -14,7 +14,6 @@ from millrace.functions.columns import total
 from millrace.functions.times import MICROS_PER_SECOND, instant, micros_between
 from millrace.operators.cleaning import drop_null_rows
 from millrace.operators.frames import union_all
-from millrace.operators.periods import distinct_days
 
 
 def check_primary_key(df: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
@@ -67,16 +66,15 @@ def check_distribution(df: DataFrame, name: str, expected: DataFrame, tolerance:
     ``expected`` holds categories and their shares. A category that is unlisted, or whose share is not a number from 0
     to 1, is expected not to occur; a listed one is reported even on days that lack it.
     """
-    rows = drop_null_rows(df, [name])
+    counts = drop_null_rows(df, [day, name]).groupBy(day, name).count()
+    day_totals = counts.groupBy(day).agg(F.sum("count").alias("day_rows"))
+    every_day = day_totals.select(F.collect_list(F.when(F.col("day_rows") > 0, F.col(day)))).scalar()
     share = F.col("expected_share")
     planned = expected.toDF(name, "expected_share").select(
-        F.explode(F.lit(distinct_days(rows, day)).cast("array<date>")).alias(day),
-        name,
-        F.when(share.between(0, 1), share).alias("expected_share"),
+        F.explode(every_day).alias(day), name, F.when(share.between(0, 1), share).alias("expected_share")
     )
-    day_totals = rows.groupBy(day).agg(F.count("*").alias("day_rows"))
     return (
-        union_all([rows.groupBy(day, name).count(), planned])
+        union_all([counts, planned])
         .groupBy(day, name)
         .agg(total("count").alias("row_count"), F.coalesce(F.max(share), F.lit(0.0)).alias("expected_share"))
         .join(day_totals, day)

@@ -1,6 +1,6 @@
 """Turning lines of JSON into typed columns. No line, however broken, fails a job here."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +37,16 @@ def with_json_object(lines: DataFrame, name: str, text: Column, object_type: Dat
     return parsed.withColumn(name, F.explode_outer(sole_object(F.col("_envelope")))).drop("_envelope")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Add one column per field of ``schema`` to every row of ``lines``, and two that say what went wrong.
 
     Field names match exactly and a field named twice has its last value. A text field takes any other kind of value
     as its JSON text. A value that does not fit its type is null, is flagged in the struct ``unreadable``, and leaves
     the other fields intact. If ``is_object`` is false, the line is not one JSON object and all its fields are null.
+
+    ``aliases`` maps names that a sender used by mistake to the declared fields they stand in for.
     """
-    parsed, sent, typed = _parse(lines, schema)
+    parsed, sent, typed = _parse(lines, schema, aliases or {})
     unreadable = [(sent[name].isNotNull() & value.isNull()).alias(name) for name, value in typed.items()]
     return parsed.select(
         *lines.columns,
@@ -56,7 +58,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def parse_objects(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the typed fields of those lines that are one JSON object."""
-    parsed, _, typed = _parse(lines, schema)
+    parsed, _, typed = _parse(lines, schema, aliases={})
     objects = parsed.where(F.col("_record").isNotNull())
     return objects.select(*keep, *[value.alias(name) for name, value in typed.items()])
 
@@ -66,16 +68,21 @@ def parse_records(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()
     return parse_lines(lines.where(~is_blank_line()), schema).select(*keep, *map(column, schema.names))
 
 
-def _parse(lines: DataFrame, schema: StructType) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
+def _parse(
+    lines: DataFrame, schema: StructType, aliases: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
     """Parse into types that accept every JSON value. Also gives each field as text and as its declared type."""
-    lenient = [VariantType() if field.dataType == TimestampType() else StringType() for field in schema]
-    by_name = StructType([StructField(field.name, kind) for field, kind in zip(schema, lenient)])
-    by_position = StructType([StructField(f"_{position}", kind) for position, kind in enumerate(lenient)])
-    record = F.col("_record").cast(by_position)
+    declared_as = {**{name: name for name in schema.names}, **aliases}
+    lenient = [VariantType() if schema[name].dataType == TimestampType() else StringType() for name in declared_as.values()]
+    by_name = StructType([StructField(name, kind) for name, kind in zip(declared_as, lenient)])
+
+    # Fields are taken out by position, because Spark would confuse names that differ only in case.
+    record = F.col("_record").cast(StructType([StructField(f"_{slot}", kind) for slot, kind in enumerate(lenient)]))
     sent, typed = {}, {}
-    for declared, slot, stored in zip(schema, by_position, _with_distinct_names(schema)):
-        sent[stored.name] = record[slot.name].try_cast("string")
-        typed[stored.name] = _convert(record[slot.name], declared.dataType).cast(stored.dataType)
+    for declared, stored in zip(schema, _with_distinct_names(schema)):
+        value = F.coalesce(*[record[f"_{slot}"] for slot, name in enumerate(declared_as.values()) if name == declared.name])
+        sent[stored.name] = value.try_cast("string")
+        typed[stored.name] = _convert(value, declared.dataType).cast(stored.dataType)
     return with_json_object(lines, "_record", F.col(LINE), by_name), sent, typed
 
 

@@ -49,6 +49,26 @@ def key_skew(df: DataFrame, key: str, top: int) -> DataFrame:
     )
 
 
+def shuffle_forecast(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """What each task would receive if the rows were shuffled on ``key``, found without shuffling them.
+
+    ``load_ratio`` is a task's rows over an even share. If its ``top_key`` makes up most of them, more partitions will
+    not help and the key has to be salted. Tasks that would stay empty are left out.
+    """
+    heaviest = F.max(F.struct("count", key))
+    return (
+        counts_with_total(df, [key])
+        .groupBy(F.pmod(F.hash(key), F.lit(partitions)).alias("task"))
+        .agg(
+            F.count("*").alias("key_count"),
+            F.sum("count").alias("row_count"),
+            (partitions * F.sum("count") / F.max("total")).alias("load_ratio"),
+            heaviest[key].alias("top_key"),
+            heaviest["count"].alias("top_key_rows"),
+        )
+    )
+
+
 def profile_table(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Rows, nulls, blanks, distinct values and duplicates of each named column, per ``by`` group, in one scan."""
     rows, nulls, distinct = F.col("row_count"), F.col("null_count"), F.col("distinct_count")

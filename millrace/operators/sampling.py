@@ -19,18 +19,16 @@ def sample_per_group(df: DataFrame, by: Sequence[str], size: int, seed: int = 0)
     m - i (Rényi's representation), so the others are never generated. Meant for small sizes.
     """
     copies, fingerprint = F.col("_copies"), F.col("_fingerprint")
-    gaps = (
-        F.when(copies > drawn, -F.log(uniform_of(fingerprint, F.lit(drawn))) / (copies - drawn)) for drawn in range(size)
-    )
+    distinct_rows = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    group_sizes = distinct_rows.groupBy(row_of(by).alias("_group")).agg(F.sum(copies).alias("group_rows"))
+    gaps = (F.when(copies > i, -F.log(uniform_of(fingerprint, F.lit(i))) / (copies - i)) for i in range(size))
     earliest_first = Window.partitionBy(*by).orderBy("_wait", fingerprint)
-    drawn_rows = (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_fingerprint", F.xxhash64(F.lit(seed), F.to_json(row_of(df.columns))))
+    return (
+        distinct_rows.withColumn("_fingerprint", F.xxhash64(F.lit(seed), F.to_json(row_of(df.columns))))
         .withColumn("_wait", F.explode(F.array(*accumulate(gaps))))
         .where(F.col("_wait").isNotNull())
         .withColumn("sample_number", F.row_number().over(earliest_first))
         .where(F.col("sample_number") <= size)
+        .join(group_sizes, row_of(by) == F.col("_group"))
+        .select(*df.columns, "sample_number", "group_rows")
     )
-    group_sizes = df.groupBy(row_of(by).alias("_group")).agg(F.count("*").alias("group_rows"))
-    return drawn_rows.join(group_sizes, row_of(by) == F.col("_group")).select(*df.columns, "sample_number", "group_rows")

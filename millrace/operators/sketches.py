@@ -44,7 +44,7 @@ def distinct_to_date(df: DataFrame, counted: Mapping[str, str], day: str) -> Dat
 def frequent_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Every non-null key on at least ``min_share`` of the keyed rows, and none on less than half of that.
 
-    ``estimated_rows`` is off by at most an eighth of ``min_share`` of ``total_rows``, whatever the order of the rows.
+    ``estimated_rows`` is off by less than a quarter of ``min_share`` of ``total_rows``, whatever the order of the rows.
     """
     error = min_share / 8
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / error)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.feeds import CUSTOMERS
 from millrace.operators.cleaning import add_processed_at, drop_null_rows, require_columns
 from millrace.operators.dedupe import latest_per_key
-from millrace.plans.publish import SOURCE_DATE, merge_into
+from millrace.plans.publish import SOURCE_DATE, Merge
 from millrace.plans.runs import LoadPaths
 from millrace.sources.jsonl import read_json_inferred
 from millrace.sources.landing import LandingZone
@@ -45,4 +45,4 @@ def load_contacts_day(spark: SparkSession, paths: LoadPaths, run_date: date, now
     delivery = LandingZone(spark, paths.landing, CUSTOMERS).delivery(run_date)
     staged = replace_table(snapshot_customer_files(spark, delivery, paths.refined_for(run_date), now), paths.staging)
     contacts = staged.select(*CONTACT_COLUMNS, F.lit(run_date).alias(SOURCE_DATE))
-    return merge_into(VersionedTable(spark, paths.curated), contacts, CUSTOMERS.key, days=[run_date])
+    return Merge(CUSTOMERS.key).apply(VersionedTable(spark, paths.curated), contacts, [run_date])

@@ -35,7 +35,7 @@ from millrace.operators.gate import (
 )
 from millrace.operators.periods import days_to_reprocess, distinct_days, filter_days
 from millrace.operators.profiling import RowCounter
-from millrace.plans.publish import SOURCE_DATE, merge_into, prepare_merge, published_days, with_published_days
+from millrace.plans.publish import SOURCE_DATE, Merge, published_days, with_published_days
 from millrace.plans.runs import LoadPaths, LoadReport, report_days
 from millrace.sources.jsonl import read_json_typed
 from millrace.sources.landing import LandingZone
@@ -124,7 +124,7 @@ def load_customers_day(spark: SparkSession, paths: LoadPaths, run_date: date, no
     refined = refine_customer_files(spark, delivery, paths.refined_for(run_date), run_date, now)
     staging = replace_partitions(refined, paths.staging, "ingestion_date")
     staged = quality_gate(filter_days(staging, "ingestion_date", run_date, run_date), customer_checks())
-    return merge_into(VersionedTable(spark, paths.curated), _publishable(staged), CUSTOMERS.key, days=[run_date])
+    return Merge(CUSTOMERS.key).apply(VersionedTable(spark, paths.curated), _publishable(staged), [run_date])
 
 
 def restage_customers(
@@ -148,7 +148,7 @@ def publish_staged_customers(staged: DataFrame, curated: VersionedTable, expecte
     report = report_days(failed_checks_by_day(staged, customer_checks(), "ingestion_date", expected))
     if report.published:
         passed = _publishable(staged.where(F.col("ingestion_date").isin(report.published)))
-        merge_into(curated, latest_per_key(passed, [CUSTOMERS.key], [SOURCE_DATE]), CUSTOMERS.key, days=report.published)
+        Merge(CUSTOMERS.key).apply(curated, latest_per_key(passed, [CUSTOMERS.key], [SOURCE_DATE]), report.published)
     return report
 
 
@@ -174,7 +174,7 @@ def upsert_newer_customers(staged: DataFrame, curated: VersionedTable, trace: bo
     """Merge staged versions so that ``updated_at`` never moves backwards, whatever order they were delivered in."""
     versions = _publishable(drop_null_rows(staged, [CUSTOMERS.key]))
     newest = latest_per_key(versions, [CUSTOMERS.key], ["updated_at", SOURCE_DATE, "name", "email"])
-    return merge_into(curated, newest, CUSTOMERS.key, newer_by=["updated_at"], trace=trace)
+    return Merge(CUSTOMERS.key, newer_by=["updated_at"], trace=trace).apply(curated, newest)
 
 
 def prepare_catch_up(raw: DataFrame, curated: VersionedTable, last: date | None = None) -> Version | None:
@@ -189,7 +189,7 @@ def prepare_catch_up(raw: DataFrame, curated: VersionedTable, last: date | None
         return None
     versions = clean_customers(raw.where(F.col("batch_date").isin(pending))).drop("country")
     winners = latest_per_key(versions, [CUSTOMERS.key], ["batch_date", *VERSION_ORDER])
-    draft = prepare_merge(curated, _publishable(winners, "batch_date"), CUSTOMERS.key, newer_by=[SOURCE_DATE])
+    draft = Merge(CUSTOMERS.key, newer_by=[SOURCE_DATE]).prepare(curated, _publishable(winners, "batch_date"))
     return with_published_days(draft, pending)
 
 

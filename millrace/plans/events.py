@@ -27,7 +27,7 @@ from millrace.operators.gate import (
     quality_gate,
 )
 from millrace.operators.periods import days_to_reprocess
-from millrace.plans.publish import SOURCE_DATE, merge_into
+from millrace.plans.publish import SOURCE_DATE, Merge
 from millrace.plans.runs import LoadPaths, LoadReport, report_days
 from millrace.session import cached
 from millrace.sources.jsonl import read_json_inferred
@@ -37,8 +37,9 @@ from millrace.sources.versioned import Layout, Version, VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# Which of an event's records wins within a batch. Between batches, the later batch does.
+# Which of an event's records wins: within a batch, and among several batches.
 EVENT_PRECEDENCE = ("event_timestamp", "customer_id", "event_type")
+DELIVERY_PRECEDENCE = (SOURCE_DATE, *EVENT_PRECEDENCE)
 
 BY_EVENT_DAY = Layout("event_date", source="event_timestamp")
 
@@ -79,16 +80,20 @@ def refine_events(raw: DataFrame, now: datetime | None = None) -> DataFrame:
 
 
 def latest_events(batches: DataFrame) -> DataFrame:
-    """Each event's winning record among typed batches, with its ``batch_date``. Records without an id are ignored."""
-    keyed = drop_null_rows(batches.select(*EVENTS.fields, "batch_date"), [EVENTS.key])
-    return latest_per_key(keyed, [EVENTS.key], ["batch_date", *EVENT_PRECEDENCE])
+    """Each event's winning record among typed batches, with its batch as ``source_date``. Null ids are ignored."""
+    keyed = drop_null_rows(batches.select(*EVENTS.fields, F.col("batch_date").alias(SOURCE_DATE)), [EVENTS.key])
+    return latest_per_key(keyed, [EVENTS.key], DELIVERY_PRECEDENCE)
 
 
-def refine_event_files(spark: SparkSession, source: str, output: str, now: datetime | None = None) -> DataFrame:
+def refine_event_files(
+    spark: SparkSession, source: str, output: str, run_date: date, now: datetime | None = None
+) -> DataFrame:
     """Refine JSON-lines files and replace ``output`` with Parquet by event day, marked ``_SUCCESS`` once whole.
 
-    Fails before writing if a required field is in no record. Returns the written rows.
+    Fails before writing if a required field is in no record. Returns the written rows. ``run_date`` only names the run;
+    late events of earlier days are kept.
     """
+    logger.info("Refining the events of %s from %s into %s", run_date, source, output)
     raw = read_json_inferred(spark, source, text_fields=EVENTS.fields)
     return write_partitioned(refine_events(raw, now), output, "event_date")
 
@@ -101,10 +106,10 @@ def load_events_day(spark: SparkSession, paths: LoadPaths, run_date: date, now:
     """
     now = now or datetime.now(UTC)
     delivery = LandingZone(spark, paths.landing, EVENTS).delivery(run_date)
-    refined = refine_event_files(spark, delivery, paths.refined_for(run_date), now)
+    refined = refine_event_files(spark, delivery, paths.refined_for(run_date), run_date, now)
     staged = quality_gate(replace_table(refined, paths.staging), event_checks(now))
     batch = staged.select(*EVENTS.fields, F.lit(run_date).alias(SOURCE_DATE))
-    return _publish(event_table(spark, paths.curated), batch, days=[run_date])
+    return _publish(event_table(spark, paths.curated), batch, Merge(EVENTS.key), [run_date])
 
 
 def backfill_events(
@@ -128,17 +133,16 @@ def backfill_events(
         report = report_days({day: failures.get(day, ["no_marker"]) for day in days})
         if report.published:
             winners = latest_events(staged.where(F.col("batch_date").isin(report.published)))
-            _publish(curated, winners.withColumnRenamed("batch_date", SOURCE_DATE), days=report.published)
+            _publish(curated, winners, Merge(EVENTS.key), report.published)
     return report
 
 
-def upsert_events(curated: VersionedTable, staged: DataFrame, trace: bool = False) -> Version:
-    """Merge staged batches into the curated table without a gate. Repeating it adds and changes nothing."""
-    return _publish(curated, latest_events(staged).drop("batch_date"), trace=trace)
+def upsert_events(staged: DataFrame, curated: VersionedTable, trace: bool = False) -> Version:
+    """Merge staged batches into the curated table without a gate. A day that gets only exact resends keeps its files."""
+    return _publish(curated, latest_events(staged), Merge(EVENTS.key, compared=EVENT_PRECEDENCE, trace=trace))
 
 
-def _publish(curated: VersionedTable, events: DataFrame, days: Sequence[date] = (), trace: bool = False) -> Version:
-    version = merge_into(curated, events, EVENTS.key, trace=trace, days=days)
+def _publish(curated: VersionedTable, events: DataFrame, merge: Merge, days: Sequence[date] = ()) -> Version:
+    version = merge.apply(curated, events, days)
     require_rows(curated.read(version), "The curated events table is empty after the merge")
-    logger.info("Published version %d of %s", version.number, curated.root.path)
     return version

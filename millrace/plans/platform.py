@@ -14,6 +14,7 @@ from millrace.operators.skew import heavy_key_slices
 from millrace.plans.customers import current_customers
 from millrace.plans.enrichment import with_customer_details
 from millrace.plans.events import event_table, latest_events
+from millrace.plans.publish import SOURCE_DATE
 from millrace.plans.quarantine import REASON, customer_key_faults, event_faults
 from millrace.sources.parquet import replace_table
 from millrace.sources.versioned import VersionedTable
@@ -51,7 +52,7 @@ def load_platform(
     customers = _with_sound_key(customer_store.read(customer_draft), CUSTOMERS.key)
 
     # Heavy customers are looked for in the raw rows, which spares deduplicating the events a second time.
-    kept = latest_events(parse_timestamp(judged_events.where(~is_bad), "event_timestamp")).drop("batch_date")
+    kept = latest_events(parse_timestamp(judged_events.where(~is_bad), "event_timestamp")).drop(SOURCE_DATE)
     joined = with_customer_details(kept, customers, ["country"], heavy_key_slices(raw_events, CUSTOMERS.key))
     event_store = event_table(spark, f"{output}/events")
     event_draft = event_store.write(joined)

@@ -1,7 +1,9 @@
 """Merging a batch into a stored table, so that readers see all of it or none."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,61 +19,62 @@ SOURCE_DATE = "source_date"
 _PUBLISHED_DAYS = "published_days"
 
 
-def merge_into(
-    table: VersionedTable,
-    source: DataFrame,
-    key: str,
-    newer_by: Sequence[str] = (),
-    trace: bool = False,
-    days: Iterable[date] = (),
-) -> Version:
-    """``prepare_merge`` and publish the result, recording in the same step that ``days`` are now published."""
-    return table.publish(with_published_days(prepare_merge(table, source, key, newer_by, trace), days))
+@dataclass(frozen=True)
+class Merge:
+    """How a source is merged into a stored table; ``operators.merge.merge_rows`` gives the rules for rows.
 
-
-def prepare_merge(
-    table: VersionedTable, source: DataFrame, key: str, newer_by: Sequence[str] = (), trace: bool = False
-) -> Version:
-    """Write the table as it will be after merging ``source``, but do not publish it. Creates the table if need be.
-
-    The source must have one row per key, and no null key; ``operators.merge.merge_rows`` gives the rules. A table that
-    is not partitioned is rewritten in one join. Of a partitioned one, only partitions that change are.
-
-    With ``trace``, what happened to each source key is kept for ``read_traced``, at the price of also rewriting
-    partitions whose matched rows stay the same.
+    The source must have one row per key, and no null key. A table that is not partitioned is rewritten in one join.
+    Of a partitioned one, only those partitions are in which a row is new or differs in a ``compared`` column, by
+    default in any. With ``trace``, what happened to each source key is kept for ``read_traced``, at the price of
+    rewriting every partition that holds one.
     """
-    base = table.version()
-    if base.partitioned and base.folders:
-        with cached(source):
-            return _merge_partitions(table, base, source, key, newer_by, trace)
-    target = table.read(base).select(*base.schema.names) if base.number else source.limit(0)
-    merged = merge_rows(target, source, key, newer_by).drop(BEFORE)
-    return table.write(merged if trace else merged.drop(ACTION), base)
-
-
-def _merge_partitions(
-    table: VersionedTable, base: Version, source: DataFrame, key: str, newer_by: Sequence[str], trace: bool
-) -> Version:
-    """Narrow down in two steps: to the partitions that hold a source key, then to those in which a row changes."""
-    layout, stored = base.layout, table.read(base)
-
-    def rows_in(labels: list[str]) -> DataFrame:
-        return stored.where(layout.label().isin(labels)).drop(layout.column)
-
-    # An update can move a row, so its old partition may be any. Finding it reads nothing but the key column.
-    holders = layout.add_to(source) if layout.source == key else stored.join(source.select(key), key, "left_semi")
-    matched = merge_rows(rows_in(_distinct(holders, layout.label())), source, key, newer_by, keep_untouched=False)
-    compared = [name for name in source.columns if name != key]
-    with cached(matched if trace else matched.where(is_change(compared)).drop(ACTION)) as changes:
-        homes = [layout.label(layout.partition_of(F.col(layout.source)))]
-        if layout.source != key:
-            before = F.col(BEFORE)
-            homes.append(F.when(before.isNotNull(), layout.label(layout.partition_of(before[layout.source]))))
-        touched = _distinct(changes, F.explode(F.array(*homes)))
-        if not touched:
-            return base.successor()
-        kept = rows_in(touched).join(changes.select(key), key, "left_anti").select(*base.schema.names)
-        return table.write(union_all([kept, changes.drop(BEFORE)]), base, replacing=touched)
+
+    key: str
+    newer_by: Sequence[str] = ()
+    compared: Sequence[str] = ()
+    trace: bool = False
+
+    def apply(self, table: VersionedTable, source: DataFrame, days: Iterable[date] = ()) -> Version:
+        """Merge and publish, recording in the same step that the batch ``days`` are now published."""
+        return table.publish(with_published_days(self.prepare(table, source), days))
+
+    def prepare(self, table: VersionedTable, source: DataFrame) -> Version:
+        """Write the table as it will be after the merge, but do not publish it. The table need not exist yet."""
+        base = table.version()
+        if base.partitioned and base.folders:
+            with cached(source):
+                return self._rewrite_changed_partitions(table, base, source)
+        target = table.read(base).select(*base.schema.names) if base.number else source.limit(0)
+        merged = merge_rows(target, source, self.key, self.newer_by).drop(BEFORE)
+        return table.write(merged if self.trace else merged.drop(ACTION), base)
+
+    def _rewrite_changed_partitions(self, table: VersionedTable, base: Version, source: DataFrame) -> Version:
+        """Narrow down in two steps: to the partitions that hold a source key, then to those in which a row changes."""
+        key, layout, stored = self.key, base.layout, table.read(base)
+
+        def rows_in(labels: list[str]) -> DataFrame:
+            return stored.where(layout.label().isin(labels)).drop(layout.column)
+
+        def home_of(value: Column) -> Column:
+            return layout.label(layout.partition_of(value))
+
+        homes = [home_of(F.col(layout.source))]
+        if layout.source == key:
+            holders = _distinct(source, homes[0])
+        else:
+            # An update can move a row, so its old partition may be any. Finding it reads only the key column.
+            holders = _distinct(stored.join(source.select(key), key, "left_semi"), layout.label())
+            homes.append(F.when(F.col(BEFORE).isNotNull(), home_of(F.col(BEFORE)[layout.source])))
+
+        changes = merge_rows(rows_in(holders), source, key, self.newer_by, keep_untouched=False)
+        if not self.trace:
+            changes = changes.where(is_change(self.compared or source.drop(key).columns)).drop(ACTION)
+        with cached(changes):
+            touched = _distinct(changes, F.explode(F.array(*homes)))
+            if not touched:
+                return base.successor()
+            kept = rows_in(touched).join(changes.select(key), key, "left_anti").select(*base.schema.names)
+            return table.write(union_all([kept, changes.drop(BEFORE)]), base, replacing=touched)
 
 
 def _distinct(df: DataFrame, label: Column) -> list[str]:
@@ -86,10 +89,7 @@ def read_with_source_date(table: VersionedTable) -> DataFrame:
 
 def read_traced(table: VersionedTable, version: Version) -> DataFrame:
     """The rows of a version that a traced merge wrote, with the ``action`` that this merge took on each."""
-    action = F.col(ACTION)
-    if version.partitioned:
-        rewritten = version.changed_since(table.version(version.number - 1))
-        action = F.when(version.layout.label().isin(rewritten), action)
+    action = F.when(_rewritten_between(table.version(version.number - 1), version), F.col(ACTION))
     return table.read(version, [ACTION]).withColumn("action", F.coalesce(action, F.lit(UNTOUCHED))).drop(ACTION)
 
 
@@ -108,11 +108,36 @@ def partition_changes(table: VersionedTable, before: Version, after: Version, ke
 
     Partitions that kept their files are only counted, from the Parquet footers.
     """
-    layout = after.layout
-    rewritten = layout.label().isin(after.changed_since(before)) if before.partitioned else F.lit(True)
+    layout, rewritten = after.layout, _rewritten_between(before, after)
     old, new = table.read(before), table.read(after)
     compared = count_differences(old.where(rewritten), new.where(rewritten), key, [layout.column])
     counted = new.where(~rewritten).groupBy(layout.column)
     counted = counted.agg(F.count("*").alias("rows_before"), F.count("*").alias("rows_after"))
     report = union_all([compared, counted]).fillna(0, ["added", "removed", "altered"])
     return report.withColumn("rewritten", rewritten)
+
+
+def version_history(table: VersionedTable, key: str, since: int = 1) -> DataFrame:
+    """What each version after ``since`` did: the keys it added, removed and altered, and the last day it reflects.
+
+    Of a partitioned table, only the partitions that a version rewrote are compared.
+    """
+    versions = [table.version(number) for number in table.version_numbers() if number >= since]
+    if len(versions) < 2:
+        raise ValueError(f"{table.root.path} has no version after {since}")
+    steps = []
+    for before, after in pairwise(versions):
+        rewritten = _rewritten_between(before, after)
+        counts = count_differences(table.read(before).where(rewritten), table.read(after).where(rewritten), key)
+        last_day = F.lit(max(published_days(after), default=None)).cast("date")
+        steps.append(
+            counts.select(F.lit(after.number).alias("version"), last_day.alias("last_day"), "added", "removed", "altered")
+        )
+    return union_all(steps)
+
+
+def _rewritten_between(before: Version, after: Version) -> Column:
+    """True for rows of the partitions whose files differ between two versions."""
+    if before.partitioned and after.partitioned:
+        return after.layout.label().isin(after.changed_since(before))
+    return F.lit(before.folders != after.folders)

@@ -1,6 +1,6 @@
 """Setting bad lines aside with a reason, so that a few of them neither fail a load nor vanish unnoticed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.feeds import CUSTOMERS, EVENT_ESSENTIALS, EVENTS
-from millrace.functions.columns import first_match
+from millrace.functions.columns import first_match, total
 from millrace.functions.times import instant, iso_timestamp
 from millrace.operators.cleaning import parse_timestamp
 from millrace.operators.parsing import IS_OBJECT, LINE, UNREADABLE, parse_lines
 from millrace.plans.customers import normalize_customers
-from millrace.sources.parquet import read_parquet
+from millrace.sources.parquet import read_parquet, write_parquet
 
 REASON = "reason"
 
@@ -46,24 +46,56 @@ def customer_key_faults() -> dict[str, Column]:
     return {"null_key": F.col(CUSTOMERS.key).isNull(), "blank_key": F.trim(CUSTOMERS.key) == ""}
 
 
-def quarantine_event_lines(lines: DataFrame, output: str, now: datetime | None = None) -> Routed:
-    """Replace ``output`` with the typed valid events, in ``route=valid``, and the rest, in ``route=quarantine``."""
+def judge_event_lines(
+    lines: DataFrame, now: datetime | None = None, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Every line with its typed event fields and the ``reason`` to quarantine it, which is null if it is valid."""
     reason = first_match({"malformed": ~F.col(IS_OBJECT), **event_faults(now)})
-    judged = parse_lines(lines, EVENTS.schema).withColumn(REASON, reason)
-    return _write_routed(parse_timestamp(judged, "event_timestamp"), lines.columns, EVENTS.fields, output)
+    return parse_timestamp(parse_lines(lines, EVENTS.schema, aliases).withColumn(REASON, reason), "event_timestamp")
 
 
-def quarantine_customer_lines(lines: DataFrame, output: str) -> Routed:
-    """Replace ``output`` with the cleaned valid customers, in ``route=valid``, and the rest, in ``route=quarantine``."""
+def judge_customer_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Every line with its cleaned customer fields and the ``reason`` to quarantine it, which is null if it is valid."""
     bad_time = F.col(UNREADABLE)["updated_at"]
     reason = first_match({"malformed": ~F.col(IS_OBJECT), **customer_key_faults(), "bad_timestamp": bad_time})
-    judged = normalize_customers(parse_lines(lines, CUSTOMERS.schema)).withColumn(REASON, reason)
-    return _write_routed(judged, lines.columns, CUSTOMERS.fields, output)
+    return normalize_customers(parse_lines(lines, CUSTOMERS.schema, aliases)).withColumn(REASON, reason)
+
+
+def quarantine_event_lines(
+    lines: DataFrame, output: str, now: datetime | None = None, aliases: Mapping[str, str] | None = None
+) -> Routed:
+    """Replace ``output`` with the typed valid events, in ``route=valid``, and the rest, in ``route=quarantine``.
+
+    To recover lines whose sender misnamed a field, pass an earlier quarantine as ``lines``, with ``aliases``.
+    """
+    return _write_routed(judge_event_lines(lines, now, aliases), lines.columns, EVENTS.fields, output)
+
+
+def quarantine_customer_lines(lines: DataFrame, output: str, aliases: Mapping[str, str] | None = None) -> Routed:
+    """``quarantine_event_lines`` for customer lines. The valid ones are also cleaned."""
+    return _write_routed(judge_customer_lines(lines, aliases), lines.columns, CUSTOMERS.fields, output)
+
+
+def check_quarantine_budget(judged: DataFrame, max_percent: float) -> DataFrame:
+    """Per batch, whether its bad lines are few enough to be set aside, or so many that the delivery is at fault."""
+    is_bad = F.col(REASON).isNotNull()
+    commonest = F.min(F.when(is_bad, F.struct(-F.col("count"), REASON)))
+    return (
+        judged.groupBy("batch_date", REASON)
+        .count()
+        .groupBy("batch_date")
+        .agg(
+            total("count").alias("line_count"),
+            total("count", is_bad).alias("bad_lines"),
+            commonest[REASON].alias("top_reason"),
+        )
+        .withColumn("passed", 100 * F.col("bad_lines") <= max_percent * F.col("line_count"))
+    )
 
 
 def _write_routed(judged: DataFrame, line_columns: Sequence[str], fields: Sequence[str], output: str) -> Routed:
     """Both outputs are partitions of one write, so each line is parsed once and they are always replaced together."""
-    place = [name for name in line_columns if name != LINE]
+    place = [name for name in line_columns if name not in (LINE, REASON)]
     is_valid = F.col(REASON).isNull()
     routed = judged.select(
         *place,
@@ -72,7 +104,7 @@ def _write_routed(judged: DataFrame, line_columns: Sequence[str], fields: Sequen
         REASON,
         F.when(is_valid, "valid").otherwise("quarantine").alias("route"),
     )
-    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(output)
+    write_parquet(routed, output, by=["route"], overwrite="static")
     written = read_parquet(judged.sparkSession, output, routed.schema)
     return Routed(
         valid=written.where(F.col("route") == "valid").select(*place, *fields),

@@ -21,10 +21,9 @@ from millrace.plans.enrichment import (
     with_customer_version,
 )
 from millrace.queries import sql_parts as sql
+from millrace.queries.defaults import WEEK_ENDS
 from millrace.sources.dataset import Dataset
 
-_SNAPSHOT_DAYS = (date(2026, 9, 7), date(2026, 9, 14), date(2026, 9, 21))
-
 
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the current customers per country and in total, from one cleaned snapshot."""
@@ -91,14 +90,14 @@ FROM {sql.CURATED_EVENTS} LEFT JOIN curated_customers c USING (customer_id) GROU
 """
 
 
-def customers_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = _SNAPSHOT_DAYS) -> DataFrame:
+def customers_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = WEEK_ENDS) -> DataFrame:
     """Reproduce past customer snapshots from the raw feed, using only what had been delivered by each day."""
     versions = clean_customers(Dataset(spark, data_dir)["raw_customers"]).select(*CUSTOMERS.fields, "seq", "batch_date")
     return snapshots_as_of(versions, CUSTOMERS.key, VERSION_ORDER, "batch_date", days)
 
 
 _DELIVERED_BY_SNAPSHOT_DAY = f"""{sql.cleaned(sql.RAW_CUSTOMERS)}
-    JOIN (SELECT unnest({list(map(str, _SNAPSHOT_DAYS))})::DATE AS as_of_date) ON batch_date <= as_of_date"""
+    JOIN (SELECT unnest({list(map(str, WEEK_ENDS))})::DATE AS as_of_date) ON batch_date <= as_of_date"""
 
 CUSTOMERS_AS_OF_SQL = f"""
 SELECT as_of_date, {sql.CUSTOMER}, seq

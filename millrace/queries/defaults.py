@@ -6,3 +6,6 @@ from datetime import UTC, date, datetime
 FIRST_DAY = date(2026, 9, 1)
 LAST_DAY = date(2026, 9, 27)
 CLOCK = datetime(2026, 9, 28, 2, tzinfo=UTC)
+
+# The last days of the weeks that the raw tables cover.
+WEEK_ENDS = (date(2026, 9, 7), date(2026, 9, 14), date(2026, 9, 21))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.feeds import EVENTS
-from millrace.functions.columns import first_match
+from millrace.functions.columns import any_of, first_match
 from millrace.functions.times import MICROS_PER_SECOND, micros_between, utc_day
 from millrace.operators.baselines import batch_features, hourly_volume_forecast, score_batches
 from millrace.operators.cleaning import drop_null_rows
@@ -46,10 +46,11 @@ def approx_published_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_events_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
     """Draw a small, repeatable random sample of the rejected raw events of each day and reason, for investigation."""
-    raw = Dataset(spark, data_dir)["raw_events"]
-    judged = raw.select("batch_date", first_match(missing_essentials()).alias(REASON), *EVENTS.fields)
-    drawn = sample_per_group(drop_null_rows(judged, [REASON]), ["batch_date", REASON], size, seed)
-    return drawn.select("batch_date", REASON, "sample_number", F.col("group_rows").alias("rejected_rows"), *EVENTS.fields)
+    faults = missing_essentials()
+    rejected = Dataset(spark, data_dir)["raw_events"].where(any_of(faults.values()))
+    judged = rejected.select("batch_date", first_match(faults).alias(REASON), *EVENTS.fields)
+    drawn = sample_per_group(judged, ["batch_date", REASON], size, seed).withColumnRenamed("group_rows", "rejected_rows")
+    return drawn.select("batch_date", REASON, "sample_number", "rejected_rows", *EVENTS.fields)
 
 
 def expected_hourly_volume(

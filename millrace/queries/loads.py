@@ -1,5 +1,6 @@
 """Whole loads, from delivered data to curated tables: daily runs, backfills and recovery after a stop."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,10 @@ from millrace.plans.customers import (
 )
 from millrace.plans.events import backfill_events, load_events_day
 from millrace.plans.platform import load_platform
-from millrace.plans.publish import SOURCE_DATE, read_with_source_date
+from millrace.plans.publish import SOURCE_DATE, read_with_source_date, version_history
 from millrace.plans.runs import LoadPaths, load_each_day
 from millrace.queries import sql_parts as sql
-from millrace.queries.defaults import CLOCK
+from millrace.queries.defaults import CLOCK, WEEK_ENDS
 from millrace.queries.inputs import curated_customers, curated_events, landed_customers, landed_events
 from millrace.sources.dataset import Dataset
 from millrace.sources.versioned import VersionedTable
@@ -139,6 +140,19 @@ SELECT 'resumed', * FROM {sql.merged_customers(_replayed_customers())}
 """
 
 
+def customers_version_history(spark: SparkSession, data_dir: str, week_ends: Sequence[date] = WEEK_ENDS) -> DataFrame:
+    """Rehearse a rollback: publish the raw customers week by week, then undo the last load.
+
+    Shows what each published version added, removed and altered. A week without batches publishes nothing.
+    """
+    data = Dataset(spark, data_dir)
+    curated = curated_customers(data, new_workspace(spark, "customers-history"))
+    for last in week_ends:
+        catch_up_customers(data["raw_customers"], curated, last)
+    curated.restore(max(curated.version().number - 1, 1))
+    return version_history(curated, CUSTOMERS.key)
+
+
 def customer_platform_load(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Load both raw feeds end to end into new tables; shows the published events with their customer's country."""
     data = Dataset(spark, data_dir)

@@ -1,10 +1,11 @@
 """From staging to the curated tables: the kinds of merge, a dry run, and repairs to staging itself."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.feeds import CUSTOMERS, EVENTS
+from millrace.feeds import CUSTOMERS, EVENTS, Feed
 from millrace.operators.merge import preview_merges
 from millrace.plans.customers import (
     PUBLISHED_COLUMNS,
@@ -26,7 +27,7 @@ def events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all staged events into the curated table by id; shows the table with the action taken on each row."""
     data = Dataset(spark, data_dir)
     curated = curated_events(data, new_workspace(spark, "events-upsert"))
-    version = upsert_events(curated, data["staging_events"], trace=True)
+    version = upsert_events(data["staging_events"], curated, trace=True)
     return read_traced(curated, version).select(*EVENTS.fields, "action")
 
 
@@ -41,7 +42,7 @@ def events_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     curated = event_table(spark, new_workspace(spark, "events-refresh"))
     before = curated.overwrite(data["curated_events"])
-    after = upsert_events(curated, data["staging_events"])
+    after = upsert_events(data["staging_events"], curated)
     return partition_changes(curated, before, after, EVENTS.key)
 
 
@@ -115,29 +116,36 @@ def customers_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_merges(data["curated_customers"], staged, CUSTOMERS.key, "ingestion_date", "updated_at")
 
 
-CUSTOMERS_MERGE_PREVIEW_SQL = f"""
-WITH staged AS (
-    SELECT *, count(*) OVER (PARTITION BY ingestion_date, customer_id) AS copies FROM {sql.STAGING_CUSTOMERS}
-), outcomes AS (
-    SELECT ingestion_date, customer_id,
-           CASE WHEN customer_id IS NULL THEN 'null' WHEN copies > 1 THEN 'ambiguous'
-                WHEN t.customer_id IS NULL THEN 'insert'
-                WHEN (s.name, s.email, s.updated_at) IS NOT DISTINCT FROM (t.name, t.email, t.updated_at) THEN 'same'
-                ELSE 'update' END AS outcome,
-           s.updated_at < t.updated_at AS older,
-           s.name IS NULL AND t.name IS NOT NULL OR s.email IS NULL AND t.email IS NOT NULL
-               OR s.updated_at IS NULL AND t.updated_at IS NOT NULL AS erases
-    FROM staged s LEFT JOIN {sql.CURATED_CUSTOMERS} t USING (customer_id)
+def events_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run: count the events of each staged batch that are new, already published, or corrections."""
+    data = Dataset(spark, data_dir)
+    staged = data["staging_events"].select(*EVENTS.fields, "batch_date")
+    return preview_merges(data["curated_events"], staged, EVENTS.key, "batch_date", "event_timestamp")
+
+
+def _merge_preview(feed: Feed, day: str, values: Sequence[str]) -> str:
+    same = " AND ".join(f"s.{name} IS NOT DISTINCT FROM t.{name}" for name in values)
+    erases = " OR ".join(f"s.{name} IS NULL AND t.{name} IS NOT NULL" for name in values)
+    return f"""
+WITH outcomes AS (
+    SELECT {day}, {feed.key} AS id, s.{feed.time_field} < t.{feed.time_field} AS older, {erases} AS erases,
+           CASE WHEN id IS NULL THEN 'null' WHEN count(*) OVER (PARTITION BY {day}, {feed.key}) > 1 THEN 'ambiguous'
+                WHEN t.{feed.key} IS NULL THEN 'insert' WHEN {same} THEN 'same' ELSE 'update' END AS outcome
+    FROM staging_{feed.name} s LEFT JOIN curated_{feed.name} t USING ({feed.key})
 )
-SELECT ingestion_date, count(*) FILTER (outcome = 'null') AS null_key_rows,
-       count(DISTINCT customer_id) FILTER (outcome = 'ambiguous') AS ambiguous_ids,
+SELECT {day}, count(*) FILTER (outcome = 'null') AS null_key_rows,
+       count(DISTINCT id) FILTER (outcome = 'ambiguous') AS ambiguous_ids,
        count(*) FILTER (outcome = 'insert') AS inserts, count(*) FILTER (outcome = 'same') AS unchanged,
        count(*) FILTER (outcome = 'update') AS updates, count(*) FILTER (outcome = 'update' AND older) AS rollbacks,
        count(*) FILTER (outcome = 'update' AND erases) AS erasures
-FROM outcomes GROUP BY ingestion_date
+FROM outcomes GROUP BY {day}
 """
 
 
+CUSTOMERS_MERGE_PREVIEW_SQL = _merge_preview(CUSTOMERS, "ingestion_date", ["name", "email", "updated_at"])
+EVENTS_MERGE_PREVIEW_SQL = _merge_preview(EVENTS, "batch_date", ["customer_id", "event_type", "event_timestamp"])
+
+
 def staging_date_reload(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = date(2026, 9, 3), now: datetime = CLOCK
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from millrace.functions.times import utc_day
 from millrace.operators.cleaning import parse_timestamp
 from millrace.operators.frames import union_labelled
 from millrace.operators.periods import late_days
-from millrace.operators.profiling import key_balance, key_skew, profile_table, volume_trend
+from millrace.operators.profiling import key_balance, key_skew, profile_table, shuffle_forecast, volume_trend
 from millrace.plans.accounting import account_for_customers, account_for_events, resent_events
 from millrace.queries import sql_parts as sql
 from millrace.queries.defaults import CLOCK
@@ -136,6 +136,11 @@ WINDOW ranking AS (ORDER BY event_rows DESC, customer_id NULLS FIRST) QUALIFY ke
 """
 
 
+def shuffle_skew_forecast(spark: SparkSession, data_dir: str, partitions: int = 200) -> DataFrame:
+    """Predict which tasks would straggle in a shuffle of the raw events by customer, and because of whom."""
+    return shuffle_forecast(Dataset(spark, data_dir)["raw_events"], "customer_id", partitions)
+
+
 def partition_key_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare candidate partition keys for events by how evenly each would divide the rows."""
     candidates = {name: F.col(name) for name in ("event_id", "customer_id", "event_type", "batch_date")}

@@ -166,19 +166,32 @@ def distribution_check(spark: SparkSession, data_dir: str, tolerance: float = 0.
     return check_distribution(data["staging_events"], "event_type", expected, tolerance, "batch_date")
 
 
-DISTRIBUTION_CHECK_SQL = """
-WITH seen AS (SELECT batch_date, event_type, count(*) AS n FROM staging_events WHERE event_type IS NOT NULL GROUP BY ALL),
+def country_distribution_check(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+    """Compare each staged day's mix of customer countries with the configured shares."""
+    data = Dataset(spark, data_dir)
+    expected = values_allowed_for(data["allowed_values"], "country")
+    return check_distribution(data["staging_customers"], "country", expected, tolerance, "ingestion_date")
+
+
+def _distribution(field: str) -> str:
+    table, day = _RESTRICTED_FIELDS[field]
+    return f"""
+WITH seen AS (SELECT {day}, {field}, count(*) AS n FROM {table} WHERE {field} IS NOT NULL GROUP BY ALL),
 planned AS (
-    SELECT DISTINCT batch_date, allowed_value AS event_type, expected_share AS listed_share
-    FROM seen JOIN allowed_values ON field_name = 'event_type'
+    SELECT DISTINCT {day}, allowed_value AS {field}, expected_share AS listed_share
+    FROM seen JOIN allowed_values ON field_name = '{field}'
 )
-SELECT batch_date, event_type, coalesce(n, 0) AS row_count, row_count / sum(n) OVER (PARTITION BY batch_date) AS share,
+SELECT {day}, {field}, coalesce(n, 0) AS row_count, row_count / sum(n) OVER (PARTITION BY {day}) AS share,
        if(listed_share BETWEEN 0 AND 1, listed_share, 0) AS expected_share,
        round(abs(share - expected_share), 9) <= 0.05 AS passed
-FROM seen FULL JOIN planned USING (batch_date, event_type)
+FROM seen FULL JOIN planned USING ({day}, {field})
 """
 
 
+DISTRIBUTION_CHECK_SQL = _distribution("event_type")
+COUNTRY_DISTRIBUTION_CHECK_SQL = _distribution("country")
+
+
 def quality_rule_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the configured quality rules against the staging tables and report each verdict."""
     data = Dataset(spark, data_dir)

@@ -1,15 +1,13 @@
-"""From landed lines to refined Parquet, and the quarantine for lines that cannot go on."""
+"""From landed lines to refined Parquet."""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.feeds import CUSTOMERS, EVENTS
-from millrace.operators.frames import union_all
 from millrace.plans.contacts import snapshot_customer_files
 from millrace.plans.customers import refine_customer_files
 from millrace.plans.events import refine_event_files
-from millrace.plans.quarantine import quarantine_customer_lines, quarantine_event_lines
 from millrace.queries import sql_parts as sql
 from millrace.queries.defaults import CLOCK, LAST_DAY
 from millrace.queries.inputs import landed_customers, landed_events
@@ -17,11 +15,11 @@ from millrace.sources.dataset import Dataset
 from millrace.sources.workspace import new_workspace
 
 
-def events_refine_job(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
+def events_refine_job(spark: SparkSession, data_dir: str, run_date: date = LAST_DAY, now: datetime = CLOCK) -> DataFrame:
     """Refine all landed event files into deduplicated, typed Parquet by event day. Shows the standard columns."""
     work = new_workspace(spark, "events-refine")
     zone = landed_events(Dataset(spark, data_dir), f"{work}/landing")
-    refined = refine_event_files(spark, zone.root.path, f"{work}/refined", now)
+    refined = refine_event_files(spark, zone.root.path, f"{work}/refined", run_date, now)
     return refined.select(*EVENTS.fields, "event_date", "processed_at")
 
 
@@ -61,37 +59,3 @@ SELECT customer_id, name, email, nullif(country, '') AS country, updated_at,
        DATE '{LAST_DAY}' AS ingestion_date, {sql.NOW} AS processed_at
 FROM {sql.greatest(sql.cleaned(sql.TYPED_CUSTOMER_LINES), "customer_id", "updated_at, name, email, country")}
 """
-
-
-def events_quarantine(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
-    """Split the event lines into valid records and a quarantine; shows each bad line with its place and reason."""
-    lines = Dataset(spark, data_dir)["event_lines"]
-    return quarantine_event_lines(lines, new_workspace(spark, "events-routed"), now).quarantined
-
-
-EVENTS_QUARANTINE_SQL = f"""
-SELECT line_id, batch_date, file_name, raw_line,
-       CASE WHEN doc IS NULL THEN 'malformed' WHEN event_id IS NULL THEN 'null_event_id'
-            WHEN customer_id IS NULL THEN 'null_customer_id' WHEN event_timestamp IS NULL THEN 'null_event_timestamp'
-            WHEN happened IS NULL THEN 'bad_timestamp' WHEN happened > {sql.NOW} THEN 'future_timestamp'
-            WHEN event_type IS NULL THEN 'null_event_type' END AS reason
-FROM (SELECT *, {sql.iso("event_timestamp")} AS happened FROM {sql.EVENT_LINES})
-WHERE reason IS NOT NULL
-"""
-
-
-def customers_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every customer line to the cleaned output or to quarantine; shows where each one ended up."""
-    lines = Dataset(spark, data_dir)["customer_lines"]
-    routed = quarantine_customer_lines(lines, new_workspace(spark, "customers-routed"))
-    return union_all(routed).select("line_id", "batch_date", "reason", "customer_id", "raw_line")
-
-
-CUSTOMERS_QUARANTINE_SQL = f"""
-SELECT line_id, batch_date, reason, if(reason IS NULL, trim(customer_id, ' '), NULL) AS customer_id,
-       if(reason IS NULL, NULL, raw_line) AS raw_line
-FROM (SELECT *, CASE WHEN doc IS NULL THEN 'malformed' WHEN customer_id IS NULL THEN 'null_key'
-                     WHEN trim(customer_id, ' ') = '' THEN 'blank_key'
-                     WHEN sent_time IS NOT NULL AND updated_at IS NULL THEN 'bad_timestamp' END AS reason
-      FROM {sql.TYPED_CUSTOMER_LINES})
-"""

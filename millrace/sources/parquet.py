@@ -1,4 +1,4 @@
-"""Parquet layouts. Each writer returns the folder as read back.
+"""Parquet layouts. The writers of whole tables return the folder as read back.
 
 Reads state their schema: an empty result leaves no file to take it from, and a partition named ``01`` would otherwise
 come back as a number.
@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.functions.columns import column
+from millrace.functions.columns import column, total
 from millrace.functions.hashing import bucket_of
 from millrace.operators.cleaning import derive_date
 from millrace.session import session_settings
+from millrace.sources.storage import listing_by_core
+
+# What a write replaces: everything under its path, or only the partitions that it has rows for.
+Overwrite = Literal["static", "dynamic"]
 
 # Spark's name for the partition of null and of empty text.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -23,39 +27,53 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_NAME = r"\A(?!__)[ -~]{0,64}(?<!_COPYING_)\z"
 _OTHER_PARTITION = "__OTHER__"
 
+# Spark's default encoding of timestamps has no statistics, so filters on a time could skip nothing.
+_STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Opening a file costs more than writing a few rows, so even a small result is spread over all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A Parquet file or folder, with the given schema or else the one in its files."""
-    if schema is None:
-        return spark.read.parquet(path)
-    rows = spark.read.schema(schema).parquet(path)
+def read_parquet(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None, **options: str | bool
+) -> DataFrame:
+    """Parquet files or folders, with the given schema or else the one in the files."""
+    reader = spark.read.options(**options)
+    with listing_by_core(spark):
+        rows = (reader if schema is None else reader.schema(schema)).load(paths, format="parquet")
     # Spark moves partition columns to the end.
-    return rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
+    return rows if schema is None or rows.columns == schema.names else rows.select(*map(column, schema.names))
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Create the folder or replace all that it holds."""
-    df.write.mode("overwrite").parquet(path)
-    return read_parquet(df.sparkSession, path, df.schema)
+def write_parquet(
+    df: DataFrame, path: str, by: Sequence[str] = (), overwrite: Overwrite | None = None, **options: str | int
+) -> None:
+    """Write the rows as they are distributed. Without ``overwrite`` the path must be new."""
+    writer = df.write.options(**options).partitionBy(*by)
+    if overwrite:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    with session_settings(df.sparkSession, _STANDARD_TIMESTAMPS | (_SPREAD_SMALL_WRITES if by else {})):
+        writer.parquet(path)
 
 
-def write_partitions(
-    df: DataFrame, path: str, by: Sequence[str], overwrite: Literal["static", "dynamic"] = "static"
-) -> None:
-    """Write one folder per value of ``by``, replacing the whole path, or if ``dynamic`` only the values in ``df``.
+def write_partitions(df: DataFrame, path: str, by: Sequence[str], overwrite: Overwrite | None = None) -> None:
+    """Write one folder per value of ``by``, with files of a useful size.
 
     Rows are gathered by partition first, to avoid one small file per task and partition. A rebalance does this rather
     than a repartition because it also splits a large partition among many writers.
     """
-    _write_distributed(df.hint("rebalance", *by), path, by, overwrite)
+    write_parquet(df.hint("rebalance", *by), path, by, overwrite)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Create the folder or replace all that it holds."""
+    write_parquet(df, path, overwrite="static")
+    return read_parquet(df.sparkSession, path, df.schema)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> DataFrame:
     """Replace the folder with Parquet partitioned by a date or number. Spark adds ``_SUCCESS`` once it is whole."""
-    write_partitions(df, path, [by])
+    write_partitions(df, path, [by], overwrite="static")
     return read_parquet(df.sparkSession, path, df.schema)
 
 
@@ -73,8 +91,8 @@ def write_text_partitioned(df: DataFrame, path: str, by: str) -> DataFrame:
     """
     value = F.col(by)
     unfit = ~value.rlike(_FOLDER_NAME)
-    stored = df.withColumns({by: F.when(unfit, _OTHER_PARTITION).otherwise(value), f"{by}_verbatim": F.when(unfit, value)})
-    write_partitions(stored, path, [by])
+    folder_and_text = {by: F.when(unfit, _OTHER_PARTITION).otherwise(value), f"{by}_verbatim": F.when(unfit, value)}
+    write_partitions(df.withColumns(folder_and_text), path, [by], overwrite="static")
     return read_text_partitioned(df.sparkSession, path, df.schema, by)
 
 
@@ -97,7 +115,7 @@ def write_clustered(df: DataFrame, path: str, time: str, day: str, cluster_by: S
     """
     order = [day, *cluster_by]
     clustered = derive_date(df, time, day).repartitionByRange(*order).sortWithinPartitions(*order)
-    _write_distributed(clustered, path, [day], "static")
+    write_parquet(clustered, path, [day], overwrite="static", maxRecordsPerFile=0)
     return read_parquet(df.sparkSession, path, clustered.schema)
 
 
@@ -110,22 +128,31 @@ def write_sliced(df: DataFrame, path: str, key: str, slices: int) -> DataFrame:
 
 
 def compact_files(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
-    """Copy a folder of small files into few large ones. ``target`` must be new, and ``source`` is left as it is.
+    """Copy a folder of many small files into few large ones. ``target`` must be new, and ``source`` is left as it is.
 
     With ``max_files``, input splits are merged without a shuffle. Without it, the number of files follows from the
     size of the data and ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, which is what a large folder needs.
     """
-    rows = spark.read.parquet(source, mergeSchema=True)
+    rows = read_parquet(spark, source, mergeSchema=True)
     merged = rows.hint("rebalance") if max_files is None else rows.coalesce(max_files)
-    merged.write.option("maxRecordsPerFile", 0).parquet(target)
+    write_parquet(merged, target, maxRecordsPerFile=0)
     return read_parquet(spark, target, rows.schema)
 
 
+def check_file_sizes(stored: DataFrame, target_bytes: int) -> DataFrame:
+    """One row on the files that a stored table's rows lie in. It fails above twice the number needed."""
+    files = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    sizes = files.agg(
+        F.count("*").alias("file_count"),
+        total("count").alias("row_count"),
+        total("file_size").alias("total_bytes"),
+        F.min("file_size").alias("smallest_bytes"),
+        F.max("file_size").alias("largest_bytes"),
+        F.ceil(total("file_size") / target_bytes).alias("files_needed"),
+    )
+    return sizes.withColumn("passed", F.col("file_count") <= 2 * F.col("files_needed"))
+
+
 def file_number() -> Column:
     """The number that Spark gave the file from which a row is being read."""
     return F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
-
-
-def _write_distributed(df: DataFrame, path: str, by: Sequence[str], overwrite: str) -> None:
-    with session_settings(df.sparkSession, _SPREAD_SMALL_WRITES):
-        df.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*by).parquet(path)

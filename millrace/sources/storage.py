@@ -4,12 +4,21 @@ They go through the session's Hadoop file systems, so a path may be anything Spa
 Only names and small control files pass through here, never table data.
 """
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from millrace.session import session_settings
+
+
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers opened inside the block list folders in one task per core, instead of one task per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
 
 @dataclass(frozen=True)
 class Location:

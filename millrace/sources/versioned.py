@@ -8,6 +8,7 @@ A table has one writer at a time. Nothing here deletes data; see ``unused_folder
 """
 
 import json
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -20,9 +21,11 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from millrace.errors import PublishConflictError
 from millrace.functions.hashing import bucket_of
 from millrace.functions.times import utc_day
-from millrace.sources.parquet import NULL_PARTITION, read_parquet, write_partitions
+from millrace.sources.parquet import NULL_PARTITION, read_parquet, write_parquet, write_partitions
 from millrace.sources.storage import Location
 
+logger = logging.getLogger(__name__)
+
 # The label of the one folder of a table that is not partitioned.
 WHOLE_TABLE = "*"
 
@@ -112,12 +115,11 @@ class VersionedTable:
         paths = [self._path_of(folder) for folder in version.folders.values()]
         layout = version.layout
         if not version.partitioned:
-            rows = self.spark.read.schema(StructType(fields)).parquet(*paths)
+            rows = read_parquet(self.spark, paths, StructType(fields))
             return layout.add_to(rows) if layout else rows
         fields.append(StructField(_WRITE_ID, StringType()))
         fields.append(StructField(layout.column, IntegerType() if layout.buckets else DateType()))
-        reader = self.spark.read.schema(StructType(fields)).option("basePath", (self.root / "data").path)
-        return reader.parquet(*paths).drop(_WRITE_ID)
+        return read_parquet(self.spark, paths, StructType(fields), basePath=(self.root / "data").path).drop(_WRITE_ID)
 
     def write(self, rows: DataFrame, base: Version | None = None, replacing: Collection[str] | None = None) -> Version:
         """Write the version that follows ``base``, by default the latest, without publishing it.
@@ -134,7 +136,7 @@ class VersionedTable:
             write_partitions(layout.add_to(rows), (self.root / folder).path, [layout.column])
             written = self._partition_folders(folder, layout)
         else:
-            rows.write.parquet((self.root / folder).path)
+            write_parquet(rows, (self.root / folder).path)
             written = {WHOLE_TABLE: folder}
         draft = base.successor(without=base.folders if replacing is None else replacing)
         if draft.folders.keys() & {WHOLE_TABLE, *written}:
@@ -154,6 +156,7 @@ class VersionedTable:
             self._version_file(draft.number).create(json.dumps(stored, indent=1))
         except FileExistsError as error:
             raise PublishConflictError(f"{self.root.path} already has a version {draft.number}") from error
+        logger.info("Published version %d of %s", draft.number, self.root.path)
         return draft
 
     def overwrite(self, rows: DataFrame) -> Version:

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.parquet import read_parquet, write_parquet
 from millrace.sources.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -48,8 +49,8 @@ class Scratch:
     def store(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and read it back, which cuts its lineage and tells the optimizer its true size."""
         path = f"{self.path}/{uuid4().hex}"
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        write_parquet(df, path)
+        return read_parquet(df.sparkSession, path, df.schema)
 
 
 @contextmanager

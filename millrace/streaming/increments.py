@@ -33,13 +33,13 @@ class Increment:
     number: int
     query_id: str
 
-    def apply_once(self, table: VersionedTable, prepare: Callable[[], Version]) -> Version:
-        """Publish what ``prepare`` writes, unless the table's notes show that it already has this increment."""
+    def apply_once(self, table: VersionedTable, prepare: Callable[["Increment"], Version]) -> Version:
+        """Publish what ``prepare`` writes for this increment, unless the table's notes show that it already has it."""
         note = f"last_increment_of_{self.query_id}"
         current = table.version()
         if current.notes.get(note, -1) >= self.number:
             return current
-        return table.publish(prepare().noting(**{note: self.number}))
+        return table.publish(prepare(self).noting(**{note: self.number}))
 
 
 @dataclass(frozen=True)

@@ -5,16 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.functions.columns import row_of
 from millrace.operators.cleaning import derive_date
 from millrace.plans.customers import VERSION_ORDER, current_customers
-from millrace.plans.events import EVENT_PRECEDENCE, latest_events, usable_events
-from millrace.plans.publish import SOURCE_DATE, prepare_merge
+from millrace.plans.events import DELIVERY_PRECEDENCE, EVENT_PRECEDENCE, latest_events, usable_events
+from millrace.plans.publish import Merge
 from millrace.plans.quarantine import quarantine_event_lines
 from millrace.session import shuffle_partitions
-from millrace.sources.parquet import write_partitions
+from millrace.sources.parquet import read_parquet, write_partitions
 from millrace.sources.storage import Location
 from millrace.sources.versioned import Layout, Version, VersionedTable
 from millrace.streaming.increments import Increment, StreamRun
@@ -33,10 +34,9 @@ def ingest_event_lines(
 
     def prepare(increment: Increment) -> Version:
         valid = quarantine_event_lines(increment.rows, f"{routed}/increment={increment.number}", now).valid
-        winners = latest_events(valid).withColumnRenamed("batch_date", SOURCE_DATE)
-        return prepare_merge(curated, winners, EVENTS.key, newer_by=[SOURCE_DATE, *EVENT_PRECEDENCE])
+        return Merge(EVENTS.key, newer_by=DELIVERY_PRECEDENCE).prepare(curated, latest_events(valid))
 
-    return run.start(lines, lambda increment: increment.apply_once(curated, lambda: prepare(increment)))
+    return run.start(lines, lambda increment: increment.apply_once(curated, prepare))
 
 
 def latest_customer_table(spark: SparkSession, path: str, buckets: int | None = None) -> VersionedTable:
@@ -50,11 +50,10 @@ def latest_customer_table(spark: SparkSession, path: str, buckets: int | None =
 def track_latest_customers(versions: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
     """Keep each customer's latest cleaned version in the table. A stale version never replaces a newer one."""
 
-    def handle(increment: Increment) -> None:
-        latest = current_customers(increment.rows)
-        increment.apply_once(table, lambda: prepare_merge(table, latest, CUSTOMERS.key, newer_by=VERSION_ORDER))
+    def prepare(increment: Increment) -> Version:
+        return Merge(CUSTOMERS.key, newer_by=VERSION_ORDER).prepare(table, current_customers(increment.rows))
 
-    return run.start(versions, handle)
+    return run.start(versions, lambda increment: increment.apply_once(table, prepare))
 
 
 def append_new_events(raw: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
@@ -80,4 +79,4 @@ def append_new_events(raw: DataFrame, output: str, run: StreamRun) -> StreamingQ
 def read_appended_events(spark: SparkSession, output: str) -> DataFrame:
     """Everything that ``append_new_events`` has written so far."""
     paths = [output] if Location(spark, output).exists() else []
-    return spark.read.schema(_APPENDED_EVENTS).parquet(*paths).drop("increment")
+    return read_parquet(spark, paths, StructType.fromDDL(_APPENDED_EVENTS))

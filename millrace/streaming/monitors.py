@@ -10,8 +10,8 @@ from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.functions.times import instant, iso_timestamp
 from millrace.operators.cleaning import drop_null_rows
 from millrace.operators.frames import union_all
-from millrace.plans.events import EVENT_PRECEDENCE, latest_events
-from millrace.plans.publish import prepare_merge
+from millrace.plans.events import DELIVERY_PRECEDENCE, latest_events
+from millrace.plans.publish import Merge
 from millrace.sources.versioned import Version, VersionedTable
 from millrace.streaming.increments import Increment, StreamRun
 
@@ -57,10 +57,12 @@ def track_daily_counts(
     and only those whose files changed since the version last counted. A stop between the two tables loses nothing.
     """
 
+    def merge_winners(increment: Increment) -> Version:
+        return Merge(EVENTS.key, newer_by=DELIVERY_PRECEDENCE).prepare(events, latest_events(increment.rows))
+
     def handle(increment: Increment) -> None:
-        winners, precedence = latest_events(increment.rows), ["batch_date", *EVENT_PRECEDENCE]
-        version = increment.apply_once(events, lambda: prepare_merge(events, winners, EVENTS.key, precedence))
-        increment.apply_once(counts, lambda: _recount(events, version, counts))
+        version = increment.apply_once(events, merge_winners)
+        increment.apply_once(counts, lambda _: _recount(events, version, counts))
 
     return run.start(staged, handle)
 
@@ -103,7 +105,7 @@ def track_orphan_events(
         return ledger.write(open_entries.drop("cleared"), base)
 
     sightings = drop_null_rows(union_all([event_sightings, customer_sightings]), [key])
-    return run.start(sightings, lambda increment: increment.apply_once(ledger, lambda: prepare(increment)))
+    return run.start(sightings, lambda increment: increment.apply_once(ledger, prepare))
 
 
 def read_orphans(ledger: VersionedTable) -> DataFrame:
