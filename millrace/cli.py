@@ -12,21 +12,25 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from typing import Any, get_args
+from types import UnionType
+from typing import Any, get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from millrace import commands
+from millrace.commands import COMMANDS, OPTION_HELP
 from millrace.errors import InputNotReadyError, LoadError
+from millrace.plans.runs import LoadReport
+from millrace.queries.catalog import all_queries
 from millrace.session import build_session
+from millrace.sources.parquet import write_parquet
 
 logger = logging.getLogger(__name__)
 
 DONE, FAILED, REFUSED, NOT_READY = 0, 1, 3, 4
 
-_PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_VALUE_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,37 +38,57 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
-    with build_session(f"millrace {arguments.command}") as spark:
+    with build_session(f"millrace {arguments.job.__name__}", arguments.conf) as spark:
         return run(spark, arguments)
 
 
 def parse(argv: Sequence[str] | None) -> argparse.Namespace:
-    """Parse a command line against the functions of ``millrace.commands``."""
+    """Parse a command line. The options of a job are the arguments of its function."""
     parser = argparse.ArgumentParser("millrace", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
-    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in vars(commands).items():
-        if inspect.isfunction(job) and job.__module__ == commands.__name__:
-            subparser = subparsers.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-            subparser.set_defaults(job=job)
-            _add_options(subparser, job)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in COMMANDS:
+        _add_job(commands.add_parser, command.__name__.replace("_", "-"), command)
+    query = commands.add_parser("query", help="Run a ready-made job or report on a data folder.")
+    queries = query.add_subparsers(required=True, metavar="NAME")
+    for name, job in all_queries().items():
+        _add_job(queries.add_parser, name, job)
     return parser.parse_args(argv)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Run a parsed command and give the exit status. A job that covers several days also prints its report."""
+    """Run a parsed command and give the exit status."""
+    job = arguments.job
     try:
-        report = arguments.job(spark, **_keywords(arguments.job, arguments))
+        return _deliver(job(spark, **_keywords(job, arguments)), arguments)
     except LoadError as error:
-        logger.error("%s: %s", arguments.command, error)
+        logger.error("%s: %s", job.__name__, error)
         return NOT_READY if isinstance(error, InputNotReadyError) else REFUSED
     except Exception:
-        logger.exception("%s failed", arguments.command)
+        logger.exception("%s failed", job.__name__)
         return FAILED
-    if report is None:
-        return DONE
-    held_back = {str(day): reasons for day, reasons in report.held_back.items()}
-    print(json.dumps({"published": list(map(str, report.published)), "held_back": held_back}))
-    return REFUSED if held_back else DONE
+
+
+def _deliver(result: DataFrame | LoadReport | None, arguments: argparse.Namespace) -> int:
+    """Store or show the rows that a job returned, or print its report on the days it covered."""
+    match result:
+        case DataFrame() if arguments.output:
+            write_parquet(result, arguments.output)
+        case DataFrame():
+            result.show(truncate=40)
+        case LoadReport(published, held_back):
+            reasons = {str(day): failed for day, failed in held_back.items()}
+            print(json.dumps({"published": list(map(str, published)), "held_back": reasons}))
+            return REFUSED if held_back else DONE
+    return DONE
+
+
+def _add_job(add_parser: Callable[..., argparse.ArgumentParser], name: str, job: Callable) -> None:
+    parser = add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+    parser.set_defaults(job=job)
+    _add_options(parser, job)
+    if inspect.signature(job).return_annotation is DataFrame:
+        parser.add_argument("--output", help="a new folder for all rows, as Parquet; without it the first are shown")
+    parser.add_argument("--conf", help="Spark settings, which override the defaults", **_value_rules(Mapping[str, str]))
 
 
 def _options(target: Callable) -> list[inspect.Parameter]:
@@ -74,14 +98,40 @@ def _options(target: Callable) -> list[inspect.Parameter]:
 def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
     """One option per argument. An argument that is a dataclass contributes one per field."""
     for option in _options(target):
-        flag = "--" + option.name.replace("_", "-")
-        kind, *_ = get_args(option.annotation) or [option.annotation]
-        if dataclasses.is_dataclass(kind):
-            _add_options(parser, kind)
-        elif kind is bool:
-            parser.add_argument(flag, action="store_true")
-        else:
-            parser.add_argument(flag, type=_PARSERS[kind], required=option.default is option.empty)
+        if dataclasses.is_dataclass(option.annotation):
+            _add_options(parser, option.annotation)
+            continue
+        required = option.default is option.empty
+        default = None if required else option.default
+        parser.add_argument(
+            "--" + option.name.replace("_", "-"),
+            required=required,
+            default=default,
+            help=OPTION_HELP.get(option.name, "") + (" (default: %(default)s)" if default else ""),
+            **_value_rules(option.annotation),
+        )
+
+
+def _value_rules(kind: Any) -> dict[str, Any]:
+    """How argparse is to read a value of the annotated type."""
+    origin = get_origin(kind)
+    if origin is UnionType:
+        return _value_rules(get_args(kind)[0])
+    if origin is Mapping:
+        return {"action": _CollectPairs, "nargs": "+", "metavar": "NAME=VALUE"}
+    if origin is Sequence:
+        return {**_value_rules(get_args(kind)[0]), "nargs": "+"}
+    return {"action": "store_true"} if kind is bool else {"type": _VALUE_PARSERS[kind]}
+
+
+class _CollectPairs(argparse.Action):
+    """Gathers ``NAME=VALUE`` words into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        if not all("=" in value for value in values):
+            raise argparse.ArgumentError(self, "expected NAME=VALUE")
+        earlier = getattr(namespace, self.dest) or {}
+        setattr(namespace, self.dest, earlier | dict(value.split("=", 1) for value in values))
 
 
 def _keywords(target: Callable, arguments: argparse.Namespace) -> dict[str, Any]:

@@ -1,22 +1,62 @@
 """The jobs as commands. Each function's name, docstring and keyword arguments are its command line; see ``cli``."""
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.operators.deliveries import complete_days
+from millrace.operators.gate import sql_gate
+from millrace.operators.periods import days_between
 from millrace.plans import contacts, customers, events, platform, quarantine
+from millrace.plans.publish import version_history
 from millrace.plans.retention import apply_retention
-from millrace.plans.runs import LoadPaths, LoadReport
-from millrace.queries.catalog import all_queries
+from millrace.plans.runs import DailyLoad, LoadPaths, LoadReport
+from millrace.sources import parquet
+from millrace.sources.dataset import Dataset
 from millrace.sources.landing import LandingZone
-from millrace.sources.parquet import compact_files, read_parquet, replace_table, write_parquet
-from millrace.sources.versioned import VersionedTable
+from millrace.sources.parquet import read_parquet
+from millrace.sources.versioned import VersionedTable, read_table
+from millrace.streaming import ingest, monitors
 from millrace.streaming.increments import StreamRun, increment_limit
-from millrace.streaming.ingest import ingest_event_lines
-
 
+COMMANDS: list[Callable] = []
+
+OPTION_HELP = {
+    "input": "the file, folder or table to read",
+    "output": "the folder to write",
+    "run_date": "the day that the run is for, as YYYY-MM-DD",
+    "execution_date": "the day that the run is for, as YYYY-MM-DD",
+    "first": "the first day to cover",
+    "last": "the last day to cover",
+    "now": "the clock for audit columns and checks, in ISO 8601; fix it to reproduce a run",
+    "landing": "the feed's landing zone, with one folder per day",
+    "refined": "the folder that gets one folder of refined Parquet per day",
+    "staging": "the folder of the staging table",
+    "curated": "the folder of the curated table",
+    "table": "the folder of a curated table",
+    "raw": "Parquet of uncleaned records with their batch_date",
+    "listing": "Parquet that lists the landing zones; see list-landing",
+    "data_dir": "a folder with the layers of both feeds, each as <name>.parquet",
+    "aliases": "field names that the sender used by mistake, each with the field it meant",
+    "tables": "Parquet folders or curated tables, each under the name that the SQL uses",
+    "checkpoint": "the folder in which the stream keeps its progress",
+    "every": 'keep running with this pause, such as "5 minutes", instead of ending once caught up',
+}
+
+
+def command(job: Callable) -> Callable:
+    """Offer a function on the command line."""
+    COMMANDS.append(job)
+    return job
+
+
+# Refining and loading
+
+
+@command
 def refine_events(
     spark: SparkSession, *, input: str, output: str, execution_date: date, now: datetime | None = None
 ) -> None:
@@ -24,11 +64,13 @@ def refine_events(
     events.refine_event_files(spark, input, output, execution_date, now)
 
 
+@command
 def snapshot_customers(spark: SparkSession, *, input: str, output: str, now: datetime | None = None) -> None:
     """Reduce JSON customer files to the newest record of each id, uncleaned, as Parquet by country."""
     contacts.snapshot_customer_files(spark, input, output, now)
 
 
+@command
 def refine_customers(
     spark: SparkSession, *, input: str, output: str, run_date: date, now: datetime | None = None
 ) -> None:
@@ -36,21 +78,38 @@ def refine_customers(
     customers.refine_customer_files(spark, input, output, run_date, now)
 
 
-def load_events(spark: SparkSession, *, paths: LoadPaths, run_date: date, now: datetime | None = None) -> None:
-    """Load one day of events through staging and five checks into the curated table."""
-    events.load_events_day(spark, paths, run_date, now)
+@command
+def load_events(
+    spark: SparkSession, *, paths: LoadPaths, run_date: date, last: date | None = None, now: datetime | None = None
+) -> LoadReport:
+    """Load a day of events through staging and five checks into the curated table."""
+    return _load(events.EventLoad(spark, paths, now), run_date, last)
 
 
-def load_contacts(spark: SparkSession, *, paths: LoadPaths, run_date: date, now: datetime | None = None) -> None:
-    """Merge one day's customer names and emails, unchecked, into the curated table."""
-    contacts.load_contacts_day(spark, paths, run_date, now)
+@command
+def load_contacts(
+    spark: SparkSession, *, paths: LoadPaths, run_date: date, last: date | None = None, now: datetime | None = None
+) -> LoadReport:
+    """Merge a day's customer names and emails, unchecked, into the curated table."""
+    return _load(contacts.ContactLoad(spark, paths, now), run_date, last)
 
 
-def load_customers(spark: SparkSession, *, paths: LoadPaths, run_date: date, now: datetime | None = None) -> None:
-    """Load one day of customers through cleaning, staging and three checks into the curated table."""
-    customers.load_customers_day(spark, paths, run_date, now)
+@command
+def load_customers(
+    spark: SparkSession, *, paths: LoadPaths, run_date: date, last: date | None = None, now: datetime | None = None
+) -> LoadReport:
+    """Load a day of customers through cleaning, staging and three checks into the curated table."""
+    return _load(customers.CustomerLoad(spark, paths, now), run_date, last)
+
 
+def _load(load: DailyLoad, run_date: date, last: date | None) -> LoadReport:
+    if last:
+        return load.run_days(days_between(run_date, last))
+    load.run(run_date)
+    return LoadReport(published=[run_date], held_back={})
 
+
+@command
 def load_platform(
     spark: SparkSession, *, raw_events: str, raw_customers: str, output: str, now: datetime | None = None
 ) -> None:
@@ -58,6 +117,55 @@ def load_platform(
     platform.load_platform(read_parquet(spark, raw_events), read_parquet(spark, raw_customers), output, now)
 
 
+@command
+def quarantine_events(
+    spark: SparkSession,
+    *,
+    landing: str,
+    output: str,
+    run_date: date | None = None,
+    aliases: Mapping[str, str] | None = None,
+    now: datetime | None = None,
+) -> None:
+    """Split the landed event lines of one day, or of all, into valid records and a quarantine."""
+    lines = LandingZone(spark, landing, EVENTS).lines(run_date and [run_date])
+    quarantine.quarantine_event_lines(lines, output, now, aliases)
+
+
+@command
+def quarantine_customers(
+    spark: SparkSession,
+    *,
+    landing: str,
+    output: str,
+    run_date: date | None = None,
+    aliases: Mapping[str, str] | None = None,
+) -> None:
+    """Split the landed customer lines of one day, or of all, into cleaned records and a quarantine."""
+    lines = LandingZone(spark, landing, CUSTOMERS).lines(run_date and [run_date])
+    quarantine.quarantine_customer_lines(lines, output, aliases)
+
+
+@command
+def list_landing(spark: SparkSession, *, event_landing: str, customer_landing: str, output: str) -> None:
+    """Write the listing of both landing zones, which backfills and delivery audits take as input."""
+    listing = LandingZone(spark, event_landing, EVENTS).listing()
+    parquet.replace_table(listing.unionByName(LandingZone(spark, customer_landing, CUSTOMERS).listing()), output)
+
+
+@command
+def archive_lines(spark: SparkSession, *, event_landing: str, customer_landing: str, data_dir: str) -> None:
+    """Copy both landing zones, one row per line, into the data folder's tables of lines for the audits to read."""
+    data = Dataset(spark, data_dir)
+    for name, root, feed in (("event_lines", event_landing, EVENTS), ("customer_lines", customer_landing, CUSTOMERS)):
+        lines = LandingZone(spark, root, feed).lines().select(F.monotonically_increasing_id().alias("line_id"), "*")
+        parquet.replace_table(lines, data.path(name))
+
+
+# Reprocessing and merging
+
+
+@command
 def backfill_events(
     spark: SparkSession,
     *,
@@ -74,6 +182,7 @@ def backfill_events(
     return events.backfill_events(read_parquet(spark, raw), marked, table, first, last, now)
 
 
+@command
 def backfill_customers(
     spark: SparkSession,
     *,
@@ -89,11 +198,13 @@ def backfill_customers(
     return customers.backfill_customers(read_parquet(spark, raw), staging, table, first, last, now)
 
 
+@command
 def catch_up_customers(spark: SparkSession, *, raw: str, curated: str, last: date | None = None) -> None:
     """Publish the days of raw customers that the curated table does not reflect yet."""
     customers.catch_up_customers(read_parquet(spark, raw), VersionedTable(spark, curated), last)
 
 
+@command
 def restage_customers(
     spark: SparkSession, *, raw: str, staging: str, first: date, last: date, now: datetime | None = None
 ) -> None:
@@ -101,83 +212,155 @@ def restage_customers(
     customers.restage_customers(read_parquet(spark, raw), staging, first, last, now)
 
 
+@command
 def publish_customers(spark: SparkSession, *, staging: str, curated: str) -> LoadReport:
     """Merge every staged day of customers that passes its checks."""
     return customers.publish_staged_customers(read_parquet(spark, staging), VersionedTable(spark, curated))
 
 
+@command
 def upsert_newer_customers(spark: SparkSession, *, staging: str, curated: str) -> None:
     """Merge staged customers without a gate, but never over a newer version."""
     customers.upsert_newer_customers(read_parquet(spark, staging), VersionedTable(spark, curated))
 
 
+@command
 def upsert_events(spark: SparkSession, *, staging: str, curated: str) -> None:
-    """Merge staged events without a gate, rewriting only the days that change."""
+    """Merge staged batches of events without a gate."""
     events.upsert_events(read_parquet(spark, staging), events.event_table(spark, curated))
 
 
-def quarantine_events(
-    spark: SparkSession, *, landing: str, output: str, run_date: date | None = None, now: datetime | None = None
-) -> None:
-    """Split the landed event lines of one day, or of all, into valid records and a quarantine."""
-    lines = LandingZone(spark, landing, EVENTS).lines(run_date and [run_date])
-    quarantine.quarantine_event_lines(lines, output, now)
+@command
+def refresh_events(spark: SparkSession, *, staging: str, curated: str) -> None:
+    """Apply late and corrected events, rewriting only the days that change."""
+    events.refresh_event_days(read_parquet(spark, staging), events.event_table(spark, curated))
 
 
-def quarantine_customers(spark: SparkSession, *, landing: str, output: str, run_date: date | None = None) -> None:
-    """Split the landed customer lines of one day, or of all, into cleaned records and a quarantine."""
-    lines = LandingZone(spark, landing, CUSTOMERS).lines(run_date and [run_date])
-    quarantine.quarantine_customer_lines(lines, output)
+# Streams
 
 
+@command
 def ingest_events(
-    spark: SparkSession, *, landing: str, curated: str, routed: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, *, landing: str, curated: str, output: str, run: StreamRun, now: datetime | None = None
 ) -> None:
-    """Upsert the event files that have arrived since the last run; with --every, such as "5 minutes", keep going."""
+    """Upsert the event files that have arrived since the last run, with their quarantine under the output folder."""
     lines = LandingZone(spark, landing, EVENTS).stream_lines(**increment_limit(spark))
-    table = events.event_table(spark, curated)
-    ingest_event_lines(lines, table, routed, StreamRun(checkpoint, every)).awaitTermination()
+    ingest.ingest_event_lines(lines, events.event_table(spark, curated), output, run, now).awaitTermination()
 
 
-def list_landing(spark: SparkSession, *, event_landing: str, customer_landing: str, output: str) -> None:
-    """Write the listing of both landing zones, which backfills and delivery audits take as input."""
-    listing = LandingZone(spark, event_landing, EVENTS).listing()
-    replace_table(listing.unionByName(LandingZone(spark, customer_landing, CUSTOMERS).listing()), output)
+@command
+def append_events(spark: SparkSession, *, data_dir: str, output: str, run: StreamRun) -> None:
+    """Append the raw events that have never been seen before to Parquet by event day."""
+    ingest.append_new_events(_stream(spark, data_dir, "raw_events"), output, run).awaitTermination()
+
+
+@command
+def track_customers(spark: SparkSession, *, data_dir: str, output: str, run: StreamRun) -> None:
+    """Keep a table of each customer's latest cleaned version current from the raw customers."""
+    table = ingest.latest_customer_table(spark, output)
+    ingest.track_latest_customers(_stream(spark, data_dir, "raw_customers"), table, run).awaitTermination()
+
+
+@command
+def track_quality(
+    spark: SparkSession, *, data_dir: str, output: str, run: StreamRun, now: datetime | None = None
+) -> None:
+    """Keep a table of quality counts per batch current from the raw events."""
+    raw = _stream(spark, data_dir, "raw_events")
+    monitors.track_quality_metrics(raw, VersionedTable(spark, output), run, now).awaitTermination()
+
+
+@command
+def track_counts(spark: SparkSession, *, data_dir: str, output: str, run: StreamRun) -> None:
+    """Keep the tables events and counts, per day and type, under the output folder current from staged events."""
+    winners, counts = events.event_table(spark, f"{output}/events"), VersionedTable(spark, f"{output}/counts")
+    monitors.track_daily_counts(_stream(spark, data_dir, "staging_events"), winners, counts, run).awaitTermination()
+
+
+@command
+def track_orphans(spark: SparkSession, *, data_dir: str, output: str, run: StreamRun, grace_days: int = 1) -> None:
+    """Keep a ledger of the staged events whose customer is still unknown after some days of grace."""
+    staged = [_stream(spark, data_dir, name) for name in ("staging_events", "staging_customers")]
+    known, ledger = Dataset(spark, data_dir)["curated_customers"], VersionedTable(spark, output)
+    monitors.track_orphan_events(*staged, known, ledger, run, grace_days).awaitTermination()
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return Dataset(spark, data_dir).stream(name, **increment_limit(spark))
+
+
+# Using and looking after tables
 
 
+@command
+def sql(spark: SparkSession, *, tables: Mapping[str, str], statement: str) -> DataFrame:
+    """Run a Spark SQL statement on tables, for instance to export a curated one as plain Parquet."""
+    _name_tables(spark, tables)
+    return spark.sql(statement)
+
+
+@command
+def check(spark: SparkSession, *, tables: Mapping[str, str], statements: Sequence[str]) -> None:
+    """Run checks written in Spark SQL. Each passes if it gives a row in which every value is true."""
+    _name_tables(spark, tables)
+    sql_gate(spark, statements)
+
+
+def _name_tables(spark: SparkSession, tables: Mapping[str, str]) -> None:
+    for name, path in tables.items():
+        read_table(spark, path).createOrReplaceTempView(name)
+
+
+@command
 def adopt(spark: SparkSession, *, input: str, table: str, by_event_day: bool = False) -> None:
     """Start a curated table from existing Parquet files, without copying them."""
     VersionedTable(spark, table, events.BY_EVENT_DAY if by_event_day else None).adopt(input)
 
 
+@command
+def history(spark: SparkSession, *, table: str, key: str, since: int = 1) -> DataFrame:
+    """Count the keys that each version of a table added, removed and altered."""
+    return version_history(VersionedTable(spark, table), key, since)
+
+
+@command
 def restore(spark: SparkSession, *, table: str, version: int) -> None:
     """Undo later loads by publishing an earlier version of a table again."""
     VersionedTable(spark, table).restore(version)
 
 
+@command
 def expire(spark: SparkSession, *, table: str, keep_days: int, today: date | None = None) -> None:
     """Take the days beyond the retention period out of a table that is kept by day."""
     apply_retention(VersionedTable(spark, table), keep_days, today or datetime.now(UTC).date())
 
 
+@command
 def unused_folders(spark: SparkSession, *, table: str, keep_versions: int) -> None:
     """Print the data folders that the newest versions of a table do not need."""
     for folder in VersionedTable(spark, table).unused_folders(keep_versions):
         print(folder)
 
 
-def compact(spark: SparkSession, *, input: str, output: str, max_files: int | None = None) -> None:
-    """Copy a folder of many small Parquet files into a new one of few large files."""
-    compact_files(spark, input, output, max_files)
+@command
+def store_by_day(
+    spark: SparkSession, *, input: str, output: str, time_column: str, day_column: str, cluster_by: Sequence[str] = ()
+) -> None:
+    """Copy a table into Parquet by the day of a timestamp, optionally clustered for lookups."""
+    rows = read_table(spark, input)
+    if cluster_by:
+        parquet.write_clustered(rows, output, time_column, day_column, cluster_by)
+    else:
+        parquet.write_date_partitioned(rows, output, time_column, day_column)
 
 
-def query(spark: SparkSession, *, name: str, data_dir: str, output: str | None = None) -> None:
-    """Run a ready-made job or report on a data folder; write all its rows to --output, or show the first."""
-    queries = all_queries()
-    if name not in queries:
-        raise LookupError(f"No query is named {name}. There are: {', '.join(sorted(queries))}")
-    result = queries[name](spark, data_dir)
-    if output:
-        write_parquet(result, output)
-    else:
-        result.show(truncate=40)
+@command
+def store_by_key(spark: SparkSession, *, input: str, output: str, key: str, slices: int = 200) -> None:
+    """Copy a table into Parquet slices, so that all rows of a key lie together."""
+    parquet.write_sliced(read_table(spark, input), output, key, slices)
+
+
+@command
+def compact(spark: SparkSession, *, input: str, output: str, max_files: int | None = None) -> None:
+    """Copy a folder of many small Parquet files into a new one of few large files."""
+    parquet.compact_files(spark, input, output, max_files)

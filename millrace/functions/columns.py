@@ -8,14 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks, as JSON field names may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """The name as it selects exactly that column, even if it holds dots or backticks, as JSON field names may."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def row_of(names: Iterable[str]) -> Column:
     """The named columns as one struct. Structs compare field by field: text by code point, nulls lowest."""
-    return F.struct(*map(column, names))
+    return F.struct(*map(quoted, names))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

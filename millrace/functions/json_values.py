@@ -1,16 +1,20 @@
 """Reading single JSON values more strictly than Spark's parser does by itself."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
-from millrace.feeds import schema_of
 from millrace.functions.columns import first_match
 from millrace.functions.times import epoch_timestamp, iso_timestamp
 
 # Spark accepts single quotes and NaN by default; neither is JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Closes the envelope of a line. It is random so that no line can imitate it.
+_SEAL = token_hex(8)
+
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 STRING_MARK = "s"
 
@@ -18,18 +22,20 @@ STRING_MARK = "s"
 def parse_enveloped(line: Column, object_type: DataType) -> Column:
     """Parse a line inside an envelope that ``sole_object`` opens.
 
-    ``from_json`` stops after the first value and ignores the rest of the line. Inside the envelope, anything that
-    follows the object breaks the syntax or shows up as a second value, so one parse also validates the whole line.
+    ``from_json`` stops after the first value and ignores the rest of the line. In the envelope the line is one entry of
+    a map, followed by a seal. Anything after the object breaks the syntax, adds an entry or cuts off the seal, so one
+    parse also validates the whole line.
     """
-    envelope = schema_of(values=ArrayType(object_type), closed=BooleanType(), corrupt=StringType())
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
+    envelope = StructType().add("entries", MapType(StringType(), object_type)).add("corrupt", StringType())
+    wrapped = F.concat(F.lit('{"entries":{"":'), line, F.lit(f',"{_SEAL}":null}}}}'))
     return F.from_json(wrapped, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"})
 
 
 def sole_object(envelope: Column) -> Column:
-    """A one-element array with the parsed object, or null if the line was not exactly one JSON value."""
-    intact = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(envelope["values"]) == 1)
-    return F.when(intact, envelope["values"])
+    """The parsed object, or null if the line was not exactly one JSON value."""
+    entries = envelope["entries"]
+    intact = envelope["corrupt"].isNull() & (F.size(entries) == 2) & F.map_contains_key(entries, _SEAL)
+    return F.when(intact, entries[""])
 
 
 def json_timestamp(value: Column) -> Column:

@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames. They take column names as arguments and know nothing of the feeds."""
+"""Operators from DataFrames to DataFrames. Keys, columns and clocks are arguments, so they fit any feed."""

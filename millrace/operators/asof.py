@@ -63,12 +63,16 @@ def _sliced_timeline(fact_rows: DataFrame, version_rows: DataFrame, key: str) ->
     most_cuts = max(row[0] for row in cuts.select(F.size("cuts")).collect())
     fact_rows, version_rows = (_with_slice(rows, key, cuts, most_cuts) for rows in (fact_rows, version_rows))
 
-    # What a slice ends with is copied to the following ones, up to the next that has versions of its own.
-    closing = latest_per_key(version_rows.where(F.col("_slice") < F.col("_last_slice")), [key, "_slice"], ["_version"])
+    # What a slice ends with is copied to the following ones, up to the next that has versions of its own. The filter on
+    # the slice must follow the window: before it, Catalyst would inline every step of the search, tripling each time.
+    closing = latest_per_key(drop_null_rows(version_rows, ["_last_slice"]), [key, "_slice"], ["_version"])
     across_slices = Window.partitionBy(key).orderBy("_slice")
     reach = F.coalesce(F.lead("_slice").over(across_slices), "_last_slice")
-    carried = closing.withColumns({"_version": _newest_so_far(across_slices), "_last_slice": reach})
-    carried = carried.withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, "_last_slice")))
+    carried = (
+        closing.withColumns({"_version": _newest_so_far(across_slices), "_last_slice": reach})
+        .where(F.col("_slice") < F.col("_last_slice"))
+        .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, "_last_slice")))
+    )
     return union_all([fact_rows, version_rows, carried])
 
 

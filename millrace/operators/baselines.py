@@ -57,7 +57,7 @@ def hourly_volume_forecast(df: DataFrame, time: str, learn_from: date, predict_f
         )
     )
 
-    def mean(*by: str, without_own_week: bool = False) -> Column:
+    def mean(by: list[str], without_own_week: bool) -> Column:
         everywhere, own_week = Window.partitionBy(*by), Window.partitionBy(*by, "week")
         rows, samples = (
             part.over(everywhere) - part.over(own_week) if without_own_week else part.over(everywhere)
@@ -66,7 +66,7 @@ def hourly_volume_forecast(df: DataFrame, time: str, learn_from: date, predict_f
         return F.try_divide(rows, samples)
 
     def predictions(without_own_week: bool) -> Column:
-        plain, level, overall = (mean(*by, without_own_week=without_own_week) for by in (["hour_of_day"], ["weekend"], []))
+        plain, level, overall = (mean(by, without_own_week) for by in (["hour_of_day"], ["weekend"], []))
         scaled = plain * F.coalesce(F.try_divide(level, overall), F.lit(1.0))
         return F.struct(plain.alias("plain"), scaled.alias("scaled"))
 

@@ -1,6 +1,6 @@
 """One row per key, and reports on keys that have several.
 
-Everything here is an aggregation, so each task reduces its own rows before the shuffle. A key that holds a third of
+Rows are reduced by aggregation, so each task reduces its own rows before the shuffle. A key that holds a third of
 the table reaches its final task as one row per input task.
 """
 
@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import column, row_of
+from millrace.functions.columns import quoted, row_of
+from millrace.operators.joins import salted_join
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -20,7 +21,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     """
     ranking = [name for name in dict.fromkeys([*order_by, *df.columns]) if name not in keys]
     winners = df.groupBy(*keys).agg(F.max(row_of(ranking)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*map(column, df.columns))
+    return winners.select(*keys, "_winner.*").select(*map(quoted, df.columns))
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,3 +32,24 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def duplicate_keys(df: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """Keys on more than one row, with their number of ``copies`` and any further aggregates. Null is one key."""
     return df.groupBy(*keys).agg(F.count("*").alias("copies"), *details).where(F.col("copies") > 1)
+
+
+def duplicate_candidates(df: DataFrame, key: str) -> DataFrame:
+    """All rows of every key that is on several, and the rare rows of other keys that share a 64-bit hash.
+
+    Only the hashes are counted, so costly aggregates for ``duplicate_keys`` can be spared the keys that occur once.
+    """
+    hashed = df.withColumn("_key_hash", F.xxhash64(key))
+    return salted_join(hashed, duplicate_keys(hashed, ["_key_hash"]).drop("copies"), "_key_hash").drop("_key_hash")
+
+
+def tied_versions(df: DataFrame, key: str, time: str, compared: Sequence[str]) -> DataFrame:
+    """Keys whose latest ``time`` is shared by rows that differ in a ``compared`` column, with those ``tied_rows``.
+
+    For these keys the time alone cannot say which version is current.
+    """
+    values = row_of(compared)
+    moments = df.groupBy(key, time).agg(
+        F.count("*").alias("tied_rows"), (F.min(values) != F.max(values)).alias("_conflicting")
+    )
+    return latest_per_key(moments, [key], [time]).where("_conflicting").drop("_conflicting")

@@ -1,9 +1,9 @@
-"""Combining frames."""
+"""Small helpers for putting frames together."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """``union_all`` with a first column, ``label``, that names the frame each row came from."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often it is used afterwards.
+
+    Catalyst copies a plain column's expression into every later filter on it, but not what comes out of a generator.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import QualityGateError
@@ -71,6 +71,17 @@ def quality_gate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return df
 
 
+def sql_gate(spark: SparkSession, statements: Sequence[str]) -> None:
+    """A gate for checks written in SQL: each statement must give a first row whose values are all true or non-zero."""
+    failures = {}
+    for statement in statements:
+        row = spark.sql(statement).first()
+        if row is None or not all(row):
+            failures[statement] = "gave no row" if row is None else "gave a value that is false, zero or null"
+    if failures:
+        raise QualityGateError(failures)
+
+
 def failed_checks_by_day(
     df: DataFrame, checks: Sequence[Check], day: str, expected: Sequence[date] = ()
 ) -> dict[date, list[str]]:

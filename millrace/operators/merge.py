@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import any_of, first_match, row_of, total
 from millrace.operators.cleaning import drop_null_rows
+from millrace.operators.frames import union_all
 from millrace.operators.gate import check_unique, quality_gate
 
 ACTION = "_action"
@@ -51,6 +52,14 @@ def merge_rows(
     return pairs.withColumn(ACTION, action).withColumns(merged).select(*target.columns, ACTION, BEFORE)
 
 
+def replace_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The merged rows for a source that has all the target's columns and always wins.
+
+    Only the source's keys take part in the join. If they are few, Spark broadcasts them and the target is not shuffled.
+    """
+    return union_all([target.join(source.select(key), key, "left_anti").select(*target.columns), source])
+
+
 def is_change(compared: Sequence[str]) -> Column:
     """True for rows of ``merge_rows`` that are new or differ from before in a ``compared`` column."""
     before = F.col(BEFORE)

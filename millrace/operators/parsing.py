@@ -15,8 +15,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from millrace.functions.columns import column
+from millrace.functions.columns import quoted
 from millrace.functions.json_values import STRICT_JSON, json_timestamp, parse_enveloped, sole_object
+from millrace.operators.frames import with_costly_column
 
 LINE = "raw_line"
 IS_OBJECT = "is_object"
@@ -29,12 +30,9 @@ def is_blank_line() -> Column:
 
 
 def with_json_object(lines: DataFrame, name: str, text: Column, object_type: DataType) -> DataFrame:
-    """Add ``text`` parsed as a struct or map, or null where it is not exactly one JSON object.
-
-    The object comes out of a generator because Catalyst would otherwise copy the parse into every later filter on it.
-    """
+    """Add ``text`` parsed as a struct or map, or null where it is not exactly one JSON object."""
     parsed = lines.withColumn("_envelope", parse_enveloped(text, object_type))
-    return parsed.withColumn(name, F.explode_outer(sole_object(F.col("_envelope")))).drop("_envelope")
+    return with_costly_column(parsed, name, sole_object(F.col("_envelope"))).drop("_envelope")
 
 
 def parse_lines(lines: DataFrame, schema: StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:
@@ -47,7 +45,8 @@ def parse_lines(lines: DataFrame, schema: StructType, aliases: Mapping[str, str]
     ``aliases`` maps names that a sender used by mistake to the declared fields they stand in for.
     """
     parsed, sent, typed = _parse(lines, schema, aliases or {})
-    unreadable = [(sent[name].isNotNull() & value.isNull()).alias(name) for name, value in typed.items()]
+    # A variant can hold a JSON null, which only becomes an SQL null once it is cast.
+    unreadable = [(sent[name].try_cast("string").isNotNull() & typed[name].isNull()).alias(name) for name in typed]
     return parsed.select(
         *lines.columns,
         *[value.alias(name) for name, value in typed.items()],
@@ -65,32 +64,39 @@ def parse_objects(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()
 
 def parse_records(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``parse_objects``, but a broken line counts as a record whose fields are null. Blank lines do not."""
-    return parse_lines(lines.where(~is_blank_line()), schema).select(*keep, *map(column, schema.names))
+    return parse_lines(lines.where(~is_blank_line()), schema).select(*keep, *map(quoted, schema.names))
 
 
 def _parse(
     lines: DataFrame, schema: StructType, aliases: Mapping[str, str]
 ) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
-    """Parse into types that accept every JSON value. Also gives each field as text and as its declared type."""
+    """Parse into types that accept every JSON value. Also gives each field as it was sent and as its declared type."""
     declared_as = {**{name: name for name in schema.names}, **aliases}
-    lenient = [VariantType() if schema[name].dataType == TimestampType() else StringType() for name in declared_as.values()]
+    lenient = [_lenient_type(schema[name].dataType) for name in declared_as.values()]
     by_name = StructType([StructField(name, kind) for name, kind in zip(declared_as, lenient)])
 
     # Fields are taken out by position, because Spark would confuse names that differ only in case.
     record = F.col("_record").cast(StructType([StructField(f"_{slot}", kind) for slot, kind in enumerate(lenient)]))
     sent, typed = {}, {}
     for declared, stored in zip(schema, _with_distinct_names(schema)):
-        value = F.coalesce(*[record[f"_{slot}"] for slot, name in enumerate(declared_as.values()) if name == declared.name])
-        sent[stored.name] = value.try_cast("string")
-        typed[stored.name] = _convert(value, declared.dataType).cast(stored.dataType)
-    return with_json_object(lines, "_record", F.col(LINE), by_name), sent, typed
+        slots = [f"_{slot}" for slot, name in enumerate(declared_as.values()) if name == declared.name]
+        sent[stored.name] = F.coalesce(*[F.col("_record")[slot] for slot in slots])
+        typed[stored.name] = _convert(sent[stored.name], declared.dataType)
+    return with_json_object(lines, "_record", F.col(LINE), by_name).withColumn("_record", record), sent, typed
+
+
+def _lenient_type(declared: DataType) -> DataType:
+    """Any JSON value can be read as text. A time is read as a variant, because quoted digits are not epoch seconds."""
+    return VariantType() if declared == TimestampType() else StringType()
 
 
 def _convert(value: Column, data_type: DataType) -> Column:
+    if data_type == StringType():
+        return value
     if data_type == TimestampType():
         return json_timestamp(value)
     if isinstance(data_type, StructType | ArrayType | MapType):
-        return F.from_json(value, data_type, STRICT_JSON)
+        return F.from_json(value, data_type, STRICT_JSON).cast(_with_distinct_names(data_type))
     return value.try_cast(data_type)
 
 

@@ -44,7 +44,7 @@ def evaluate_rules(rules: DataFrame, tables: Mapping[str, DataFrame], allowed_va
     rules = rules.withColumn("max_length", F.when(needs_length, F.col("max_length")))
     wanted = [_Measurement(*row) for row in rules.select(*_Measurement._fields).distinct().take(MAX_MEASUREMENTS + 1)]
     if len(wanted) > MAX_MEASUREMENTS:
-        raise ValueError(f"The rules ask for over {MAX_MEASUREMENTS} different measurements; run them as several suites")
+        raise ValueError(f"The rules ask for over {MAX_MEASUREMENTS} different measurements; split the suite")
 
     no_count = F.lit(None).cast("long")
     results = [rules.select(*_Measurement._fields, no_count.alias("checked"), no_count.alias("failed")).limit(0)]

@@ -39,9 +39,8 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     Integers widen to ``number``. Any other mixture, and a field that is only ever null, is ``string``.
     """
     is_null = F.col("kind") == "null"
-    field_type = F.coalesce(
-        _if_all_equal(F.when(~is_null, F.col("kind"))), _if_all_equal(F.when(~is_null, _json_kind())), F.lit("string")
-    )
+    only_kind, only_json_kind = (_if_all_equal(F.when(~is_null, kind)) for kind in (F.col("kind"), _json_kind()))
+    field_type = F.coalesce(F.when(only_kind == "integer", only_kind), only_json_kind, F.lit("string"))
     return (
         field_census(lines)
         .groupBy("field_name")
@@ -60,7 +59,8 @@ def schema_drift(lines: DataFrame, day: str) -> DataFrame:
     neighbours = neighbours.withColumns({"before": F.lag(day).over(by_day), "after": F.lead(day).over(by_day)})
 
     def claim(newer: str, older: str, change: str) -> Column:
-        return F.struct(F.col(newer).alias(day), F.col(older).alias("previous_date"), F.lit(change).alias("change_type"))
+        days = F.col(newer).alias(day), F.col(older).alias("previous_date")
+        return F.struct(*days, F.lit(change).alias("change_type"))
 
     # A pair claims to have appeared on its day and to vanish on the next. If both days have it, the claims cancel.
     claims = (

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import all_of
 from millrace.operators.cleaning import drop_null_rows
 
 # 2**14 registers: 8 KB per sketch and a standard error of 0.8%.
@@ -83,37 +83,36 @@ def quantiles_by(df: DataFrame, value: str, by: str, percents: tuple[int, ...],
 
 @dataclass(frozen=True, eq=False)
 class KeyFilter:
-    """A split-block Bloom filter (Putze, Sanders and Singler, 2007) that is held as a table, one row per block.
+    """A blocked Bloom filter (Putze, Sanders and Singler, 2007) that is held as a table, one row per 64-bit block.
 
-    A key sets one bit in each of the eight 64-bit words of its block. At 32 keys per block that takes two bytes per key
-    and errs on about 0.1% of absent keys. Probing is a join, so the filter never has to fit on one machine, and
-    ``blocks`` can be stored and used again.
+    A key sets six bits of its block. At four keys per block that errs on about 0.4% of absent keys. Probing is a join,
+    so the filter never has to fit on one machine, and ``blocks`` can be stored and used again.
     """
 
     blocks: DataFrame
     block_count: int
 
-    WORDS = 8
-    KEYS_PER_BLOCK = 32
+    BITS_PER_KEY = 6
+    KEYS_PER_BLOCK = 4
 
     @classmethod
     def of(cls, df: DataFrame, key: str) -> "KeyFilter":
+        """The filter of a column's values. The keys themselves are never shuffled."""
         block_count = df.count() // cls.KEYS_PER_BLOCK + 1
-        hashed = df.select(F.xxhash64(key).alias("_hash"))
-        words = [F.bit_or(cls._bit(word)).alias(f"_word{word}") for word in range(cls.WORDS)]
-        return cls(hashed.groupBy(cls._block(block_count)).agg(*words), block_count)
+        blocks = cls._located(df, key, block_count).groupBy("_block").agg(F.bit_or("_bits").alias("_set_bits"))
+        return cls(blocks, block_count)
 
     def probe(self, df: DataFrame, key: str, flag: str) -> DataFrame:
         """Add ``flag``, which is true for every key in the filter. False proves that a key is absent."""
-        hashed = df.withColumn("_hash", F.xxhash64(key)).select("*", self._block(self.block_count))
-        hit = all_of(F.col(f"_word{word}").bitwiseAND(self._bit(word)) != 0 for word in range(self.WORDS))
-        return hashed.join(self.blocks, "_block", "left").select(*df.columns, F.coalesce(hit, F.lit(False)).alias(flag))
-
-    @staticmethod
-    def _block(block_count: int) -> Column:
-        return F.pmod(F.xxhash64("_hash"), F.lit(block_count)).alias("_block")
-
-    @staticmethod
-    def _bit(word: int) -> Column:
-        position = F.shiftrightunsigned("_hash", 6 * word).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+        hit = F.col("_set_bits").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
+        probed = self._located(df, key, self.block_count).join(self.blocks, "_block", "left")
+        return probed.select(*df.columns, hit.alias(flag))
+
+    @classmethod
+    def _located(cls, df: DataFrame, key: str, block_count: int) -> DataFrame:
+        """Add each key's ``_block`` and its ``_bits`` in that block, each chosen by six bits of the key's hash."""
+        positions = (F.shiftrightunsigned("_hash", 6 * n).bitwiseAND(63).cast("int") for n in range(cls.BITS_PER_KEY))
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions]
+        block = F.pmod(F.xxhash64("_hash"), F.lit(block_count))
+        hashed = df.withColumn("_hash", F.xxhash64(key))
+        return hashed.withColumns({"_block": block, "_bits": reduce(lambda left, right: left.bitwiseOR(right), bits)})

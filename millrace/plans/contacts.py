@@ -9,9 +9,8 @@ from millrace.feeds import CUSTOMERS
 from millrace.operators.cleaning import add_processed_at, drop_null_rows, require_columns
 from millrace.operators.dedupe import latest_per_key
 from millrace.plans.publish import SOURCE_DATE, Merge
-from millrace.plans.runs import LoadPaths
+from millrace.plans.runs import DailyLoad
 from millrace.sources.jsonl import read_json_inferred
-from millrace.sources.landing import LandingZone
 from millrace.sources.parquet import replace_table, write_text_partitioned
 from millrace.sources.versioned import Version, VersionedTable
 
@@ -37,12 +36,15 @@ def snapshot_customer_files(spark: SparkSession, source: str, output: str, now:
     return write_text_partitioned(snapshot_customers(raw, now), output, "country")
 
 
-def load_contacts_day(spark: SparkSession, paths: LoadPaths, run_date: date, now: datetime | None = None) -> Version:
-    """Snapshot one day's file and merge its names and emails into the curated table; other columns stay.
+class ContactLoad(DailyLoad):
+    """The basic daily load. It sets only names and emails, and refuses a day only if its file lacks a field."""
 
-    Raises a ``LoadError`` if the file is absent or lacks a field. The curated table changes only in the last step.
-    """
-    delivery = LandingZone(spark, paths.landing, CUSTOMERS).delivery(run_date)
-    staged = replace_table(snapshot_customer_files(spark, delivery, paths.refined_for(run_date), now), paths.staging)
-    contacts = staged.select(*CONTACT_COLUMNS, F.lit(run_date).alias(SOURCE_DATE))
-    return Merge(CUSTOMERS.key).apply(VersionedTable(spark, paths.curated), contacts, [run_date])
+    feed = CUSTOMERS
+
+    def refine(self, delivery: str, output: str, run_date: date) -> DataFrame:
+        return snapshot_customer_files(self.spark, delivery, output, self.now)
+
+    def publish(self, refined: DataFrame, run_date: date) -> Version:
+        staged = replace_table(refined, self.paths.staging)
+        contacts = staged.select(*CONTACT_COLUMNS, F.lit(run_date).alias(SOURCE_DATE))
+        return Merge(CUSTOMERS.key).apply(VersionedTable(self.spark, self.paths.curated), contacts, [run_date])

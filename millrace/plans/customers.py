@@ -6,13 +6,12 @@ partition of any layout, so one join and one rewrite is the cheapest merge.
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.feeds import CUSTOMERS
-from millrace.functions.times import instant
 from millrace.operators.cleaning import (
     add_ingestion_date,
     add_processed_at,
@@ -36,10 +35,9 @@ from millrace.operators.gate import (
 from millrace.operators.periods import days_to_reprocess, distinct_days, filter_days
 from millrace.operators.profiling import RowCounter
 from millrace.plans.publish import SOURCE_DATE, Merge, published_days, with_published_days
-from millrace.plans.runs import LoadPaths, LoadReport, report_days
+from millrace.plans.runs import DailyLoad, LoadReport, report_days
 from millrace.sources.jsonl import read_json_typed
-from millrace.sources.landing import LandingZone
-from millrace.sources.parquet import replace_partitions, write_text_partitioned
+from millrace.sources.parquet import replace_day, replace_partitions, write_text_partitioned
 from millrace.sources.versioned import Version, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -114,17 +112,18 @@ def refine_customer_files(
     return written
 
 
-def load_customers_day(spark: SparkSession, paths: LoadPaths, run_date: date, now: datetime | None = None) -> Version:
-    """Take one day's file all the way to the curated table, replacing only that day in staging.
+class CustomerLoad(DailyLoad):
+    """The strict daily load. It replaces only its own day in staging, and refuses it if empty or failing a check."""
 
-    Raises a ``LoadError`` if the file is absent, yields no records or fails a check. The curated table changes only in
-    the last step, so a run that fails or is stopped can simply be repeated.
-    """
-    delivery = LandingZone(spark, paths.landing, CUSTOMERS).delivery(run_date)
-    refined = refine_customer_files(spark, delivery, paths.refined_for(run_date), run_date, now)
-    staging = replace_partitions(refined, paths.staging, "ingestion_date")
-    staged = quality_gate(filter_days(staging, "ingestion_date", run_date, run_date), customer_checks())
-    return Merge(CUSTOMERS.key).apply(VersionedTable(spark, paths.curated), _publishable(staged), [run_date])
+    feed = CUSTOMERS
+
+    def refine(self, delivery: str, output: str, run_date: date) -> DataFrame:
+        return refine_customer_files(self.spark, delivery, output, run_date, self.now)
+
+    def publish(self, refined: DataFrame, run_date: date) -> Version:
+        staged = replace_day(refined, self.paths.staging, "ingestion_date", run_date)
+        batch = _publishable(quality_gate(staged, customer_checks()))
+        return Merge(CUSTOMERS.key).apply(VersionedTable(self.spark, self.paths.curated), batch, [run_date])
 
 
 def restage_customers(
@@ -164,10 +163,9 @@ def backfill_customers(
 
     Only what this run staged is published: a day that yields no records fails, whatever staging still holds for it.
     """
-    now = now or datetime.now(UTC)
-    restaged = filter_days(restage_customers(raw, staging, first, last, now), "ingestion_date", first, last)
-    expected = days_to_reprocess(raw, "batch_date", first, last)
-    return publish_staged_customers(restaged.where(F.col("processed_at") == instant(now)), curated, expected)
+    restaged_days = distinct_days(clean_customers(filter_days(raw, "batch_date", first, last)), "batch_date")
+    restaged = restage_customers(raw, staging, first, last, now).where(F.col("ingestion_date").isin(restaged_days))
+    return publish_staged_customers(restaged, curated, expected=days_to_reprocess(raw, "batch_date", first, last))
 
 
 def upsert_newer_customers(staged: DataFrame, curated: VersionedTable, trace: bool = False) -> Version:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,9 @@ from millrace.operators.gate import (
 )
 from millrace.operators.periods import days_to_reprocess
 from millrace.plans.publish import SOURCE_DATE, Merge
-from millrace.plans.runs import LoadPaths, LoadReport, report_days
+from millrace.plans.runs import DailyLoad, LoadReport, report_days
 from millrace.session import cached
 from millrace.sources.jsonl import read_json_inferred
-from millrace.sources.landing import LandingZone
 from millrace.sources.parquet import replace_table, write_partitioned
 from millrace.sources.versioned import Layout, Version, VersionedTable
 
@@ -98,18 +97,18 @@ def refine_event_files(
     return write_partitioned(refine_events(raw, now), output, "event_date")
 
 
-def load_events_day(spark: SparkSession, paths: LoadPaths, run_date: date, now: datetime | None = None) -> Version:
-    """Take one day's delivery all the way to the curated table.
+class EventLoad(DailyLoad):
+    """The daily events load. A day is read once its marker exists, and is published only if it passes every check."""
 
-    Raises a ``LoadError`` if the delivery is incomplete or fails a check. The curated table changes only in the last
-    step, so a run that fails or is stopped can simply be repeated.
-    """
-    now = now or datetime.now(UTC)
-    delivery = LandingZone(spark, paths.landing, EVENTS).delivery(run_date)
-    refined = refine_event_files(spark, delivery, paths.refined_for(run_date), run_date, now)
-    staged = quality_gate(replace_table(refined, paths.staging), event_checks(now))
-    batch = staged.select(*EVENTS.fields, F.lit(run_date).alias(SOURCE_DATE))
-    return _publish(event_table(spark, paths.curated), batch, Merge(EVENTS.key), [run_date])
+    feed = EVENTS
+
+    def refine(self, delivery: str, output: str, run_date: date) -> DataFrame:
+        return refine_event_files(self.spark, delivery, output, run_date, self.now)
+
+    def publish(self, refined: DataFrame, run_date: date) -> Version:
+        staged = replace_table(refined.withColumn("batch_date", F.lit(run_date)), self.paths.staging)
+        batch = quality_gate(staged, event_checks(self.now)).select(*EVENTS.fields, F.lit(run_date).alias(SOURCE_DATE))
+        return _merge_and_verify(event_table(self.spark, self.paths.curated), batch, [run_date])
 
 
 def backfill_events(
@@ -133,16 +132,26 @@ def backfill_events(
         report = report_days({day: failures.get(day, ["no_marker"]) for day in days})
         if report.published:
             winners = latest_events(staged.where(F.col("batch_date").isin(report.published)))
-            _publish(curated, winners, Merge(EVENTS.key), report.published)
+            _merge_and_verify(curated, winners, report.published)
     return report
 
 
 def upsert_events(staged: DataFrame, curated: VersionedTable, trace: bool = False) -> Version:
-    """Merge staged batches into the curated table without a gate. A day that gets only exact resends keeps its files."""
-    return _publish(curated, latest_events(staged), Merge(EVENTS.key, compared=EVENT_PRECEDENCE, trace=trace))
+    """Merge staged batches into the curated table without a gate. Doing so again changes no value."""
+    return _merge_and_verify(curated, latest_events(staged), trace=trace)
+
+
+def refresh_event_days(staged: DataFrame, curated: VersionedTable) -> Version:
+    """Merge staged batches, rewriting only the days in which an event appears, changes or leaves.
+
+    An exact resend is no change, so it neither costs its day a rewrite nor moves the event's ``source_date``.
+    """
+    return Merge(EVENTS.key, compared=EVENT_PRECEDENCE).apply(curated, latest_events(staged))
 
 
-def _publish(curated: VersionedTable, events: DataFrame, merge: Merge, days: Sequence[date] = ()) -> Version:
-    version = merge.apply(curated, events, days)
+def _merge_and_verify(
+    curated: VersionedTable, events: DataFrame, days: Sequence[date] = (), trace: bool = False
+) -> Version:
+    version = Merge(EVENTS.key, trace=trace).apply(curated, events, days)
     require_rows(curated.read(version), "The curated events table is empty after the merge")
     return version

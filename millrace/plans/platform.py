@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.functions.columns import first_match
-from millrace.operators.cleaning import parse_timestamp, require_columns
+from millrace.operators.cleaning import require_columns
 from millrace.operators.gate import check_not_null, check_unique, quality_gate
 from millrace.operators.skew import heavy_key_slices
 from millrace.plans.customers import current_customers
 from millrace.plans.enrichment import with_customer_details
 from millrace.plans.events import event_table, latest_events
 from millrace.plans.publish import SOURCE_DATE
-from millrace.plans.quarantine import REASON, customer_key_faults, event_faults
+from millrace.plans.quarantine import EVENT_TIME, REASON, customer_key_faults, judge_events
 from millrace.sources.parquet import replace_table
 from millrace.sources.versioned import VersionedTable
 
@@ -41,18 +41,18 @@ def load_platform(
     require_columns(raw_events, [*EVENTS.fields, "batch_date"])
     require_columns(raw_customers, [*CUSTOMERS.fields, "seq"])
 
-    is_bad = F.col(REASON).isNotNull()
     judged_customers = raw_customers.withColumn(REASON, first_match(customer_key_faults()))
-    judged_events = raw_events.withColumn(REASON, first_match(event_faults(now)))
-    bad_customers = replace_table(judged_customers.where(is_bad).hint("rebalance"), f"{output}/quarantine/customers")
-    bad_events = replace_table(judged_events.where(is_bad).hint("rebalance"), f"{output}/quarantine/events")
+    judged_events = judge_events(raw_events, now)
+    bad_customers = _set_aside(judged_customers, f"{output}/quarantine/customers")
+    bad_events = _set_aside(judged_events.drop(EVENT_TIME), f"{output}/quarantine/events")
 
     customer_store = VersionedTable(spark, f"{output}/customers")
     customer_draft = customer_store.write(current_customers(raw_customers).select(*CUSTOMERS.fields))
     customers = _with_sound_key(customer_store.read(customer_draft), CUSTOMERS.key)
 
+    valid_events = judged_events.where(F.col(REASON).isNull()).withColumn("event_timestamp", F.col(EVENT_TIME))
+    kept = latest_events(valid_events).drop(SOURCE_DATE)
     # Heavy customers are looked for in the raw rows, which spares deduplicating the events a second time.
-    kept = latest_events(parse_timestamp(judged_events.where(~is_bad), "event_timestamp")).drop(SOURCE_DATE)
     joined = with_customer_details(kept, customers, ["country"], heavy_key_slices(raw_events, CUSTOMERS.key))
     event_store = event_table(spark, f"{output}/events")
     event_draft = event_store.write(joined)
@@ -63,5 +63,10 @@ def load_platform(
     return PlatformTables(customers, events, bad_customers, bad_events)
 
 
+def _set_aside(judged: DataFrame, path: str) -> DataFrame:
+    """Bad rows are thinly spread over the input, so they are gathered to avoid one tiny file per task."""
+    return replace_table(judged.where(F.col(REASON).isNotNull()).hint("rebalance"), path)
+
+
 def _with_sound_key(rows: DataFrame, key: str) -> DataFrame:
     return quality_gate(rows, [check_not_null(key), check_unique(key)])

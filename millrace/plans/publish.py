@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import union_all
-from millrace.operators.merge import ACTION, BEFORE, UNTOUCHED, count_differences, is_change, merge_rows
+from millrace.operators.merge import ACTION, BEFORE, UNTOUCHED, count_differences, is_change, merge_rows, replace_rows
 from millrace.session import cached
-from millrace.sources.versioned import Version, VersionedTable
+from millrace.sources.versioned import Layout, Version, VersionedTable
 
 # The batch that last set a curated row.
 SOURCE_DATE = "source_date"
@@ -23,10 +23,10 @@ _PUBLISHED_DAYS = "published_days"
 class Merge:
     """How a source is merged into a stored table; ``operators.merge.merge_rows`` gives the rules for rows.
 
-    The source must have one row per key, and no null key. A table that is not partitioned is rewritten in one join.
-    Of a partitioned one, only those partitions are in which a row is new or differs in a ``compared`` column, by
-    default in any. With ``trace``, what happened to each source key is kept for ``read_traced``, at the price of
-    rewriting every partition that holds one.
+    The source must have one row per key, and no null key. A table that is not partitioned is rewritten in one join. Of
+    a partitioned one, only the partitions that hold or receive a source key are; with ``compared``, only those in which
+    a row is new or differs in one of these columns. With ``trace``, every source key's partition is rewritten, to keep
+    what happened to the key for ``read_traced``.
     """
 
     key: str
@@ -41,44 +41,54 @@ class Merge:
     def prepare(self, table: VersionedTable, source: DataFrame) -> Version:
         """Write the table as it will be after the merge, but do not publish it. The table need not exist yet."""
         base = table.version()
-        if base.partitioned and base.folders:
-            with cached(source):
-                return self._rewrite_changed_partitions(table, base, source)
-        target = table.read(base).select(*base.schema.names) if base.number else source.limit(0)
-        merged = merge_rows(target, source, self.key, self.newer_by).drop(BEFORE)
-        return table.write(merged if self.trace else merged.drop(ACTION), base)
-
-    def _rewrite_changed_partitions(self, table: VersionedTable, base: Version, source: DataFrame) -> Version:
-        """Narrow down in two steps: to the partitions that hold a source key, then to those in which a row changes."""
-        key, layout, stored = self.key, base.layout, table.read(base)
+        if not base.number:
+            return table.write(self._merged(source.limit(0), source), base)
+        stored = table.read(base)
+        if not base.partitioned:
+            return table.write(self._merged(stored.select(*base.schema.names), source), base)
 
         def rows_in(labels: list[str]) -> DataFrame:
-            return stored.where(layout.label().isin(labels)).drop(layout.column)
+            return stored.where(base.layout.label().isin(labels)).drop(base.layout.column)
+
+        with cached(source):
+            reached = self._partitions_reached(stored, source, base.layout)
+            if self.trace or not self.compared:
+                return table.write(self._merged(rows_in(reached), source), base, replacing=reached)
+            merged = merge_rows(rows_in(reached), source, self.key, self.newer_by, keep_untouched=False)
+            with cached(merged.where(is_change(self.compared))) as changes:
+                changed = _partitions_changed(changes, base.layout)
+                rows = replace_rows(rows_in(changed), changes.drop(ACTION, BEFORE), self.key)
+                return table.write(rows, base, replacing=changed)
+
+    def _merged(self, target: DataFrame, source: DataFrame) -> DataFrame:
+        if not self.trace and not self.newer_by and set(target.columns) <= set(source.columns):
+            return replace_rows(target, source, self.key)
+        merged = merge_rows(target, source, self.key, self.newer_by).drop(BEFORE)
+        return merged if self.trace else merged.drop(ACTION)
 
-        def home_of(value: Column) -> Column:
-            return layout.label(layout.partition_of(value))
+    def _partitions_reached(self, stored: DataFrame, source: DataFrame, layout: Layout) -> list[str]:
+        """The partitions that the source rows belong in, and those in which their keys lie now."""
+        if layout.source == self.key:
+            return _labels(layout.add_to(source), layout)
+        # An update can move a row, so its old partition may be any. To find it, only the key column of the table is
+        # read and only hashes of it are joined; a collision would merely add a partition that need not be rewritten.
+        sent_hashes = source.select(F.xxhash64(self.key).alias("_key_hash"))
+        stored_hashes = stored.select(F.xxhash64(self.key).alias("_key_hash"), layout.column)
+        receivers = layout.add_to(union_all([source, stored.limit(0)]))
+        return _labels(union_all([receivers, stored_hashes.join(sent_hashes, "_key_hash", "left_semi")]), layout)
 
-        homes = [home_of(F.col(layout.source))]
-        if layout.source == key:
-            holders = _distinct(source, homes[0])
-        else:
-            # An update can move a row, so its old partition may be any. Finding it reads only the key column.
-            holders = _distinct(stored.join(source.select(key), key, "left_semi"), layout.label())
-            homes.append(F.when(F.col(BEFORE).isNotNull(), home_of(F.col(BEFORE)[layout.source])))
 
-        changes = merge_rows(rows_in(holders), source, key, self.newer_by, keep_untouched=False)
-        if not self.trace:
-            changes = changes.where(is_change(self.compared or source.drop(key).columns)).drop(ACTION)
-        with cached(changes):
-            touched = _distinct(changes, F.explode(F.array(*homes)))
-            if not touched:
-                return base.successor()
-            kept = rows_in(touched).join(changes.select(key), key, "left_anti").select(*base.schema.names)
-            return table.write(union_all([kept, changes.drop(BEFORE)]), base, replacing=touched)
+def _partitions_changed(changes: DataFrame, layout: Layout) -> list[str]:
+    """The partitions that changed rows of ``merge_rows`` lie in, before or after the merge."""
+    before = changes.where(F.col(BEFORE).isNotNull())
+    if layout.source in changes.schema[BEFORE].dataType.names:
+        before = before.withColumn(layout.source, F.col(BEFORE)[layout.source])
+    return _labels(layout.add_to(union_all([before, changes])), layout)
 
 
-def _distinct(df: DataFrame, label: Column) -> list[str]:
-    return [row[0] for row in df.select(label).dropna().distinct().collect()]
+def _labels(rows: DataFrame, layout: Layout) -> list[str]:
+    """The partitions that the rows lie in. The list grows with the calendar or the buckets, not with the rows."""
+    return [row[0] for row in rows.select(layout.column).distinct().select(layout.label()).collect()]
 
 
 def read_with_source_date(table: VersionedTable) -> DataFrame:
@@ -129,10 +139,8 @@ def version_history(table: VersionedTable, key: str, since: int = 1) -> DataFram
     for before, after in pairwise(versions):
         rewritten = _rewritten_between(before, after)
         counts = count_differences(table.read(before).where(rewritten), table.read(after).where(rewritten), key)
-        last_day = F.lit(max(published_days(after), default=None)).cast("date")
-        steps.append(
-            counts.select(F.lit(after.number).alias("version"), last_day.alias("last_day"), "added", "removed", "altered")
-        )
+        last_day = F.lit(max(published_days(after), default=None)).cast("date").alias("last_day")
+        steps.append(counts.select(F.lit(after.number).alias("version"), last_day, "added", "removed", "altered"))
     return union_all(steps)
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from millrace.feeds import CUSTOMERS, EVENT_ESSENTIALS, EVENTS
 from millrace.functions.columns import first_match, total
 from millrace.functions.times import instant, iso_timestamp
-from millrace.operators.cleaning import parse_timestamp
+from millrace.operators.frames import with_costly_column
 from millrace.operators.parsing import IS_OBJECT, LINE, UNREADABLE, parse_lines
 from millrace.plans.customers import normalize_customers
 from millrace.sources.parquet import read_parquet, write_parquet
 
 REASON = "reason"
+EVENT_TIME = "_event_time"
 
 
 class Routed(NamedTuple):
@@ -30,15 +31,17 @@ def missing_essentials() -> dict[str, Column]:
     return {f"null_{name}": F.col(name).isNull() for name in EVENT_ESSENTIALS}
 
 
-def event_faults(now: datetime | None = None) -> dict[str, Column]:
-    """All reasons to quarantine an event whose time is still text, in order of precedence."""
-    time = iso_timestamp(F.col("event_timestamp"))
-    return {
+def judge_events(records: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Raw events with their time typed as ``EVENT_TIME``, and the ``reason`` to quarantine each; null if valid."""
+    time = F.col(EVENT_TIME)
+    faults = {
         **missing_essentials(),
         "bad_timestamp": time.isNull(),
         "future_timestamp": time > instant(now),
         "null_event_type": F.col("event_type").isNull(),
     }
+    timed = with_costly_column(records, EVENT_TIME, iso_timestamp(F.col("event_timestamp")))
+    return timed.withColumn(REASON, first_match(faults))
 
 
 def customer_key_faults() -> dict[str, Column]:
@@ -50,8 +53,9 @@ def judge_event_lines(
     lines: DataFrame, now: datetime | None = None, aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Every line with its typed event fields and the ``reason`` to quarantine it, which is null if it is valid."""
-    reason = first_match({"malformed": ~F.col(IS_OBJECT), **event_faults(now)})
-    return parse_timestamp(parse_lines(lines, EVENTS.schema, aliases).withColumn(REASON, reason), "event_timestamp")
+    judged = judge_events(parse_lines(lines, EVENTS.schema, aliases), now)
+    reason = F.when(F.col(IS_OBJECT), F.col(REASON)).otherwise("malformed")
+    return judged.withColumns({REASON: reason, "event_timestamp": F.col(EVENT_TIME)}).drop(EVENT_TIME)
 
 
 def judge_customer_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:

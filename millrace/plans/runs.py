@@ -1,14 +1,26 @@
-"""What the daily loads share: where their data lies, and running one of them for several days."""
+"""What the daily loads share: where their data lies, their two steps, and running them for one day or several."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import LoadError
+from millrace.feeds import Feed
+from millrace.session import file_settings
+from millrace.sources.landing import LandingZone
+from millrace.sources.versioned import Version
 
 logger = logging.getLogger(__name__)
 
+# Enough to keep the executors busy while another day commits its files or waits for its last tasks.
+_DAYS_REFINED_AT_ONCE = 3
+
 
 @dataclass(frozen=True)
 class LoadPaths:
@@ -23,9 +35,6 @@ class LoadPaths:
     def under(cls, root: str) -> "LoadPaths":
         return cls(f"{root}/landing", f"{root}/refined", f"{root}/staging", f"{root}/curated")
 
-    def refined_for(self, run_date: date) -> str:
-        return f"{self.refined}/{run_date}"
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -43,13 +52,51 @@ def report_days(problems: Mapping[date, Sequence[str]]) -> LoadReport:
     return LoadReport(sorted(problems.keys() - held_back.keys()), held_back)
 
 
-def load_each_day(load: Callable[[date], object], days: Iterable[date]) -> LoadReport:
-    """Run a daily load for each day, oldest first. A day whose data is refused does not hold back later ones."""
-    problems: dict[date, list[str]] = {}
-    for day in sorted(days):
-        try:
-            load(day)
-            problems[day] = []
-        except LoadError as error:
-            problems[day] = [str(error)]
-    return report_days(problems)
+class DailyLoad(ABC):
+    """Takes a feed's deliveries from the landing folders to its curated table, a day at a time.
+
+    The curated table changes only in a day's last step, so a run that fails or is stopped can simply be repeated.
+    ``now`` is the clock for audit columns and checks, by default the time at which the load is created.
+    """
+
+    feed: Feed
+
+    def __init__(self, spark: SparkSession, paths: LoadPaths, now: datetime | None = None):
+        self.spark = spark
+        self.paths = paths
+        self.now = now or datetime.now(UTC)
+
+    @abstractmethod
+    def refine(self, delivery: str, output: str, run_date: date) -> DataFrame:
+        """Replace ``output`` with the refined records of a delivery and return them. Touches no other day."""
+
+    @abstractmethod
+    def publish(self, refined: DataFrame, run_date: date) -> Version:
+        """Take a day's refined records through staging into the curated table."""
+
+    def run(self, run_date: date) -> Version:
+        """Load one day. Raises a ``LoadError`` if its delivery is incomplete or is refused."""
+        return self.publish(self._refine_day(run_date), run_date)
+
+    def run_days(self, days: Iterable[date]) -> LoadReport:
+        """Load several days, with the result of ``run`` on each, oldest first. A refused day holds back no other.
+
+        Only publishing has to keep that order, so later days are refined meanwhile.
+        """
+        refine_day = inheritable_thread_target(self.spark)(self._refine_day)
+        problems: dict[date, list[str]] = {day: [] for day in sorted(days)}
+        with file_settings(self.spark), ThreadPoolExecutor(_DAYS_REFINED_AT_ONCE) as pool:
+            refining = {day: pool.submit(refine_day, day) for day in problems}
+            for day in problems:
+                try:
+                    self.publish(refining.pop(day).result(), day)
+                except LoadError as error:
+                    problems[day].append(str(error))
+                except BaseException:
+                    pool.shutdown(cancel_futures=True)
+                    raise
+        return report_days(problems)
+
+    def _refine_day(self, run_date: date) -> DataFrame:
+        delivery = LandingZone(self.spark, self.paths.landing, self.feed).delivery(run_date)
+        return self.refine(delivery, f"{self.paths.refined}/{run_date}", run_date)

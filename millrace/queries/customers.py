@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.operators.cleaning import drop_null_rows
+from millrace.operators.dedupe import tied_versions
 from millrace.operators.history import change_log, snapshots_as_of
 from millrace.operators.joins import broadcast_join
 from millrace.operators.linking import linked_groups
@@ -66,7 +67,8 @@ FROM raw_events LEFT JOIN curated_customers c USING (customer_id)
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each curated customer's events next to their name and country."""
     data = Dataset(spark, data_dir)
-    return activity_by_customer(data["curated_events"], data["curated_customers"].select("customer_id", "name", "country"))
+    customers = data["curated_customers"].select("customer_id", "name", "country")
+    return activity_by_customer(data["curated_events"], customers)
 
 
 CUSTOMER_ACTIVITY_SQL = f"""
@@ -105,6 +107,20 @@ FROM {sql.greatest(_DELIVERED_BY_SNAPSHOT_DAY, "as_of_date, customer_id", "updat
 """
 
 
+def customer_version_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers whose current version is decided only by delivery order, because update times tie."""
+    versions = clean_customers(Dataset(spark, data_dir)["raw_customers"])
+    return tied_versions(versions, CUSTOMERS.key, "updated_at", compared=["name", "email", "country"])
+
+
+CUSTOMER_VERSION_TIES_SQL = f"""
+SELECT customer_id, updated_at, count(*) AS tied_rows
+FROM (SELECT * FROM {sql.cleaned(sql.RAW_CUSTOMERS)}
+      QUALIFY rank() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST) = 1)
+GROUP BY ALL HAVING count(DISTINCT (name, email, country)) > 1
+"""
+
+
 def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which daily load created each customer or changed their name or email, and from what to what."""
     data = Dataset(spark, data_dir)
@@ -142,7 +158,8 @@ def events_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVENTS_WITH_CUSTOMER_AS_OF_SQL = f"""
-SELECT event_id, e.customer_id, event_timestamp, e.batch_date, seq AS version_seq, updated_at AS version_updated_at, country
+SELECT event_id, e.customer_id, event_timestamp, e.batch_date,
+       seq AS version_seq, updated_at AS version_updated_at, country
 FROM {sql.STAGING_EVENTS} e
 ASOF LEFT JOIN {sql.greatest(sql.cleaned(sql.RAW_CUSTOMERS), "customer_id, updated_at", "seq")} v
 ON e.customer_id = v.customer_id AND event_timestamp >= updated_at

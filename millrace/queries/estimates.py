@@ -49,8 +49,9 @@ def rejected_events_sample(spark: SparkSession, data_dir: str, size: int = 5, se
     faults = missing_essentials()
     rejected = Dataset(spark, data_dir)["raw_events"].where(any_of(faults.values()))
     judged = rejected.select("batch_date", first_match(faults).alias(REASON), *EVENTS.fields)
-    drawn = sample_per_group(judged, ["batch_date", REASON], size, seed).withColumnRenamed("group_rows", "rejected_rows")
-    return drawn.select("batch_date", REASON, "sample_number", "rejected_rows", *EVENTS.fields)
+    drawn = sample_per_group(judged, ["batch_date", REASON], size, seed)
+    rejected_rows = F.col("group_rows").alias("rejected_rows")
+    return drawn.select("batch_date", REASON, "sample_number", rejected_rows, *EVENTS.fields)
 
 
 def expected_hourly_volume(

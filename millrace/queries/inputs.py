@@ -20,14 +20,19 @@ def landed_customers(data: Dataset, root: str) -> LandingZone:
 
 
 def curated_events(data: Dataset, root: str) -> VersionedTable:
-    """A table under ``root`` that starts from the curated events, without copying them."""
-    table = event_table(data.spark, root)
-    table.adopt(data.path("curated_events"), data.schema("curated_events"))
-    return table
+    """A table under ``root`` that starts from the curated events."""
+    return _started_from(data, "curated_events", event_table(data.spark, root))
 
 
 def curated_customers(data: Dataset, root: str) -> VersionedTable:
-    """A table under ``root`` that starts from the curated customers, without copying them."""
-    table = VersionedTable(data.spark, root)
-    table.adopt(data.path("curated_customers"), data.schema("curated_customers"))
+    """A table under ``root`` that starts from the curated customers."""
+    return _started_from(data, "curated_customers", VersionedTable(data.spark, root))
+
+
+def _started_from(data: Dataset, name: str, table: VersionedTable) -> VersionedTable:
+    """Plain Parquet is adopted where it lies. A versioned table is copied, because its loads go on changing it."""
+    if VersionedTable(data.spark, data.path(name)).version().number:
+        table.overwrite(data[name])
+    else:
+        table.adopt(data.path(name), data.schema(name))
     return table

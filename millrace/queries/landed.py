@@ -25,11 +25,14 @@ _DECLARED_FIELDS = f"""(
     UNION ALL
     SELECT 'customers', *, unnest(string_split('{sql.CUSTOMER}', ', ')) FROM {sql.objects("customer_lines")})"""
 
-_EVENT_FIELDS = f"""(
+
+def _sent_fields(lines: str) -> str:
+    """SQL for one row per top-level field of every line that is a JSON object."""
+    return f"""(
     SELECT batch_date, f.key AS field_name, f.type IN ('BIGINT', 'UBIGINT') AS is_integer,
            CASE f.type WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
                        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_kind
-    FROM {sql.objects("event_lines")} l, json_each(l.doc) f)"""
+    FROM {sql.objects(lines)} l, json_each(l.doc) f)"""
 
 
 def customers_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ WHERE doc IS NOT NULL AND batch_date IN {sql.MARKED_DAYS}
 
 def event_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields of the landed events and their types from all records, extra fields included."""
-    return infer_field_types(Dataset(spark, data_dir)["event_lines"])
+    return infer_field_types(Dataset(spark, data_dir).spread("event_lines"))
 
 
 EVENT_SCHEMA_INFERENCE_SQL = f"""
@@ -66,21 +69,27 @@ SELECT field_name,
             WHEN count(*) FILTER (is_integer) = count(json_kind) THEN 'integer'
             ELSE min(json_kind) END AS field_type,
        count(*) AS present_lines, count(*) - count(json_kind) AS null_lines
-FROM {_EVENT_FIELDS} GROUP BY field_name
+FROM {_sent_fields("event_lines")} GROUP BY field_name
 """
 
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which event fields appeared, vanished or changed kind from one daily batch to the next."""
-    return schema_drift(Dataset(spark, data_dir)["event_lines"], "batch_date")
+    return schema_drift(Dataset(spark, data_dir).spread("event_lines"), "batch_date")
+
 
+def customer_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show day-to-day changes of the customer fields, which a read with the declared schema would hide as nulls."""
+    return schema_drift(Dataset(spark, data_dir).spread("customer_lines"), "batch_date")
 
-EVENT_SCHEMA_DRIFT_SQL = f"""
+
+def _schema_drift(lines: str) -> str:
+    return f"""
 WITH shapes AS (
     SELECT batch_date AS day, field_name, json_kind, count(*) AS line_count
-    FROM {_EVENT_FIELDS} WHERE json_kind IS NOT NULL GROUP BY ALL
+    FROM {_sent_fields(lines)} WHERE json_kind IS NOT NULL GROUP BY ALL
 ), steps AS (
-    SELECT batch_date, lag(batch_date) OVER (ORDER BY batch_date) AS previous_date FROM event_lines GROUP BY batch_date
+    SELECT batch_date, lag(batch_date) OVER (ORDER BY batch_date) AS previous_date FROM {lines} GROUP BY batch_date
 )
 SELECT batch_date, field_name, json_kind, previous_date,
        if(day = batch_date, 'appeared', 'vanished') AS change_type, line_count
@@ -90,11 +99,15 @@ QUALIFY count(*) OVER (PARTITION BY batch_date, field_name, json_kind) = 1
 """
 
 
+EVENT_SCHEMA_DRIFT_SQL = _schema_drift("event_lines")
+CUSTOMER_SCHEMA_DRIFT_SQL = _schema_drift("customer_lines")
+
+
 def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the required fields that each landed file lacks."""
     data = Dataset(spark, data_dir)
     reports = {
-        feed.name: check_required_fields(data[lines], feed.fields, by=["batch_date", "file_name"])
+        feed.name: check_required_fields(data.spread(lines), feed.fields, by=["batch_date", "file_name"])
         for feed, lines, _ in _FEED_TABLES
     }
     return union_labelled(reports, "feed")
@@ -113,7 +126,9 @@ GROUP BY ALL
 def field_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per day and declared field, the landed values that do not fit its type."""
     data = Dataset(spark, data_dir)
-    reports = {feed.name: check_schema(data[lines], feed.schema, by=["batch_date"]) for feed, lines, _ in _FEED_TABLES}
+    reports = {
+        feed.name: check_schema(data.spread(lines), feed.schema, by=["batch_date"]) for feed, lines, _ in _FEED_TABLES
+    }
     return union_labelled(reports, "feed")
 
 

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.operators.deliveries import complete_days
 from millrace.operators.frames import union_labelled
-from millrace.plans.contacts import load_contacts_day
+from millrace.plans.contacts import ContactLoad
 from millrace.plans.customers import (
     PUBLISHED_COLUMNS,
+    CustomerLoad,
     backfill_customers,
     catch_up_customers,
-    load_customers_day,
     prepare_catch_up,
 )
-from millrace.plans.events import backfill_events, load_events_day
+from millrace.plans.events import EventLoad, backfill_events
 from millrace.plans.platform import load_platform
 from millrace.plans.publish import SOURCE_DATE, read_with_source_date, version_history
-from millrace.plans.runs import LoadPaths, load_each_day
+from millrace.plans.runs import LoadPaths
 from millrace.queries import sql_parts as sql
 from millrace.queries.defaults import CLOCK, WEEK_ENDS
 from millrace.queries.inputs import curated_customers, curated_events, landed_customers, landed_events
@@ -32,20 +32,22 @@ def _gated_events(records: str) -> str:
     """SQL for each event's winner among the days that are marked and pass their checks."""
     daily = sql.greatest(sql.usable(records), "batch_date, event_id", sql.EVENT_RANK)
     passed = f"""(SELECT * FROM {daily} WHERE batch_date IN {sql.MARKED_DAYS}
-        QUALIFY count(*) FILTER (event_type IS NULL OR event_timestamp > {sql.NOW}) OVER (PARTITION BY batch_date) = 0)"""
+        QUALIFY count(*) FILTER (event_type IS NULL OR event_timestamp > {sql.NOW})
+                OVER (PARTITION BY batch_date) = 0)"""
     return sql.greatest(passed, "event_id", sql.EVENT_RANK)
 
 
 def _replayed_customers(condition: str = "true") -> str:
     """SQL for each customer's version from the latest raw batch that meets the condition."""
-    return sql.greatest(f"{sql.cleaned(sql.RAW_CUSTOMERS)} WHERE {condition}", "customer_id", "batch_date, updated_at, seq")
+    versions = f"{sql.cleaned(sql.RAW_CUSTOMERS)} WHERE {condition}"
+    return sql.greatest(versions, "customer_id", "batch_date, updated_at, seq")
 
 
 def events_daily_load(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Run the gated daily events load for every landed day, oldest first; shows the curated table afterwards."""
     data, paths = Dataset(spark, data_dir), LoadPaths.under(new_workspace(spark, "events-daily"))
     zone, curated = landed_events(data, paths.landing, with_markers=True), curated_events(data, paths.curated)
-    load_each_day(lambda day: load_events_day(spark, paths, day, now), zone.days())
+    EventLoad(spark, paths, now).run_days(zone.days())
     return curated.read().select(*EVENTS.fields)
 
 
@@ -56,7 +58,7 @@ def customer_contacts_daily_load(spark: SparkSession, data_dir: str, now: dateti
     """Run the basic daily customer load for every landed day, oldest first; shows the curated table afterwards."""
     data, paths = Dataset(spark, data_dir), LoadPaths.under(new_workspace(spark, "contacts-daily"))
     zone, curated = landed_customers(data, paths.landing), curated_customers(data, paths.curated)
-    load_each_day(lambda day: load_contacts_day(spark, paths, day, now), zone.days())
+    ContactLoad(spark, paths, now).run_days(zone.days())
     return curated.read().select(*CUSTOMERS.fields)
 
 
@@ -75,7 +77,7 @@ def customers_daily_load(spark: SparkSession, data_dir: str, now: datetime = CLO
     """Run the strict daily customer load for every landed day, oldest first; shows the curated table afterwards."""
     data, paths = Dataset(spark, data_dir), LoadPaths.under(new_workspace(spark, "customers-daily"))
     zone, curated = landed_customers(data, paths.landing), curated_customers(data, paths.curated)
-    load_each_day(lambda day: load_customers_day(spark, paths, day, now), zone.days())
+    CustomerLoad(spark, paths, now).run_days(zone.days())
     return curated.read().select(*CUSTOMERS.fields)
 
 
@@ -92,7 +94,7 @@ def events_backfill(
     """Reprocess many days of raw events in one job; shows the curated table with the day that set each row."""
     data = Dataset(spark, data_dir)
     curated = curated_events(data, new_workspace(spark, "events-backfill"))
-    backfill_events(data["raw_events"], complete_days(data["landing_files"], EVENTS), curated, first, last, now)
+    backfill_events(data.spread("raw_events"), complete_days(data["landing_files"], EVENTS), curated, first, last, now)
     return read_with_source_date(curated).select(*EVENTS.fields, SOURCE_DATE)
 
 
@@ -156,7 +158,7 @@ def customers_version_history(spark: SparkSession, data_dir: str, week_ends: Seq
 def customer_platform_load(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Load both raw feeds end to end into new tables; shows the published events with their customer's country."""
     data = Dataset(spark, data_dir)
-    tables = load_platform(data["raw_events"], data["raw_customers"], new_workspace(spark, "platform"), now)
+    tables = load_platform(data.spread("raw_events"), data["raw_customers"], new_workspace(spark, "platform"), now)
     return tables.events.select(*EVENTS.fields, "event_date", "known_customer", "country")
 
 

@@ -13,7 +13,7 @@ from millrace.plans.customers import (
     restage_customers,
     upsert_newer_customers,
 )
-from millrace.plans.events import event_table, upsert_events
+from millrace.plans.events import event_table, refresh_event_days, upsert_events
 from millrace.plans.publish import SOURCE_DATE, partition_changes, read_traced, read_with_source_date
 from millrace.queries import sql_parts as sql
 from millrace.queries.defaults import CLOCK, FIRST_DAY
@@ -42,7 +42,7 @@ def events_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     curated = event_table(spark, new_workspace(spark, "events-refresh"))
     before = curated.overwrite(data["curated_events"])
-    after = upsert_events(data["staging_events"], curated)
+    after = refresh_event_days(data["staging_events"], curated)
     return partition_changes(curated, before, after, EVENTS.key)
 
 

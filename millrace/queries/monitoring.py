@@ -20,7 +20,7 @@ from millrace.sources.dataset import Dataset
 def events_run_report(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Account for every raw event of each daily run, from input to output, and say whether the day may be published."""
     data = Dataset(spark, data_dir)
-    return account_for_events(data["raw_events"], data["landing_files"], now)
+    return account_for_events(data.spread("raw_events"), data["landing_files"], now)
 
 
 EVENTS_RUN_REPORT_SQL = f"""
@@ -43,7 +43,7 @@ FROM steps GROUP BY batch_date
 
 def customers_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records into and out of each day's strict customer run, and flag the days on which it must abort."""
-    return account_for_customers(Dataset(spark, data_dir)["customer_lines"])
+    return account_for_customers(Dataset(spark, data_dir).spread("customer_lines"))
 
 
 CUSTOMERS_RUN_COUNTS_SQL = f"""
@@ -72,7 +72,8 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile both raw feeds per day and column: rows, null percentage, blanks, distinct values and duplicates."""
     data = Dataset(spark, data_dir)
     profiles = {
-        feed.name: profile_table(data[f"raw_{feed.name}"], feed.fields, by=["batch_date"]) for feed in (EVENTS, CUSTOMERS)
+        feed.name: profile_table(data[f"raw_{feed.name}"], feed.fields, by=["batch_date"])
+        for feed in (EVENTS, CUSTOMERS)
     }
     return union_labelled(profiles, "feed")
 
@@ -116,7 +117,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_ARRIVALS_SQL = f"""
 SELECT event_date, count(*) AS total_rows, count(late_batch) AS late_rows, count(DISTINCT late_batch) AS late_batches,
        max(late_batch) AS last_batch, (last_batch - event_date)::INTEGER AS max_days_late
-FROM (SELECT ({sql.iso("event_timestamp")})::DATE AS event_date, if(batch_date > event_date, batch_date, NULL) AS late_batch
+FROM (SELECT ({sql.iso("event_timestamp")})::DATE AS event_date,
+             if(batch_date > event_date, batch_date, NULL) AS late_batch
       FROM raw_events)
 GROUP BY event_date HAVING late_rows > 0
 """
@@ -150,7 +152,8 @@ def partition_key_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARTITION_KEY_BALANCE_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS candidate, count(*) AS group_count, min(n) AS smallest_rows,
-               list_sort(list(n))[(count(*) + 1) // 2] AS median_rows, max(n) AS largest_rows, max(n) / avg(n) AS skew_ratio
+               list_sort(list(n))[(count(*) + 1) // 2] AS median_rows, max(n) AS largest_rows,
+               max(n) / avg(n) AS skew_ratio
         FROM (SELECT count(*) AS n FROM (SELECT *, event_timestamp::DATE AS event_date FROM {sql.STAGING_EVENTS})
               GROUP BY {name})
         HAVING count(*) > 0"""

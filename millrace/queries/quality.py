@@ -46,7 +46,7 @@ FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE day) INTO NAME check_name VALUE observ
 def customers_staging_checks(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
-    """Run the three checks that gate publishing on every staged day of customers, and on expected days that lack one."""
+    """Run the three checks that gate publishing on every staged day of customers, and on expected days without rows."""
     staged = Dataset(spark, data_dir)["staging_customers"]
     return run_daily_checks(staged, customer_checks(), "ingestion_date", days_between(first, last)).drop("publishable")
 
@@ -93,7 +93,10 @@ PRIMARY_KEY_CHECK_SQL = " UNION ALL ".join(
 )
 
 # Each field that has a configured set of values, with its table and that table's batch column.
-_RESTRICTED_FIELDS = {"event_type": ("staging_events", "batch_date"), "country": ("staging_customers", "ingestion_date")}
+_RESTRICTED_FIELDS = {
+    "event_type": ("staging_events", "batch_date"),
+    "country": ("staging_customers", "ingestion_date"),
+}
 
 
 def allowed_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +141,14 @@ WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM cu
 GROUP BY customer_id
 """
 
-_RECORD_TIMES = {f"{layer}_{feed.name}": feed.time_field for feed in (EVENTS, CUSTOMERS) for layer in ("staging", "curated")}
+_RECORD_TIMES = {
+    f"{layer}_{feed.name}": feed.time_field for feed in (EVENTS, CUSTOMERS) for layer in ("staging", "curated")
+}
 
 
-def freshness_check(
-    spark: SparkSession, data_dir: str, max_age: timedelta = timedelta(days=1), now: datetime = CLOCK
-) -> DataFrame:
+def freshness_check(spark: SparkSession, data_dir: str, max_hours: float = 24, now: datetime = CLOCK) -> DataFrame:
     """Check that each staging and curated table holds a record from the last daily cycle."""
-    data = Dataset(spark, data_dir)
+    data, max_age = Dataset(spark, data_dir), timedelta(hours=max_hours)
     reports = {name: check_freshness(data[name], time, max_age, now) for name, time in _RECORD_TIMES.items()}
     return union_labelled(reports, "table_name")
 
@@ -220,7 +223,8 @@ WITH known_columns(table_name, column_name, is_text) AS (
            count(copies) FILTER (CASE WHEN content IS NULL THEN rule_kind = 'not_null'
                                       WHEN rule_kind = 'unique' THEN copies > 1
                                       WHEN rule_kind = 'allowed' THEN NOT listed
-                                      WHEN rule_kind = 'max_length' THEN length(content) > max_length END) AS failed_rows
+                                      WHEN rule_kind = 'max_length' THEN length(content) > max_length
+                                 END) AS failed_rows
     FROM quality_rules JOIN known_columns USING (table_name, column_name)
     LEFT JOIN described USING (table_name, column_name)
     WHERE rule_kind IN ('not_null', 'unique')

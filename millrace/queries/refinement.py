@@ -15,7 +15,9 @@ from millrace.sources.dataset import Dataset
 from millrace.sources.workspace import new_workspace
 
 
-def events_refine_job(spark: SparkSession, data_dir: str, run_date: date = LAST_DAY, now: datetime = CLOCK) -> DataFrame:
+def events_refine_job(
+    spark: SparkSession, data_dir: str, run_date: date = LAST_DAY, now: datetime = CLOCK
+) -> DataFrame:
     """Refine all landed event files into deduplicated, typed Parquet by event day. Shows the standard columns."""
     work = new_workspace(spark, "events-refine")
     zone = landed_events(Dataset(spark, data_dir), f"{work}/landing")

@@ -104,7 +104,8 @@ FROM {sql.LATEST_STAGED_EVENTS} WHERE event_timestamp IS NOT NULL GROUP BY ALL
 def stream_orphan_events(spark: SparkSession, data_dir: str, grace_days: int = 1) -> DataFrame:
     """Watch the event and customer streams together, and report events whose customer was unknown a day later."""
     data, work = Dataset(spark, data_dir), new_workspace(spark, "stream-orphans")
-    events, customers = (data.stream(name, **increment_limit(spark)) for name in ("staging_events", "staging_customers"))
+    events = data.stream("staging_events", **increment_limit(spark))
+    customers = data.stream("staging_customers", **increment_limit(spark))
     ledger, run = VersionedTable(spark, f"{work}/ledger"), StreamRun(f"{work}/progress")
     track_orphan_events(events, customers, data["curated_customers"], ledger, run, grace_days).awaitTermination()
     return read_orphans(ledger)
@@ -113,6 +114,7 @@ def stream_orphan_events(spark: SparkSession, data_dir: str, grace_days: int = 1
 STREAM_ORPHAN_EVENTS_SQL = """
 SELECT customer_id, batch_date, count(*) AS orphan_rows FROM staging_events e
 WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM curated_customers)
-  AND NOT EXISTS (SELECT 1 FROM staging_customers s WHERE s.customer_id = e.customer_id AND ingestion_date <= batch_date + 1)
+  AND NOT EXISTS (SELECT 1 FROM staging_customers s
+                  WHERE s.customer_id = e.customer_id AND ingestion_date <= batch_date + 1)
 GROUP BY ALL
 """

@@ -1,15 +1,36 @@
 """Creating a Spark session, and borrowing its settings or memory for the length of a block."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# No result depends on these, so the library can also be used in a session made elsewhere.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A join hashes instead of sorting where every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loads repeat the same plans for every day and increment; these two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column costs a dozen calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_FILE_SETTINGS = {
+    # Spark's default encoding of timestamps has no statistics, so filters on a time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON fields whose names differ only in case are different fields.
+    "spark.sql.caseSensitive": "true",
+    # Opening a file costs more than writing a few rows, so even a small result is spread over several writers.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for one job. Master, memory and shuffle width are left to ``spark-submit`` and ``settings``."""
-    chosen = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,16 +42,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the actions inside the block, then put the previous ones back."""
     previous = {name: spark.conf.get(name, None) for name in settings}
+    changed = [name for name in settings if previous[name] != settings[name]]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in changed:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
+        for name in changed:
+            if previous[name] is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, previous[name])
+
+
+def file_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which the library opens and writes files, which Spark takes only from the session.
+
+    A nested block changes nothing, so threads can share the session as long as they run inside an outer one.
+    """
+    # Folders are listed in one task per core, instead of one task per folder.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    return session_settings(spark, _FILE_SETTINGS | listing)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """A data folder: the layers of both feeds and their configuration, each as ``<name>.parquet``.
 
-A table may be one file or a folder of them. Schemas are declared, so opening a table starts no job.
+A table may be one file, a folder of them, or a versioned table that the loads keep. Schemas are declared, so opening a
+table reads no data.
 """
 
 from dataclasses import dataclass
@@ -8,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.sources.parquet import read_parquet
+from millrace.sources.storage import Location
+from millrace.sources.versioned import read_table
 
 _EVENT_IDS = "event_id string, customer_id string, event_type string"
 _CUSTOMER = "customer_id string, name string, email string, country string, updated_at timestamp"
@@ -36,6 +38,10 @@ TABLE_SCHEMAS = {
     ),
 }
 
+# About what a row group of a million records takes on disk, and the least input that is worth a task of its own.
+_ROW_GROUP_BYTES = 32 * 2**20
+_MIN_TASK_BYTES = 256 * 2**10
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -45,7 +51,17 @@ class Dataset:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, self.path(name), self.schema(name))
+        return read_table(self.spark, self.path(name), self.schema(name))
+
+    def spread(self, name: str) -> DataFrame:
+        """The table for work that costs far more per row than a shuffle does, such as parsing.
+
+        A row group is read by one task, so a table that is a single small file would leave most cores idle. Only such
+        a table is shuffled; a folder or a large file is split among the tasks as it is read.
+        """
+        size, cores = Location(self.spark, self.path(name)).file_size(), self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _MIN_TASK_BYTES) if size and size < cores * _ROW_GROUP_BYTES else 0
+        return self[name].repartition(tasks) if tasks > 1 else self[name]
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -55,6 +71,8 @@ class Dataset:
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """The table as a stream of its files, present and future. ``options`` go to Spark's file source."""
-        # The file source refuses the path of a single file, but accepts a pattern that matches it.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(self.schema(name)).options(**options).parquet(pattern)
+        path, schema = self.path(name), self.schema(name)
+        if Location(self.spark, path).file_size() is not None:
+            # The file source refuses the path of a single file, but accepts a pattern that matches it.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)

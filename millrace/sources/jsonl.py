@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.functions.json_values import STRICT_JSON
 from millrace.operators.parsing import LINE, parse_objects, parse_records
-from millrace.session import session_settings
+from millrace.session import file_settings
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +37,7 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that fits all well-formed records; empty if there are none. Field names are case-sensitive."""
     reader = spark.read.options(**STRICT_JSON, mode="DROPMALFORMED", recursiveFileLookup=True)
     try:
-        with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        with file_settings(spark):
             return reader.json(path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":

@@ -42,7 +42,7 @@ class LandingZone:
 
     def delivery(self, day: date) -> str:
         """The path to load for a day: its folder if the feed waits for a marker, else the awaited file itself."""
-        folder = self._folders().get(day)
+        folder = _entry(self.root, _DAY_PREFIX, day.isoformat())
         awaited = folder and self._awaited_in(folder)
         if not awaited:
             raise InputNotReadyError(f"{self.feed.awaited_file} has not arrived for {day}")
@@ -62,9 +62,9 @@ class LandingZone:
     def listing(self) -> DataFrame:
         """One row per delivered file or marker, with the time at which it landed."""
         entries = [
-            (self.feed.name, day, _delivered_name(name), (folder / name).modified_at(), None)
+            (self.feed.name, day, _delivered_name(name), landed_at, None)
             for day, folder in self._folders().items()
-            for name in folder.names()
+            for name, landed_at in folder.modification_times().items()
         ]
         columns = "feed string, batch_date date, file_name string, landed_at timestamp, expected_files int"
         return self.spark.createDataFrame(entries, columns)
@@ -89,8 +89,7 @@ class LandingZone:
         return folders
 
     def _awaited_in(self, folder: Location) -> Location | None:
-        spellings = (folder / f"{prefix}{self.feed.awaited_file}" for prefix in ("", _FILE_PREFIX))
-        return next((location for location in spellings if location.exists()), None)
+        return _entry(folder, _FILE_PREFIX, self.feed.awaited_file)
 
     def _located(self, text: DataFrame) -> DataFrame:
         """Name each line's day and file from the two levels of its path that follow the root."""
@@ -110,6 +109,11 @@ class LandingZone:
         return levels.select(batch_date.alias("batch_date"), file_name.alias("file_name"), LINE)
 
 
+def _entry(folder: Location, prefix: str, name: str) -> Location | None:
+    """The entry of that name, spelled plainly or as a partition, if it exists."""
+    return next(filter(Location.exists, (folder / name, folder / f"{prefix}{name}")), None)
+
+
 def _percent_decoded(text: Column) -> Column:
     """Undo percent escapes. A plus sign stands for itself in a path, so it is kept from turning into a space."""
     return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -5,17 +5,17 @@ come back as a number.
 """
 
 from collections.abc import Sequence
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.functions.columns import column, total
+from millrace.functions.columns import quoted, total
 from millrace.functions.hashing import bucket_of
 from millrace.operators.cleaning import derive_date
-from millrace.session import session_settings
-from millrace.sources.storage import listing_by_core
+from millrace.session import file_settings
 
 # What a write replaces: everything under its path, or only the partitions that it has rows for.
 Overwrite = Literal["static", "dynamic"]
@@ -27,22 +27,16 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_NAME = r"\A(?!__)[ -~]{0,64}(?<!_COPYING_)\z"
 _OTHER_PARTITION = "__OTHER__"
 
-# Spark's default encoding of timestamps has no statistics, so filters on a time could skip nothing.
-_STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
-# Opening a file costs more than writing a few rows, so even a small result is spread over all cores.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 def read_parquet(
     spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None, **options: str | bool
 ) -> DataFrame:
     """Parquet files or folders, with the given schema or else the one in the files."""
     reader = spark.read.options(**options)
-    with listing_by_core(spark):
+    with file_settings(spark):
         rows = (reader if schema is None else reader.schema(schema)).load(paths, format="parquet")
     # Spark moves partition columns to the end.
-    return rows if schema is None or rows.columns == schema.names else rows.select(*map(column, schema.names))
+    return rows if schema is None or rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
 def write_parquet(
@@ -52,7 +46,7 @@ def write_parquet(
     writer = df.write.options(**options).partitionBy(*by)
     if overwrite:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    with session_settings(df.sparkSession, _STANDARD_TIMESTAMPS | (_SPREAD_SMALL_WRITES if by else {})):
+    with file_settings(df.sparkSession):
         writer.parquet(path)
 
 
@@ -83,6 +77,12 @@ def replace_partitions(df: DataFrame, path: str, by: str) -> DataFrame:
     return read_parquet(df.sparkSession, path, df.schema)
 
 
+def replace_day(df: DataFrame, path: str, by: str, day: date) -> DataFrame:
+    """Replace one day's partition with ``df``. Nothing is shuffled, and no other partition is listed or read."""
+    stored = replace_table(df.drop(by), f"{path}/{by}={day}")
+    return stored.withColumn(by, F.lit(day)).select(*map(quoted, df.columns))
+
+
 def write_text_partitioned(df: DataFrame, path: str, by: str) -> DataFrame:
     """``write_partitioned`` for a column of text that nobody has vetted. Empty text comes back as null.
 

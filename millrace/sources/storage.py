@@ -4,21 +4,13 @@ They go through the session's Hadoop file systems, so a path may be anything Spa
 Only names and small control files pass through here, never table data.
 """
 
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from millrace.session import session_settings
-
-
-def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have readers opened inside the block list folders in one task per core, instead of one task per folder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-
 
 @dataclass(frozen=True)
 class Location:
@@ -36,14 +28,18 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names of this folder's entries; none if it does not exist."""
-        file_system, path = self.resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(self._entries())
 
-    def modified_at(self) -> datetime:
+    def modification_times(self) -> dict[str, datetime]:
+        """When each of this folder's entries was last changed, from a single listing."""
+        milliseconds = {name: status.getModificationTime() for name, status in self._entries().items()}
+        return {name: datetime.fromtimestamp(time / 1000, UTC) for name, time in sorted(milliseconds.items())}
+
+    def file_size(self) -> int | None:
+        """The length of this file in bytes, or None if it is a folder."""
         file_system, path = self.resolve()
-        return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
+        status = file_system.getFileStatus(path)
+        return status.getLen() if status.isFile() else None
 
     def absolute(self) -> str:
         """The path with its scheme and from the root, as Spark reports the paths of the files it reads."""
@@ -72,7 +68,12 @@ class Location:
         file_system.delete(pending, False)
         raise FileExistsError(self.path) if file_system.exists(path) else OSError(f"Could not create {self.path}")
 
-    def resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop ``FileSystem`` and ``Path`` of this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+
+    def _entries(self) -> dict[str, JavaObject]:
+        file_system, path = self.resolve()
+        statuses = file_system.listStatus(path) if file_system.exists(path) else ()
+        return {status.getPath().getName(): status for status in statuses}

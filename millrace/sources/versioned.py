@@ -40,17 +40,14 @@ class Layout:
     source: str
     buckets: int | None = None
 
-    def partition_of(self, value: Column) -> Column:
-        """The partition for a value of the source column."""
-        return bucket_of(value, self.buckets) if self.buckets else utc_day(value)
-
-    def label(self, partition: Column | None = None) -> Column:
-        """A partition as its folder spells it; by default the one that a stored row lies in."""
-        partition = F.col(self.column) if partition is None else partition
-        return F.coalesce(partition.cast("string"), F.lit(NULL_PARTITION))
-
     def add_to(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.column, self.partition_of(F.col(self.source)))
+        """The rows with the partition that each belongs in."""
+        value = F.col(self.source)
+        return rows.withColumn(self.column, bucket_of(value, self.buckets) if self.buckets else utc_day(value))
+
+    def label(self) -> Column:
+        """A row's partition as its folder spells it."""
+        return F.coalesce(F.col(self.column).cast("string"), F.lit(NULL_PARTITION))
 
 
 @dataclass(frozen=True)
@@ -89,14 +86,16 @@ class VersionedTable:
         self.spark = spark
         self.root = Location(spark, root)
         self._before_creation = Version(0, StructType(), layout, {})
+        self._latest_seen = 0
 
     def version_numbers(self) -> list[int]:
+        """The numbers of all published versions, oldest first."""
         names = (self.root / "versions").names()
         return [int(name.removesuffix(".json")) for name in names if not name.startswith(".")]
 
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the latest. Version 0 is the table before its creation."""
-        number = max(self.version_numbers(), default=0) if number is None else number
+        number = self._latest_number() if number is None else number
         if number == 0:
             return self._before_creation
         stored = json.loads(self._version_file(number).read_text())
@@ -190,6 +189,13 @@ class VersionedTable:
             folders = [inner for folder in folders for inner in self._partition_folders(folder, layout).values()]
         return [self._path_of(folder) for folder in folders if folder not in used]
 
+    def _latest_number(self) -> int:
+        """Only the first call lists the versions, so a long-running stream does not slow down as they pile up."""
+        self._latest_seen = self._latest_seen or max(self.version_numbers(), default=0)
+        while self._version_file(self._latest_seen + 1).exists():
+            self._latest_seen += 1
+        return self._latest_seen
+
     def _partition_folders(self, folder: str, layout: Layout) -> dict[str, str]:
         prefix = f"{layout.column}="
         names = (self.root / folder).names()
@@ -201,3 +207,12 @@ class VersionedTable:
 
     def _version_file(self, number: int) -> Location:
         return self.root / "versions" / f"{number:010d}.json"
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The latest version of the table at ``path``, or else the plain Parquet there, with the columns of ``schema``."""
+    table = VersionedTable(spark, path)
+    version = table.version()
+    if not version.number:
+        return read_parquet(spark, path, schema)
+    return table.read(version).to(schema) if schema else table.read(version)

@@ -15,8 +15,14 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys in the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark turns adaptive execution off for a stateful query. What is done with an increment is a plain batch job, which
+# needs it to balance its joins and to write a few large files instead of one per task and partition.
+_INCREMENT_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
+
 _INCREMENT_BYTES_PER_TASK = 256 * 2**20
 
 
@@ -56,7 +62,8 @@ class StreamRun:
         spark = stream.sparkSession
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            handle(Increment(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
+            with session_settings(rows.sparkSession, _INCREMENT_SETTINGS):
+                handle(Increment(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
