@@ -34,7 +34,10 @@ PAST_TEXTS = [
     "1969-12-31T20:00:00.5-03:00",
     "2026-09-28T02:00:00Z",
 ]
-BROKEN_LINES = ["", " \t", "{", "{}", "null", "5", '"text"', '[{"event_id": "in-array"}]', '{"event_id": "a"} {}', "{'a': 1}"]
+BROKEN_LINES = [
+    *("", " \t", "{", "{}", "null", "5", '"text"'),
+    *('[{"event_id": "in-array"}]', '{"event_id": "a"} {}', "{'a': 1}"),
+]
 FILE_NAMES = ["events-0000.json", "events-0001.json", "Events-0002.json", "_hidden", "a b+c%20:é/d", ""]
 
 # Faults that close the gate on a whole batch occur only on this day, so that the other days get published.
@@ -61,8 +64,8 @@ def write(folder: Path, rows: int, seed: int = 0) -> str:
 def _line(random: Random, fields: dict) -> str:
     if random.random() < 0.1:
         return random.choice(BROKEN_LINES)
-    extras = {"Customer_ID": "other", "a.b`c": 1, "size": random.choice([1, 2.0, None]), "mixed": random.choice([7, ""])}
-    extras |= {"nested": {"k": [1], "K": "x"}, "tags": [], "flag": True}
+    extras = {"Customer_ID": "other", "a.b`c": 1, "size": random.choice([1, 2.0, None])}
+    extras |= {"mixed": random.choice([7, ""]), "nested": {"k": [1], "K": "x"}, "tags": [], "flag": True}
     sent = {name: value for name, value in fields.items() if random.random() < 0.97 or name == "event_type"}
     sent |= dict(random.sample(sorted(extras.items()), 1)) if random.random() < 0.2 else {}
     if random.random() < 0.05:
@@ -92,7 +95,7 @@ def _event_tables(random: Random, rows: int) -> dict:
         if batch <= day(15)
     ]
     staged = [(*fields, NOW) for fields in events(PAST_TIMES, NOW + MICROSECOND)]
-    curated = {fields[0]: fields for fields in events(PAST_TIMES, NOW + MICROSECOND)[: rows // 4] if fields[0] is not None}
+    curated = {row[0]: row for row in events(PAST_TIMES, NOW + MICROSECOND)[: rows // 4] if row[0] is not None}
     typed = {**EVENT_TEXT, "event_timestamp": TIME}
     extra = {"amount": pa.float64(), "context": CONTEXT, "detail": TEXT}
     return {
@@ -107,8 +110,9 @@ def _customer_tables(random: Random, rows: int) -> dict:
     pick = random.choice
 
     def customers(times: list) -> list[tuple]:
+        email_pools = [EMAILS[:3], EMAILS, EMAILS[:40]]
         return [
-            (pick(CUSTOMER_IDS), pick(NAMES), pick(pick([EMAILS[:3], EMAILS, EMAILS[:40]])), pick(COUNTRIES), pick(times))
+            (pick(CUSTOMER_IDS), pick(NAMES), pick(pick(email_pools)), pick(COUNTRIES), pick(times))
             for _ in range(rows)
         ]
 

@@ -2,16 +2,23 @@
 
 import json
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millrace.sources.dataset import TABLE_SCHEMAS
+from millrace.sources.versioned import VersionedTable
 
 NOW = datetime(2026, 9, 28, 2, tzinfo=UTC)
 
@@ -20,6 +27,10 @@ STAGED_EVENT = f"{EVENT}, batch_date date"
 RAW_EVENT = "event_id string, customer_id string, event_type string, event_timestamp string, batch_date date"
 CUSTOMER = "customer_id string, name string, email string, country string, updated_at timestamp"
 RAW_CUSTOMER = f"seq bigint, {CUSTOMER}, batch_date date"
+STAGED_CUSTOMER = f"{CUSTOMER}, ingestion_date date, processed_at timestamp"
+
+# Makes small inputs run the way large ones would: nothing is broadcast unasked, and no tasks are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def day(number: int) -> date:
@@ -32,6 +43,34 @@ def at(number: int, *time: int) -> datetime:
     return datetime(2026, 9, number, *time, tzinfo=UTC)
 
 
+def arrow_table(columns: str, rows: Iterable[tuple]) -> pa.Table:
+    """Tuples as a table with the columns of a Spark schema string."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    """Tuples as a DataFrame that needs no Python workers to be read."""
+    return spark.createDataFrame(arrow_table(columns, rows), StructType.fromDDL(columns))
+
+
+def nulls_lowest(*values) -> tuple:
+    """A sort key that compares values from left to right, with None below everything."""
+    return tuple((value is not None, value) for value in values)
+
+
+@contextmanager
+def stop_before_publishing() -> Iterator[None]:
+    """Expect the job inside the block to write its output, and stop it just before it publishes."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "publish", stop)
+        yield
+
+
 def _comparable(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
@@ -85,7 +124,8 @@ def data_files(folder: Path) -> dict[str, int]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as it really ran, after adaptive execution."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().rsplit("\n+- == Initial Plan ==", 1)[0]
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n)*", "", text)
 
 
 def largest_task_share(df: DataFrame) -> float:
