@@ -18,6 +18,7 @@ from millrace.sources import parquet
 from millrace.sources.dataset import Dataset
 from millrace.sources.landing import LandingZone
 from millrace.sources.parquet import read_parquet
+from millrace.sources.storage import protect_input
 from millrace.sources.versioned import VersionedTable, read_table
 from millrace.streaming import ingest, monitors
 from millrace.streaming.increments import StreamRun, increment_limit
@@ -128,6 +129,7 @@ def quarantine_events(
     now: datetime | None = None,
 ) -> None:
     """Split the landed event lines of one day, or of all, into valid records and a quarantine."""
+    protect_input(spark, landing, output)
     lines = LandingZone(spark, landing, EVENTS).lines(run_date and [run_date])
     quarantine.quarantine_event_lines(lines, output, now, aliases)
 
@@ -142,6 +144,7 @@ def quarantine_customers(
     aliases: Mapping[str, str] | None = None,
 ) -> None:
     """Split the landed customer lines of one day, or of all, into cleaned records and a quarantine."""
+    protect_input(spark, landing, output)
     lines = LandingZone(spark, landing, CUSTOMERS).lines(run_date and [run_date])
     quarantine.quarantine_customer_lines(lines, output, aliases)
 
@@ -347,6 +350,7 @@ def store_by_day(
     spark: SparkSession, *, input: str, output: str, time_column: str, day_column: str, cluster_by: Sequence[str] = ()
 ) -> None:
     """Copy a table into Parquet by the day of a timestamp, optionally clustered for lookups."""
+    protect_input(spark, input, output)
     rows = read_table(spark, input)
     if cluster_by:
         parquet.write_clustered(rows, output, time_column, day_column, cluster_by)
@@ -357,6 +361,7 @@ def store_by_day(
 @command
 def store_by_key(spark: SparkSession, *, input: str, output: str, key: str, slices: int = 200) -> None:
     """Copy a table into Parquet slices, so that all rows of a key lie together."""
+    protect_input(spark, input, output)
     parquet.write_sliced(read_table(spark, input), output, key, slices)
 
 

@@ -36,11 +36,13 @@ def as_of_join(
     version_rows = drop_null_rows(versions, [key, version_time]).select(
         key, _position(version_time, -1 - salt_of(version)), version.alias("_version")
     )
-    along_slice = Window.partitionBy(key, "_slice").orderBy("_position")
+    # The leading hash speeds up the sort, which first compares only eight bytes; ids often share those.
+    is_fact = F.col("_fact").isNotNull()
+    along_slice = Window.partitionBy(F.xxhash64(key, "_slice"), key, "_slice").orderBy("_position.time", is_fact)
     return (
         _sliced_timeline(fact_rows, version_rows, key)
         .select("_fact", _newest_so_far(along_slice).alias("_version"))
-        .where(F.col("_fact").isNotNull())
+        .where(is_fact)
         .select("_fact.*", *[F.col("_version")[name].alias(name) for name in version_columns])
     )
 

@@ -17,7 +17,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     """Keep the row with the greatest ``order_by`` values of each key: text by code point, nulls lowest.
 
     The remaining columns break ties, from left to right. The winner therefore depends only on the rows, and a rerun or
-    a retried task picks the same one. Map columns cannot be compared and are not supported.
+    a retried task picks the same one. Map columns cannot be compared and are not supported. The rows are sorted by the
+    keys, which is fastest if the one with most values comes first.
     """
     ranking = [name for name in dict.fromkeys([*order_by, *df.columns]) if name not in keys]
     winners = df.groupBy(*keys).agg(F.max(row_of(ranking)).alias("_winner"))

@@ -73,7 +73,7 @@ def preview_merges(target: DataFrame, batches: DataFrame, key: str, batch: str,
     ``rollbacks`` are updates that move ``time`` backwards, and ``erasures`` those that turn a value into null.
     """
     values = [name for name in batches.columns if name not in (key, batch)]
-    staged = batches.groupBy(batch, key).agg(F.count("*").alias("rows"), F.max(row_of(values)).alias("new"))
+    staged = batches.groupBy(key, batch).agg(F.count("*").alias("rows"), F.max(row_of(values)).alias("new"))
     pairs = staged.join(target.select(key, row_of(values).alias("old")), key, "left")
     old, new, keyed = F.col("old"), F.col("new"), F.col(key).isNotNull()
     single = keyed & (F.col("rows") == 1)

@@ -2,31 +2,21 @@
 
 A rule has a ``rule_id``, a ``table_name`` and ``column_name``, a ``rule_kind``, a ``max_length`` where the kind needs
 one, and ``max_percent``, the percentage of rows that may fail it.
+
+Every kind gives each row a ``size`` that must not exceed a limit: its length, its number of other copies, or 1 for a
+null or an unlisted value. The tables are reduced to histograms of these sizes, which any number of rules then share.
 """
 
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import first_match, total
-from millrace.operators.cleaning import drop_null_rows
-from millrace.operators.dedupe import duplicate_keys
+from millrace.functions.columns import any_of, first_match, total
 from millrace.operators.frames import union_all
-from millrace.operators.integrity import unlisted_values
-
-# Each distinct measurement becomes part of one query plan.
-MAX_MEASUREMENTS = 2_000
-
 
-class _Measurement(NamedTuple):
-    """What a rule counts. Rules that differ only in their tolerance share one."""
-
-    table_name: str
-    column_name: str
-    rule_kind: str
-    max_length: int | None
+# What a histogram measures. A table has at most four per column, however many rules there are.
+_MEASUREMENT = ["table_name", "column_name", "rule_kind"]
 
 
 def values_allowed_for(allowed_values: DataFrame, field_name: str) -> DataFrame:
@@ -40,60 +30,61 @@ def evaluate_rules(rules: DataFrame, tables: Mapping[str, DataFrame], allowed_va
     The kinds are ``not_null``, ``unique``, ``allowed`` and ``max_length``; the last three skip nulls. A rule that
     cannot be applied is ``invalid`` and does not stop the others.
     """
-    needs_length = F.col("rule_kind") == "max_length"
-    rules = rules.withColumn("max_length", F.when(needs_length, F.col("max_length")))
-    wanted = [_Measurement(*row) for row in rules.select(*_Measurement._fields).distinct().take(MAX_MEASUREMENTS + 1)]
-    if len(wanted) > MAX_MEASUREMENTS:
-        raise ValueError(f"The rules ask for over {MAX_MEASUREMENTS} different measurements; split the suite")
-
-    no_count = F.lit(None).cast("long")
-    results = [rules.select(*_Measurement._fields, no_count.alias("checked"), no_count.alias("failed")).limit(0)]
+    rules = rules.withColumn("applies", any_of(_applies_to(name, table) for name, table in tables.items()))
+    wanted = rules.where("applies").select(*_MEASUREMENT).distinct().collect()
+    sizes = [rules.select(*_MEASUREMENT, F.lit(0).alias("size"), F.lit(0).alias("count")).limit(0)]
     for name, table in tables.items():
-        applicable = [each for each in wanted if each.table_name == name and _applies(each, table)]
-        results.extend(_measure(table, applicable, allowed_values) if applicable else [])
-    measurement = F.struct(*_Measurement._fields).alias("measurement")
-    counts = (
-        union_all(results)
-        .groupBy(measurement)
-        .agg(F.max("checked").alias("checked_rows"), F.max("failed").alias("failed_rows"))
-    )
+        sizes.extend(_measure(table, [each for each in wanted if each.table_name == name], allowed_values))
+    histograms = union_all(sizes).groupBy(*_MEASUREMENT, "size").agg(F.sum("count").alias("count"))
 
-    checked, failed = F.col("checked_rows"), F.col("failed_rows")
+    applies, checked, failed = F.col("applies"), F.col("checked_rows"), F.col("failed_rows")
+    limit = F.when(F.col("rule_kind") == "max_length", F.col("max_length")).otherwise(0)
     tolerated = 100 * failed <= F.coalesce("max_percent", F.lit(0)) * checked
-    status = first_match({"invalid": checked.isNull(), "passed": tolerated}, default="failed")
-    judged = rules.select("rule_id", "max_percent", measurement).join(counts, "measurement", "left")
-    return judged.select("rule_id", checked, failed, status.alias("status"))
-
-
-def _applies(measurement: _Measurement, table: DataFrame) -> bool:
-    column_type = dict(table.dtypes).get(measurement.column_name)
-    match measurement.rule_kind:
-        case "not_null" | "unique":
-            return column_type is not None
-        case "allowed":
-            return column_type == "string"
-        case "max_length":
-            return column_type == "string" and measurement.max_length is not None
-    return False
-
-
-def _measure(table: DataFrame, measurements: list[_Measurement], allowed_values: DataFrame) -> Iterator[DataFrame]:
-    """The counts of one table. Its size and all row-by-row rules share a scan; the others group their one column."""
-    in_one_scan = []
+    status = first_match({"invalid": ~applies, "passed": tolerated}, default="failed")
+    return (
+        rules.join(histograms, _MEASUREMENT, "left")
+        .groupBy("rule_id", "max_percent", applies)
+        .agg(
+            F.when(applies, total("count")).alias("checked_rows"),
+            F.when(applies, total("count", F.col("size") > limit)).alias("failed_rows"),
+        )
+        .select("rule_id", checked, failed, status.alias("status"))
+    )
+
+
+def _applies_to(table_name: str, table: DataFrame) -> Column:
+    """True for the rules that name this table, and a column of it that suits their kind."""
+    name, kind = F.col("column_name"), F.col("rule_kind")
+    text_columns = [column for column, data_type in table.dtypes if data_type == "string"]
+    for_any_column = kind.isin("not_null", "unique")
+    for_text = (kind == "allowed") | ((kind == "max_length") & F.col("max_length").isNotNull())
+    suits_column = (for_any_column & name.isin(table.columns)) | (for_text & name.isin(text_columns))
+    return (F.col("table_name") == table_name) & suits_column
+
+
+def _measure(table: DataFrame, measurements: Sequence[Row], allowed_values: DataFrame) -> Iterator[DataFrame]:
+    """The ``count`` of rows by ``size`` for each measurement. Those that look at one row at a time share a scan."""
+
+    def labelled(measurement: Row, size: Column) -> list[Column]:
+        return [*(F.lit(measurement[label]).alias(label) for label in _MEASUREMENT), size.cast("long").alias("size")]
+
+    row_sizes = {}
     for measurement in measurements:
-        name = measurement.column_name
-        labels = [F.lit(value).alias(label) for label, value in measurement._asdict().items()]
-        failed = F.lit(None)
+        value, by_value = F.col(measurement.column_name), table.groupBy(measurement.column_name)
         match measurement.rule_kind:
             case "not_null":
-                failed = F.count_if(F.col(name).isNull())
+                row_sizes[measurement] = value.isNull()
             case "max_length":
-                failed = F.count_if(F.length(name) > measurement.max_length)
+                row_sizes[measurement] = F.length(value)
             case "unique":
-                repeated = duplicate_keys(drop_null_rows(table, [name]), [name])
-                yield repeated.agg(*labels, total("copies").alias("failed"))
+                other_copies = F.when(value.isNotNull(), F.col("count") - 1)
+                yield by_value.count().select(*labelled(measurement, other_copies), "count")
             case "allowed":
-                allowed = values_allowed_for(allowed_values, name).select("allowed_value")
-                yield unlisted_values(table, name, allowed).agg(*labels, total("row_count").alias("failed"))
-        in_one_scan.append(F.struct(*labels, F.count("*").alias("checked"), failed.alias("failed")))
-    yield table.agg(F.array(*in_one_scan).alias("counts")).select(F.inline("counts"))
+                listed = values_allowed_for(allowed_values, measurement.column_name).select("allowed_value").distinct()
+                looked_up = by_value.count().join(listed, value == F.col("allowed_value"), "left")
+                unlisted = value.isNotNull() & F.col("allowed_value").isNull()
+                yield looked_up.select(*labelled(measurement, unlisted), "count")
+    if row_sizes:
+        combinations = table.groupBy(*[size.alias(f"_{slot}") for slot, size in enumerate(row_sizes.values())]).count()
+        each = [F.struct(*labelled(measurement, F.col(f"_{slot}"))) for slot, measurement in enumerate(row_sizes)]
+        yield combinations.select(F.inline(F.array(*each)), "count")

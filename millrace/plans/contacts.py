@@ -12,6 +12,7 @@ from millrace.plans.publish import SOURCE_DATE, Merge
 from millrace.plans.runs import DailyLoad
 from millrace.sources.jsonl import read_json_inferred
 from millrace.sources.parquet import replace_table, write_text_partitioned
+from millrace.sources.storage import protect_input
 from millrace.sources.versioned import Version, VersionedTable
 
 CONTACT_COLUMNS = ("customer_id", "name", "email")
@@ -32,6 +33,7 @@ def snapshot_customer_files(spark: SparkSession, source: str, output: str, now:
 
     Fails before writing if a required field is in no record. Returns the written rows.
     """
+    protect_input(spark, source, output)
     raw = read_json_inferred(spark, source, text_fields=CUSTOMERS.fields)
     return write_text_partitioned(snapshot_customers(raw, now), output, "country")
 

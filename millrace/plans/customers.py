@@ -38,6 +38,7 @@ from millrace.plans.publish import SOURCE_DATE, Merge, published_days, with_publ
 from millrace.plans.runs import DailyLoad, LoadReport, report_days
 from millrace.sources.jsonl import read_json_typed
 from millrace.sources.parquet import replace_day, replace_partitions, write_text_partitioned
+from millrace.sources.storage import protect_input
 from millrace.sources.versioned import Version, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -104,6 +105,7 @@ def refine_customer_files(
     Fails before writing if there are no records or none survives. Both guards stop at the first row they find, and
     the logged counts are taken during the write, so the input is read in full only once.
     """
+    protect_input(spark, source, output)
     raw = require_rows(read_json_typed(spark, source, CUSTOMERS.schema), EMPTY_INPUT)
     require_rows(clean_customers(raw), EMPTY_OUTPUT)
     read, kept = RowCounter(), RowCounter()
@@ -134,7 +136,7 @@ def restage_customers(
     Other days keep their files, and so does a day of which no raw version survives cleaning.
     """
     versions = clean_customers(filter_days(raw, "batch_date", first, last))
-    daily = latest_per_key(versions, ["batch_date", CUSTOMERS.key], VERSION_ORDER)
+    daily = latest_per_key(versions, [CUSTOMERS.key, "batch_date"], VERSION_ORDER)
     staged = add_processed_at(daily.select(*CUSTOMERS.fields, F.col("batch_date").alias("ingestion_date")), now)
     return replace_partitions(staged, staging, "ingestion_date")
 

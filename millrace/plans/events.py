@@ -32,6 +32,7 @@ from millrace.plans.runs import DailyLoad, LoadReport, report_days
 from millrace.session import cached
 from millrace.sources.jsonl import read_json_inferred
 from millrace.sources.parquet import replace_table, write_partitioned
+from millrace.sources.storage import protect_input
 from millrace.sources.versioned import Layout, Version, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -93,6 +94,7 @@ def refine_event_files(
     late events of earlier days are kept.
     """
     logger.info("Refining the events of %s from %s into %s", run_date, source, output)
+    protect_input(spark, source, output)
     raw = read_json_inferred(spark, source, text_fields=EVENTS.fields)
     return write_partitioned(refine_events(raw, now), output, "event_date")
 
@@ -127,7 +129,7 @@ def backfill_events(
     days = days_to_reprocess(raw, "batch_date", first, last)
     marked = [day for day in days if day in complete_days]
     records = usable_events(raw.where(F.col("batch_date").isin(marked))).select(*EVENTS.fields, "batch_date")
-    with cached(latest_per_key(records, ["batch_date", EVENTS.key], EVENT_PRECEDENCE)) as staged:
+    with cached(latest_per_key(records, [EVENTS.key, "batch_date"], EVENT_PRECEDENCE)) as staged:
         failures = failed_checks_by_day(staged, event_checks(now), "batch_date", marked)
         report = report_days({day: failures.get(day, ["no_marker"]) for day in days})
         if report.published:

@@ -71,7 +71,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     if df.is_cached:
         yield df
         return
-    df.persist()
+    # Without this, a small result would be cached in as many pieces as there are shuffle partitions.
+    with session_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:

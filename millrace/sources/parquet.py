@@ -87,11 +87,13 @@ def write_text_partitioned(df: DataFrame, path: str, by: str) -> DataFrame:
     """``write_partitioned`` for a column of text that nobody has vetted. Empty text comes back as null.
 
     One value that cannot be a folder name would fail the whole job. Such values share one partition instead, and are
-    kept in a column ``<by>_verbatim`` from which ``read_text_partitioned`` restores them.
+    kept in a column ``<by>_verbatim`` from which ``read_text_partitioned`` restores them. If ``df`` has a column of
+    that name, it gets an underscore appended.
     """
-    value = F.col(by)
+    value, verbatim = F.col(by), f"{by}_verbatim"
+    df = df.withColumnRenamed(verbatim, f"{verbatim}_")
     unfit = ~value.rlike(_FOLDER_NAME)
-    folder_and_text = {by: F.when(unfit, _OTHER_PARTITION).otherwise(value), f"{by}_verbatim": F.when(unfit, value)}
+    folder_and_text = {by: F.when(unfit, _OTHER_PARTITION).otherwise(value), verbatim: F.when(unfit, value)}
     write_partitions(df.withColumns(folder_and_text), path, [by], overwrite="static")
     return read_text_partitioned(df.sparkSession, path, df.schema, by)
 

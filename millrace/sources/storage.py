@@ -77,3 +77,10 @@ class Location:
         file_system, path = self.resolve()
         statuses = file_system.listStatus(path) if file_system.exists(path) else ()
         return {status.getPath().getName(): status for status in statuses}
+
+
+def protect_input(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an ``output`` folder that is or contains the ``source``, because replacing it would destroy the input."""
+    source_path, output_path = (Location(spark, path).absolute().rstrip("/") + "/" for path in (source, output))
+    if source_path.startswith(output_path):
+        raise ValueError(f"The output {output} would replace the input {source}")

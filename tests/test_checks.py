@@ -5,9 +5,9 @@ from datetime import timedelta
 import pytest
 
 from millrace.errors import QualityGateError
-from millrace.operators import rules
 from millrace.operators.gate import check_unique, failed_checks_by_day, quality_gate, run_checks, sql_gate
 from millrace.operators.integrity import check_distribution, check_freshness, check_primary_key, unlisted_values
+from millrace.operators.rules import evaluate_rules
 from millrace.plans.events import event_checks
 from millrace.sources.dataset import TABLE_SCHEMAS, Dataset
 from tests.support import EVENT, NOW, STAGED_EVENT, at, bag, day, frame, plan_of
@@ -92,7 +92,7 @@ def test_shares_may_be_off_by_exactly_the_tolerance(spark):
     )
 
 
-def test_configured_rules_are_judged_one_by_one(spark, monkeypatch):
+def test_configured_rules_are_judged_one_by_one(spark):
     table = frame(spark, "code string, size int", ("\U0001f600", 1), ("ab", 1), ("ab", 2), (None, None))
     verdicts = {
         (1, "things", "code", "not_null", None, 25): (4, 1, "passed"),
@@ -105,9 +105,15 @@ def test_configured_rules_are_judged_one_by_one(spark, monkeypatch):
     }
     suite = frame(spark, TABLE_SCHEMAS["quality_rules"], *verdicts)
     allowed = frame(spark, TABLE_SCHEMAS["allowed_values"], ("code", "ab", None))
-    report = rules.evaluate_rules(suite, {"things": table}, allowed)
+    report = evaluate_rules(suite, {"things": table}, allowed)
     assert bag(report) == bag((rule[0], *verdict) for rule, verdict in verdicts.items())
+    assert bag(evaluate_rules(suite, {}, allowed).select("status")) == bag([("invalid",)] * len(verdicts))
 
-    monkeypatch.setattr(rules, "MAX_MEASUREMENTS", 2)
-    with pytest.raises(ValueError, match="split the suite"):
-        rules.evaluate_rules(suite, {"things": table}, allowed)
+
+def test_thousands_of_rules_share_one_scan(spark, awkward):
+    data, limits = Dataset(spark, awkward), range(3_000)
+    suite = frame(spark, TABLE_SCHEMAS["quality_rules"], *[(n, "people", "name", "max_length", n, 0) for n in limits])
+    report = evaluate_rules(suite, {"people": data["raw_customers"]}, data["allowed_values"])
+    lengths = [len(name) for (name,) in data["raw_customers"].select("name").dropna().collect()]
+    assert bag(report.select("rule_id", "failed_rows")) == bag((n, sum(size > n for size in lengths)) for n in limits)
+    assert plan_of(report).count("FileScan") == 1

@@ -138,3 +138,22 @@ def test_refused_input_leaves_the_previous_output(spark, tmp_path, job, good, ba
     with pytest.raises(error, match=message):
         job(spark, write_lines(tmp_path / "bad.json", bad), str(tmp_path / "out"))
     assert data_files(tmp_path / "out") == before
+
+
+@pytest.mark.parametrize("job", [refine_events, snapshot_customer_files, refine_customers])
+def test_a_job_never_replaces_the_folder_that_holds_its_input(spark, tmp_path, job):
+    source = write_lines(tmp_path / "landed" / "a.json", event("e1") | customer("C1"))
+    with pytest.raises(ValueError, match="would replace the input"):
+        job(spark, source, f"{tmp_path}/other/..")
+    assert (tmp_path / "landed" / "a.json").exists()
+
+
+@pytest.mark.parametrize("job", [refine_events, snapshot_customer_files])
+def test_no_name_or_shape_of_an_extra_field_fails_a_job(spark, tmp_path, job):
+    names = ["", " ", "*", "a, b=(c)", "é`", "_winner", "_record", "_metadata", "_corrupt_record", "raw_line", "count"]
+    names += ["country_verbatim", "Country", "Event_Date", "processed_at"]
+    shapes = {"hollow": {}, "voids": [None], "nested": [[{"": 1}], []], "huge": 10**37, "vast": 1e308}
+    record = event("e1") | customer("C1") | dict.fromkeys(names, "extra") | shapes
+    refined = job(spark, write_lines(tmp_path / "in.json", record), str(tmp_path / "out"))
+    assert bag(refined.select("event_id", "customer_id", "name", "huge")) == bag([("e1", "C1", "Ann", 10**37)])
+    assert len(bag(refined)) == 1

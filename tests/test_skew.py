@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import skew
 from millrace.operators.asof import as_of_join
-from millrace.operators.joins import broadcast_join, salted_join
+from millrace.operators.joins import broadcast_join, join_in_slices, salted_join
 from millrace.operators.linking import linked_groups
 from millrace.queries.monitoring import shuffle_skew_forecast
 from millrace.session import session_settings
@@ -52,6 +52,16 @@ def test_even_identical_rows_are_spread(spark):
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_recomputed_task_sends_each_row_where_the_lost_one_did(spark):
+    large = spark.range(6_000).withColumn("key", F.when(F.col("id") >= 0, "hot"))
+    other, heavy = frame(spark, "key string", ("hot",)), skew.heavy_key_slices(large, "key")
+
+    def destinations(rows):
+        return bag(join_in_slices(rows, other, "key", heavy).select("id", F.spark_partition_id()))
+
+    assert destinations(large.sortWithinPartitions(F.desc("id"))) == destinations(large)
+
+
 def test_an_even_table_is_not_salted(spark):
     assert skew.heavy_key_slices(spark.range(10_000), "id") is None
 
