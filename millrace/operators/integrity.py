@@ -42,6 +42,17 @@ def unlisted_values(df: DataFrame, name: str, listed: DataFrame, day: str | None
     return values.join(listed.toDF(name), name, "left_anti")
 
 
+def misspelled_values(df: DataFrame, name: str, listed: DataFrame) -> DataFrame:
+    """Those ``unlisted_values`` that differ from a listed one only in case or surrounding spaces.
+
+    Each comes with the number of such ``candidates`` and the smallest of them as its ``likely_value``.
+    """
+    folded = F.upper(F.trim(name)).alias("_folded")
+    alike = listed.toDF(name).groupBy(folded)
+    spellings = alike.agg(F.min(name).alias("likely_value"), F.count("*").alias("candidates"))
+    return unlisted_values(df, name, listed).select("*", folded).join(spellings, "_folded").drop("_folded")
+
+
 def check_freshness(df: DataFrame, time: str, max_age: timedelta, now: datetime | None = None) -> DataFrame:
     """One row that says whether the newest record is at most ``max_age`` old, in whole seconds.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, TimestampType
 
+from millrace.errors import MissingColumnsError
 from millrace.functions.columns import total
 from millrace.functions.json_values import STRING_MARK, mark_strings, marked_kind, unmarked
 from millrace.functions.times import iso_timestamp
@@ -93,6 +94,12 @@ def check_required_fields(lines: DataFrame, required: Sequence[str], by: Sequenc
     )
 
 
+def require_fields(lines: DataFrame, required: Sequence[str]) -> None:
+    """Fail if no line names one of the required fields, which a read with a declared schema would not show."""
+    if required and (missing := check_required_fields(lines, required, by=[]).first().missing_fields):
+        raise MissingColumnsError(missing.split(","))
+
+
 def check_schema(lines: DataFrame, schema: StructType, by: Sequence[str]) -> DataFrame:
     """Per ``by`` group and declared field, its non-null values and the ``misfits`` among them.
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from millrace.feeds import CUSTOMERS, EVENT_ESSENTIALS, EVENTS
 from millrace.functions.columns import all_of, first_match, row_of, total
@@ -13,7 +13,7 @@ from millrace.operators.cleaning import parse_timestamp
 from millrace.operators.dedupe import duplicate_candidates, duplicate_keys
 from millrace.operators.deliveries import awaited_files
 from millrace.operators.parsing import is_blank_line, parse_lines
-from millrace.plans.customers import EMPTY_INPUT, EMPTY_OUTPUT
+from millrace.plans.customers import EMPTY_INPUT, EMPTY_OUTPUT, normalize_customers
 from millrace.plans.events import EVENT_PRECEDENCE
 
 
@@ -66,6 +66,22 @@ def account_for_customers(lines: DataFrame) -> DataFrame:
     return batches.withColumn("error", error)
 
 
+def account_for_cleaning(raw: DataFrame) -> DataFrame:
+    """Per batch and text field of raw customers: its non-null values, those that cleaning changes, those left empty."""
+    names = [field.name for field in CUSTOMERS.schema if field.dataType == StringType()]
+    counts = [
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.count(name).alias("value_count"),
+            F.count_if(F.col(name) != F.col("as_sent")[name]).alias("changed_values"),
+            F.count_if(F.col(name) == "").alias("empty_values"),
+        )
+        for name in names
+    ]
+    cleaned = normalize_customers(raw.withColumn("as_sent", row_of(names)))
+    return cleaned.groupBy("batch_date").agg(F.array(*counts).alias("counts")).select("batch_date", F.inline("counts"))
+
+
 def resent_events(raw: DataFrame) -> DataFrame:
     """Event ids delivered more than once. One ``variant`` means exact resends; more mean that the copies conflict."""
     return duplicate_keys(

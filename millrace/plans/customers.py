@@ -34,9 +34,10 @@ from millrace.operators.gate import (
 )
 from millrace.operators.periods import days_to_reprocess, distinct_days, filter_days
 from millrace.operators.profiling import RowCounter
+from millrace.operators.schema_audit import require_fields
 from millrace.plans.publish import SOURCE_DATE, Merge, published_days, with_published_days
 from millrace.plans.runs import DailyLoad, LoadReport, report_days
-from millrace.sources.jsonl import read_json_typed
+from millrace.sources.jsonl import read_json_typed, read_lines
 from millrace.sources.parquet import replace_day, replace_partitions, write_text_partitioned
 from millrace.sources.storage import protect_input
 from millrace.sources.versioned import Version, VersionedTable
@@ -98,16 +99,24 @@ def refine_customers(raw: DataFrame, run_date: date, now: datetime | None = None
 
 
 def refine_customer_files(
-    spark: SparkSession, source: str, output: str, run_date: date, now: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run_date: date,
+    now: datetime | None = None,
+    required: Sequence[str] = tuple(CUSTOMERS.fields),
 ) -> DataFrame:
     """Refine JSON-lines files and replace ``output`` with Parquet by country. Returns the written rows.
 
-    Fails before writing if there are no records or none survives. Both guards stop at the first row they find, and
-    the logged counts are taken during the write, so the input is read in full only once.
+    Fails before writing if there are no records, none names a ``required`` field, or none survives. The first complete
+    record rules out all three, and the logged counts are taken during the write, so sound input is read in full once.
     """
     protect_input(spark, source, output)
-    raw = require_rows(read_json_typed(spark, source, CUSTOMERS.schema), EMPTY_INPUT)
-    require_rows(clean_customers(raw), EMPTY_OUTPUT)
+    raw = read_json_typed(spark, source, CUSTOMERS.schema)
+    if drop_null_rows(clean_customers(raw), required).isEmpty():
+        require_rows(raw, EMPTY_INPUT)
+        require_fields(read_lines(spark, source), required)
+        require_rows(clean_customers(raw), EMPTY_OUTPUT)
     read, kept = RowCounter(), RowCounter()
     written = write_text_partitioned(kept.watch(refine_customers(read.watch(raw), run_date, now)), output, "country")
     logger.info("Refined the customers of %s: %d records in, %d out", run_date, read.rows, kept.rows)
@@ -120,7 +129,8 @@ class CustomerLoad(DailyLoad):
     feed = CUSTOMERS
 
     def refine(self, delivery: str, output: str, run_date: date) -> DataFrame:
-        return refine_customer_files(self.spark, delivery, output, run_date, self.now)
+        # A day on which nobody sent some field is still loaded, with nulls in it.
+        return refine_customer_files(self.spark, delivery, output, run_date, self.now, required=())
 
     def publish(self, refined: DataFrame, run_date: date) -> Version:
         staged = replace_day(refined, self.paths.staging, "ingestion_date", run_date)

@@ -19,13 +19,14 @@ from millrace.plans.customers import (
 from millrace.plans.events import EventLoad, backfill_events
 from millrace.plans.platform import load_platform
 from millrace.plans.publish import SOURCE_DATE, read_with_source_date, version_history
-from millrace.plans.runs import LoadPaths
+from millrace.plans.runs import DailyLoad, LoadPaths
 from millrace.queries import sql_parts as sql
 from millrace.queries.defaults import CLOCK, WEEK_ENDS
 from millrace.queries.inputs import curated_customers, curated_events, landed_customers, landed_events
 from millrace.sources.dataset import Dataset
+from millrace.sources.landing import LandingZone
 from millrace.sources.versioned import VersionedTable
-from millrace.sources.workspace import new_workspace
+from millrace.sources.workspace import new_workspace, scratch
 
 
 def _gated_events(records: str) -> str:
@@ -43,12 +44,20 @@ def _replayed_customers(condition: str = "true") -> str:
     return sql.greatest(versions, "customer_id", "batch_date, updated_at, seq")
 
 
+def _load_every_day(load: type[DailyLoad], zone: LandingZone, curated: VersionedTable, now: datetime) -> DataFrame:
+    """The curated table after a daily load has run for each day of the landing zone."""
+    layers = new_workspace(zone.spark, f"{zone.feed.name}-layers")
+    paths = LoadPaths(zone.root.path, f"{layers}/refined", f"{layers}/staging", curated.root.path)
+    load(zone.spark, paths, now).run_days(zone.days())
+    return curated.read().select(*zone.feed.fields)
+
+
 def events_daily_load(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Run the gated daily events load for every landed day, oldest first; shows the curated table afterwards."""
-    data, paths = Dataset(spark, data_dir), LoadPaths.under(new_workspace(spark, "events-daily"))
-    zone, curated = landed_events(data, paths.landing, with_markers=True), curated_events(data, paths.curated)
-    EventLoad(spark, paths, now).run_days(zone.days())
-    return curated.read().select(*EVENTS.fields)
+    data = Dataset(spark, data_dir)
+    curated = curated_events(data, new_workspace(spark, "events-daily"))
+    with scratch(spark, "landing") as landing:
+        return _load_every_day(EventLoad, landed_events(data, landing.path, with_markers=True), curated, now)
 
 
 EVENTS_DAILY_LOAD_SQL = f"SELECT * FROM {sql.merged_events(_gated_events(sql.EVENT_LINES))}"
@@ -56,10 +65,10 @@ EVENTS_DAILY_LOAD_SQL = f"SELECT * FROM {sql.merged_events(_gated_events(sql.EVE
 
 def customer_contacts_daily_load(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Run the basic daily customer load for every landed day, oldest first; shows the curated table afterwards."""
-    data, paths = Dataset(spark, data_dir), LoadPaths.under(new_workspace(spark, "contacts-daily"))
-    zone, curated = landed_customers(data, paths.landing), curated_customers(data, paths.curated)
-    ContactLoad(spark, paths, now).run_days(zone.days())
-    return curated.read().select(*CUSTOMERS.fields)
+    data = Dataset(spark, data_dir)
+    curated = curated_customers(data, new_workspace(spark, "contacts-daily"))
+    with scratch(spark, "landing") as landing:
+        return _load_every_day(ContactLoad, landed_customers(data, landing.path), curated, now)
 
 
 _LANDED_RANK = "batch_date, updated_at, name, email"
@@ -75,10 +84,10 @@ SELECT * FROM {sql.merged_customers(_LATEST_CONTACTS, "t.country", "t.updated_at
 
 def customers_daily_load(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Run the strict daily customer load for every landed day, oldest first; shows the curated table afterwards."""
-    data, paths = Dataset(spark, data_dir), LoadPaths.under(new_workspace(spark, "customers-daily"))
-    zone, curated = landed_customers(data, paths.landing), curated_customers(data, paths.curated)
-    CustomerLoad(spark, paths, now).run_days(zone.days())
-    return curated.read().select(*CUSTOMERS.fields)
+    data = Dataset(spark, data_dir)
+    curated = curated_customers(data, new_workspace(spark, "customers-daily"))
+    with scratch(spark, "landing") as landing:
+        return _load_every_day(CustomerLoad, landed_customers(data, landing.path), curated, now)
 
 
 _LATEST_LANDED_CUSTOMERS = sql.greatest(

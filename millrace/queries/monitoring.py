@@ -11,7 +11,7 @@ from millrace.operators.cleaning import parse_timestamp
 from millrace.operators.frames import union_labelled
 from millrace.operators.periods import late_days
 from millrace.operators.profiling import key_balance, key_skew, profile_table, shuffle_forecast, volume_trend
-from millrace.plans.accounting import account_for_customers, account_for_events, resent_events
+from millrace.plans.accounting import account_for_cleaning, account_for_customers, account_for_events, resent_events
 from millrace.queries import sql_parts as sql
 from millrace.queries.defaults import CLOCK
 from millrace.sources.dataset import Dataset
@@ -56,6 +56,20 @@ FROM (SELECT *, nullif(trim(customer_id, ' '), '') AS id FROM {sql.CUSTOMER_LINE
 """
 
 
+def customers_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day and field the customer values that cleaning changes or leaves empty, to take up with the sender."""
+    return account_for_cleaning(Dataset(spark, data_dir)["raw_customers"])
+
+
+CUSTOMERS_CLEANING_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT batch_date, '{name}' AS field_name, count({name}) AS value_count,
+               count(*) FILTER ({name} <> {fold}(trim({name}, ' '))) AS changed_values,
+               count(*) FILTER (trim({name}, ' ') = '') AS empty_values
+        FROM raw_customers GROUP BY batch_date"""
+    for name, fold in {"customer_id": "", "name": "", "email": "lower", "country": "upper"}.items()
+)
+
+
 def duplicate_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the event ids delivered more than once, and tell exact resends from conflicting ones."""
     return resent_events(Dataset(spark, data_dir)["raw_events"])

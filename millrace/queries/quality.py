@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.operators.frames import union_labelled
 from millrace.operators.gate import run_daily_checks
-from millrace.operators.integrity import check_distribution, check_freshness, check_primary_key, unlisted_values
+from millrace.operators.integrity import (
+    check_distribution,
+    check_freshness,
+    check_primary_key,
+    misspelled_values,
+    unlisted_values,
+)
 from millrace.operators.periods import days_between
 from millrace.operators.rules import evaluate_rules, values_allowed_for
 from millrace.plans.customers import customer_checks
@@ -141,6 +147,23 @@ WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM cu
 GROUP BY customer_id
 """
 
+
+def orphan_customer_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the unknown customers of staged events that are only a curated id in other case or with other padding.
+
+    Customer ids are cleaned in the customer feed but not in the event feed, so such events silently miss every join.
+    """
+    data, key = Dataset(spark, data_dir), CUSTOMERS.key
+    return misspelled_values(data["staging_events"], key, data["curated_customers"].select(key))
+
+
+ORPHAN_CUSTOMER_MATCHES_SQL = f"""
+SELECT o.customer_id, event_rows AS row_count, min(c.customer_id) AS likely_value, count(*) AS candidates
+FROM ({ORPHAN_CUSTOMERS_CHECK_SQL}) o
+JOIN curated_customers c ON upper(trim(o.customer_id, ' ')) = upper(trim(c.customer_id, ' '))
+GROUP BY ALL
+"""
+
 _RECORD_TIMES = {
     f"{layer}_{feed.name}": feed.time_field for feed in (EVENTS, CUSTOMERS) for layer in ("staging", "curated")
 }

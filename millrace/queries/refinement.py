@@ -12,16 +12,16 @@ from millrace.queries import sql_parts as sql
 from millrace.queries.defaults import CLOCK, LAST_DAY
 from millrace.queries.inputs import landed_customers, landed_events
 from millrace.sources.dataset import Dataset
-from millrace.sources.workspace import new_workspace
+from millrace.sources.workspace import new_workspace, scratch
 
 
 def events_refine_job(
     spark: SparkSession, data_dir: str, run_date: date = LAST_DAY, now: datetime = CLOCK
 ) -> DataFrame:
     """Refine all landed event files into deduplicated, typed Parquet by event day. Shows the standard columns."""
-    work = new_workspace(spark, "events-refine")
-    zone = landed_events(Dataset(spark, data_dir), f"{work}/landing")
-    refined = refine_event_files(spark, zone.root.path, f"{work}/refined", run_date, now)
+    with scratch(spark, "landing") as landing:
+        zone = landed_events(Dataset(spark, data_dir), landing.path)
+        refined = refine_event_files(spark, zone.root.path, new_workspace(spark, "events-refined"), run_date, now)
     return refined.select(*EVENTS.fields, "event_date", "processed_at")
 
 
@@ -33,9 +33,9 @@ FROM {sql.greatest(sql.usable(sql.EVENT_LINES), "event_id", "event_timestamp, cu
 
 def customers_snapshot_job(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Reduce all landed customer files to the newest record of each id, uncleaned, as Parquet by country."""
-    work = new_workspace(spark, "customers-snapshot")
-    zone = landed_customers(Dataset(spark, data_dir), f"{work}/landing")
-    snapshot = snapshot_customer_files(spark, zone.root.path, f"{work}/snapshot", now)
+    with scratch(spark, "landing") as landing:
+        zone = landed_customers(Dataset(spark, data_dir), landing.path)
+        snapshot = snapshot_customer_files(spark, zone.root.path, new_workspace(spark, "customers-snapshot"), now)
     return snapshot.select(*CUSTOMERS.fields, "processed_at")
 
 
@@ -51,9 +51,9 @@ def customers_refine_job(
     spark: SparkSession, data_dir: str, run_date: date = LAST_DAY, now: datetime = CLOCK
 ) -> DataFrame:
     """Clean all landed customer files and keep each customer's latest version, as audited Parquet by country."""
-    work = new_workspace(spark, "customers-refine")
-    zone = landed_customers(Dataset(spark, data_dir), f"{work}/landing")
-    return refine_customer_files(spark, zone.root.path, f"{work}/refined", run_date, now)
+    with scratch(spark, "landing") as landing:
+        zone = landed_customers(Dataset(spark, data_dir), landing.path)
+        return refine_customer_files(spark, zone.root.path, new_workspace(spark, "customers-refined"), run_date, now)
 
 
 CUSTOMERS_REFINE_JOB_SQL = f"""

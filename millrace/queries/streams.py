@@ -13,7 +13,7 @@ from millrace.queries.defaults import CLOCK
 from millrace.queries.inputs import curated_events, landed_events
 from millrace.sources.dataset import Dataset
 from millrace.sources.versioned import VersionedTable
-from millrace.sources.workspace import new_workspace
+from millrace.sources.workspace import new_workspace, scratch
 from millrace.streaming.increments import StreamRun, increment_limit
 from millrace.streaming.ingest import (
     append_new_events,
@@ -28,9 +28,10 @@ from millrace.streaming.monitors import read_orphans, track_daily_counts, track_
 def stream_events_ingest(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Validate event files and upsert them as they arrive, without waiting for markers; shows the curated table."""
     data, work = Dataset(spark, data_dir), new_workspace(spark, "stream-ingest")
-    lines = landed_events(data, f"{work}/landing").stream_lines(**increment_limit(spark))
     curated = curated_events(data, f"{work}/curated")
-    ingest_event_lines(lines, curated, f"{work}/routed", StreamRun(f"{work}/progress"), now).awaitTermination()
+    with scratch(spark, "landing") as landing:
+        lines = landed_events(data, landing.path).stream_lines(**increment_limit(spark))
+        ingest_event_lines(lines, curated, f"{work}/routed", StreamRun(f"{work}/progress"), now).awaitTermination()
     return curated.read().select(*EVENTS.fields)
 
 

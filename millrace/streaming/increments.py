@@ -58,7 +58,17 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[Increment], object], mode: str = "append") -> StreamingQuery:
+    def start(
+        self,
+        stream: DataFrame,
+        handle: Callable[[Increment], object],
+        mode: str = "append",
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Start passing the stream's increments to ``handle``.
+
+        Any state is kept in ``state_partitions``, by default the session's shuffle width at the very first start.
+        """
         spark = stream.sparkSession
 
         def on_batch(rows: DataFrame, number: int) -> None:
@@ -67,6 +77,8 @@ class StreamRun:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-        with session_settings(spark, unset):
+        settings = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with session_settings(spark, settings):
             return writer.foreachBatch(on_batch).trigger(**trigger).start()

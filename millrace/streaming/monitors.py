@@ -17,6 +17,9 @@ from millrace.streaming.increments import Increment, StreamRun
 
 _COUNTED_VERSION = "counted_version"
 
+# State with one row per day needs no more, and every partition costs a commit per increment.
+_DAILY_STATE_PARTITIONS = 4
+
 
 def quality_metrics(raw: DataFrame, now: datetime | None = None) -> DataFrame:
     """Per batch of raw events, streaming or not: its rows, their faults and the newest plausible event time."""
@@ -45,7 +48,11 @@ def track_quality_metrics(
     raw: DataFrame, metrics: VersionedTable, run: StreamRun, now: datetime | None = None
 ) -> StreamingQuery:
     """Keep ``quality_metrics`` in a table. It has one row per day, so each increment simply publishes all of it."""
-    return run.start(quality_metrics(raw, now), lambda increment: metrics.overwrite(increment.rows), mode="complete")
+
+    def publish(increment: Increment) -> None:
+        metrics.overwrite(increment.rows)
+
+    return run.start(quality_metrics(raw, now), publish, mode="complete", state_partitions=_DAILY_STATE_PARTITIONS)
 
 
 def track_daily_counts(

@@ -129,6 +129,7 @@ def refine_customers(spark, source, output):
         (refine_events, event("e1"), {"event_id": "e1", "customer_id": 1}, MissingColumnsError, "stamp, event_type"),
         (snapshot_customer_files, customer("C1"), {"customerId": "C1"}, MissingColumnsError, "customer_id"),
         (refine_customers, customer("C1"), " ", EmptyDatasetError, EMPTY_INPUT),
+        (refine_customers, customer("C1", None), {"name": None}, MissingColumnsError, "email, updated_at"),
         (refine_customers, customer("C1"), customer(" "), EmptyDatasetError, EMPTY_OUTPUT),
     ],
 )

@@ -27,12 +27,12 @@ PARTS = 3
 class StoppingRun(StreamRun):
     """Fails once an increment's output is stored but before Spark records that, so that a restart repeats it."""
 
-    def start(self, stream, handle, mode="append"):
+    def start(self, stream, handle, **options):
         def handle_and_stop(increment):
             handle(increment)
             raise InterruptedError("stopped on purpose")
 
-        return super().start(stream, handle_and_stop, mode)
+        return super().start(stream, handle_and_stop, **options)
 
 
 class Arrivals:
