@@ -23,6 +23,14 @@ class MissingColumnsError(LoadError):
         super().__init__(f"Input lacks required columns: {', '.join(self.missing)}")
 
 
+class ColumnTypeError(LoadError):
+    """Columns of the input have other types than in the table that it is to be merged into."""
+
+    def __init__(self, columns: Iterable[str]):
+        self.columns = sorted(columns)
+        super().__init__(f"Input and table differ in the type of: {', '.join(self.columns)}")
+
+
 class QualityGateError(LoadError):
     """At least one check failed; ``failures`` maps each failed check to its message."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.errors import EmptyDatasetError, MissingColumnsError
 from millrace.functions.columns import all_of
 from millrace.functions.times import instant, iso_timestamp, utc_day
+from millrace.operators.frames import has_rows
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -21,7 +22,7 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def require_rows(df: DataFrame, message: str) -> DataFrame:
     """Pass ``df`` on unless it is empty. Reading stops at the first row found."""
-    if df.isEmpty():
+    if not has_rows(df):
         raise EmptyDatasetError(message)
     return df
 

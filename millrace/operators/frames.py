@@ -1,4 +1,4 @@
-"""Small helpers for putting frames together."""
+"""Small helpers for frames."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -17,6 +17,11 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def has_rows(df: DataFrame) -> bool:
+    """Whether there is any row. Unlike ``isEmpty``, which starts a task for every partition, this tries one first."""
+    return df.select(F.lit(True)).first() is not None
+
+
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often it is used afterwards.
 

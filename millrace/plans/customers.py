@@ -24,6 +24,7 @@ from millrace.operators.cleaning import (
     trim_columns,
 )
 from millrace.operators.dedupe import latest_per_key
+from millrace.operators.frames import has_rows
 from millrace.operators.gate import (
     Check,
     check_not_empty,
@@ -113,7 +114,7 @@ def refine_customer_files(
     """
     protect_input(spark, source, output)
     raw = read_json_typed(spark, source, CUSTOMERS.schema)
-    if drop_null_rows(clean_customers(raw), required).isEmpty():
+    if not has_rows(drop_null_rows(clean_customers(raw), required)):
         require_rows(raw, EMPTY_INPUT)
         require_fields(read_lines(spark, source), required)
         require_rows(clean_customers(raw), EMPTY_OUTPUT)

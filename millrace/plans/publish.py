@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.errors import ColumnTypeError
 from millrace.operators.frames import union_all
 from millrace.operators.merge import ACTION, BEFORE, UNTOUCHED, count_differences, is_change, merge_rows, replace_rows
 from millrace.session import cached
@@ -43,9 +44,13 @@ class Merge:
         base = table.version()
         if not base.number:
             return table.write(self._merged(source.limit(0), source), base)
+        _require_same_types(source, base)
+        if base.partitioned:
+            return self._rewrite_partitions(table, base, source)
+        return table.write(self._merged(table.read(base).select(*base.schema.names), source), base)
+
+    def _rewrite_partitions(self, table: VersionedTable, base: Version, source: DataFrame) -> Version:
         stored = table.read(base)
-        if not base.partitioned:
-            return table.write(self._merged(stored.select(*base.schema.names), source), base)
 
         def rows_in(labels: list[str]) -> DataFrame:
             return stored.where(base.layout.label().isin(labels)).drop(base.layout.column)
@@ -74,8 +79,16 @@ class Merge:
         # read and only hashes of it are joined; a collision would merely add a partition that need not be rewritten.
         sent_hashes = source.select(F.xxhash64(self.key).alias("_key_hash"))
         stored_hashes = stored.select(F.xxhash64(self.key).alias("_key_hash"), layout.column)
-        receivers = layout.add_to(union_all([source, stored.limit(0)]))
-        return _labels(union_all([receivers, stored_hashes.join(sent_hashes, "_key_hash", "left_semi")]), layout)
+        holders = stored_hashes.join(sent_hashes, "_key_hash", "left_semi")
+        as_inserted = union_all([source, stored.limit(0)])
+        return _labels(union_all([layout.add_to(as_inserted), holders]), layout)
+
+
+def _require_same_types(source: DataFrame, base: Version) -> None:
+    """A join would convert a column silently, and the files that are kept would no longer match the table's schema."""
+    stored = {field.name: field.dataType.simpleString() for field in base.schema}
+    if differing := [name for name, data_type in source.dtypes if stored.get(name, data_type) != data_type]:
+        raise ColumnTypeError(differing)
 
 
 def _partitions_changed(changes: DataFrame, layout: Layout) -> list[str]:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import LoadError
 from millrace.feeds import Feed
-from millrace.session import file_settings
+from millrace.session import file_settings, session_settings
+from millrace.sources.jsonl import INFERENCE_SETTINGS
 from millrace.sources.landing import LandingZone
 from millrace.sources.versioned import Version
 
@@ -85,7 +86,12 @@ class DailyLoad(ABC):
         """
         refine_day = inheritable_thread_target(self.spark)(self._refine_day)
         problems: dict[date, list[str]] = {day: [] for day in sorted(days)}
-        with file_settings(self.spark), ThreadPoolExecutor(_DAYS_REFINED_AT_ONCE) as pool:
+        # The settings are held throughout, so that no thread takes them away while another needs them.
+        with (
+            file_settings(self.spark),
+            session_settings(self.spark, INFERENCE_SETTINGS),
+            ThreadPoolExecutor(_DAYS_REFINED_AT_ONCE) as pool,
+        ):
             refining = {day: pool.submit(refine_day, day) for day in problems}
             for day in problems:
                 try:

@@ -31,7 +31,7 @@ def curated_customers(data: Dataset, root: str) -> VersionedTable:
 
 def _started_from(data: Dataset, name: str, table: VersionedTable) -> VersionedTable:
     """Plain Parquet is adopted where it lies. A versioned table is copied, because its loads go on changing it."""
-    if VersionedTable(data.spark, data.path(name)).version().number:
+    if VersionedTable(data.spark, data.path(name)).exists():
         table.overwrite(data[name])
     else:
         table.adopt(data.path(name), data.schema(name))

@@ -20,7 +20,7 @@ from millrace.sources.dataset import Dataset
 def events_run_report(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Account for every raw event of each daily run, from input to output, and say whether the day may be published."""
     data = Dataset(spark, data_dir)
-    return account_for_events(data.spread("raw_events"), data["landing_files"], now)
+    return account_for_events(data["raw_events"], data["landing_files"], now)
 
 
 EVENTS_RUN_REPORT_SQL = f"""
@@ -43,7 +43,7 @@ FROM steps GROUP BY batch_date
 
 def customers_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records into and out of each day's strict customer run, and flag the days on which it must abort."""
-    return account_for_customers(Dataset(spark, data_dir).spread("customer_lines"))
+    return account_for_customers(Dataset(spark, data_dir).lines("customer_lines"))
 
 
 CUSTOMERS_RUN_COUNTS_SQL = f"""

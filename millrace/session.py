@@ -23,8 +23,6 @@ SESSION_DEFAULTS = {
 _FILE_SETTINGS = {
     # Spark's default encoding of timestamps has no statistics, so filters on a time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON fields whose names differ only in case are different fields.
-    "spark.sql.caseSensitive": "true",
     # Opening a file costs more than writing a few rows, so even a small result is spread over several writers.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
@@ -42,7 +40,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions inside the block, then put the previous ones back."""
+    """Apply SQL settings to the actions inside the block, then put the previous ones back.
+
+    A nested block with the same settings changes nothing, so threads can safely share those of an outer block.
+    """
     previous = {name: spark.conf.get(name, None) for name in settings}
     changed = [name for name in settings if previous[name] != settings[name]]
     try:
@@ -58,10 +59,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def file_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """The settings under which the library opens and writes files, which Spark takes only from the session.
-
-    A nested block changes nothing, so threads can share the session as long as they run inside an outer one.
-    """
+    """The settings under which the library opens and writes files, which Spark takes only from the session."""
     # Folders are listed in one task per core, instead of one task per folder.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     return session_settings(spark, _FILE_SETTINGS | listing)

@@ -8,7 +8,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.functions.json_values import STRICT_JSON
 from millrace.operators.parsing import LINE, parse_objects, parse_records
-from millrace.session import file_settings
+from millrace.session import session_settings
+
+# Fields whose names differ only in case are different fields.
+INFERENCE_SETTINGS = {"spark.sql.caseSensitive": "true"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +40,7 @@ def infer_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that fits all well-formed records; empty if there are none. Field names are case-sensitive."""
     reader = spark.read.options(**STRICT_JSON, mode="DROPMALFORMED", recursiveFileLookup=True)
     try:
-        with file_settings(spark):
+        with session_settings(spark, INFERENCE_SETTINGS):
             return reader.json(path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":

@@ -23,7 +23,7 @@ Overwrite = Literal["static", "dynamic"]
 # Spark's name for the partition of null and of empty text.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Text that is safe as a folder name on any file system: short, printable ASCII and none of Spark's reserved names.
+# Text that is safe as a folder name: short, printable ASCII and none of Spark's reserved names.
 _FOLDER_NAME = r"\A(?!__)[ -~]{0,64}(?<!_COPYING_)\z"
 _OTHER_PARTITION = "__OTHER__"
 

@@ -36,10 +36,9 @@ class Location:
         return {name: datetime.fromtimestamp(time / 1000, UTC) for name, time in sorted(milliseconds.items())}
 
     def file_size(self) -> int | None:
-        """The length of this file in bytes, or None if it is a folder."""
+        """The length of this file in bytes, or None if it is a folder or does not exist."""
         file_system, path = self.resolve()
-        status = file_system.getFileStatus(path)
-        return status.getLen() if status.isFile() else None
+        return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else None
 
     def absolute(self) -> str:
         """The path with its scheme and from the root, as Spark reports the paths of the files it reads."""

@@ -88,6 +88,10 @@ class VersionedTable:
         self._before_creation = Version(0, StructType(), layout, {})
         self._latest_seen = 0
 
+    def exists(self) -> bool:
+        """Whether a version has been published here, as opposed to there being plain Parquet or nothing."""
+        return self.root.file_size() is None and self._latest_number() > 0
+
     def version_numbers(self) -> list[int]:
         """The numbers of all published versions, oldest first."""
         names = (self.root / "versions").names()
@@ -212,7 +216,6 @@ class VersionedTable:
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The latest version of the table at ``path``, or else the plain Parquet there, with the columns of ``schema``."""
     table = VersionedTable(spark, path)
-    version = table.version()
-    if not version.number:
+    if not table.exists():
         return read_parquet(spark, path, schema)
-    return table.read(version).to(schema) if schema else table.read(version)
+    return table.read().to(schema) if schema else table.read()

@@ -5,9 +5,10 @@ from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from millrace.errors import EmptyDatasetError, MissingColumnsError
-from millrace.operators.cleaning import drop_null_rows, parse_timestamp, require_columns
+from millrace.operators.cleaning import drop_null_rows, parse_timestamp, require_columns, require_rows
 from millrace.operators.dedupe import dedupe_by_key, duplicate_candidates, duplicate_keys, latest_per_key, tied_versions
 from millrace.plans.contacts import snapshot_customer_files
 from millrace.plans.customers import EMPTY_INPUT, EMPTY_OUTPUT, clean_customers, refine_customer_files
@@ -36,6 +37,12 @@ def test_missing_columns_are_named_in_order(spark):
         require_columns(frame(spark, "ID string, time string"), ["type", "time", "id"])
 
 
+def test_looking_for_a_row_stops_at_the_first_partition_that_has_one(spark):
+    unreadable_after_first = F.when(F.col("id") < 10, True).otherwise(F.raise_error("read too far"))
+    rows = spark.range(1_000, numPartitions=100).where(unreadable_after_first)
+    assert require_rows(rows, "no rows") is rows
+
+
 def test_not_a_number_is_not_null(spark):
     assert drop_null_rows(frame(spark, "amount double", (float("nan"),), (None,)), ["amount"]).count() == 1
 

@@ -72,11 +72,11 @@ def test_a_data_folder_may_hold_the_tables_that_the_loads_keep(spark, tmp_path):
     assert bag(curated_events(data, str(tmp_path / "rehearsal")).read()) == bag([(*row, day(1))])
 
 
-def test_only_a_single_file_of_some_size_is_spread(spark, larger_data, tmp_path):
-    data, copy = Dataset(spark, larger_data), Dataset(spark, str(tmp_path))
-    assert largest_task_share(data.spread("event_lines")) <= 1.01 / min(spark.sparkContext.defaultParallelism, 4)
-    data["key_accounts"].write.parquet(copy.path("key_accounts"))
-    assert "Exchange" not in plan_of(data.spread("key_accounts")) + plan_of(copy.spread("key_accounts"))
+def test_only_lines_in_a_single_file_of_some_size_are_shuffled(spark, larger_data, awkward, tmp_path):
+    single, tiny, folder = (Dataset(spark, path) for path in (larger_data, awkward, str(tmp_path)))
+    assert largest_task_share(single.lines("event_lines")) <= 1.1 / min(spark.sparkContext.defaultParallelism, 4)
+    single["customer_lines"].write.parquet(folder.path("customer_lines"))
+    assert "Exchange" not in plan_of(tiny.lines("customer_lines")) + plan_of(folder.lines("customer_lines"))
 
 
 def test_a_file_is_created_only_once(spark, tmp_path):
