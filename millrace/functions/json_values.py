@@ -1,10 +1,11 @@
 """Reading single JSON values more strictly than Spark's parser does by itself."""
 
+from collections.abc import Sequence
 from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructType
+from pyspark.sql.types import DataType, LongType, MapType, StringType, StructType
 
 from millrace.functions.columns import first_match
 from millrace.functions.times import epoch_timestamp, iso_timestamp
@@ -15,6 +16,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Closes the envelope of a line. It is random so that no line can imitate it.
 _SEAL = token_hex(8)
 
+_INTEGER = r"\A-?\d+\z"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 STRING_MARK = "s"
 
@@ -38,10 +40,15 @@ def sole_object(envelope: Column) -> Column:
     return F.when(intact, entries[""])
 
 
-def json_timestamp(value: Column) -> Column:
-    """A variant as a timestamp: ISO 8601 text or an integer of epoch seconds, else null."""
-    seconds = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
-    return F.coalesce(iso_timestamp(value.try_cast("string")), epoch_timestamp(seconds))
+def json_timestamp(text: Column, line: Column, names: Sequence[str]) -> Column:
+    """The ``text`` that a line holds under one of ``names`` as a timestamp: ISO 8601 or an integer of epoch seconds.
+
+    Digits in quotes are no integer, but look the same as text. Only lines with such a value are parsed again to tell.
+    """
+    integers = [F.from_json(line, StructType().add(name, LongType()), STRICT_JSON)[name] for name in names]
+    seconds = text.try_cast("long")
+    if_unquoted = F.when(seconds.isin(*integers), epoch_timestamp(seconds))
+    return F.when(text.rlike(_INTEGER), if_unquoted).otherwise(iso_timestamp(text))
 
 
 def mark_strings(line: Column) -> Column:
@@ -68,7 +75,7 @@ def marked_kind(value: Column) -> Column:
             "object": start == "{",
             "array": start == "[",
             "boolean": start.isin("t", "f"),
-            "integer": value.rlike(r"\A-?\d+\z"),
+            "integer": value.rlike(_INTEGER),
         },
         default="fraction",
     )

@@ -1,19 +1,10 @@
 """Turning lines of JSON into typed columns. No line, however broken, fails a job here."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, TimestampType
 
 from millrace.functions.columns import quoted
 from millrace.functions.json_values import STRICT_JSON, json_timestamp, parse_enveloped, sole_object
@@ -45,8 +36,7 @@ def parse_lines(lines: DataFrame, schema: StructType, aliases: Mapping[str, str]
     ``aliases`` maps names that a sender used by mistake to the declared fields they stand in for.
     """
     parsed, sent, typed = _parse(lines, schema, aliases or {})
-    # A variant can hold a JSON null, which only becomes an SQL null once it is cast.
-    unreadable = [(sent[name].try_cast("string").isNotNull() & typed[name].isNull()).alias(name) for name in typed]
+    unreadable = [(sent[name].isNotNull() & typed[name].isNull()).alias(name) for name in typed]
     return parsed.select(
         *lines.columns,
         *[value.alias(name) for name, value in typed.items()],
@@ -70,34 +60,32 @@ def parse_records(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()
 def _parse(
     lines: DataFrame, schema: StructType, aliases: Mapping[str, str]
 ) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
-    """Parse into types that accept every JSON value. Also gives each field as it was sent and as its declared type."""
+    """Parse all fields as text, which any JSON value fits. Also gives each as that text and as its declared type."""
     declared_as = {**{name: name for name in schema.names}, **aliases}
-    lenient = [_lenient_type(schema[name].dataType) for name in declared_as.values()]
-    by_name = StructType([StructField(name, kind) for name, kind in zip(declared_as, lenient)])
-
     # Fields are taken out by position, because Spark would confuse names that differ only in case.
-    record = F.col("_record").cast(StructType([StructField(f"_{slot}", kind) for slot, kind in enumerate(lenient)]))
+    slots = {name: f"_{position}" for position, name in enumerate(declared_as)}
+    record = F.col("_record")
+    parsed = with_json_object(lines, "_record", F.col(LINE), _text_fields(slots))
     sent, typed = {}, {}
     for declared, stored in zip(schema, _with_distinct_names(schema)):
-        slots = [f"_{slot}" for slot, name in enumerate(declared_as.values()) if name == declared.name]
-        sent[stored.name] = F.coalesce(*[F.col("_record")[slot] for slot in slots])
-        typed[stored.name] = _convert(sent[stored.name], declared.dataType)
-    return with_json_object(lines, "_record", F.col(LINE), by_name).withColumn("_record", record), sent, typed
+        names = [name for name, meant in declared_as.items() if meant == declared.name]
+        sent[stored.name] = F.coalesce(*[record[slots[name]] for name in names])
+        typed[stored.name] = _convert(sent[stored.name], declared.dataType, names)
+    return parsed.withColumn("_record", record.cast(_text_fields(slots.values()))), sent, typed
 
 
-def _lenient_type(declared: DataType) -> DataType:
-    """Any JSON value can be read as text. A time is read as a variant, because quoted digits are not epoch seconds."""
-    return VariantType() if declared == TimestampType() else StringType()
+def _text_fields(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def _convert(value: Column, data_type: DataType) -> Column:
+def _convert(text: Column, data_type: DataType, names: Sequence[str]) -> Column:
     if data_type == StringType():
-        return value
+        return text
     if data_type == TimestampType():
-        return json_timestamp(value)
+        return json_timestamp(text, F.col(LINE), names)
     if isinstance(data_type, StructType | ArrayType | MapType):
-        return F.from_json(value, data_type, STRICT_JSON).cast(_with_distinct_names(data_type))
-    return value.try_cast(data_type)
+        return F.from_json(text, data_type, STRICT_JSON).cast(_with_distinct_names(data_type))
+    return text.try_cast(data_type)
 
 
 def _with_distinct_names(data_type: DataType) -> DataType:
