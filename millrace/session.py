@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # A join hashes instead of sorting where every partition of one side has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a heavy day from the planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loads repeat the same plans for every day and increment; these two let them reuse the compiled code.
