@@ -47,18 +47,14 @@ def events_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVENTS_PARTITION_REFRESH_SQL = f"""
-WITH states AS (
-    SELECT 1 AS earlier, 0 AS later, {sql.EVENT} FROM {sql.CURATED_EVENTS}
-    UNION ALL SELECT 0, 1, {sql.EVENT} FROM {sql.merged_events(sql.LATEST_STAGED_EVENTS)}
-), ids AS (
-    SELECT event_timestamp::DATE AS event_date, event_id, sum(earlier) AS earlier, sum(later) AS later,
-           count(DISTINCT (customer_id, event_type, event_timestamp)) AS variants
-    FROM states GROUP BY ALL
-)
-SELECT event_date, sum(earlier)::BIGINT AS rows_before, sum(later)::BIGINT AS rows_after,
-       count(*) FILTER (earlier = 0) AS added, count(*) FILTER (later = 0) AS removed,
-       count(*) FILTER (variants = 2) AS altered, added + removed + altered > 0 AS rewritten
-FROM ids GROUP BY event_date
+WITH earlier AS (SELECT *, event_timestamp::DATE AS day FROM {sql.CURATED_EVENTS}),
+later AS (SELECT *, event_timestamp::DATE AS day FROM {sql.merged_events(sql.LATEST_STAGED_EVENTS)})
+SELECT coalesce(e.day, l.day) AS event_date, count(e.event_id) AS rows_before, count(l.event_id) AS rows_after,
+       count(*) - rows_before AS added, count(*) - rows_after AS removed,
+       count(*) FILTER (e.event_id = l.event_id AND e IS DISTINCT FROM l) AS altered,
+       added + removed + altered > 0 AS rewritten
+FROM earlier e FULL JOIN later l ON e.event_id = l.event_id AND e.day IS NOT DISTINCT FROM l.day
+GROUP BY event_date
 """
 
 

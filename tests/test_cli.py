@@ -9,7 +9,7 @@ import pytest
 
 import millrace
 from millrace import cli
-from millrace.sources.versioned import read_table
+from millrace.sources.versioned import VersionedTable, read_table
 from tests.support import NOW, bag, customer, event, write_lines
 
 
@@ -68,6 +68,18 @@ def test_the_exit_status_says_what_to_do_next(run, tmp_path, capsys):
     assert run("restore --table @curated --version 9") == cli.FAILED
 
 
+def test_a_table_can_be_exported_and_its_past_examined(spark, run, tmp_path, capsys):
+    table = VersionedTable(spark, f"{tmp_path}/table")
+    first = table.overwrite(spark.range(2))
+    table.overwrite(spark.range(1, 5))
+    assert run("sql --tables numbers=@table --output @export --statement", "SELECT * FROM numbers") == cli.DONE
+    assert spark.read.parquet(f"{tmp_path}/export").count() == 4
+    assert run("history --table @table --key id --output @history") == cli.DONE
+    assert bag(read_table(spark, f"{tmp_path}/history")) == bag([(2, None, 3, 1, 0)])
+    assert run("unused-folders --table @table --keep-versions 1") == cli.DONE
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/table/{folder}" for folder in first.folders.values()]
+
+
 def test_landed_files_can_be_archived_and_audited(spark, run, tmp_path):
     write_lines(tmp_path / "events/2026-09-22/events-0000.json", event("e1"), "{oops")
     write_lines(tmp_path / "customers/2026-09-22/customers.json", {"customerId": " C1"})
@@ -102,6 +114,11 @@ def test_a_query_takes_its_arguments_as_options(spark, run, awkward, tmp_path, c
 @pytest.mark.parametrize(
     "line",
     [
+        "refine-events --input @landing --output @out --execution-date 2026-09-22",
+        "snapshot-customers --input @landing --output @out",
+        "load-contacts --landing @landing --refined @refined --staging @staging --curated @out --run-date 2026-09-22",
+        "load-customers --landing @landing --refined @refined --staging @staging --curated @out --run-date 2026-09-22",
+        "quarantine-events --landing @landing --output @out --run-date 2026-09-22",
         "backfill-events --raw {raw_events} --listing {landing_files} --curated @out --last 2026-09-01 --now {now}",
         "backfill-customers --raw {raw_customers} --staging @staging --curated @out --first 2026-09-21",
         "catch-up-customers --raw {raw_customers} --curated @out",
@@ -110,6 +127,8 @@ def test_a_query_takes_its_arguments_as_options(spark, run, awkward, tmp_path, c
         "upsert-newer-customers --staging {staging_customers} --curated @out",
         "upsert-events --staging {staging_events} --curated @out",
         "refresh-events --staging {staging_events} --curated @out",
+        "append-events --data-dir {folder} --output @out --checkpoint @progress",
+        "track-quality --data-dir {folder} --output @out --checkpoint @progress",
         "track-customers --data-dir {folder} --output @out --checkpoint @progress",
         "track-orphans --data-dir {folder} --output @out --checkpoint @progress --grace-days 0",
         "adopt --input {curated_events} --table @out --by-event-day",
@@ -120,7 +139,21 @@ def test_a_query_takes_its_arguments_as_options(spark, run, awkward, tmp_path, c
     ids=lambda line: line.split()[0],
 )
 def test_commands_leave_a_table_with_rows(spark, run, awkward, tmp_path, line):
+    write_lines(tmp_path / "landing/2026-09-22/customers.json", event("e1") | customer("C1"))
     tables = {path.stem: path for path in Path(awkward).glob("*.parquet")}
     expected = cli.REFUSED if line.startswith("publish-customers") else cli.DONE
     assert run(line.format(folder=awkward, now=NOW.isoformat(), **tables)) == expected
     assert not read_table(spark, f"{tmp_path}/out").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("line", "names"),
+    [
+        ("load-platform --raw-events {0}/raw_events.parquet --raw-customers {0}/raw_customers.parquet", ["customers"]),
+        ("track-counts --data-dir {0} --checkpoint @progress", ["counts"]),
+    ],
+    ids=["load-platform", "track-counts"],
+)
+def test_commands_leave_several_tables_under_their_output(spark, run, awkward, tmp_path, line, names):
+    assert run(f"{line.format(awkward)} --output @out") == cli.DONE
+    assert not any(read_table(spark, f"{tmp_path}/out/{name}").isEmpty() for name in ["events", *names])

@@ -18,7 +18,7 @@ from millrace.sources.dataset import Dataset
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming import ingest, monitors
 from millrace.streaming.increments import StreamRun
-from tests.support import NOW, bag, duck
+from tests.support import NOW, bag, day, duck
 
 PARTS = 3
 
@@ -129,3 +129,27 @@ def test_orphans_are_cleared_by_customers_that_arrive_later(spark, awkward, arri
 
     arrivals.feed(["staging_events", "staging_customers"], start)
     assert bag(monitors.read_orphans(ledger)) == arrivals.expected(streams.STREAM_ORPHAN_EVENTS_SQL)
+
+
+def test_a_running_stream_picks_up_new_partitions(spark, awkward, tmp_path):
+    raw, data = Dataset(spark, awkward)["raw_events"], Dataset(spark, str(tmp_path))
+    metrics, run = VersionedTable(spark, str(tmp_path / "metrics")), StreamRun(str(tmp_path / "progress"), "0 seconds")
+
+    def deliver(batch):
+        rows = raw.where(F.col("batch_date") == batch).drop("batch_date").toArrow()
+        folder = Path(data.path("raw_events"), f"batch_date={batch}")
+        folder.mkdir(parents=True)
+        pq.write_table(rows, folder / ".arriving")
+        (folder / ".arriving").rename(folder / "part.parquet")
+
+    deliver(day(1))
+    query = monitors.track_quality_metrics(data.stream("raw_events"), metrics, run, NOW)
+    try:
+        query.processAllAvailable()
+        deliver(day(2))
+        # The first wait may be answered by a listing that was made just before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(metrics.read()) == bag(monitors.quality_metrics(raw.where(F.col("batch_date") <= day(2)), NOW))
