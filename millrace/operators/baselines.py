@@ -34,30 +34,47 @@ def hourly_volume_forecast(df: DataFrame, time: str, learn_from: date, predict_f
     The expectation is learned only from the days ``learn_from`` up to ``predict_from``. It is the mean of the hour of
     day, scaled by the level of weekdays or weekends if that predicts each left-out training week clearly better.
     """
-    start, end = data_interval(learn_from)[0], data_interval(last)[1]
-    origin = int(start.timestamp())
-    hour = F.col("hour")
-    counted = filter_interval(df, time, start, end).groupBy(
-        F.floor((F.unix_seconds(time) - origin) / SECONDS_PER_HOUR).alias("hour")
+    hour, is_training = F.col("hour"), F.col("hour") < (predict_from - learn_from).days * _HOURS_PER_DAY
+    hours = _hourly_counts(df, time, learn_from, last).withColumns(
+        {
+            "known": F.when(is_training, F.col("actual_rows")),
+            "hour_of_day": hour % _HOURS_PER_DAY,
+            "week": F.floor(hour / _HOURS_PER_WEEK),
+            "weekend": is_weekend(utc_day(F.col("hour_start"))),
+        }
+    )
+    plain_error, scaled_error = (
+        F.sum(F.abs(F.col("known") - F.col("held_out")[model])).over(Window.partitionBy())
+        for model in ("plain", "scaled")
+    )
+    scaling_helps = scaled_error < _REQUIRED_GAIN * plain_error
+    return (
+        hours.withColumns({"held_out": _predictions(without_own_week=True), "fitted": _predictions()})
+        .withColumn("expected_rows", F.when(scaling_helps, F.col("fitted.scaled")).otherwise(F.col("fitted.plain")))
+        .where(~is_training)
+        .select("hour_start", "actual_rows", "expected_rows")
     )
+
+
+def _hourly_counts(df: DataFrame, time: str, first: date, last: date) -> DataFrame:
+    """``hour``, numbered from 0, ``hour_start`` and ``actual_rows`` for every hour of the days, empty ones included."""
+    start, end = data_interval(first)[0], data_interval(last)[1]
+    origin = int(start.timestamp())
+    hour = F.floor((F.unix_seconds(time) - origin) / SECONDS_PER_HOUR).alias("hour")
+    counted = filter_interval(df, time, start, end).groupBy(hour).count()
     every_hour = df.sparkSession.range((end - start).days * _HOURS_PER_DAY, numPartitions=1).toDF("hour")
-    hour_start = F.timestamp_seconds(origin + hour * SECONDS_PER_HOUR)
-    training = hour < (predict_from - learn_from).days * _HOURS_PER_DAY
-    hours = (
-        union_all([counted.count(), every_hour])
-        .groupBy(hour)
+    return (
+        union_all([counted, every_hour])
+        .groupBy("hour")
         .agg(total("count").alias("actual_rows"))
-        .withColumns(
-            {
-                "known": F.when(training, F.col("actual_rows")),
-                "hour_of_day": hour % _HOURS_PER_DAY,
-                "week": F.floor(hour / _HOURS_PER_WEEK),
-                "weekend": is_weekend(utc_day(hour_start)),
-            }
-        )
+        .withColumn("hour_start", F.timestamp_seconds(origin + F.col("hour") * SECONDS_PER_HOUR))
     )
 
-    def mean(by: list[str], without_own_week: bool) -> Column:
+
+def _predictions(without_own_week: bool = False) -> Column:
+    """An hour's ``plain`` and ``scaled`` prediction from the ``known`` hours, optionally of the other weeks only."""
+
+    def mean(*by: str) -> Column:
         everywhere, own_week = Window.partitionBy(*by), Window.partitionBy(*by, "week")
         rows, samples = (
             part.over(everywhere) - part.over(own_week) if without_own_week else part.over(everywhere)
@@ -65,21 +82,9 @@ def hourly_volume_forecast(df: DataFrame, time: str, learn_from: date, predict_f
         )
         return F.try_divide(rows, samples)
 
-    def predictions(without_own_week: bool) -> Column:
-        plain, level, overall = (mean(by, without_own_week) for by in (["hour_of_day"], ["weekend"], []))
-        scaled = plain * F.coalesce(F.try_divide(level, overall), F.lit(1.0))
-        return F.struct(plain.alias("plain"), scaled.alias("scaled"))
-
-    def held_out_error(model: str) -> Column:
-        return F.sum(F.abs(F.col("known") - F.col("held_out")[model])).over(Window.partitionBy())
-
-    scaling_helps = held_out_error("scaled") < _REQUIRED_GAIN * held_out_error("plain")
-    return (
-        hours.withColumns({"held_out": predictions(True), "fitted": predictions(False)})
-        .withColumn("expected_rows", F.when(scaling_helps, F.col("fitted.scaled")).otherwise(F.col("fitted.plain")))
-        .where(~training)
-        .select(hour_start.alias("hour_start"), "actual_rows", "expected_rows")
-    )
+    plain = mean("hour_of_day")
+    level = F.coalesce(F.try_divide(mean("weekend"), mean()), F.lit(1.0))
+    return F.struct(plain.alias("plain"), (plain * level).alias("scaled"))
 
 
 def batch_features(df: DataFrame, day: str, key: str, category: str, flags: Mapping[str, Column]) -> DataFrame:

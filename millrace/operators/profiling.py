@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import total
 
+# Times are compared as numbers: printing them is slow, and two instants can print alike where clocks go back.
+_AS_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}
+
 
 class RowCounter:
     """Counts the rows that pass a point of a plan during an action that happens anyway, without a scan of its own.
@@ -18,6 +21,7 @@ class RowCounter:
         self._observation = Observation()
 
     def watch(self, df: DataFrame) -> DataFrame:
+        """The same rows, counted as they pass."""
         return df.observe(self._observation, F.count("*").alias("rows"))
 
     @property
@@ -148,7 +152,6 @@ def _value_counts(df: DataFrame, values: Mapping[str, Column], label: str, by: S
     types = df.select(*values.values()).dtypes
     pairs = []
     for (name, value), (_, data_type) in zip(values.items(), types):
-        # Two instants can print alike where clocks go back, so times are compared as numbers.
-        text = (F.unix_micros(value) if data_type == "timestamp" else value).cast("string")
+        text = (_AS_NUMBER[data_type](value) if data_type in _AS_NUMBER else value).cast("string")
         pairs.append(F.struct(F.lit(name).alias(label), text.alias("value")))
     return df.select(*by, F.inline(F.array(*pairs))).groupBy(*by, label, "value").count()

@@ -47,6 +47,7 @@ class ContactLoad(DailyLoad):
         return snapshot_customer_files(self.spark, delivery, output, self.now)
 
     def publish(self, refined: DataFrame, run_date: date) -> Version:
+        """Replace staging with the day's snapshot and merge it."""
         staged = replace_table(refined, self.paths.staging)
         contacts = staged.select(*CONTACT_COLUMNS, F.lit(run_date).alias(SOURCE_DATE))
         return Merge(CUSTOMERS.key).apply(VersionedTable(self.spark, self.paths.curated), contacts, [run_date])

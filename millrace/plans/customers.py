@@ -134,6 +134,7 @@ class CustomerLoad(DailyLoad):
         return refine_customer_files(self.spark, delivery, output, run_date, self.now, required=())
 
     def publish(self, refined: DataFrame, run_date: date) -> Version:
+        """Replace the day in staging, check it and merge it."""
         staged = replace_day(refined, self.paths.staging, "ingestion_date", run_date)
         batch = _publishable(quality_gate(staged, customer_checks()))
         return Merge(CUSTOMERS.key).apply(VersionedTable(self.spark, self.paths.curated), batch, [run_date])

@@ -108,6 +108,7 @@ class EventLoad(DailyLoad):
         return refine_event_files(self.spark, delivery, output, run_date, self.now)
 
     def publish(self, refined: DataFrame, run_date: date) -> Version:
+        """Replace staging with the day, check it, merge it, and verify that the curated table has rows."""
         staged = replace_table(refined.withColumn("batch_date", F.lit(run_date)), self.paths.staging)
         batch = quality_gate(staged, event_checks(self.now)).select(*EVENTS.fields, F.lit(run_date).alias(SOURCE_DATE))
         return _merge_and_verify(event_table(self.spark, self.paths.curated), batch, [run_date])

@@ -34,6 +34,7 @@ class LoadPaths:
 
     @classmethod
     def under(cls, root: str) -> "LoadPaths":
+        """All four layers side by side in one folder."""
         return cls(f"{root}/landing", f"{root}/refined", f"{root}/staging", f"{root}/curated")
 
 

@@ -46,6 +46,7 @@ class Location:
         return file_system.makeQualified(path).toString()
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         file_system, path = self.resolve()
         stream = file_system.open(path)
         try:

@@ -71,6 +71,7 @@ class Version:
         return replace(self, number=self.number + 1, folders=kept)
 
     def noting(self, **notes: Any) -> "Version":
+        """The same version with these notes added or replaced."""
         return replace(self, notes={**self.notes, **notes})
 
     def changed_since(self, other: "Version") -> list[str]:
