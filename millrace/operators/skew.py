@@ -8,45 +8,57 @@ from pyspark.sql import functions as F
 
 from millrace.session import shuffle_partitions
 
-# A slice is the part of a heavy key that one task gets. Several fit in a shuffle partition, so that slices which
-# happen to hash to the same partition do no harm.
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 40_000
-_MIN_SLICE_ROWS = 5_000
-_SAMPLED_ROWS_PER_SLICE = 50
+# A key is heavy if it would fill over a quarter of a shuffle partition, within these bounds.
+_HEAVY_KEYS_PER_PARTITION = 4
+_MAX_HEAVY_KEYS = 40_000
+_MIN_HEAVY_ROWS = 5_000
+
+# The sample is sized to hold this many rows of a key that is just heavy, so at most two million in all.
+_SAMPLED_PER_HEAVY_KEY = 50
+
+# A slice is the part of a heavy key that goes to one task. Slices land in partitions by hash, so they have to be much
+# smaller than a partition for the load to even out.
+_SAMPLED_PER_SLICE = 10
 
 
 def heavy_key_slices(df: DataFrame, key: str, rows: int | None = None) -> DataFrame | None:
-    """``key`` and the number of ``slices`` to cut it into, for keys that need several; None if no key does.
+    """``key`` and the number of ``slices`` to cut it into, for the heavy keys; None if there are none.
 
     Null is a key like any other. Pass ``rows`` if the row count is known, to save counting. The result is held in
-    memory and is safe to broadcast: each key stands for at least one of a bounded number of slices.
+    memory and is safe to broadcast, because it comes from a sample of bounded size.
     """
     sample = _sample(df.select(key), rows)
     if sample is None:
         return None
-    slices = F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SLICE).cast("int")
-    return _held_in_memory(sample.groupBy(key).agg(slices.alias("slices")).where(F.col("slices") > 1))
+    heavy = sample.groupBy(key).count().where(F.col("count") > _SAMPLED_PER_HEAVY_KEY)
+    return _held_in_memory(heavy.select(key, F.ceil(F.col("count") / _SAMPLED_PER_SLICE).cast("int").alias("slices")))
 
 
 def heavy_key_cuts(df: DataFrame, key: str, position: str) -> DataFrame | None:
-    """``key`` and the ascending ``cuts`` of ``position`` that divide it into even slices; None if no key needs any.
+    """``key`` and the ascending ``cuts`` of ``position`` that divide it into even slices; None if no key is heavy.
 
     Bounded like ``heavy_key_slices``: there is one cut per slice.
     """
     sample = _sample(df.select(key, position))
     if sample is None:
         return None
-    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(position)))
-    cuts = ranked.where(F.col("_rank") % _SAMPLED_ROWS_PER_SLICE == 0)
+    of_key = Window.partitionBy(key)
+    ranked = sample.withColumns(
+        {"_rank": F.row_number().over(of_key.orderBy(position)), "_sampled": F.count("*").over(of_key)}
+    )
+    cuts = ranked.where((F.col("_sampled") > _SAMPLED_PER_HEAVY_KEY) & (F.col("_rank") % _SAMPLED_PER_SLICE == 0))
     return _held_in_memory(cuts.groupBy(key).agg(F.sort_array(F.collect_set(position)).alias("cuts")))
 
 
 def _sample(df: DataFrame, rows: int | None = None) -> DataFrame | None:
-    """A sample of bounded size with a fixed number of rows per slice, or None if all rows fit in one slice."""
+    """A sample in which heavy keys stand out, or None if there are too few rows for any key to matter."""
     rows = df.count() if rows is None else rows
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_SLICES, rows // _MIN_SLICE_ROWS)
-    return df.sample(slices * _SAMPLED_ROWS_PER_SLICE / rows, seed=0) if slices > 1 else None
+    partitions = shuffle_partitions(df.sparkSession)
+    most_heavy_keys = min(_HEAVY_KEYS_PER_PARTITION * partitions, _MAX_HEAVY_KEYS, rows // _MIN_HEAVY_ROWS)
+    if most_heavy_keys <= 1:
+        return None
+    # PySpark ignores the seed unless the fraction is named too.
+    return df.sample(fraction=most_heavy_keys * _SAMPLED_PER_HEAVY_KEY / rows, seed=0)
 
 
 def _held_in_memory(df: DataFrame) -> DataFrame | None:

@@ -20,7 +20,7 @@ from tests.support import AS_IF_LARGE, bag, frame, largest_task_share, plan_of
 @pytest.fixture(autouse=True)
 def as_if_large(spark, monkeypatch):
     """Treat a few thousand rows like a table so large that its heavy keys must be cut into slices."""
-    monkeypatch.setattr(skew, "_MIN_SLICE_ROWS", 100)
+    monkeypatch.setattr(skew, "_MIN_HEAVY_ROWS", 100)
     with session_settings(spark, AS_IF_LARGE):
         yield
 
@@ -62,6 +62,11 @@ def test_a_recomputed_task_sends_each_row_where_the_lost_one_did(spark):
     assert destinations(large.sortWithinPartitions(F.desc("id"))) == destinations(large)
 
 
+def test_the_same_table_is_always_sliced_the_same_way(spark):
+    keys = spark.range(10_000).select((F.col("id") % 5).alias("key"))
+    assert bag(skew.heavy_key_slices(keys, "key")) == bag(skew.heavy_key_slices(keys, "key"))
+
+
 def test_an_even_table_is_not_salted(spark):
     assert skew.heavy_key_slices(spark.range(10_000), "id") is None
 
@@ -84,15 +89,16 @@ def as_of_by_hand(facts, versions):
 
 
 @pytest.mark.parametrize(
-    ("moments", "version_count", "slices_per_partition"),
+    ("moments", "version_count", "keys_per_partition"),
     [(1_000, 3_000, 4), (1_000, 12, 4), (2, 3_000, 4), (1_000, 3_000, 1_000)],
     ids=["many versions", "few versions", "nearly all at once", "thousands of slices"],
 )
-def test_an_as_of_join_equals_a_search_by_hand(spark, monkeypatch, moments, version_count, slices_per_partition):
-    if slices_per_partition > 4:
-        monkeypatch.setattr(skew, "_SLICES_PER_PARTITION", slices_per_partition)
-        monkeypatch.setattr(skew, "_MIN_SLICE_ROWS", 1)
-        monkeypatch.setattr(skew, "_SAMPLED_ROWS_PER_SLICE", 1)
+def test_an_as_of_join_equals_a_search_by_hand(spark, monkeypatch, moments, version_count, keys_per_partition):
+    if keys_per_partition > 4:
+        monkeypatch.setattr(skew, "_HEAVY_KEYS_PER_PARTITION", keys_per_partition)
+        monkeypatch.setattr(skew, "_MIN_HEAVY_ROWS", 1)
+        monkeypatch.setattr(skew, "_SAMPLED_PER_HEAVY_KEY", 1)
+        monkeypatch.setattr(skew, "_SAMPLED_PER_SLICE", 1)
     random, times = Random(0), [None, *range(moments)]
     facts, versions = (
         [(text(key), random.choice(times), number) for number, key in enumerate(lopsided_keys(random, count))]
