@@ -45,6 +45,11 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, how):
     assert largest_task_share(salted) < 0.3
 
 
+def test_keys_of_different_types_still_meet(spark):
+    large = spark.range(6_000).select((F.col("id") % 2).alias("key"))
+    assert bag(salted_join(large, frame(spark, "key int, tag int", (1, 7)), "key")) == bag([(1, 7)] * 3_000)
+
+
 def test_even_identical_rows_are_spread(spark):
     copies = spark.range(6_000, numPartitions=32).select(F.when(F.col("id") >= 0, "hot").alias("key"))
     joined = salted_join(copies, frame(spark, "key string, tag int", ("hot", 1)), "key")
