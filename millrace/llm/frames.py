@@ -1,12 +1,16 @@
 """DataFrame helpers that the corpus operators share. They use built-in functions only."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.hashing import bucket_of
+from millrace.session import shuffle_partitions
 from millrace.sources.workspace import Scratch, new_workspace
 
+_RUN_ROWS = 2**16
+
 
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a temporary column that none of the frame's own columns has, in any case."""
@@ -31,6 +35,28 @@ def attach(df: DataFrame, key: Column, findings: DataFrame, how: str = "inner")
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key_name, found)
 
 
+def with_group_values(
+    df: DataFrame, group: str, member: str, **values: tuple[Callable[[Column], Column], Column | str]
+) -> DataFrame:
+    """Give each row aggregates of its whole group, such as ``first=(F.min, "id")``. ``F.max`` and ``F.sum`` also work.
+
+    Unlike a window, this never gathers a group in one task: groups are salted by ``member``, and only the aggregates
+    of their salts meet.
+    """
+    salted = df.withColumn("salt", bucket_of(F.col(member), shuffle_partitions(df.sparkSession)))
+    partial = salted.groupBy(group, "salt").agg(*(combine(of).alias(name) for name, (combine, of) in values.items()))
+    whole = {name: combine(F.col(name)).over(Window.partitionBy(group)) for name, (combine, _) in values.items()}
+    return salted.join(partial.withColumns(whole), [group, "salt"]).drop("salt")
+
+
+def repeated(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive count ``times`` says. It takes two steps, so that no array gets long."""
+    count, start = F.col(times).cast("long"), unused_name(df, "start")
+    runs = df.withColumn(start, F.explode(F.sequence(F.lit(0), count - 1, F.lit(_RUN_ROWS))))
+    run = F.array_repeat(F.lit(0), F.least(count - F.col(start), F.lit(_RUN_ROWS)).cast("int"))
+    return runs.withColumn(start, F.explode(run)).drop(start)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back, so that it is computed only once."""
     return Scratch(new_workspace(df.sparkSession, label)).store(df)
@@ -44,6 +70,6 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def record(fields: Mapping[str, Column]) -> Column:
+def record(**fields: Column) -> Column:
     """A struct with the given field names and values."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

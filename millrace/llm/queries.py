@@ -16,10 +16,52 @@ from millrace.llm.corpus import (
     read_corpus_table,
     tokenizer_path,
 )
+from millrace.llm.html_text import extract_main_text
 from millrace.llm.language_id import fit_languages, identify_languages
+from millrace.llm.mixing import cycled_weights, mix_report
+from millrace.llm.near_duplicates import near_duplicate_groups
+from millrace.llm.neighbours import build_index
 from millrace.llm.quality_classifier import THRESHOLD, fit_quality, score_quality
 from millrace.llm.quality_rules import apply_quality_rules, fit_references
 from millrace.llm.token_counts import UnigramModel, count_tokens
+from millrace.llm.url_filter import ALLOW, BLOCK, filter_urls, mine_block_rules
+from millrace.llm.url_labels import label_urls
+
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+
+# Every vector whose id is a multiple of this is searched for.
+QUERY_STRIDE = 50
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of every document, with sources weighted 1, 2, 3 in turn."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mix_report(docs, cycled_weights(docs))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one of them that is kept."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by ``URL_RULES`` where one fits, else by rules mined from labelled URLs."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    labelled = label_urls(pages, read_corpus_table(spark, data_dir, "labels"), URL_RULES)
+    judged = filter_urls(pages, URL_RULES, mine_block_rules(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and markup."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest by cosine for every fiftieth."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
