@@ -24,7 +24,7 @@ CUSTOMER_ALIASES = {"customerId": "customer_id"}
 
 def events_quarantine(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Split the event lines into valid records and a quarantine; shows each bad line with its place and reason."""
-    lines = Dataset(spark, data_dir).lines("event_lines")
+    lines = Dataset(spark, data_dir)["event_lines"]
     return quarantine_event_lines(lines, new_workspace(spark, "events-routed"), now).quarantined
 
 
@@ -41,7 +41,7 @@ WHERE reason IS NOT NULL
 
 def customers_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every customer line to the cleaned output or to quarantine; shows where each one ended up."""
-    lines = Dataset(spark, data_dir).lines("customer_lines")
+    lines = Dataset(spark, data_dir)["customer_lines"]
     routed = quarantine_customer_lines(lines, new_workspace(spark, "customers-routed"))
     return union_all(routed).select("line_id", "batch_date", "reason", "customer_id", "raw_line")
 
@@ -62,8 +62,8 @@ def quarantine_budget_check(
     """Per feed and day, check that bad lines are the exception, and name the commonest fault."""
     data = Dataset(spark, data_dir)
     judged = {
-        "events": judge_event_lines(data.lines("event_lines"), now),
-        "customers": judge_customer_lines(data.lines("customer_lines")),
+        "events": judge_event_lines(data["event_lines"], now),
+        "customers": judge_customer_lines(data["customer_lines"]),
     }
     return union_labelled({feed: check_quarantine_budget(lines, max_percent) for feed, lines in judged.items()}, "feed")
 
@@ -85,7 +85,7 @@ FROM reasons GROUP BY feed, batch_date
 def events_quarantine_replay(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Examine the quarantined event lines again, allowing for misnamed fields; shows the events that this recovers."""
     data, work = Dataset(spark, data_dir), new_workspace(spark, "events-replay")
-    set_aside = quarantine_event_lines(data.lines("event_lines"), f"{work}/first", now).quarantined
+    set_aside = quarantine_event_lines(data["event_lines"], f"{work}/first", now).quarantined
     return quarantine_event_lines(set_aside, f"{work}/replayed", now, EVENT_ALIASES).valid
 
 
@@ -100,7 +100,7 @@ SELECT line_id, batch_date, file_name, {sql.EVENT} FROM {sql.valid(_RETYPED_EVEN
 def customers_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Examine the quarantined customer lines again, allowing for misnamed fields; shows the records recovered."""
     data, work = Dataset(spark, data_dir), new_workspace(spark, "customers-replay")
-    set_aside = quarantine_customer_lines(data.lines("customer_lines"), f"{work}/first").quarantined
+    set_aside = quarantine_customer_lines(data["customer_lines"], f"{work}/first").quarantined
     return quarantine_customer_lines(set_aside, f"{work}/replayed", CUSTOMER_ALIASES).valid
 
 

@@ -60,7 +60,7 @@ WHERE doc IS NOT NULL AND batch_date IN {sql.MARKED_DAYS}
 
 def event_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields of the landed events and their types from all records, extra fields included."""
-    return infer_field_types(Dataset(spark, data_dir).lines("event_lines"))
+    return infer_field_types(Dataset(spark, data_dir)["event_lines"])
 
 
 EVENT_SCHEMA_INFERENCE_SQL = f"""
@@ -75,12 +75,12 @@ FROM {_sent_fields("event_lines")} GROUP BY field_name
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which event fields appeared, vanished or changed kind from one daily batch to the next."""
-    return schema_drift(Dataset(spark, data_dir).lines("event_lines"), "batch_date")
+    return schema_drift(Dataset(spark, data_dir)["event_lines"], "batch_date")
 
 
 def customer_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show day-to-day changes of the customer fields, which a read with the declared schema would hide as nulls."""
-    return schema_drift(Dataset(spark, data_dir).lines("customer_lines"), "batch_date")
+    return schema_drift(Dataset(spark, data_dir)["customer_lines"], "batch_date")
 
 
 def _schema_drift(lines: str) -> str:

@@ -38,10 +38,6 @@ TABLE_SCHEMAS = {
     ),
 }
 
-# About what a row group of a million records takes on disk, and the least input that is worth a task of its own.
-_ROW_GROUP_BYTES = 32 * 2**20
-_MIN_TASK_BYTES = 256 * 2**10
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -53,16 +49,6 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), self.schema(name))
 
-    def lines(self, name: str) -> DataFrame:
-        """A table of lines, ready to be parsed.
-
-        A row group is read by one task, so a table that is a single small file would leave most cores idle. Only such
-        a table is shuffled, which costs far less than parsing; a folder or a large file is split as it is read.
-        """
-        size, cores = Location(self.spark, self.path(name)).file_size(), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _MIN_TASK_BYTES) if size and size < cores * _ROW_GROUP_BYTES else 0
-        return self[name].repartition(tasks, "line_id") if tasks > 1 else self[name]
-
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -2,16 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from millrace.functions.json_values import STRICT_JSON
+from millrace.operators.inference import infer_schema
 from millrace.operators.parsing import LINE, parse_objects, parse_records
-from millrace.session import session_settings
-
-# Fields whose names differ only in case are different fields.
-INFERENCE_SETTINGS = {"spark.sql.caseSensitive": "true"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,24 +20,6 @@ def read_json_typed(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_json_inferred(spark: SparkSession, path: str, text_fields: Sequence[str] = ()) -> DataFrame:
-    """One row per JSON object, with a column for every field that any of them names. Costs one extra scan.
-
-    Those ``text_fields`` that occur come first and are read as text, so that an id does not turn into a number on a
-    day when all ids happen to be digits.
-    """
-    found = infer_schema(spark, path)
-    as_text = [StructField(name, StringType()) for name in text_fields if name in found.names]
-    others = [field for field in found if field.name not in text_fields]
-    return parse_objects(read_lines(spark, path), StructType(as_text + others))
-
-
-def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema that fits all well-formed records; empty if there are none. Field names are case-sensitive."""
-    reader = spark.read.options(**STRICT_JSON, mode="DROPMALFORMED", recursiveFileLookup=True)
-    try:
-        with session_settings(spark, INFERENCE_SETTINGS):
-            return reader.json(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return StructType()
+    """One row per JSON object, with the columns that ``infer_schema`` finds. Costs one extra scan."""
+    lines = read_lines(spark, path)
+    return parse_objects(lines, infer_schema(lines, text_fields))

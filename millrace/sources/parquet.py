@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.feeds import MARKER_FILE
 from millrace.functions.columns import quoted, total
 from millrace.functions.hashing import bucket_of
 from millrace.operators.cleaning import derive_date
 from millrace.session import file_settings
+from millrace.sources.storage import Location
 
 # What a write replaces: everything under its path, or only the partitions that it has rows for.
 Overwrite = Literal["static", "dynamic"]
@@ -23,9 +25,15 @@ Overwrite = Literal["static", "dynamic"]
 # Spark's name for the partition of null and of empty text.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Text that is safe as a folder name: short, printable ASCII and none of Spark's reserved names.
-_FOLDER_NAME = r"\A(?!__)[ -~]{0,64}(?<!_COPYING_)\z"
-_OTHER_PARTITION = "__OTHER__"
+# The partition of the values that cannot be a folder's name, and the column of its files that holds them instead.
+_UNNAMED_PARTITION = "__UNNAMED__"
+_UNNAMED_VALUE = "__partition_value__"
+
+# The longest name that common file systems hold, and the characters that Spark spells with three in a folder's name.
+_MAX_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def read_parquet(
@@ -50,13 +58,15 @@ def write_parquet(
         writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, by: Sequence[str], overwrite: Overwrite | None = None) -> None:
+def write_partitions(
+    df: DataFrame, path: str, by: Sequence[str], overwrite: Overwrite | None = None, **options: str | int
+) -> None:
     """Write one folder per value of ``by``, with files of a useful size.
 
     Rows are gathered by partition first, to avoid one small file per task and partition. A rebalance does this rather
     than a repartition because it also splits a large partition among many writers.
     """
-    write_parquet(df.hint("rebalance", *by), path, by, overwrite)
+    write_parquet(df.hint("rebalance", *by), path, by, overwrite, **options)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -86,23 +96,40 @@ def replace_day(df: DataFrame, path: str, by: str, day: date) -> DataFrame:
 def write_text_partitioned(df: DataFrame, path: str, by: str) -> DataFrame:
     """``write_partitioned`` for a column of text that nobody has vetted. Empty text comes back as null.
 
-    One value that cannot be a folder name would fail the whole job. Such values share one partition instead, and are
-    kept in a column ``<by>_verbatim`` from which ``read_text_partitioned`` restores them. If ``df`` has a column of
-    that name, it gets an underscore appended.
+    Every value gets its own folder, unless the file system could not hold its name, which would fail the whole job. Such
+    values share one folder whose files carry them in an extra column, from which ``read_text_partitioned`` restores them.
     """
-    value, verbatim = F.col(by), f"{by}_verbatim"
-    df = df.withColumnRenamed(verbatim, f"{verbatim}_")
-    unfit = ~value.rlike(_FOLDER_NAME)
-    folder_and_text = {by: F.when(unfit, _OTHER_PARTITION).otherwise(value), verbatim: F.when(unfit, value)}
-    write_partitions(df.withColumns(folder_and_text), path, [by], overwrite="static")
-    return read_text_partitioned(df.sparkSession, path, df.schema, by)
-
-
-def read_text_partitioned(spark: SparkSession, path: str, schema: StructType, by: str) -> DataFrame:
-    """A folder written by ``write_text_partitioned``."""
-    verbatim = f"{by}_verbatim"
-    stored = read_parquet(spark, path, StructType([*schema, StructField(verbatim, StringType())]))
-    return stored.withColumn(by, F.coalesce(verbatim, by)).drop(verbatim)
+    spark, value = df.sparkSession, F.col(by)
+    unnamed = _unfit_as_name(spark, value, by)
+    fit = df.withColumn(by, F.when(unnamed, _UNNAMED_PARTITION).otherwise(value))
+    write_partitions(fit, path, [by], overwrite="static", **_WITHOUT_MARKER)
+    # Only now is it known whether there are such values. Their folder alone is written again, with the extra column.
+    if (shared := Location(spark, path) / f"{by}={_UNNAMED_PARTITION}").exists():
+        rows = df.where(unnamed).withColumn(_UNNAMED_VALUE, value).drop(by)
+        write_parquet(rows.hint("rebalance"), shared.path, overwrite="static", **_WITHOUT_MARKER)
+    (Location(spark, path) / MARKER_FILE).create()
+    return read_text_partitioned(spark, path, df.schema)
+
+
+def read_text_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """``read_parquet``, with any values restored that ``write_text_partitioned`` could not name a folder after."""
+    suffix = f"={_UNNAMED_PARTITION}"
+    by = next((name.removesuffix(suffix) for name in Location(spark, path).names(f"*{suffix}")), None)
+    if by is None or schema and by not in schema.names:
+        return read_parquet(spark, path, schema)
+    fields = [field for field in schema or read_parquet(spark, path).schema if field.name != _UNNAMED_VALUE]
+    stored = read_parquet(spark, path, StructType([*fields, StructField(_UNNAMED_VALUE, StringType())]))
+    restored = F.when(F.col(by) == _UNNAMED_PARTITION, F.col(_UNNAMED_VALUE)).otherwise(F.col(by))
+    return stored.withColumn(by, restored).drop(_UNNAMED_VALUE)
+
+
+def _unfit_as_name(spark: SparkSession, value: Column, by: str) -> Column:
+    """True for text that is too long for a folder's name, cannot be spelled in one, or would be misread by Spark."""
+    name_bytes = len(f"{by}=".encode()) + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+    names_in_utf8 = spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+    unspellable = value.rlike(r"\x00" if names_in_utf8 else r"[^\x01-\x7F]")
+    reserved = value.isin(NULL_PARTITION, _UNNAMED_PARTITION) | value.endswith("._COPYING_")
+    return (name_bytes > _MAX_NAME_BYTES) | unspellable | reserved
 
 
 def write_date_partitioned(df: DataFrame, path: str, time: str, day: str) -> DataFrame:

@@ -6,6 +6,7 @@ Only names and small control files pass through here, never table data.
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import lru_cache
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -26,9 +27,9 @@ class Location:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names of this folder's entries; none if it does not exist."""
-        return sorted(self._entries())
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of this folder's entries that match a glob pattern; none if it does not exist."""
+        return sorted(self._entries(pattern))
 
     def modification_times(self) -> dict[str, datetime]:
         """When each of this folder's entries was last changed, from a single listing."""
@@ -71,14 +72,21 @@ class Location:
     def resolve(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop ``FileSystem`` and ``Path`` of this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        return path.getFileSystem(_hadoop_settings(self.spark)), path
 
-    def _entries(self) -> dict[str, JavaObject]:
+    def _entries(self, pattern: str = "*") -> dict[str, JavaObject]:
         file_system, path = self.resolve()
-        statuses = file_system.listStatus(path) if file_system.exists(path) else ()
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        statuses = file_system.listStatus(path, matching) if file_system.exists(path) else ()
         return {status.getPath().getName(): status for status in statuses}
 
 
+@lru_cache(maxsize=8)
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    """Made once per session. Hadoop keeps the file systems that it opens with them just as long."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def protect_input(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an ``output`` folder that is or contains the ``source``, because replacing it would destroy the input."""
     source_path, output_path = (Location(spark, path).absolute().rstrip("/") + "/" for path in (source, output))

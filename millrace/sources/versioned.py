@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from millrace.errors import PublishConflictError
 from millrace.functions.hashing import bucket_of
 from millrace.functions.times import utc_day
-from millrace.sources.parquet import NULL_PARTITION, read_parquet, write_parquet, write_partitions
+from millrace.sources.parquet import NULL_PARTITION, read_parquet, read_text_partitioned, write_parquet, write_partitions
 from millrace.sources.storage import Location
 
 logger = logging.getLogger(__name__)
@@ -218,5 +218,5 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     """The latest version of the table at ``path``, or else the plain Parquet there, with the columns of ``schema``."""
     table = VersionedTable(spark, path)
     if not table.exists():
-        return read_parquet(spark, path, schema)
+        return read_text_partitioned(spark, path, schema)
     return table.read().to(schema) if schema else table.read()

@@ -20,15 +20,23 @@ from millrace.sources.parquet import (
     write_sliced,
     write_text_partitioned,
 )
+from millrace.sources.versioned import read_table
 from tests.awkward_data import COUNTRIES
 from tests.support import AS_IF_LARGE, at, bag, data_files, day, frame
 
 
 def test_any_text_can_be_a_partition(spark, tmp_path):
-    values = [*COUNTRIES, "__OTHER__", "_hidden", "a\nb", "x._COPYING_"]
+    values = [*COUNTRIES, "__UNNAMED__", "_hidden", "a\nb", "a\x00b", "x._COPYING_", "x" * 248, "/" * 83, "é" * 124]
     rows = frame(spark, "id int, country string", *enumerate(values))
     stored = write_text_partitioned(rows, str(tmp_path), "country")
-    assert bag(stored) == bag(enumerate(value or None for value in values))
+    assert bag(stored) == bag(read_table(spark, str(tmp_path))) == bag(enumerate(value or None for value in values))
+
+
+def test_every_text_that_fits_a_folder_name_reads_back_in_plain_spark(spark, tmp_path):
+    rows = list(enumerate(["ÅX", "x" * 247, "/" * 82, "N/A", "__OTHER__", None]))
+    write_text_partitioned(frame(spark, "id int, country string", *rows), str(tmp_path), "country")
+    assert bag(spark.read.parquet(str(tmp_path))) == bag(rows)
+    assert (tmp_path / "_SUCCESS").exists()
 
 
 def test_reading_one_day_opens_no_other(spark, tmp_path):

@@ -16,7 +16,7 @@ from millrace.sources.dataset import Dataset
 from millrace.sources.landing import LandingZone
 from millrace.sources.storage import Location
 from millrace.sources.workspace import new_workspace, scratch, shared_folder
-from tests.support import EVENT, at, bag, day, frame, largest_task_share, plan_of, write_lines
+from tests.support import EVENT, at, bag, day, frame, plan_of, write_lines
 
 
 @pytest.fixture
@@ -72,11 +72,8 @@ def test_a_data_folder_may_hold_the_tables_that_the_loads_keep(spark, tmp_path):
     assert bag(curated_events(data, str(tmp_path / "rehearsal")).read()) == bag([(*row, day(1))])
 
 
-def test_only_lines_in_a_single_file_of_some_size_are_shuffled(spark, larger_data, awkward, tmp_path):
-    single, tiny, folder = (Dataset(spark, path) for path in (larger_data, awkward, str(tmp_path)))
-    assert largest_task_share(single.lines("event_lines")) <= 1.1 / min(spark.sparkContext.defaultParallelism, 4)
-    single["customer_lines"].write.parquet(folder.path("customer_lines"))
-    assert "Exchange" not in plan_of(tiny.lines("customer_lines")) + plan_of(folder.lines("customer_lines"))
+def test_lines_are_not_shuffled_to_be_read(spark, sample_data):
+    assert "Exchange" not in plan_of(Dataset(spark, sample_data)["event_lines"])
 
 
 def test_a_file_is_created_only_once(spark, tmp_path):
