@@ -61,7 +61,7 @@ def _roots(edges: DataFrame, folder: Scratch) -> DataFrame:
             break
         hubs = heavy_key_slices(edges, "node", edge_count)
         best = F.least(F.min(_priority("neighbour", number)), _priority("node", number))
-        parents = edges.groupBy("node").agg(best["id"].alias("parent"))
+        parents = folder.store(edges.groupBy("node").agg(best["id"].alias("parent")))
         passes.append((parents, hubs))
         edges = _to_parent_and_flip(_to_parent_and_flip(edges, parents, hubs), parents, hubs)
 
