@@ -5,18 +5,19 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.operators.deliveries import complete_days
 from millrace.operators.gate import sql_gate
 from millrace.operators.periods import days_between
-from millrace.plans import contacts, customers, events, platform, quarantine
-from millrace.plans.publish import version_history
+from millrace.plans import compaction, contacts, customers, events, lineage, platform, quarantine, recovery, unify
 from millrace.plans.retention import apply_retention
+from millrace.plans.run_log import read_run_log
 from millrace.plans.runs import DailyLoad, LoadPaths, LoadReport
 from millrace.sources import parquet
 from millrace.sources.dataset import Dataset
-from millrace.sources.landing import LandingZone
+from millrace.sources.landing import LandingZone, dated_folders
 from millrace.sources.parquet import read_parquet
 from millrace.sources.storage import protect_input
 from millrace.sources.versioned import VersionedTable, read_table
@@ -37,6 +38,11 @@ OPTION_HELP = {
     "refined": "the folder that gets one folder of refined Parquet per day",
     "staging": "the folder of the staging table",
     "curated": "the folder of the curated table",
+    "log": "the folder of the log in which each run records its counts and checks",
+    "quarantine": "the folder in which bad lines are kept",
+    "max_bad_percent": "the percentage of a day's lines that may be bad before the day is refused",
+    "lines": "Parquet of landed lines; see archive-lines",
+    "columns": 'the wanted columns and their types, such as "amount double, consent boolean"',
     "table": "the folder of a curated table",
     "raw": "Parquet of uncleaned records with their batch_date",
     "listing": "Parquet that lists the landing zones; see list-landing",
@@ -87,6 +93,21 @@ def load_events(
     return _load(events.EventLoad(spark, paths, now), run_date, last)
 
 
+@command
+def load_events_with_quarantine(
+    spark: SparkSession,
+    *,
+    paths: LoadPaths,
+    quarantine: str,
+    run_date: date,
+    last: date | None = None,
+    max_bad_percent: float = 10,
+    now: datetime | None = None,
+) -> LoadReport:
+    """Load a day of events with its bad lines set aside. A day that has too many is refused."""
+    return _load(recovery.QuarantiningEventLoad(spark, paths, quarantine, max_bad_percent, now), run_date, last)
+
+
 @command
 def load_contacts(
     spark: SparkSession, *, paths: LoadPaths, run_date: date, last: date | None = None, now: datetime | None = None
@@ -110,6 +131,19 @@ def _load(load: DailyLoad, run_date: date, last: date | None) -> LoadReport:
     return LoadReport(published=[run_date], held_back={})
 
 
+@command
+def run_log(spark: SparkSession, *, log: str) -> DataFrame:
+    """Show the counts and checks that the daily loads have recorded, newest day first."""
+    return read_run_log(spark, log).orderBy(F.desc("batch_date"), "load")
+
+
+@command
+def trace_events(spark: SparkSession, *, lines: str, listing: str, output: str, now: datetime | None = None) -> None:
+    """Store what the daily loads do with each landed event line, and which line each published event comes from."""
+    protect_input(spark, lines, output)
+    lineage.write_lineage(read_parquet(spark, lines), complete_days(read_parquet(spark, listing), EVENTS), output, now)
+
+
 @command
 def load_platform(
     spark: SparkSession, *, raw_events: str, raw_customers: str, output: str, now: datetime | None = None
@@ -149,6 +183,35 @@ def quarantine_customers(
     quarantine.quarantine_customer_lines(lines, output, aliases)
 
 
+@command
+def replay_events(
+    spark: SparkSession,
+    *,
+    input: str,
+    curated: str,
+    output: str,
+    aliases: Mapping[str, str] | None = None,
+    now: datetime | None = None,
+) -> None:
+    """Merge the events that can be recovered from one day's quarantine, without undoing a later batch."""
+    protect_input(spark, input, output)
+    set_aside = quarantine.read_quarantined(spark, input)
+    recovery.replay_events(set_aside, events.event_table(spark, curated), output, aliases, now)
+
+
+@command
+def load_customer_lines(spark: SparkSession, *, lines: str, curated: str, quarantine: str) -> None:
+    """Merge the valid lines of the delivered customer files, and keep all others in a quarantine table."""
+    delivered = read_parquet(spark, lines).where(F.col("file_name") == CUSTOMERS.awaited_file)
+    recovery.load_customer_lines(delivered, VersionedTable(spark, curated), VersionedTable(spark, quarantine))
+
+
+@command
+def replay_customers(spark: SparkSession, *, quarantine: str, curated: str, aliases: Mapping[str, str]) -> None:
+    """Merge the customers that can be recovered from the quarantine table, without undoing a later batch."""
+    recovery.replay_customers(VersionedTable(spark, quarantine), VersionedTable(spark, curated), aliases)
+
+
 @command
 def list_landing(spark: SparkSession, *, event_landing: str, customer_landing: str, output: str) -> None:
     """Write the listing of both landing zones, which backfills and delivery audits take as input."""
@@ -260,7 +323,7 @@ def append_events(spark: SparkSession, *, data_dir: str, output: str, run: Strea
 @command
 def track_customers(spark: SparkSession, *, data_dir: str, output: str, run: StreamRun) -> None:
     """Keep a table of each customer's latest cleaned version current from the raw customers."""
-    table = ingest.latest_customer_table(spark, output)
+    table = ingest.latest_customers(spark, output)
     ingest.track_latest_customers(_stream(spark, data_dir, "raw_customers"), table, run).awaitTermination()
 
 
@@ -284,10 +347,23 @@ def track_counts(spark: SparkSession, *, data_dir: str, output: str, run: Stream
 def track_orphans(spark: SparkSession, *, data_dir: str, output: str, run: StreamRun, grace_days: int = 1) -> None:
     """Keep a ledger of the staged events whose customer is still unknown after some days of grace."""
     staged = [_stream(spark, data_dir, name) for name in ("staging_events", "staging_customers")]
-    known, ledger = Dataset(spark, data_dir)["curated_customers"], VersionedTable(spark, output)
+    known, ledger = Dataset(spark, data_dir)["curated_customers"], monitors.sightings_ledger(spark, output)
     monitors.track_orphan_events(*staged, known, ledger, run, grace_days).awaitTermination()
 
 
+@command
+def tracked_customers(spark: SparkSession, *, table: str) -> DataFrame:
+    """Show each customer's latest version from the table that track-customers keeps."""
+    return ingest.latest_customers(spark, table).read()
+
+
+@command
+def tracked_orphans(spark: SparkSession, *, data_dir: str, table: str, grace_days: int = 1) -> DataFrame:
+    """Show the orphans in the ledger that track-orphans keeps, with the same days of grace."""
+    known = Dataset(spark, data_dir)["curated_customers"]
+    return monitors.read_orphans(monitors.sightings_ledger(spark, table), known, grace_days)
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Dataset(spark, data_dir).stream(name, **increment_limit(spark))
 
@@ -320,18 +396,6 @@ def adopt(spark: SparkSession, *, input: str, table: str, by_event_day: bool = F
     VersionedTable(spark, table, events.BY_EVENT_DAY if by_event_day else None).adopt(input)
 
 
-@command
-def history(spark: SparkSession, *, table: str, key: str, since: int = 1) -> DataFrame:
-    """Count the keys that each version of a table added, removed and altered."""
-    return version_history(VersionedTable(spark, table), key, since)
-
-
-@command
-def restore(spark: SparkSession, *, table: str, version: int) -> None:
-    """Undo later loads by publishing an earlier version of a table again."""
-    VersionedTable(spark, table).restore(version)
-
-
 @command
 def expire(spark: SparkSession, *, table: str, keep_days: int, today: date | None = None) -> None:
     """Take the days beyond the retention period out of a table that is kept by day."""
@@ -367,5 +431,18 @@ def store_by_key(spark: SparkSession, *, input: str, output: str, key: str, slic
 
 @command
 def compact(spark: SparkSession, *, input: str, output: str, max_files: int | None = None) -> None:
-    """Copy a folder of many small Parquet files into a new one of few large files."""
-    parquet.compact_files(spark, input, output, max_files)
+    """Copy a table of many small Parquet files into a new folder of few large ones, keeping its partitions."""
+    compaction.compact_files(spark, input, output, max_files)
+
+
+@command
+def compact_days(spark: SparkSession, *, table: str, rows_per_file: int = 1_000_000) -> None:
+    """Rewrite those days of a curated table that have more files than their rows need."""
+    compaction.compact_partitions(VersionedTable(spark, table), rows_per_file)
+
+
+@command
+def unify_batches(spark: SparkSession, *, input: str, columns: str, output: str) -> None:
+    """Combine dated Parquet folders with differing schemas into one table that has every field of any of them."""
+    folders = {day: folder.path for day, folder in dated_folders(spark, input).items()}
+    unify.unify_batches(spark, folders, StructType.fromDDL(columns), output)

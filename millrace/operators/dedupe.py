@@ -6,14 +6,13 @@ the table reaches its final task as one row per input task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import quoted, row_of
-from millrace.operators.joins import salted_join
+from millrace.functions.columns import quoted, row_of, total
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Keep the row with the greatest ``order_by`` values of each key: text by code point, nulls lowest.
 
     The remaining columns break ties, from left to right. The winner therefore depends only on the rows, and a rerun or
@@ -25,23 +24,22 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return winners.select(*keys, "_winner.*").select(*map(quoted, df.columns))
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one whole row per key where no row is better than another, the same one in every run."""
-    return latest_per_key(df, keys, order_by=())
+def duplicate_keys(df: DataFrame, key: str, compared: Sequence[str], day: str) -> DataFrame:
+    """Keys on more than one row: their ``copies``, their ``variants`` in the compared columns, and on how many
+    ``batches`` they came, from ``first_batch`` to ``last_batch``. Null is one key, and equals null.
 
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """Keys on more than one row, with their number of ``copies`` and any further aggregates. Null is one key."""
-    return df.groupBy(*keys).agg(F.count("*").alias("copies"), *details).where(F.col("copies") > 1)
-
-
-def duplicate_candidates(df: DataFrame, key: str) -> DataFrame:
-    """All rows of every key that is on several, and the rare rows of other keys that share a 64-bit hash.
-
-    Only the hashes are counted, so costly aggregates for ``duplicate_keys`` can be spared the keys that occur once.
+    One scan counts each key's rows by variant and by day, and a second aggregation sums those counts up.
     """
-    hashed = df.withColumn("_key_hash", F.xxhash64(key))
-    return salted_join(hashed, duplicate_keys(hashed, ["_key_hash"]).drop("copies"), "_key_hash").drop("_key_hash")
+    counts = df.groupingSets([[key, *compared], [key, day]], key, *compared, day)
+    counts = counts.agg(F.count("*").alias("_rows"), (F.grouping(day) == 0).alias("_of_day"))
+    summary = counts.groupBy(key).agg(
+        total("_rows", F.col("_of_day")).alias("copies"),
+        F.count_if(~F.col("_of_day")).alias("variants"),
+        F.count_if("_of_day").alias("batches"),
+        F.min(day).alias("first_batch"),
+        F.max(day).alias("last_batch"),
+    )
+    return summary.where(F.col("copies") > 1)
 
 
 def tied_versions(df: DataFrame, key: str, time: str, compared: Sequence[str]) -> DataFrame:

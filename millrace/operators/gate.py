@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import QualityGateError
@@ -65,12 +65,16 @@ def run_daily_checks(df: DataFrame, checks: Sequence[Check], day: str, expected:
 
 def quality_gate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Pass ``df`` on if every check passes; otherwise raise an error that names all that failed."""
-    failed = [row for row in run_checks(df, checks).collect() if not row.passed]
-    if failed:
-        raise QualityGateError({row.check_name: f"{row.message} (observed {row.observed})" for row in failed})
+    enforce(run_checks(df, checks).collect())
     return df
 
 
+def enforce(verdicts: Sequence[Row]) -> None:
+    """Raise an error that names all rows of ``run_checks`` that did not pass, if there are any."""
+    if failed := [row for row in verdicts if not row.passed]:
+        raise QualityGateError({row.check_name: f"{row.message} (observed {row.observed})" for row in failed})
+
+
 def sql_gate(spark: SparkSession, statements: Sequence[str]) -> None:
     """A gate for checks written in SQL: each statement must give a first row whose values are all true or non-zero."""
     failures = {}

@@ -1,14 +1,13 @@
 """What a keyed merge does to a table, as plain joins. ``millrace.plans.publish`` applies it to stored tables."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import any_of, first_match, row_of, total
-from millrace.operators.cleaning import drop_null_rows
 from millrace.operators.frames import union_all
-from millrace.operators.gate import check_unique, quality_gate
 
 ACTION = "_action"
 BEFORE = "_before"
@@ -16,24 +15,20 @@ BEFORE = "_before"
 INSERTED, UPDATED, STALE, UNTOUCHED = "inserted", "updated", "stale", "untouched"
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str, newer_by: Sequence[str] = ()) -> DataFrame:
-    """The target after SQL's ``MERGE`` with the source; see ``merge_rows`` for the rules.
-
-    Fails if a key is on two source rows, since either could then win.
-    """
-    quality_gate(drop_null_rows(source, [key]), [check_unique(key)])
-    return merge_rows(target, source, key, newer_by).drop(ACTION, BEFORE)
-
-
 def merge_rows(
-    target: DataFrame, source: DataFrame, key: str, newer_by: Sequence[str] = (), keep_untouched: bool = True
+    target: DataFrame,
+    source: DataFrame,
+    key: str,
+    newer_by: Sequence[str] = (),
+    wins_ties: bool = False,
+    keep_untouched: bool = True,
 ) -> DataFrame:
     """The merged rows, each with the ``ACTION`` taken and the values it had ``BEFORE``.
 
     A source row overwrites, even with null, those columns of its target row that the source has; the others stay.
-    With ``newer_by`` it does so only if it is strictly greater in those columns, nulls lowest, and is otherwise stale.
-    A source row without a match is inserted, with null in the columns it lacks. A null key matches nothing. Columns
-    that only the source has are added to the result.
+    With ``newer_by`` it does so only if it is greater in those columns, nulls lowest, or equal and ``wins_ties``; it is
+    otherwise stale. A source row without a match is inserted, with null in the columns it lacks. A null key matches
+    nothing. Columns that only the source has are added to the result.
 
     The source must have one row per key, which also means that no key can make the join lopsided.
     """
@@ -44,7 +39,8 @@ def merge_rows(
         source.select(key, row_of(sent).alias("_incoming")), key, "full" if keep_untouched else "right"
     )
     before, incoming = F.col(BEFORE), F.col("_incoming")
-    newer = _pick(incoming, newer_by) > _pick(before, newer_by) if newer_by else F.lit(True)
+    beats = operator.ge if wins_ties else operator.gt
+    newer = beats(_pick(incoming, newer_by), _pick(before, newer_by)) if newer_by else F.lit(True)
     action = first_match({UNTOUCHED: incoming.isNull(), INSERTED: before.isNull(), UPDATED: newer}, default=STALE)
     applies = F.col(ACTION).isin(INSERTED, UPDATED)
     merged = {name: before[name] for name in values}

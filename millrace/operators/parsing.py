@@ -67,7 +67,7 @@ def _parse(
     record = F.col("_record")
     parsed = with_json_object(lines, "_record", F.col(LINE), _text_fields(slots))
     sent, typed = {}, {}
-    for declared, stored in zip(schema, _with_distinct_names(schema)):
+    for declared, stored in zip(schema, with_distinct_names(schema)):
         names = [name for name, meant in declared_as.items() if meant == declared.name]
         sent[stored.name] = F.coalesce(*[record[slots[name]] for name in names])
         typed[stored.name] = _convert(sent[stored.name], declared.dataType, names)
@@ -84,14 +84,14 @@ def _convert(text: Column, data_type: DataType, names: Sequence[str]) -> Column:
     if data_type == TimestampType():
         return json_timestamp(text, F.col(LINE), names)
     if isinstance(data_type, StructType | ArrayType | MapType):
-        return F.from_json(text, data_type, STRICT_JSON).cast(_with_distinct_names(data_type))
+        return F.from_json(text, data_type, STRICT_JSON).cast(with_distinct_names(data_type))
     return text.try_cast(data_type)
 
 
-def _with_distinct_names(data_type: DataType) -> DataType:
+def with_distinct_names(data_type: DataType) -> DataType:
     """Append underscores to field names that differ from an earlier one only in case, which a table cannot hold."""
     if isinstance(data_type, ArrayType):
-        return ArrayType(_with_distinct_names(data_type.elementType))
+        return ArrayType(with_distinct_names(data_type.elementType))
     if not isinstance(data_type, StructType):
         return data_type
     fields: dict[str, StructField] = {}
@@ -99,5 +99,5 @@ def _with_distinct_names(data_type: DataType) -> DataType:
         name = field.name
         while name.casefold() in fields:
             name += "_"
-        fields[name.casefold()] = StructField(name, _with_distinct_names(field.dataType))
+        fields[name.casefold()] = StructField(name, with_distinct_names(field.dataType))
     return StructType(list(fields.values()))

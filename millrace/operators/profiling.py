@@ -1,6 +1,7 @@
 """Exact measurements of volume, completeness and skew."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -19,15 +20,21 @@ class RowCounter:
 
     def __init__(self) -> None:
         self._observation = Observation()
+        self._watched: DataFrame | None = None
 
     def watch(self, df: DataFrame) -> DataFrame:
         """The same rows, counted as they pass."""
+        self._watched = df
         return df.observe(self._observation, F.count("*").alias("rows"))
 
-    @property
+    @cached_property
     def rows(self) -> int:
-        """Available once an action has run on a watched frame that has rows."""
-        return self._observation.get["rows"]
+        """Available once an action has run on the watched frame.
+
+        Spark discards the counts of a stage from which no row came out. Only then are the rows counted separately.
+        """
+        observed = self._observation._jo.getRow()
+        return observed.getLong(0) if observed.length() else self._watched.count()
 
 
 def counts_with_total(df: DataFrame, keys: Sequence[str]) -> DataFrame:

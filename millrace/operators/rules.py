@@ -7,7 +7,7 @@ Every kind gives each row a ``size`` that must not exceed a limit: its length, i
 null or an unlisted value. The tables are reduced to histograms of these sizes, which any number of rules then share.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from millrace.operators.frames import union_all
 
 # What a histogram measures. A table has at most four per column, however many rules there are.
 _MEASUREMENT = ["table_name", "column_name", "rule_kind"]
+_ENTRY = "struct<table_name: string, column_name: string, rule_kind: string, size: bigint, value: string>"
 
 
 def values_allowed_for(allowed_values: DataFrame, field_name: str) -> DataFrame:
@@ -32,10 +33,8 @@ def evaluate_rules(rules: DataFrame, tables: Mapping[str, DataFrame], allowed_va
     """
     rules = rules.withColumn("applies", any_of(_applies_to(name, table) for name, table in tables.items()))
     wanted = rules.where("applies").select(*_MEASUREMENT).distinct().collect()
-    sizes = [rules.select(*_MEASUREMENT, F.lit(0).alias("size"), F.lit(0).alias("count")).limit(0)]
-    for name, table in tables.items():
-        sizes.extend(_measure(table, [each for each in wanted if each.table_name == name], allowed_values))
-    histograms = union_all(sizes).groupBy(*_MEASUREMENT, "size").agg(F.sum("count").alias("count"))
+    measured = [_measure(table, [each for each in wanted if each.table_name == name]) for name, table in tables.items()]
+    histograms = _histograms(union_all(measured), allowed_values)
 
     applies, checked, failed = F.col("applies"), F.col("checked_rows"), F.col("failed_rows")
     limit = F.when(F.col("rule_kind") == "max_length", F.col("max_length")).otherwise(0)
@@ -62,29 +61,30 @@ def _applies_to(table_name: str, table: DataFrame) -> Column:
     return (F.col("table_name") == table_name) & suits_column
 
 
-def _measure(table: DataFrame, measurements: Sequence[Row], allowed_values: DataFrame) -> Iterator[DataFrame]:
-    """The ``count`` of rows by ``size`` for each measurement. Those that look at one row at a time share a scan."""
-
-    def labelled(measurement: Row, size: Column) -> list[Column]:
-        return [*(F.lit(measurement[label]).alias(label) for label in _MEASUREMENT), size.cast("long").alias("size")]
-
-    row_sizes = {}
+def _measure(table: DataFrame, measurements: Sequence[Row]) -> DataFrame:
+    """In one scan, each row's ``size`` for each measurement, or its ``value`` if the size depends on other rows."""
+    entries = []
     for measurement in measurements:
-        value, by_value = F.col(measurement.column_name), table.groupBy(measurement.column_name)
-        match measurement.rule_kind:
-            case "not_null":
-                row_sizes[measurement] = value.isNull()
-            case "max_length":
-                row_sizes[measurement] = F.length(value)
-            case "unique":
-                other_copies = F.when(value.isNotNull(), F.col("count") - 1)
-                yield by_value.count().select(*labelled(measurement, other_copies), "count")
-            case "allowed":
-                listed = values_allowed_for(allowed_values, measurement.column_name).select("allowed_value").distinct()
-                looked_up = by_value.count().join(listed, value == F.col("allowed_value"), "left")
-                unlisted = value.isNotNull() & F.col("allowed_value").isNull()
-                yield looked_up.select(*labelled(measurement, unlisted), "count")
-    if row_sizes:
-        combinations = table.groupBy(*[size.alias(f"_{slot}") for slot, size in enumerate(row_sizes.values())]).count()
-        each = [F.struct(*labelled(measurement, F.col(f"_{slot}"))) for slot, measurement in enumerate(row_sizes)]
-        yield combinations.select(F.inline(F.array(*each)), "count")
+        column = F.col(measurement.column_name)
+        sizes = {"not_null": column.isNull(), "max_length": F.length(column)}
+        size = sizes.get(measurement.rule_kind, F.lit(None))
+        # Two instants can print alike where clocks go back, so times are told apart as numbers.
+        value = F.unix_micros(column) if dict(table.dtypes)[measurement.column_name] == "timestamp" else column
+        value = F.lit(None) if measurement.rule_kind in sizes else value
+        entries.append(F.struct(*map(F.lit, measurement), size, value).cast(_ENTRY))
+    measured = table.select(F.inline(F.array(*entries).cast(f"array<{_ENTRY}>")))
+    return measured if entries else measured.limit(0)
+
+
+def _histograms(measured: DataFrame, allowed_values: DataFrame) -> DataFrame:
+    """The ``count`` of rows by ``size`` for each measurement."""
+    value = F.col("value")
+    listed = allowed_values.select("field_name", "allowed_value").distinct()
+    is_listed = (F.col("column_name") == F.col("field_name")) & (value == F.col("allowed_value"))
+    counted = measured.groupBy(*_MEASUREMENT, "size", "value").count().join(listed, is_listed, "left")
+    size = (
+        F.when(value.isNull(), F.col("size"))
+        .when(F.col("rule_kind") == "unique", F.col("count") - 1)
+        .otherwise(F.col("allowed_value").isNull().cast("long"))
+    )
+    return counted.groupBy(*_MEASUREMENT, size.alias("size")).agg(F.sum("count").alias("count"))

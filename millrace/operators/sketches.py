@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.cleaning import drop_null_rows
+from millrace.operators.frames import union_all
 
 # 2**14 registers: 8 KB per sketch and a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -19,6 +19,10 @@ _FREQUENT_ITEMS_ERROR = 3.5
 # Sketches are merged in this many groups first, so that no task has to merge one from every input split.
 _MERGE_GROUPS = 64
 
+# A key sets six bits of its 64-bit block. At four keys per block that errs on about 0.4% of absent keys.
+_BITS_PER_KEY = 6
+_KEYS_PER_BLOCK = 4
+
 
 def distinct_to_date(df: DataFrame, counted: Mapping[str, str], day: str) -> DataFrame:
     """Per day, its exact ``row_count`` and estimates of distinct non-null values on that day and up to it.
@@ -81,38 +85,28 @@ def quantiles_by(df: DataFrame, value: str, by: str, percents: tuple[int, ...],
     )
 
 
-@dataclass(frozen=True, eq=False)
-class KeyFilter:
-    """A blocked Bloom filter (Putze, Sanders and Singler, 2007) that is held as a table, one row per 64-bit block.
+def screen_keys(sent: DataFrame, known: DataFrame, key: str, day: str) -> DataFrame:
+    """Each non-null key of ``sent`` with its ``first_day``, and ``maybe_known``. False proves that it is not ``known``.
 
-    A key sets six bits of its block. At four keys per block that errs on about 0.4% of absent keys. Probing is a join,
-    so the filter never has to fit on one machine, and ``blocks`` can be stored and used again.
+    The known keys form a blocked Bloom filter (Putze, Sanders and Singler, 2007) that is never put together in one place.
+    One aggregation by block merges their bits and gathers the few sent keys that fall into it, so there is one shuffle,
+    no join, and no known key is moved.
     """
-
-    blocks: DataFrame
-    block_count: int
-
-    BITS_PER_KEY = 6
-    KEYS_PER_BLOCK = 4
-
-    @classmethod
-    def of(cls, df: DataFrame, key: str) -> "KeyFilter":
-        """The filter of a column's values. The keys themselves are never shuffled."""
-        block_count = df.count() // cls.KEYS_PER_BLOCK + 1
-        blocks = cls._located(df, key, block_count).groupBy("_block").agg(F.bit_or("_bits").alias("_set_bits"))
-        return cls(blocks, block_count)
-
-    def probe(self, df: DataFrame, key: str, flag: str) -> DataFrame:
-        """Add ``flag``, which is true for every key in the filter. False proves that a key is absent."""
-        hit = F.col("_set_bits").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
-        probed = self._located(df, key, self.block_count).join(self.blocks, "_block", "left")
-        return probed.select(*df.columns, hit.alias(flag))
-
-    @classmethod
-    def _located(cls, df: DataFrame, key: str, block_count: int) -> DataFrame:
-        """Add each key's ``_block`` and its ``_bits`` in that block, each chosen by six bits of the key's hash."""
-        positions = (F.shiftrightunsigned("_hash", 6 * n).bitwiseAND(63).cast("int") for n in range(cls.BITS_PER_KEY))
-        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions]
-        block = F.pmod(F.xxhash64("_hash"), F.lit(block_count))
-        hashed = df.withColumn("_hash", F.xxhash64(key))
-        return hashed.withColumns({"_block": block, "_bits": reduce(lambda left, right: left.bitwiseOR(right), bits)})
+    blocks = max(known.count(), sent.count()) // _KEYS_PER_BLOCK + 1
+    block = F.pmod(F.xxhash64(F.xxhash64(key)), F.lit(blocks)).alias("_block")
+    entries = [
+        known.select(block, _filter_bits(F.col(key)).alias("_bits")),
+        drop_null_rows(sent, [key]).select(block, F.struct(key, day).alias("_sent")),
+    ]
+    by_block = union_all(entries).groupBy("_block")
+    merged = by_block.agg(F.bit_or("_bits").alias("_set"), F.collect_set("_sent").alias("_sent"))
+    keys = merged.select("_block", "_set", F.inline("_sent")).groupBy("_block", "_set", key).agg(F.min(day).alias(day))
+    bits = _filter_bits(F.col(key))
+    return keys.select(key, day, F.col("_set").bitwiseAND(bits).eqNullSafe(bits)).toDF(key, "first_day", "maybe_known")
+
+
+def _filter_bits(key: Column) -> Column:
+    """The bits that a key sets in its block, each chosen by six bits of its hash."""
+    positions = (F.shiftrightunsigned(F.xxhash64(key), 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions]
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)

@@ -10,7 +10,7 @@ from millrace.feeds import CUSTOMERS, EVENT_ESSENTIALS, EVENTS
 from millrace.functions.columns import all_of, first_match, row_of, total
 from millrace.functions.times import instant
 from millrace.operators.cleaning import parse_timestamp
-from millrace.operators.dedupe import duplicate_candidates, duplicate_keys
+from millrace.operators.dedupe import duplicate_keys
 from millrace.operators.deliveries import awaited_files
 from millrace.operators.parsing import is_blank_line, parse_lines
 from millrace.plans.customers import EMPTY_INPUT, EMPTY_OUTPUT, normalize_customers
@@ -84,11 +84,4 @@ def account_for_cleaning(raw: DataFrame) -> DataFrame:
 
 def resent_events(raw: DataFrame) -> DataFrame:
     """Event ids delivered more than once. One ``variant`` means exact resends; more mean that the copies conflict."""
-    return duplicate_keys(
-        duplicate_candidates(raw.select(*EVENTS.fields, "batch_date"), EVENTS.key),
-        [EVENTS.key],
-        F.count_distinct(row_of(EVENT_PRECEDENCE)).alias("variants"),
-        F.count_distinct("batch_date").alias("batches"),
-        F.min("batch_date").alias("first_batch"),
-        F.max("batch_date").alias("last_batch"),
-    )
+    return duplicate_keys(raw, EVENTS.key, EVENT_PRECEDENCE, "batch_date")

@@ -1,6 +1,6 @@
 """The basic customer load: each day's newest record per customer, as sent, updates names and emails unchecked."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from millrace.feeds import CUSTOMERS
 from millrace.operators.cleaning import add_processed_at, drop_null_rows, require_columns
 from millrace.operators.dedupe import latest_per_key
 from millrace.plans.publish import SOURCE_DATE, Merge
+from millrace.plans.run_log import Run
 from millrace.plans.runs import DailyLoad
 from millrace.sources.jsonl import read_json_inferred
 from millrace.sources.parquet import replace_table, write_text_partitioned
@@ -42,12 +43,14 @@ class ContactLoad(DailyLoad):
     """The basic daily load. It sets only names and emails, and refuses a day only if its file lacks a field."""
 
     feed = CUSTOMERS
+    kind = "contacts"
 
-    def refine(self, delivery: str, output: str, run_date: date) -> DataFrame:
+    def refine(self, delivery: str, output: str, run: Run) -> DataFrame:
         return snapshot_customer_files(self.spark, delivery, output, self.now)
 
-    def publish(self, refined: DataFrame, run_date: date) -> Version:
+    def publish(self, refined: DataFrame, run: Run) -> Version:
         """Replace staging with the day's snapshot and merge it."""
         staged = replace_table(refined, self.paths.staging)
-        contacts = staged.select(*CONTACT_COLUMNS, F.lit(run_date).alias(SOURCE_DATE))
-        return Merge(CUSTOMERS.key).apply(VersionedTable(self.spark, self.paths.curated), contacts, [run_date])
+        contacts = staged.select(*CONTACT_COLUMNS, F.lit(run.day).alias(SOURCE_DATE))
+        curated = VersionedTable(self.spark, self.paths.curated)
+        return Merge(CUSTOMERS.key).apply(curated, contacts, self.kind, [run.day])

@@ -25,18 +25,12 @@ from millrace.operators.cleaning import (
 )
 from millrace.operators.dedupe import latest_per_key
 from millrace.operators.frames import has_rows
-from millrace.operators.gate import (
-    Check,
-    check_not_empty,
-    check_not_null,
-    check_unique,
-    failed_checks_by_day,
-    quality_gate,
-)
+from millrace.operators.gate import Check, check_not_empty, check_not_null, check_unique, failed_checks_by_day
 from millrace.operators.periods import days_to_reprocess, distinct_days, filter_days
 from millrace.operators.profiling import RowCounter
 from millrace.operators.schema_audit import require_fields
 from millrace.plans.publish import SOURCE_DATE, Merge, published_days, with_published_days
+from millrace.plans.run_log import Run
 from millrace.plans.runs import DailyLoad, LoadReport, report_days
 from millrace.sources.jsonl import read_json_typed, read_lines
 from millrace.sources.parquet import replace_day, replace_partitions, write_text_partitioned
@@ -106,11 +100,13 @@ def refine_customer_files(
     run_date: date,
     now: datetime | None = None,
     required: Sequence[str] = tuple(CUSTOMERS.fields),
+    counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Refine JSON-lines files and replace ``output`` with Parquet by country. Returns the written rows.
 
     Fails before writing if there are no records, none names a ``required`` field, or none survives. The first complete
     record rules out all three, and the logged counts are taken during the write, so sound input is read in full once.
+    They are also added to ``counts``, if it is given.
     """
     protect_input(spark, source, output)
     raw = read_json_typed(spark, source, CUSTOMERS.schema)
@@ -121,6 +117,8 @@ def refine_customer_files(
     read, kept = RowCounter(), RowCounter()
     written = write_text_partitioned(kept.watch(refine_customers(read.watch(raw), run_date, now)), output, "country")
     logger.info("Refined the customers of %s: %d records in, %d out", run_date, read.rows, kept.rows)
+    if counts is not None:
+        counts |= {"input_records": read.rows, "kept_records": kept.rows}
     return written
 
 
@@ -128,16 +126,17 @@ class CustomerLoad(DailyLoad):
     """The strict daily load. It replaces only its own day in staging, and refuses it if empty or failing a check."""
 
     feed = CUSTOMERS
+    kind = "customers"
 
-    def refine(self, delivery: str, output: str, run_date: date) -> DataFrame:
+    def refine(self, delivery: str, output: str, run: Run) -> DataFrame:
         # A day on which nobody sent some field is still loaded, with nulls in it.
-        return refine_customer_files(self.spark, delivery, output, run_date, self.now, required=())
+        return refine_customer_files(self.spark, delivery, output, run.day, self.now, required=(), counts=run.counts)
 
-    def publish(self, refined: DataFrame, run_date: date) -> Version:
+    def publish(self, refined: DataFrame, run: Run) -> Version:
         """Replace the day in staging, check it and merge it."""
-        staged = replace_day(refined, self.paths.staging, "ingestion_date", run_date)
-        batch = _publishable(quality_gate(staged, customer_checks()))
-        return Merge(CUSTOMERS.key).apply(VersionedTable(self.spark, self.paths.curated), batch, [run_date])
+        staged = replace_day(refined, self.paths.staging, "ingestion_date", run.day)
+        batch = _publishable(run.gate(staged, customer_checks()))
+        return Merge(CUSTOMERS.key).apply(VersionedTable(self.spark, self.paths.curated), batch, self.kind, [run.day])
 
 
 def restage_customers(
@@ -161,7 +160,8 @@ def publish_staged_customers(staged: DataFrame, curated: VersionedTable, expecte
     report = report_days(failed_checks_by_day(staged, customer_checks(), "ingestion_date", expected))
     if report.published:
         passed = _publishable(staged.where(F.col("ingestion_date").isin(report.published)))
-        Merge(CUSTOMERS.key).apply(curated, latest_per_key(passed, [CUSTOMERS.key], [SOURCE_DATE]), report.published)
+        winners = latest_per_key(passed, [CUSTOMERS.key], [SOURCE_DATE])
+        Merge(CUSTOMERS.key).apply(curated, winners, CustomerLoad.kind, report.published)
     return report
 
 
@@ -195,14 +195,16 @@ def prepare_catch_up(raw: DataFrame, curated: VersionedTable, last: date | None
     The table's own record says which those are; None if there are none. A batch that is caught up after a later one
     does not overwrite what the later one set.
     """
-    done = published_days(curated.version())
+    done = published_days(curated.version(), CustomerLoad.kind)
     pending = [day for day in distinct_days(filter_days(raw, "batch_date", last=last), "batch_date") if day not in done]
     if not pending:
         return None
     versions = clean_customers(raw.where(F.col("batch_date").isin(pending))).drop("country")
     winners = latest_per_key(versions, [CUSTOMERS.key], ["batch_date", *VERSION_ORDER])
-    draft = Merge(CUSTOMERS.key, newer_by=[SOURCE_DATE]).prepare(curated, _publishable(winners, "batch_date"))
-    return with_published_days(draft, pending)
+    # A row may already carry its batch's date from a load that set other columns, so an equal date wins too.
+    merge = Merge(CUSTOMERS.key, newer_by=[SOURCE_DATE], wins_ties=True)
+    draft = merge.prepare(curated, _publishable(winners, "batch_date"))
+    return with_published_days(draft, CustomerLoad.kind, pending)
 
 
 def catch_up_customers(raw: DataFrame, curated: VersionedTable, last: date | None = None) -> Version:

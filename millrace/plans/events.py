@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import MissingColumnsError
 from millrace.feeds import EVENT_ESSENTIALS, EVENTS
 from millrace.operators.cleaning import (
     add_processed_at,
@@ -24,13 +26,16 @@ from millrace.operators.gate import (
     check_not_null,
     check_unique,
     failed_checks_by_day,
-    quality_gate,
 )
+from millrace.operators.inference import infer_schema
+from millrace.operators.parsing import parse_objects
 from millrace.operators.periods import days_to_reprocess
-from millrace.plans.publish import SOURCE_DATE, Merge
+from millrace.operators.profiling import RowCounter
+from millrace.plans.publish import CHANGED_ROWS, INSERTED_ROWS, SOURCE_DATE, Merge
+from millrace.plans.run_log import Run
 from millrace.plans.runs import DailyLoad, LoadReport, report_days
 from millrace.session import cached
-from millrace.sources.jsonl import read_json_inferred
+from millrace.sources.jsonl import read_json_inferred, read_lines
 from millrace.sources.parquet import replace_table, write_partitioned
 from millrace.sources.storage import protect_input
 from millrace.sources.versioned import Layout, Version, VersionedTable
@@ -41,7 +46,13 @@ logger = logging.getLogger(__name__)
 EVENT_PRECEDENCE = ("event_timestamp", "customer_id", "event_type")
 DELIVERY_PRECEDENCE = (SOURCE_DATE, *EVENT_PRECEDENCE)
 
-BY_EVENT_DAY = Layout("event_date", source="event_timestamp")
+BY_EVENT_DAY = Layout("event_date", source="event_timestamp", key=EVENTS.key)
+
+# An exact resend is no change, so it neither costs its day a rewrite nor moves the event's ``source_date``.
+_MERGE_CHANGES = Merge(EVENTS.key, compared=EVENT_PRECEDENCE)
+
+# For records that may arrive in any order: a stale one changes nothing, and a later batch always leaves its date.
+MERGE_LATEST_DELIVERY = Merge(EVENTS.key, newer_by=DELIVERY_PRECEDENCE, compared=DELIVERY_PRECEDENCE)
 
 
 def event_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -71,9 +82,13 @@ def usable_events(raw: DataFrame) -> DataFrame:
 
 def refine_events(raw: DataFrame, now: datetime | None = None) -> DataFrame:
     """One typed row per event with its ``event_date`` and ``processed_at``. Extra columns are carried along."""
+    return one_per_event(usable_events(raw), now)
+
+
+def one_per_event(typed: DataFrame, now: datetime | None = None) -> DataFrame:
+    """``refine_events`` for records that are known to be usable, and whose time is typed."""
     return (
-        usable_events(raw)
-        .transform(latest_per_key, [EVENTS.key], EVENT_PRECEDENCE)
+        latest_per_key(typed, [EVENTS.key], EVENT_PRECEDENCE)
         .transform(derive_date, "event_timestamp", "event_date")
         .transform(add_processed_at, now)
     )
@@ -103,15 +118,36 @@ class EventLoad(DailyLoad):
     """The daily events load. A day is read once its marker exists, and is published only if it passes every check."""
 
     feed = EVENTS
-
-    def refine(self, delivery: str, output: str, run_date: date) -> DataFrame:
-        return refine_event_files(self.spark, delivery, output, run_date, self.now)
-
-    def publish(self, refined: DataFrame, run_date: date) -> Version:
+    kind = "events"
+    merge = _MERGE_CHANGES
+
+    def refine(self, delivery: str, output: str, run: Run) -> DataFrame:
+        """``refine_event_files``, with the lines counted while they pass."""
+        protect_input(self.spark, delivery, output)
+        lines, read, usable = read_lines(self.spark, delivery), RowCounter(), RowCounter()
+        try:
+            events = usable_events(parse_objects(read.watch(lines), infer_schema(lines, EVENTS.fields)))
+        except MissingColumnsError:
+            self._describe_refused(lines, run)
+            raise
+        refined = write_partitioned(one_per_event(usable.watch(events), self.now), output, "event_date")
+        run.counts |= {"input_lines": read.rows, "rejected_lines": read.rows - usable.rows}
+        return refined
+
+    def publish(self, refined: DataFrame, run: Run) -> Version:
         """Replace staging with the day, check it, merge it, and verify that the curated table has rows."""
-        staged = replace_table(refined.withColumn("batch_date", F.lit(run_date)), self.paths.staging)
-        batch = quality_gate(staged, event_checks(self.now)).select(*EVENTS.fields, F.lit(run_date).alias(SOURCE_DATE))
-        return _merge_and_verify(event_table(self.spark, self.paths.curated), batch, [run_date])
+        staged = replace_table(refined.withColumn("batch_date", F.lit(run.day)), self.paths.staging)
+        batch = run.gate(staged, event_checks(self.now)).select(*EVENTS.fields, F.lit(run.day).alias(SOURCE_DATE))
+        version = _merge_and_verify(self.merge, event_table(self.spark, self.paths.curated), batch, [run.day])
+        run.counts |= {name: version.notes[name] for name in (INSERTED_ROWS, CHANGED_ROWS)}
+        return version
+
+    def _describe_refused(self, lines: DataFrame, run: Run) -> None:
+        """Nothing is written for a delivery that lacks a field, but the log still says what it would have staged."""
+        if self.paths.log:
+            events, input_lines = usable_events(parse_objects(lines, EVENTS.schema)), lines.count()
+            run.counts |= {"input_lines": input_lines, "rejected_lines": input_lines - events.count()}
+            run.check(one_per_event(events, self.now), event_checks(self.now))
 
 
 def backfill_events(
@@ -135,26 +171,21 @@ def backfill_events(
         report = report_days({day: failures.get(day, ["no_marker"]) for day in days})
         if report.published:
             winners = latest_events(staged.where(F.col("batch_date").isin(report.published)))
-            _merge_and_verify(curated, winners, report.published)
+            _merge_and_verify(Merge(EVENTS.key), curated, winners, report.published)
     return report
 
 
 def upsert_events(staged: DataFrame, curated: VersionedTable, trace: bool = False) -> Version:
     """Merge staged batches into the curated table without a gate. Doing so again changes no value."""
-    return _merge_and_verify(curated, latest_events(staged), trace=trace)
+    return _merge_and_verify(replace(_MERGE_CHANGES, trace=trace), curated, latest_events(staged))
 
 
 def refresh_event_days(staged: DataFrame, curated: VersionedTable) -> Version:
-    """Merge staged batches, rewriting only the days in which an event appears, changes or leaves.
-
-    An exact resend is no change, so it neither costs its day a rewrite nor moves the event's ``source_date``.
-    """
-    return Merge(EVENTS.key, compared=EVENT_PRECEDENCE).apply(curated, latest_events(staged))
+    """Merge staged batches, rewriting only the days in which an event appears, changes or leaves."""
+    return _MERGE_CHANGES.apply(curated, latest_events(staged))
 
 
-def _merge_and_verify(
-    curated: VersionedTable, events: DataFrame, days: Sequence[date] = (), trace: bool = False
-) -> Version:
-    version = Merge(EVENTS.key, trace=trace).apply(curated, events, days)
+def _merge_and_verify(merge: Merge, curated: VersionedTable, events: DataFrame, days: Sequence[date] = ()) -> Version:
+    version = merge.apply(curated, events, EventLoad.kind, days)
     require_rows(curated.read(version), "The curated events table is empty after the merge")
     return version

@@ -1,9 +1,8 @@
 """Merging a batch into a stored table, so that readers see all of it or none."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,11 @@ from millrace.sources.versioned import Layout, Version, VersionedTable
 # The batch that last set a curated row.
 SOURCE_DATE = "source_date"
 
-_PUBLISHED_DAYS = "published_days"
+# Notes in which a merge that compares rows leaves how many it added and how many it altered.
+INSERTED_ROWS, CHANGED_ROWS = "inserted_rows", "changed_rows"
+
+# Up to this many keys are looked up in the Bloom filters of a table's files. More would match nearly every file.
+_MAX_PROBED_KEYS = 2000
 
 
 @dataclass(frozen=True)
@@ -25,63 +28,80 @@ class Merge:
     """How a source is merged into a stored table; ``operators.merge.merge_rows`` gives the rules for rows.
 
     The source must have one row per key, and no null key. A table that is not partitioned is rewritten in one join. Of
-    a partitioned one, only the partitions that hold or receive a source key are; with ``compared``, only those in which
-    a row is new or differs in one of these columns. With ``trace``, every source key's partition is rewritten, to keep
-    what happened to the key for ``read_traced``.
+    a partitioned one, only the partitions that hold or receive a source key are. With ``compared``, source rows that
+    are stale or equal in these columns are dropped first, so a merge that changes nothing writes nothing. With
+    ``trace`` instead, what happened to each key is kept for ``read_traced``.
     """
 
     key: str
     newer_by: Sequence[str] = ()
     compared: Sequence[str] = ()
     trace: bool = False
+    wins_ties: bool = False
+
+    def apply(self, table: VersionedTable, source: DataFrame, load: str = "", days: Iterable[date] = ()) -> Version:
+        """Merge and publish, recording in the same step that this kind of ``load`` has published the batch ``days``."""
+        draft = self.prepare(table, source)
+        return table.publish(with_published_days(draft, load, days) if load else draft)
 
-    def apply(self, table: VersionedTable, source: DataFrame, days: Iterable[date] = ()) -> Version:
-        """Merge and publish, recording in the same step that the batch ``days`` are now published."""
-        return table.publish(with_published_days(self.prepare(table, source), days))
+    def prepare(self, table: VersionedTable, source: DataFrame, within: Collection[str] | None = None) -> Version:
+        """Write the table as it will be after the merge, but do not publish it. The table need not exist yet.
 
-    def prepare(self, table: VersionedTable, source: DataFrame) -> Version:
-        """Write the table as it will be after the merge, but do not publish it. The table need not exist yet."""
+        A caller that knows the partitions ``within`` which all source keys lie or will lie spares the search for them.
+        """
         base = table.version()
-        if not base.number:
-            return table.write(self._merged(source.limit(0), source), base)
         _require_same_types(source, base)
-        if base.partitioned:
-            return self._rewrite_partitions(table, base, source)
-        return table.write(self._merged(table.read(base).select(*base.schema.names), source), base)
-
-    def _rewrite_partitions(self, table: VersionedTable, base: Version, source: DataFrame) -> Version:
-        stored = table.read(base)
-
-        def rows_in(labels: list[str]) -> DataFrame:
-            return stored.where(base.layout.label().isin(labels)).drop(base.layout.column)
-
+        compares = self.compared and not self.trace
+        if not base.partitioned and not compares:
+            return table.write(self._merged(_rows_in(table, base, None, source), source), base)
         with cached(source):
-            reached = self._partitions_reached(stored, source, base.layout)
-            if self.trace or not self.compared:
-                return table.write(self._merged(rows_in(reached), source), base, replacing=reached)
-            merged = merge_rows(rows_in(reached), source, self.key, self.newer_by, keep_untouched=False)
-            with cached(merged.where(is_change(self.compared))) as changes:
-                changed = _partitions_changed(changes, base.layout)
-                rows = replace_rows(rows_in(changed), changes.drop(ACTION, BEFORE), self.key)
-                return table.write(rows, base, replacing=changed)
+            if not base.partitioned:
+                within = None
+            elif within is None:
+                within = self._partitions_reached(table.read(base), source, base.layout)
+            target = _rows_in(table, base, within, source)
+            if compares:
+                return self._write_changes(table, base, target, source)
+            return table.write(self._merged(target, source), base, replacing=within)
+
+    def _write_changes(self, table: VersionedTable, base: Version, target: DataFrame, source: DataFrame) -> Version:
+        merged = merge_rows(target, source, self.key, self.newer_by, self.wins_ties, keep_untouched=False)
+        with cached(merged.where(is_change(self.compared))) as changes:
+            changed, counts = _survey(changes, base.layout if base.partitioned else None)
+            if base.number and not any(counts.values()):
+                return base.successor().noting(**counts)
+            rows = replace_rows(_rows_in(table, base, changed, source), changes.drop(ACTION, BEFORE), self.key)
+            return table.write(rows, base, replacing=changed).noting(**counts)
 
     def _merged(self, target: DataFrame, source: DataFrame) -> DataFrame:
         if not self.trace and not self.newer_by and set(target.columns) <= set(source.columns):
             return replace_rows(target, source, self.key)
-        merged = merge_rows(target, source, self.key, self.newer_by).drop(BEFORE)
+        merged = merge_rows(target, source, self.key, self.newer_by, self.wins_ties).drop(BEFORE)
         return merged if self.trace else merged.drop(ACTION)
 
     def _partitions_reached(self, stored: DataFrame, source: DataFrame, layout: Layout) -> list[str]:
-        """The partitions that the source rows belong in, and those in which their keys lie now."""
-        if layout.source == self.key:
-            return _labels(layout.add_to(source), layout)
-        # An update can move a row, so its old partition may be any. To find it, only the key column of the table is
-        # read and only hashes of it are joined; a collision would merely add a partition that need not be rewritten.
-        sent_hashes = source.select(F.xxhash64(self.key).alias("_key_hash"))
-        stored_hashes = stored.select(F.xxhash64(self.key).alias("_key_hash"), layout.column)
-        holders = stored_hashes.join(sent_hashes, "_key_hash", "left_semi")
+        """The partitions that the source rows belong in, and those in which their keys lie now.
+
+        An update can move a row, so its old partition may be any. A few keys are pushed down to the files, whose Bloom
+        filters rule most of them out unread. For many, the key column is read and only hashes of it are joined; a
+        collision merely adds a partition to look at.
+        """
+        keys = [row[0] for row in source.select(self.key).take(_MAX_PROBED_KEYS + 1)]
+        if len(keys) <= _MAX_PROBED_KEYS:
+            holders = stored.where(F.col(self.key).isin(keys)).select(layout.column)
+        else:
+            key_hash = F.xxhash64(self.key).alias("_key_hash")
+            holders = stored.select(key_hash, layout.column).join(source.select(key_hash), "_key_hash", "left_semi")
         as_inserted = union_all([source, stored.limit(0)])
-        return _labels(union_all([layout.add_to(as_inserted), holders]), layout)
+        return partition_labels(union_all([layout.add_to(as_inserted), holders]), layout)
+
+
+def _rows_in(table: VersionedTable, base: Version, labels: Collection[str] | None, like: DataFrame) -> DataFrame:
+    """The stored rows of some partitions, or of all. A table yet to be created has the columns of ``like``."""
+    if not base.number:
+        return like.limit(0)
+    others = () if labels is None else base.folders.keys() - set(labels)
+    return table.read(base.successor(without=others)).select(*base.schema.names)
 
 
 def _require_same_types(source: DataFrame, base: Version) -> None:
@@ -91,16 +111,22 @@ def _require_same_types(source: DataFrame, base: Version) -> None:
         raise ColumnTypeError(differing)
 
 
-def _partitions_changed(changes: DataFrame, layout: Layout) -> list[str]:
-    """The partitions that changed rows of ``merge_rows`` lie in, before or after the merge."""
-    before = changes.where(F.col(BEFORE).isNotNull())
-    if layout.source in changes.schema[BEFORE].dataType.names:
-        before = before.withColumn(layout.source, F.col(BEFORE)[layout.source])
-    return _labels(layout.add_to(union_all([before, changes])), layout)
+def _survey(changes: DataFrame, layout: Layout | None) -> tuple[list[str] | None, dict[str, int]]:
+    """The partitions that changed rows of ``merge_rows`` lie in before or after the merge, and how many rows they are."""
+    before, places = F.col(BEFORE), []
+    if layout:
+        old_time = F.when(before.isNull(), F.col(layout.source)).otherwise(before[layout.source])
+        changes = layout.add_to(changes).withColumns({"_after": layout.label(), layout.source: old_time})
+        changes, places = layout.add_to(changes), [F.col("_after"), layout.label()]
+    groups = changes.groupBy(before.isNull(), *places).count().collect()
+    counts = dict.fromkeys([INSERTED_ROWS, CHANGED_ROWS], 0)
+    for is_new, *_, rows in groups:
+        counts[INSERTED_ROWS if is_new else CHANGED_ROWS] += rows
+    return sorted({label for group in groups for label in group[1:-1]}) if layout else None, counts
 
 
-def _labels(rows: DataFrame, layout: Layout) -> list[str]:
-    """The partitions that the rows lie in. The list grows with the calendar or the buckets, not with the rows."""
+def partition_labels(rows: DataFrame, layout: Layout) -> list[str]:
+    """The partitions that the rows lie in. The list grows with the calendar, not with the rows."""
     return [row[0] for row in rows.select(layout.column).distinct().select(layout.label()).collect()]
 
 
@@ -116,14 +142,14 @@ def read_traced(table: VersionedTable, version: Version) -> DataFrame:
     return table.read(version, [ACTION]).withColumn("action", F.coalesce(action, F.lit(UNTOUCHED))).drop(ACTION)
 
 
-def published_days(version: Version) -> set[date]:
-    """The batch days that a version reflects."""
-    return set(map(date.fromisoformat, version.notes.get(_PUBLISHED_DAYS, ())))
+def published_days(version: Version, load: str) -> set[date]:
+    """The batch days that one kind of load has published. Loads that set different columns each keep their own."""
+    return set(map(date.fromisoformat, version.notes.get(f"{load}_days", ())))
 
 
-def with_published_days(draft: Version, days: Iterable[date]) -> Version:
-    """The draft with ``days`` added to its record of published days."""
-    return draft.noting(**{_PUBLISHED_DAYS: sorted(map(str, published_days(draft).union(days)))})
+def with_published_days(draft: Version, load: str, days: Iterable[date]) -> Version:
+    """The draft with ``days`` added to that load's record of published days."""
+    return draft.noting(**{f"{load}_days": sorted(map(str, published_days(draft, load).union(days)))})
 
 
 def partition_changes(table: VersionedTable, before: Version, after: Version, key: str) -> DataFrame:
@@ -140,23 +166,6 @@ def partition_changes(table: VersionedTable, before: Version, after: Version, ke
     return report.withColumn("rewritten", rewritten)
 
 
-def version_history(table: VersionedTable, key: str, since: int = 1) -> DataFrame:
-    """What each version after ``since`` did: the keys it added, removed and altered, and the last day it reflects.
-
-    Of a partitioned table, only the partitions that a version rewrote are compared.
-    """
-    versions = [table.version(number) for number in table.version_numbers() if number >= since]
-    if len(versions) < 2:
-        raise ValueError(f"{table.root.path} has no version after {since}")
-    steps = []
-    for before, after in pairwise(versions):
-        rewritten = _rewritten_between(before, after)
-        counts = count_differences(table.read(before).where(rewritten), table.read(after).where(rewritten), key)
-        last_day = F.lit(max(published_days(after), default=None)).cast("date").alias("last_day")
-        steps.append(counts.select(F.lit(after.number).alias("version"), last_day, "added", "removed", "altered"))
-    return union_all(steps)
-
-
 def _rewritten_between(before: Version, after: Version) -> Column:
     """True for rows of the partitions whose files differ between two versions."""
     if before.partitioned and after.partitioned:

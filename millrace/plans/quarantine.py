@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.feeds import CUSTOMERS, EVENT_ESSENTIALS, EVENTS
@@ -80,6 +80,12 @@ def quarantine_customer_lines(lines: DataFrame, output: str, aliases: Mapping[st
     return _write_routed(judge_customer_lines(lines, aliases), lines.columns, CUSTOMERS.fields, output)
 
 
+def read_quarantined(spark: SparkSession, routed: str) -> DataFrame:
+    """The bad lines, with their places and reasons, of a folder that either function above has written."""
+    lines = read_parquet(spark, routed).where(F.col("route") == "quarantine")
+    return lines.drop("route", *EVENTS.fields, *CUSTOMERS.fields)
+
+
 def check_quarantine_budget(judged: DataFrame, max_percent: float) -> DataFrame:
     """Per batch, whether its bad lines are few enough to be set aside, or so many that the delivery is at fault."""
     is_bad = F.col(REASON).isNotNull()

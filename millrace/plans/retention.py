@@ -16,7 +16,7 @@ def apply_retention(table: VersionedTable, keep_days: int, today: date) -> Versi
     table's ``unused_folders``. If nothing has expired, nothing is published.
     """
     current = table.version()
-    if not current.partitioned or current.layout.buckets:
+    if not current.partitioned:
         raise ValueError(f"{table.root.path} is not stored by day")
     oldest_kept = (today - timedelta(days=keep_days)).isoformat()
     # Days compare as text, except that years after 9999 are spelled with a leading plus.

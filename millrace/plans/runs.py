@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -10,11 +10,12 @@ from datetime import UTC, date, datetime
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.errors import LoadError
+from millrace.errors import InputNotReadyError, LoadError
 from millrace.feeds import Feed
+from millrace.plans.run_log import NO_MARKER, PUBLISHED, REFUSED, Run, record_run
 from millrace.session import file_settings
 from millrace.sources.landing import LandingZone
-from millrace.sources.versioned import Version
+from millrace.sources.versioned import Version, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -24,12 +25,16 @@ _DAYS_REFINED_AT_ONCE = 3
 
 @dataclass(frozen=True)
 class LoadPaths:
-    """The layers of one feed. ``landing`` and ``refined`` hold a folder per day; the other two are tables."""
+    """The layers of one feed. ``landing`` and ``refined`` hold a folder per day; the others are tables.
+
+    Runs are recorded only if there is a ``log``.
+    """
 
     landing: str
     refined: str
     staging: str
     curated: str
+    log: str | None = None
 
     @classmethod
     def under(cls, root: str) -> "LoadPaths":
@@ -62,22 +67,26 @@ class DailyLoad(ABC):
 
     feed: Feed
 
+    # The name under which the load's published days and runs are recorded.
+    kind: str
+
     def __init__(self, spark: SparkSession, paths: LoadPaths, now: datetime | None = None):
         self.spark = spark
         self.paths = paths
         self.now = now or datetime.now(UTC)
 
     @abstractmethod
-    def refine(self, delivery: str, output: str, run_date: date) -> DataFrame:
+    def refine(self, delivery: str, output: str, run: Run) -> DataFrame:
         """Replace ``output`` with the refined records of a delivery and return them. Touches no other day."""
 
     @abstractmethod
-    def publish(self, refined: DataFrame, run_date: date) -> Version:
+    def publish(self, refined: DataFrame, run: Run) -> Version:
         """Take a day's refined records through staging into the curated table."""
 
     def run(self, run_date: date) -> Version:
         """Load one day. Raises a ``LoadError`` if its delivery is incomplete or is refused."""
-        return self.publish(self._refine_day(run_date), run_date)
+        run = Run(run_date)
+        return self._finish(run, lambda: self._refine_day(run))
 
     def run_days(self, days: Iterable[date]) -> LoadReport:
         """Load several days, with the result of ``run`` on each, oldest first. A refused day holds back no other.
@@ -88,10 +97,11 @@ class DailyLoad(ABC):
         problems: dict[date, list[str]] = {day: [] for day in sorted(days)}
         # The settings are held throughout, so that no thread takes them away while another needs them.
         with file_settings(self.spark), ThreadPoolExecutor(_DAYS_REFINED_AT_ONCE) as pool:
-            refining = {day: pool.submit(refine_day, day) for day in problems}
+            runs = {day: Run(day) for day in problems}
+            refining = {day: pool.submit(refine_day, run) for day, run in runs.items()}
             for day in problems:
                 try:
-                    self.publish(refining.pop(day).result(), day)
+                    self._finish(runs[day], refining.pop(day).result)
                 except LoadError as error:
                     problems[day].append(str(error))
                 except BaseException:
@@ -99,6 +109,24 @@ class DailyLoad(ABC):
                     raise
         return report_days(problems)
 
-    def _refine_day(self, run_date: date) -> DataFrame:
-        delivery = LandingZone(self.spark, self.paths.landing, self.feed).delivery(run_date)
-        return self.refine(delivery, f"{self.paths.refined}/{run_date}", run_date)
+    def _refine_day(self, run: Run) -> DataFrame:
+        delivery = LandingZone(self.spark, self.paths.landing, self.feed).delivery(run.day)
+        return self.refine(delivery, f"{self.paths.refined}/{run.day}", run)
+
+    def _finish(self, run: Run, refined: Callable[[], DataFrame]) -> Version:
+        """Publish the day once it is refined, and record the run whether or not its data is accepted."""
+        try:
+            version = self.publish(refined(), run)
+        except LoadError as error:
+            self._record(run, NO_MARKER if isinstance(error, InputNotReadyError) else REFUSED, str(error))
+            raise
+        self._record(run, PUBLISHED)
+        return version
+
+    def _record(self, run: Run, status: str, reason: str | None = None) -> None:
+        if self.paths.log and status != NO_MARKER:
+            curated = VersionedTable(self.spark, self.paths.curated)
+            run.counts["curated_rows"] = curated.read().count() if curated.exists() else 0
+        if self.paths.log:
+            record_run(self.spark, self.paths.log, self.kind, run, status, reason)
+        logger.info("The %s load of %s ended as %s: %s", self.kind, run.day, status, run.counts)

@@ -3,8 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.feeds import CUSTOMERS
 from millrace.operators.frames import union_all, union_labelled
+from millrace.plans.publish import SOURCE_DATE
 from millrace.plans.quarantine import (
     check_quarantine_budget,
     judge_customer_lines,
@@ -12,9 +15,12 @@ from millrace.plans.quarantine import (
     quarantine_customer_lines,
     quarantine_event_lines,
 )
+from millrace.plans.recovery import ORIGIN, load_customer_lines, replay_customers
 from millrace.queries import sql_parts as sql
 from millrace.queries.defaults import CLOCK
+from millrace.queries.inputs import curated_customers
 from millrace.sources.dataset import Dataset
+from millrace.sources.versioned import VersionedTable
 from millrace.sources.workspace import new_workspace
 
 # Names that the senders are known to have used by mistake, with the fields that they meant.
@@ -111,3 +117,23 @@ CUSTOMERS_QUARANTINE_REPLAY_SQL = f"""
 SELECT line_id, batch_date, file_name, {sql.CUSTOMER} FROM {sql.cleaned(_REKEYED_CUSTOMER_LINES)}
 WHERE sent_time IS NULL OR updated_at IS NOT NULL
 """
+
+
+def customers_recovery_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered customer lines, then publish those that a replay recovers; shows what set each curated row."""
+    data, work = Dataset(spark, data_dir), new_workspace(spark, "customers-recovery")
+    curated, quarantine = curated_customers(data, f"{work}/curated"), VersionedTable(spark, f"{work}/quarantine")
+    load_customer_lines(data["customer_lines"].where(F.col("file_name") == CUSTOMERS.awaited_file), curated, quarantine)
+    replay_customers(quarantine, curated, CUSTOMER_ALIASES)
+    return curated.read().select(*CUSTOMERS.fields, SOURCE_DATE, ORIGIN)
+
+
+_BOTH_PASSES = f"""(SELECT *, 'load' AS origin FROM {sql.cleaned(sql.TYPED_CUSTOMER_LINES)}
+    UNION ALL SELECT *, 'replay' FROM {sql.cleaned(_REKEYED_CUSTOMER_LINES)})
+    WHERE file_name = 'customers.json' AND (sent_time IS NULL OR updated_at IS NOT NULL)"""
+_WINNING_LINES = sql.greatest(_BOTH_PASSES, "customer_id", "batch_date, updated_at, name, email, line_id")
+
+CUSTOMERS_RECOVERY_PUBLISH_SQL = f"""
+SELECT {sql.CUSTOMER}, source_date, origin
+FROM {sql.merged_customers(_WINNING_LINES, "t.country", "s.batch_date AS source_date", "s.origin")}
+"""

@@ -11,7 +11,7 @@ from millrace.functions.times import MICROS_PER_SECOND, micros_between, utc_day
 from millrace.operators.baselines import batch_features, hourly_volume_forecast, score_batches
 from millrace.operators.cleaning import drop_null_rows
 from millrace.operators.sampling import sample_per_group
-from millrace.operators.sketches import KeyFilter, distinct_to_date, frequent_keys, quantiles_by
+from millrace.operators.sketches import distinct_to_date, frequent_keys, quantiles_by, screen_keys
 from millrace.plans.quarantine import REASON, missing_essentials
 from millrace.queries.defaults import FIRST_DAY, LAST_DAY
 from millrace.sources.dataset import Dataset
@@ -39,9 +39,8 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_published_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a replay, flag the staged events that may be published already. An unflagged event is certainly new."""
     data = Dataset(spark, data_dir)
-    staged = drop_null_rows(data["staging_events"], [EVENTS.key])
-    staged_ids = staged.groupBy(EVENTS.key).agg(F.min("batch_date").alias("first_batch"))
-    return KeyFilter.of(data["curated_events"], EVENTS.key).probe(staged_ids, EVENTS.key, "maybe_published")
+    screened = screen_keys(data["staging_events"], data["curated_events"], EVENTS.key, "batch_date")
+    return screened.toDF(EVENTS.key, "first_batch", "maybe_published")
 
 
 def rejected_events_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:

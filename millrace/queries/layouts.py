@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from millrace.feeds import EVENTS
 from millrace.operators.frames import union_labelled
 from millrace.operators.periods import data_interval, filter_interval
+from millrace.plans.compaction import check_file_sizes, table_files
 from millrace.plans.customers import PUBLISHED_COLUMNS
 from millrace.plans.events import event_table
 from millrace.plans.retention import apply_retention
 from millrace.queries import sql_parts as sql
 from millrace.queries.defaults import CLOCK
 from millrace.sources.dataset import TABLE_SCHEMAS, Dataset
-from millrace.sources.parquet import (
-    check_file_sizes,
-    file_number,
-    write_clustered,
-    write_date_partitioned,
-    write_sliced,
-)
+from millrace.sources.parquet import file_number, write_clustered, write_date_partitioned, write_sliced
 from millrace.sources.workspace import new_workspace
 
 
@@ -51,9 +46,10 @@ def events_spread_by_customer(spark: SparkSession, data_dir: str, slices: int =
 
 
 def small_files_check(spark: SparkSession, data_dir: str, target_bytes: int = 128 * 2**20) -> DataFrame:
-    """Find the tables of the data folder that are split into so many files that they should be compacted."""
+    """Find the tables of the data folder that have partitions with far too many files. No row is read."""
     data = Dataset(spark, data_dir)
-    return union_labelled({name: check_file_sizes(data[name], target_bytes) for name in TABLE_SCHEMAS}, "table_name")
+    files = union_labelled({name: table_files(spark, data.path(name)) for name in TABLE_SCHEMAS}, "table_name")
+    return check_file_sizes(files, target_bytes, by=["table_name"])
 
 
 def events_retention(spark: SparkSession, data_dir: str, keep_days: int = 60, today: date = CLOCK.date()) -> DataFrame:

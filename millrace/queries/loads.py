@@ -1,6 +1,5 @@
 """Whole loads, from delivered data to curated tables: daily runs, backfills and recovery after a stop."""
 
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +16,14 @@ from millrace.plans.customers import (
     prepare_catch_up,
 )
 from millrace.plans.events import EventLoad, backfill_events
+from millrace.plans.lineage import write_lineage
 from millrace.plans.platform import load_platform
-from millrace.plans.publish import SOURCE_DATE, read_with_source_date, version_history
+from millrace.plans.publish import SOURCE_DATE, read_with_source_date
+from millrace.plans.recovery import QuarantiningEventLoad
+from millrace.plans.run_log import event_run_summary, read_run_log
 from millrace.plans.runs import DailyLoad, LoadPaths
 from millrace.queries import sql_parts as sql
-from millrace.queries.defaults import CLOCK, WEEK_ENDS
+from millrace.queries.defaults import CLOCK
 from millrace.queries.inputs import curated_customers, curated_events, landed_customers, landed_events
 from millrace.sources.dataset import Dataset
 from millrace.sources.landing import LandingZone
@@ -44,11 +46,14 @@ def _replayed_customers(condition: str = "true") -> str:
     return sql.greatest(versions, "customer_id", "batch_date, updated_at, seq")
 
 
-def _load_every_day(load: type[DailyLoad], zone: LandingZone, curated: VersionedTable, now: datetime) -> DataFrame:
-    """The curated table after a daily load has run for each day of the landing zone."""
+def _paths_between(zone: LandingZone, curated: VersionedTable, log: str | None = None) -> LoadPaths:
     layers = new_workspace(zone.spark, f"{zone.feed.name}-layers")
-    paths = LoadPaths(zone.root.path, f"{layers}/refined", f"{layers}/staging", curated.root.path)
-    load(zone.spark, paths, now).run_days(zone.days())
+    return LoadPaths(zone.root.path, f"{layers}/refined", f"{layers}/staging", curated.root.path, log)
+
+
+def _load_every_day(load: type[DailyLoad], zone: LandingZone, curated: VersionedTable, **options) -> DataFrame:
+    """The curated table after a daily load has run for each day of the landing zone."""
+    load(zone.spark, _paths_between(zone, curated), **options).run_days(zone.days())
     return curated.read().select(*zone.feed.fields)
 
 
@@ -57,18 +62,107 @@ def events_daily_load(spark: SparkSession, data_dir: str, now: datetime = CLOCK)
     data = Dataset(spark, data_dir)
     curated = curated_events(data, new_workspace(spark, "events-daily"))
     with scratch(spark, "landing") as landing:
-        return _load_every_day(EventLoad, landed_events(data, landing.path, with_markers=True), curated, now)
+        return _load_every_day(EventLoad, landed_events(data, landing.path, with_markers=True), curated, now=now)
 
 
 EVENTS_DAILY_LOAD_SQL = f"SELECT * FROM {sql.merged_events(_gated_events(sql.EVENT_LINES))}"
 
 
+def events_load_with_quarantine(
+    spark: SparkSession, data_dir: str, max_bad_percent: float = 10, now: datetime = CLOCK
+) -> DataFrame:
+    """Load every landed day with its bad lines set aside, refusing a day that has too many; shows the curated table."""
+    data, work = Dataset(spark, data_dir), new_workspace(spark, "events-quarantining")
+    curated = curated_events(data, f"{work}/curated")
+    options = {"quarantine": f"{work}/quarantine", "max_bad_percent": max_bad_percent, "now": now}
+    with scratch(spark, "landing") as landing:
+        zone = landed_events(data, landing.path, with_markers=True)
+        return _load_every_day(QuarantiningEventLoad, zone, curated, **options)
+
+
+_WITHIN_BUDGET = f"""(SELECT * FROM {sql.valid(sql.EVENT_LINES)}
+    JOIN (SELECT batch_date, count(*) AS n FROM event_lines GROUP BY ALL) USING (batch_date)
+    WHERE batch_date IN {sql.MARKED_DAYS} QUALIFY 10 * (n - count(*) OVER (PARTITION BY batch_date)) <= n)"""
+
+EVENTS_LOAD_WITH_QUARANTINE_SQL = f"""
+SELECT * FROM {sql.merged_events(sql.greatest(_WITHIN_BUDGET, "event_id", sql.EVENT_RANK))}
+"""
+
+
+def events_load_audit_log(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
+    """Run the daily events load for every landed day; shows what each run stored in the log about itself."""
+    data, work = Dataset(spark, data_dir), new_workspace(spark, "events-audited")
+    with scratch(spark, "landing") as landing:
+        zone = landed_events(data, landing.path, with_markers=True)
+        paths = _paths_between(zone, curated_events(data, f"{work}/curated"), log=f"{work}/log")
+        EventLoad(spark, paths, now).run_days(zone.days())
+    return event_run_summary(read_run_log(spark, paths.log))
+
+
+EVENTS_LOAD_AUDIT_LOG_SQL = f"""
+WITH usable AS {sql.usable(sql.EVENT_LINES)},
+staged AS {sql.greatest("usable", "batch_date, event_id", sql.EVENT_RANK)},
+checked AS (
+    SELECT batch_date, count(event_id) AS staged_rows, count(event_id) - count(event_type) AS null_types,
+           count(*) FILTER (event_timestamp > {sql.NOW}) AS future_times,
+           if(staged_rows > 0 AND null_types + future_times = 0, 'published', 'refused') AS status
+    FROM (SELECT DISTINCT batch_date FROM {sql.MARKED_DAYS}) LEFT JOIN staged USING (batch_date) GROUP BY batch_date
+),
+versions AS (
+    SELECT batch_date, (customer_id, event_type, event_timestamp) AS later,
+           lag(later) OVER (PARTITION BY event_id ORDER BY batch_date NULLS FIRST) AS earlier
+    FROM (SELECT NULL AS batch_date, {sql.EVENT} FROM {sql.CURATED_EVENTS} UNION ALL
+          SELECT batch_date, {sql.EVENT} FROM staged JOIN checked USING (batch_date) WHERE status = 'published')
+),
+runs AS (
+    SELECT batch_date, status, (SELECT count(*) FROM event_lines WHERE batch_date = c.batch_date) AS input_lines,
+           (SELECT count(*) FROM event_lines ANTI JOIN usable USING (line_id) WHERE batch_date = c.batch_date)
+               AS rejected_lines,
+           staged_rows, null_types, future_times,
+           (SELECT count(*) FROM versions WHERE batch_date = c.batch_date AND earlier IS NULL) AS inserted_rows,
+           (SELECT count(earlier) FROM versions WHERE batch_date = c.batch_date AND earlier IS DISTINCT FROM later)
+               AS changed_rows,
+           (SELECT count(*) FROM versions WHERE earlier IS NULL AND coalesce(batch_date <= c.batch_date, true))
+               AS curated_rows
+    FROM checked c
+)
+SELECT * REPLACE (coalesce(status, 'no_marker') AS status)
+FROM (SELECT DISTINCT batch_date FROM event_lines) LEFT JOIN runs USING (batch_date)
+"""
+
+
+def events_lineage(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
+    """Trace every landed event line to its fate in the daily loads, and to the line that its event now comes from."""
+    data = Dataset(spark, data_dir)
+    marked = complete_days(data["landing_files"], EVENTS)
+    return write_lineage(data["event_lines"], marked, new_workspace(spark, "events-lineage"), now)
+
+
+_MARKED_LINES = f"{sql.usable(sql.EVENT_LINES)} WHERE batch_date IN {sql.MARKED_DAYS}"
+
+EVENTS_LINEAGE_SQL = f"""
+WITH staged AS (
+    SELECT line_id, event_id, batch_date, coalesce(event_type IS NULL OR event_timestamp > {sql.NOW}, false) AS blocks,
+           bool_or(blocks) OVER (PARTITION BY batch_date) AS held
+    FROM {sql.greatest(_MARKED_LINES, "batch_date, event_id", f"{sql.EVENT_RANK}, line_id")}
+)
+SELECT l.line_id, l.batch_date, file_name, l.event_id,
+       CASE WHEN l.batch_date NOT IN {sql.MARKED_DAYS} THEN 'no_marker' WHEN doc IS NULL THEN 'malformed'
+            WHEN l.event_id IS NULL OR customer_id IS NULL OR event_timestamp IS NULL THEN 'null_field'
+            WHEN s.line_id IS NULL THEN 'duplicate' WHEN s.blocks THEN 'blocking' WHEN s.held THEN 'held_back'
+            WHEN c.line_id <> l.line_id THEN 'overwritten' ELSE 'current' END AS fate,
+       c.line_id AS current_line_id
+FROM {sql.EVENT_LINES} l LEFT JOIN staged s ON s.line_id = l.line_id
+LEFT JOIN {sql.greatest("staged WHERE NOT held", "event_id", "batch_date")} c ON c.event_id = l.event_id
+"""
+
+
 def customer_contacts_daily_load(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Run the basic daily customer load for every landed day, oldest first; shows the curated table afterwards."""
     data = Dataset(spark, data_dir)
     curated = curated_customers(data, new_workspace(spark, "contacts-daily"))
     with scratch(spark, "landing") as landing:
-        return _load_every_day(ContactLoad, landed_customers(data, landing.path), curated, now)
+        return _load_every_day(ContactLoad, landed_customers(data, landing.path), curated, now=now)
 
 
 _LANDED_RANK = "batch_date, updated_at, name, email"
@@ -87,7 +181,7 @@ def customers_daily_load(spark: SparkSession, data_dir: str, now: datetime = CLO
     data = Dataset(spark, data_dir)
     curated = curated_customers(data, new_workspace(spark, "customers-daily"))
     with scratch(spark, "landing") as landing:
-        return _load_every_day(CustomerLoad, landed_customers(data, landing.path), curated, now)
+        return _load_every_day(CustomerLoad, landed_customers(data, landing.path), curated, now=now)
 
 
 _LATEST_LANDED_CUSTOMERS = sql.greatest(
@@ -151,19 +245,6 @@ SELECT 'resumed', * FROM {sql.merged_customers(_replayed_customers())}
 """
 
 
-def customers_version_history(spark: SparkSession, data_dir: str, week_ends: Sequence[date] = WEEK_ENDS) -> DataFrame:
-    """Rehearse a rollback: publish the raw customers week by week, then undo the last load.
-
-    Shows what each published version added, removed and altered. A week without batches publishes nothing.
-    """
-    data = Dataset(spark, data_dir)
-    curated = curated_customers(data, new_workspace(spark, "customers-history"))
-    for last in week_ends:
-        catch_up_customers(data["raw_customers"], curated, last)
-    curated.restore(max(curated.version().number - 1, 1))
-    return version_history(curated, CUSTOMERS.key)
-
-
 def customer_platform_load(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Load both raw feeds end to end into new tables; shows the published events with their customer's country."""
     data = Dataset(spark, data_dir)

@@ -18,11 +18,17 @@ from millrace.streaming.increments import StreamRun, increment_limit
 from millrace.streaming.ingest import (
     append_new_events,
     ingest_event_lines,
-    latest_customer_table,
+    latest_customers,
     read_appended_events,
     track_latest_customers,
 )
-from millrace.streaming.monitors import read_orphans, track_daily_counts, track_orphan_events, track_quality_metrics
+from millrace.streaming.monitors import (
+    read_orphans,
+    sightings_ledger,
+    track_daily_counts,
+    track_orphan_events,
+    track_quality_metrics,
+)
 
 
 def stream_events_ingest(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
@@ -44,7 +50,7 @@ def stream_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's latest cleaned version current from changes that arrive out of order."""
     work = new_workspace(spark, "stream-customers")
     versions = Dataset(spark, data_dir).stream("raw_customers", **increment_limit(spark))
-    table = latest_customer_table(spark, f"{work}/customers")
+    table = latest_customers(spark, f"{work}/customers")
     track_latest_customers(versions, table, StreamRun(f"{work}/progress")).awaitTermination()
     return table.read().select(*CUSTOMERS.fields, "seq")
 
@@ -107,9 +113,9 @@ def stream_orphan_events(spark: SparkSession, data_dir: str, grace_days: int = 1
     data, work = Dataset(spark, data_dir), new_workspace(spark, "stream-orphans")
     events = data.stream("staging_events", **increment_limit(spark))
     customers = data.stream("staging_customers", **increment_limit(spark))
-    ledger, run = VersionedTable(spark, f"{work}/ledger"), StreamRun(f"{work}/progress")
+    ledger, run = sightings_ledger(spark, f"{work}/ledger"), StreamRun(f"{work}/progress")
     track_orphan_events(events, customers, data["curated_customers"], ledger, run, grace_days).awaitTermination()
-    return read_orphans(ledger)
+    return read_orphans(ledger, data["curated_customers"], grace_days)
 
 
 STREAM_ORPHAN_EVENTS_SQL = """

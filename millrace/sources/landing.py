@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.errors import InputNotReadyError
 from millrace.feeds import MARKER_FILE, Feed
 from millrace.operators.parsing import LINE
+from millrace.session import file_settings
 from millrace.sources.parquet import NULL_PARTITION
 from millrace.sources.storage import Location
 
@@ -60,14 +61,24 @@ class LandingZone:
         return self._located(reader.text((self.root / "*????-??-??").path, recursiveFileLookup=True))
 
     def listing(self) -> DataFrame:
-        """One row per delivered file or marker, with the time at which it landed."""
-        entries = [
-            (self.feed.name, day, _delivered_name(name), landed_at, None)
-            for day, folder in self._folders().items()
-            for name, landed_at in folder.modification_times().items()
+        """One row per delivered file or marker, with the time at which it landed.
+
+        Spark lists the files, and they stay in a DataFrame. It leaves out markers and empty files, so those few are
+        looked up by name.
+        """
+        folders = self._folders()
+        with file_settings(self.spark):
+            files = self.spark.read.load([each.path for each in folders.values()], "binaryFile", recursiveFileLookup=True)
+        listed = self._located(files, F.col("modificationTime").alias("landed_at"))
+        found = dict(listed.groupBy("batch_date").agg(F.count_distinct("file_name")).collect())
+        others = [
+            (day, _delivered_name(name), landed_at)
+            for day, folder in folders.items()
+            for name, landed_at in folder.files_without_data(besides=found.get(day, 0)).items()
         ]
-        columns = "feed string, batch_date date, file_name string, landed_at timestamp, expected_files int"
-        return self.spark.createDataFrame(entries, columns)
+        entries = listed.unionByName(self.spark.createDataFrame(others, listed.schema))
+        delivered = entries.groupBy("batch_date", "file_name").agg(F.max("landed_at").alias("landed_at"))
+        return delivered.select(F.lit(self.feed.name).alias("feed"), "*", F.lit(None).cast("int").alias("expected_files"))
 
     def restore(self, lines: DataFrame, marked_days: Iterable[date] = ()) -> "LandingZone":
         """Lay archived lines out as the files they came from, so that past deliveries can be loaded again.
@@ -82,23 +93,20 @@ class LandingZone:
         return self
 
     def _folders(self) -> dict[date, Location]:
-        folders = {}
-        for dated in filter(None, map(_DAY_FOLDER.fullmatch, self.root.names())):
-            with suppress(ValueError):
-                folders[date.fromisoformat(dated[1])] = self.root / dated[0]
-        return folders
+        return dated_folders(self.spark, self.root.path)
 
     def _awaited_in(self, folder: Location) -> Location | None:
         return _entry(folder, _FILE_PREFIX, self.feed.awaited_file)
 
-    def _located(self, text: DataFrame) -> DataFrame:
-        """Name each line's day and file from the two levels of its path that follow the root."""
+    def _located(self, files: DataFrame, content: Column | None = None) -> DataFrame:
+        """Give each line, or other ``content``, the day and file that the two levels of its path after the root name."""
         root_levels = len(self.root.absolute().rstrip("/").split("/"))
         day, file = (
             _percent_decoded(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(root_levels + level)))
             for level in (1, 2)
         )
-        levels = text.select(day.alias("day"), file.alias("file"), F.col("value").alias(LINE))
+        content = F.col("value").alias(LINE) if content is None else content
+        levels = files.select(day.alias("day"), file.alias("file"), content)
         file = F.col("file")
         file_name = (
             F.when(file == _FILE_PREFIX + NULL_PARTITION, "")
@@ -106,7 +114,16 @@ class LandingZone:
             .otherwise(file)
         )
         batch_date = F.right("day", F.lit(len("YYYY-MM-DD"))).try_cast("date")
-        return levels.select(batch_date.alias("batch_date"), file_name.alias("file_name"), LINE)
+        return levels.select(batch_date.alias("batch_date"), file_name.alias("file_name"), levels.columns[-1])
+
+
+def dated_folders(spark: SparkSession, root: str) -> dict[date, Location]:
+    """The entries of a folder that are named after a day."""
+    parent, folders = Location(spark, root), {}
+    for dated in filter(None, map(_DAY_FOLDER.fullmatch, parent.names())):
+        with suppress(ValueError):
+            folders[date.fromisoformat(dated[1])] = parent / dated[0]
+    return folders
 
 
 def _entry(folder: Location, prefix: str, name: str) -> Location | None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.feeds import MARKER_FILE
-from millrace.functions.columns import quoted, total
+from millrace.functions.columns import quoted
 from millrace.functions.hashing import bucket_of
 from millrace.operators.cleaning import derive_date
 from millrace.session import file_settings
@@ -69,6 +69,19 @@ def write_partitions(
     write_parquet(df.hint("rebalance", *by), path, by, overwrite, **options)
 
 
+def bloom_filter(column: str) -> dict[str, str | int]:
+    """Write options by which a lookup of some thousand values of the column can skip most row groups without them."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": "0.0001",
+        # Parquet keeps the smallest filter that suffices for a row group, out of this size and its halves.
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": 2**23,
+        f"parquet.bloom.filter.candidates.number#{column}": 10,
+        "parquet.block.row.count.limit": 2**20,
+    }
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Create the folder or replace all that it holds."""
     write_parquet(df, path, overwrite="static")
@@ -156,32 +169,6 @@ def write_sliced(df: DataFrame, path: str, key: str, slices: int) -> DataFrame:
     return write_partitioned(df.withColumn("slice_number", bucket_of(F.col(key), slices)), path, "slice_number")
 
 
-def compact_files(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
-    """Copy a folder of many small files into few large ones. ``target`` must be new, and ``source`` is left as it is.
-
-    With ``max_files``, input splits are merged without a shuffle. Without it, the number of files follows from the
-    size of the data and ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, which is what a large folder needs.
-    """
-    rows = read_parquet(spark, source, mergeSchema=True)
-    merged = rows.hint("rebalance") if max_files is None else rows.coalesce(max_files)
-    write_parquet(merged, target, maxRecordsPerFile=0)
-    return read_parquet(spark, target, rows.schema)
-
-
-def check_file_sizes(stored: DataFrame, target_bytes: int) -> DataFrame:
-    """One row on the files that a stored table's rows lie in. It fails above twice the number needed."""
-    files = stored.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    sizes = files.agg(
-        F.count("*").alias("file_count"),
-        total("count").alias("row_count"),
-        total("file_size").alias("total_bytes"),
-        F.min("file_size").alias("smallest_bytes"),
-        F.max("file_size").alias("largest_bytes"),
-        F.ceil(total("file_size") / target_bytes).alias("files_needed"),
-    )
-    return sizes.withColumn("passed", F.col("file_count") <= 2 * F.col("files_needed"))
-
-
 def file_number() -> Column:
     """The number that Spark gave the file from which a row is being read."""
     return F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")

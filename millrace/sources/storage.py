@@ -4,6 +4,7 @@ They go through the session's Hadoop file systems, so a path may be anything Spa
 Only names and small control files pass through here, never table data.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import lru_cache
@@ -29,12 +30,20 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern; none if it does not exist."""
-        return sorted(self._entries(pattern))
+        return sorted(status.getPath().getName() for status in self._statuses(pattern))
 
-    def modification_times(self) -> dict[str, datetime]:
-        """When each of this folder's entries was last changed, from a single listing."""
-        milliseconds = {name: status.getModificationTime() for name, status in self._entries().items()}
-        return {name: datetime.fromtimestamp(time / 1000, UTC) for name, time in sorted(milliseconds.items())}
+    def files_without_data(self, besides: int) -> dict[str, datetime]:
+        """When each of this folder's hidden or empty files was written, which Spark's readers leave out.
+
+        The other entries are only gone through if there are more of them than the number that is known ``besides``.
+        """
+        found, visible = list(self._statuses("[._]*")), self._statuses("[!._]*")
+        if len(visible) > besides:
+            found += [status for status in visible if status.isFile() and not status.getLen()]
+        return {
+            status.getPath().getName(): datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            for status in found
+        }
 
     def file_size(self) -> int | None:
         """The length of this file in bytes, or None if it is a folder or does not exist."""
@@ -74,11 +83,10 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(_hadoop_settings(self.spark)), path
 
-    def _entries(self, pattern: str = "*") -> dict[str, JavaObject]:
+    def _statuses(self, pattern: str) -> Sequence[JavaObject]:
         file_system, path = self.resolve()
         matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        statuses = file_system.listStatus(path, matching) if file_system.exists(path) else ()
-        return {status.getPath().getName(): status for status in statuses}
+        return file_system.listStatus(path, matching) if file_system.exists(path) else ()
 
 
 @lru_cache(maxsize=8)

@@ -9,19 +9,19 @@ A table has one writer at a time. Nothing here deletes data; see ``unused_folder
 
 import json
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from millrace.errors import PublishConflictError
-from millrace.functions.hashing import bucket_of
 from millrace.functions.times import utc_day
-from millrace.sources.parquet import NULL_PARTITION, read_parquet, read_text_partitioned, write_parquet, write_partitions
+from millrace.operators.frames import union_all
+from millrace.sources.parquet import NULL_PARTITION, bloom_filter, read_parquet, read_text_partitioned, write_parquet
 from millrace.sources.storage import Location
 
 logger = logging.getLogger(__name__)
@@ -34,16 +34,15 @@ _WRITE_ID = "write_id"
 
 @dataclass(frozen=True)
 class Layout:
-    """Partitioning by a derived ``column``: the UTC day of ``source``, or its hash if ``buckets`` is given."""
+    """Partitioning by ``column``, the UTC day of ``source``. Files are sorted and indexed for lookups of any ``key``."""
 
     column: str
     source: str
-    buckets: int | None = None
+    key: str | None = None
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """The rows with the partition that each belongs in."""
-        value = F.col(self.source)
-        return rows.withColumn(self.column, bucket_of(value, self.buckets) if self.buckets else utc_day(value))
+        return rows.withColumn(self.column, utc_day(F.col(self.source)))
 
     def label(self) -> Column:
         """A row's partition as its folder spells it."""
@@ -62,8 +61,8 @@ class Version:
 
     @property
     def partitioned(self) -> bool:
-        """Whether the files follow the layout. Adopted files do not until the first write."""
-        return self.layout is not None and WHOLE_TABLE not in self.folders
+        """Whether the table exists and follows the layout. Adopted files may not until the first write."""
+        return self.number > 0 and self.layout is not None and WHOLE_TABLE not in self.folders
 
     def successor(self, without: Collection[str] = ()) -> "Version":
         """The next version, with the same files except for the partitions labelled ``without``."""
@@ -104,7 +103,7 @@ class VersionedTable:
         if number == 0:
             return self._before_creation
         stored = json.loads(self._version_file(number).read_text())
-        layout = stored["layout"] and Layout(**stored["layout"])
+        layout = stored["layout"] and Layout(*map(stored["layout"].get, ("column", "source", "key")))
         return Version(number, StructType.fromJson(stored["schema"]), layout, stored["folders"], stored["notes"])
 
     def read(self, version: Version | None = None, annotations: Sequence[str] = ()) -> DataFrame:
@@ -116,32 +115,42 @@ class VersionedTable:
         if version.number == 0:
             raise FileNotFoundError(f"No table has been published at {self.root.path}")
         fields = [*version.schema, *(StructField(name, StringType()) for name in annotations)]
-        paths = [self._path_of(folder) for folder in version.folders.values()]
-        layout = version.layout
-        if not version.partitioned:
-            rows = read_parquet(self.spark, paths, StructType(fields))
-            return layout.add_to(rows) if layout else rows
-        fields.append(StructField(_WRITE_ID, StringType()))
-        fields.append(StructField(layout.column, IntegerType() if layout.buckets else DateType()))
-        return read_parquet(self.spark, paths, StructType(fields), basePath=(self.root / "data").path).drop(_WRITE_ID)
-
-    def write(self, rows: DataFrame, base: Version | None = None, replacing: Collection[str] | None = None) -> Version:
+        if version.partitioned:
+            return union_all(scan.drop(_WRITE_ID) for scan in self._scans(version, fields))
+        rows = read_parquet(self.spark, self.paths(version), StructType(fields))
+        return version.layout.add_to(rows) if version.layout else rows
+
+    def read_located(self, version: Version) -> DataFrame:
+        """The rows of a partitioned version, each with the ``_file`` that it lies in and its ``_row`` in that."""
+        place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+        return union_all(scan.withColumns(place).drop(_WRITE_ID) for scan in self._scans(version, version.schema))
+
+    def paths(self, version: Version) -> list[str]:
+        """The folders that hold the files of a version."""
+        return [self._path_of(folder) for folder in version.folders.values()]
+
+    def write(
+        self,
+        rows: DataFrame,
+        base: Version | None = None,
+        replacing: Collection[str] | None = None,
+        rows_per_file: int | None = None,
+    ) -> Version:
         """Write the version that follows ``base``, by default the latest, without publishing it.
 
-        ``rows`` become the whole table, or else the contents of the partitions labelled ``replacing``; one that gets
-        no rows disappears. Text columns whose names start with an underscore are annotations: they are stored in the
-        files, but are not columns of the table.
+        ``rows`` become the whole table, or else take the place of the folders labelled ``replacing``; a partition that
+        gets no rows disappears. Text columns whose names start with an underscore are annotations: they are stored in
+        the files, but are not columns of the table. With ``rows_per_file``, the rows are written as they are spread
+        over tasks instead of being gathered into files of a useful size.
         """
         base = base or self.version()
-        layout = base.layout
         folder = f"data/{_WRITE_ID}={uuid4().hex}"
-        if layout:
-            rows = rows.drop(layout.column)
-            write_partitions(layout.add_to(rows), (self.root / folder).path, [layout.column])
-            written = self._partition_folders(folder, layout)
+        if base.layout:
+            rows = rows.drop(base.layout.column)
+            written = self._write_partitions(rows, folder, base.layout, rows_per_file)
         else:
             write_parquet(rows, (self.root / folder).path)
-            written = {WHOLE_TABLE: folder}
+            written = {WHOLE_TABLE if replacing is None else str(base.number + 1): folder}
         draft = base.successor(without=base.folders if replacing is None else replacing)
         if draft.folders.keys() & {WHOLE_TABLE, *written}:
             raise ValueError("Rows were written to a partition that is not being replaced")
@@ -168,16 +177,18 @@ class VersionedTable:
         return self.publish(self.write(rows))
 
     def adopt(self, path: str, schema: StructType | None = None) -> Version:
-        """Create the table from existing Parquet files without copying them. They are only ever read."""
-        found = read_parquet(self.spark, path, schema).schema
-        folders = {WHOLE_TABLE: Location(self.spark, path).absolute()}
-        return self.publish(replace(self._before_creation.successor(), schema=found, folders=folders))
+        """Create the table from existing Parquet files without copying them. They are only ever read.
 
-    def restore(self, number: int) -> Version:
-        """Undo later loads by publishing an earlier version, with its notes, as the newest."""
-        if number not in self.version_numbers():
-            raise FileNotFoundError(f"{self.root.path} has no version {number}")
-        return self.publish(replace(self.version(number), number=self.version().number + 1))
+        If they are partitioned by the layout's column already, their partitions become the table's.
+        """
+        source, layout = Location(self.spark, Location(self.spark, path).absolute()), self._before_creation.layout
+        rows = read_parquet(self.spark, path, schema)
+        partitions = source.names(f"{layout.column}=*") if layout else []
+        folders = {name.partition("=")[2]: (source / name).path for name in partitions}
+        if partitions != source.names("[!._]*"):
+            folders = {WHOLE_TABLE: source.path}
+        found = (rows.drop(layout.column) if layout else rows).schema
+        return self.publish(replace(self._before_creation.successor(), schema=found, folders=folders))
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Data folders that none of the newest versions needs, for the storage's own lifecycle rules to remove.
@@ -201,6 +212,28 @@ class VersionedTable:
             self._latest_seen += 1
         return self._latest_seen
 
+    def _scans(self, version: Version, fields: Iterable[StructField]) -> list[DataFrame]:
+        """A scan of the partitions that the table wrote itself, and one of any that it adopted."""
+        own = [self._path_of(folder) for folder in version.folders.values() if folder.startswith("data/")]
+        adopted = [folder for folder in version.folders.values() if not folder.startswith("data/")]
+        day, data = StructField(version.layout.column, DateType()), (self.root / "data").path
+        with_write_id = StructType([*fields, StructField(_WRITE_ID, StringType()), day])
+        scans = [read_parquet(self.spark, own, with_write_id, basePath=data)] if own or not adopted else []
+        if adopted:
+            source = adopted[0].rpartition("/")[0]
+            scans.append(read_parquet(self.spark, adopted, StructType([*fields, day]), basePath=source))
+        return scans
+
+    def _write_partitions(
+        self, rows: DataFrame, folder: str, layout: Layout, rows_per_file: int | None
+    ) -> dict[str, str]:
+        rows = layout.add_to(rows) if rows_per_file else layout.add_to(rows).hint("rebalance", layout.column)
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        if layout.key:
+            rows, options = rows.sortWithinPartitions(layout.column, layout.key), options | bloom_filter(layout.key)
+        write_parquet(rows, (self.root / folder).path, [layout.column], **options)
+        return self._partition_folders(folder, layout)
+
     def _partition_folders(self, folder: str, layout: Layout) -> dict[str, str]:
         prefix = f"{layout.column}="
         names = (self.root / folder).names()

@@ -10,15 +10,15 @@ from pyspark.sql.types import StructType
 from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.functions.columns import row_of
 from millrace.operators.cleaning import derive_date
-from millrace.plans.customers import VERSION_ORDER, current_customers
-from millrace.plans.events import DELIVERY_PRECEDENCE, EVENT_PRECEDENCE, latest_events, usable_events
-from millrace.plans.publish import Merge
+from millrace.operators.dedupe import latest_per_key
+from millrace.plans.customers import VERSION_ORDER, clean_customers
+from millrace.plans.events import EVENT_PRECEDENCE, MERGE_LATEST_DELIVERY, latest_events, usable_events
 from millrace.plans.quarantine import quarantine_event_lines
-from millrace.session import shuffle_partitions
 from millrace.sources.parquet import read_parquet, write_partitions
 from millrace.sources.storage import Location
-from millrace.sources.versioned import Layout, Version, VersionedTable
+from millrace.sources.versioned import Version, VersionedTable
 from millrace.streaming.increments import Increment, StreamRun
+from millrace.streaming.ledger import Ledger
 
 _APPENDED_EVENTS = "event_id string, customer_id string, event_type string, event_timestamp timestamp, event_date date"
 
@@ -29,31 +29,29 @@ def ingest_event_lines(
     """Validate arriving lines and upsert the valid events into the curated table.
 
     Each increment's valid and quarantined lines go to its own folder under ``routed``, which a replay replaces. The
-    table remembers each row's batch, so a file that arrives out of order cannot undo a later batch.
+    table remembers each row's batch, so a file that arrives out of order cannot undo a later batch. Only the days in
+    which a row changes are rewritten.
     """
 
     def prepare(increment: Increment) -> Version:
         valid = quarantine_event_lines(increment.rows, f"{routed}/increment={increment.number}", now).valid
-        return Merge(EVENTS.key, newer_by=DELIVERY_PRECEDENCE).prepare(curated, latest_events(valid))
+        return MERGE_LATEST_DELIVERY.prepare(curated, latest_events(valid))
 
     return run.start(lines, lambda increment: increment.apply_once(curated, prepare))
 
 
-def latest_customer_table(spark: SparkSession, path: str, buckets: int | None = None) -> VersionedTable:
-    """A table for ``track_latest_customers``, in hash buckets so that a small increment rewrites only a few.
-
-    The number of buckets is fixed when the table is created; by default it is the session's shuffle width.
-    """
-    return VersionedTable(spark, path, Layout("bucket", CUSTOMERS.key, buckets or shuffle_partitions(spark)))
+def latest_customers(spark: SparkSession, path: str) -> Ledger:
+    """The table that ``track_latest_customers`` keeps. Its ``read`` gives one row per customer."""
+    return Ledger(VersionedTable(spark, path), lambda rows: latest_per_key(rows, [CUSTOMERS.key], VERSION_ORDER))
 
 
-def track_latest_customers(versions: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
+def track_latest_customers(versions: DataFrame, latest: Ledger, run: StreamRun) -> StreamingQuery:
     """Keep each customer's latest cleaned version in the table. A stale version never replaces a newer one."""
 
     def prepare(increment: Increment) -> Version:
-        return Merge(CUSTOMERS.key, newer_by=VERSION_ORDER).prepare(table, current_customers(increment.rows))
+        return latest.prepare(clean_customers(increment.rows).select(*CUSTOMERS.fields, "seq"))
 
-    return run.start(versions, lambda increment: increment.apply_once(table, prepare))
+    return run.start(versions, lambda increment: increment.apply_once(latest.table, prepare))
 
 
 def append_new_events(raw: DataFrame, output: str, run: StreamRun) -> StreamingQuery:

@@ -2,18 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.feeds import CUSTOMERS, EVENTS
+from millrace.functions.columns import row_of
 from millrace.functions.times import instant, iso_timestamp
 from millrace.operators.cleaning import drop_null_rows
 from millrace.operators.frames import union_all
-from millrace.plans.events import DELIVERY_PRECEDENCE, latest_events
-from millrace.plans.publish import Merge
+from millrace.plans.events import BY_EVENT_DAY, DELIVERY_PRECEDENCE, EVENT_PRECEDENCE
+from millrace.plans.publish import SOURCE_DATE, Merge
+from millrace.session import cached
 from millrace.sources.versioned import Version, VersionedTable
 from millrace.streaming.increments import Increment, StreamRun
+from millrace.streaming.ledger import Ledger
 
 _COUNTED_VERSION = "counted_version"
 
@@ -60,18 +63,32 @@ def track_daily_counts(
 ) -> StreamingQuery:
     """Keep the ``event_count`` per ``event_date`` and ``event_type``, following resends and corrections.
 
-    ``events``, a table kept by event day, holds each event's winning record. Days are counted again, never adjusted,
-    and only those whose files changed since the version last counted. A stop between the two tables loses nothing.
+    The stream's state holds each event's winning record and the days it was ever sent with, so an increment knows
+    which days of ``events``, the table of winners, to look at, and reads no other. Days are counted again, never
+    adjusted, and only those whose files changed since the version last counted. A stop between the tables loses nothing.
     """
+    keyed = drop_null_rows(staged, [EVENTS.key]).withColumnRenamed("batch_date", SOURCE_DATE)
+    sightings = BY_EVENT_DAY.add_to(keyed).withColumn("seen_at", F.unix_micros(F.current_timestamp()))
+    # Of equal records the first seen is the winner, so it is new exactly if it came with the event's latest sighting.
+    winner = F.max(F.struct(row_of(DELIVERY_PRECEDENCE).alias("record"), (-F.col("seen_at")).alias("earliness")))
+    winners = sightings.groupBy(EVENTS.key).agg(
+        winner["record"].alias("record"),
+        (-winner["earliness"] == F.max("seen_at")).alias("is_new"),
+        F.collect_set(BY_EVENT_DAY.label()).alias("days"),
+    )
 
-    def merge_winners(increment: Increment) -> Version:
-        return Merge(EVENTS.key, newer_by=DELIVERY_PRECEDENCE).prepare(events, latest_events(increment.rows))
+    def merge_winners(changed: DataFrame, days: list[str]) -> Version:
+        rows = changed.select(EVENTS.key, "record.*").select(*EVENTS.fields)
+        return Merge(EVENTS.key, compared=EVENT_PRECEDENCE).prepare(events, rows, within=days)
 
     def handle(increment: Increment) -> None:
-        version = increment.apply_once(events, merge_winners)
+        with cached(increment.rows.where("is_new")) as changed:
+            # Spark commits the state only if the increment is read, so this is done even if the tables already have it.
+            days = [row[0] for row in changed.select(F.explode("days")).distinct().collect()]
+            version = increment.apply_once(events, lambda _: merge_winners(changed, days))
         increment.apply_once(counts, lambda _: _recount(events, version, counts))
 
-    return run.start(staged, handle)
+    return run.start(winners, handle, mode="update")
 
 
 def _recount(events: VersionedTable, version: Version, counts: VersionedTable) -> Version:
@@ -84,37 +101,45 @@ def _recount(events: VersionedTable, version: Version, counts: VersionedTable) -
     return counts.write(rows, base).noting(**{_COUNTED_VERSION: version.number})
 
 
+def sightings_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The table that ``track_orphan_events`` keeps: per customer, each batch's events and the day first staged."""
+
+    def tally(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(CUSTOMERS.key, "batch_date").agg(
+            F.sum("orphan_rows").alias("orphan_rows"), F.min("first_staged").alias("first_staged")
+        )
+
+    return Ledger(VersionedTable(spark, path), tally)
+
+
 def track_orphan_events(
-    events: DataFrame, customers: DataFrame, known: DataFrame, ledger: VersionedTable, run: StreamRun, grace_days: int
+    events: DataFrame, customers: DataFrame, known: DataFrame, ledger: Ledger, run: StreamRun, grace_days: int
 ) -> StreamingQuery:
     """Watch both streams for events whose customer is not ``known`` and not staged within ``grace_days`` of them.
 
-    For customers that are not known, the ledger holds the day each was first staged and the ``orphan_rows`` of each
-    batch; see ``read_orphans``. A first day can only move earlier, so events that are cleared once are dropped for
-    good. Unlike a stream-stream join this needs no watermark, and reports the last days like all others.
+    An increment only adds its tally to the ledger; see ``read_orphans``. A customer's first day can only move earlier,
+    so events that are cleared once are dropped for good, whenever the ledger is folded whole. Unlike a stream-stream
+    join this needs no watermark, and reports the last days like all others.
     """
-    key = CUSTOMERS.key
-    event_sightings = events.select(key, "batch_date", F.lit(1).cast("long").alias("orphan_rows"))
-    customer_sightings = customers.select(key, F.col("ingestion_date").alias("first_staged"))
-
-    def tally(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(key, "batch_date").agg(
-            F.sum("orphan_rows").alias("orphan_rows"), F.min("first_staged").alias("first_staged")
-        )
+    event_sightings = events.select(CUSTOMERS.key, "batch_date", F.lit(1).cast("long").alias("orphan_rows"))
+    customer_sightings = customers.select(CUSTOMERS.key, F.col("ingestion_date").alias("first_staged"))
 
     def prepare(increment: Increment) -> Version:
-        base = ledger.version()
-        entries = tally(increment.rows).join(known.select(key), key, "left_anti")
-        if base.number:
-            entries = tally(entries.unionByName(ledger.read(base)))
-        cleared = F.min("first_staged").over(Window.partitionBy(key)) <= F.date_add("batch_date", grace_days)
-        open_entries = entries.withColumn("cleared", cleared).where(~F.col("cleared").eqNullSafe(True))
-        return ledger.write(open_entries.drop("cleared"), base)
+        return ledger.prepare(increment.rows, prune=lambda entries: _uncleared(entries, known, grace_days))
 
-    sightings = drop_null_rows(union_all([event_sightings, customer_sightings]), [key])
-    return run.start(sightings, lambda increment: increment.apply_once(ledger, prepare))
+    sightings = drop_null_rows(union_all([event_sightings, customer_sightings]), [CUSTOMERS.key])
+    return run.start(sightings, lambda increment: increment.apply_once(ledger.table, prepare))
 
 
-def read_orphans(ledger: VersionedTable) -> DataFrame:
+def read_orphans(ledger: Ledger, known: DataFrame, grace_days: int) -> DataFrame:
     """``customer_id, batch_date, orphan_rows`` as of the last increment of ``track_orphan_events``."""
-    return drop_null_rows(ledger.read(), ["orphan_rows"]).drop("first_staged")
+    entries = ledger.read(prune=lambda tallied: _uncleared(tallied, known, grace_days))
+    return drop_null_rows(entries, ["orphan_rows"]).drop("first_staged")
+
+
+def _uncleared(entries: DataFrame, known: DataFrame, grace_days: int) -> DataFrame:
+    """The ledger without known customers and cleared batches. A customer has one entry per batch, so none is heavy."""
+    first_staged = F.min("first_staged").over(Window.partitionBy(CUSTOMERS.key))
+    unknown = entries.join(known.select(CUSTOMERS.key), CUSTOMERS.key, "left_anti")
+    judged = unknown.withColumn("cleared", first_staged <= F.date_add("batch_date", grace_days))
+    return judged.where(~F.col("cleared").eqNullSafe(True)).drop("cleared")

@@ -63,19 +63,14 @@ def test_the_exit_status_says_what_to_do_next(run, tmp_path, capsys):
     assert run(check, "SELECT count(*) = 1 FROM events JOIN staged USING (event_id)") == cli.DONE
     assert run("expire --table @curated --keep-days 1 --today 2026-09-30") == cli.DONE
     assert run(check, "SELECT count(*) FROM events") == cli.REFUSED
-    assert run("restore --table @curated --version 1") == cli.DONE
-    assert run(check, "SELECT count(*) FROM events") == cli.DONE
-    assert run("restore --table @curated --version 9") == cli.FAILED
 
 
-def test_a_table_can_be_exported_and_its_past_examined(spark, run, tmp_path, capsys):
+def test_a_table_can_be_exported_and_its_unused_folders_listed(spark, run, tmp_path, capsys):
     table = VersionedTable(spark, f"{tmp_path}/table")
     first = table.overwrite(spark.range(2))
     table.overwrite(spark.range(1, 5))
     assert run("sql --tables numbers=@table --output @export --statement", "SELECT * FROM numbers") == cli.DONE
     assert spark.read.parquet(f"{tmp_path}/export").count() == 4
-    assert run("history --table @table --key id --output @history") == cli.DONE
-    assert bag(read_table(spark, f"{tmp_path}/history")) == bag([(2, None, 3, 1, 0)])
     assert run("unused-folders --table @table --keep-versions 1") == cli.DONE
     assert capsys.readouterr().out.split() == [f"{tmp_path}/table/{folder}" for folder in first.folders.values()]
 
@@ -104,6 +99,24 @@ def test_the_ingest_command_picks_up_new_files_and_folders(spark, run, tmp_path)
     assert bag(events) == bag([("e0", "2026-09-23"), ("e1", "click"), ("e2", "click")])
 
 
+def test_a_load_with_quarantine_can_be_audited_replayed_and_unified(spark, run, tmp_path):
+    misnamed = event("e2", event_type=None, eventType="view")
+    write_lines(tmp_path / "landing/2026-09-22/events-0000.json", event("e1"), misnamed)
+    write_lines(tmp_path / "landing/2026-09-22/_SUCCESS")
+    layers = "--landing @landing --refined @refined --staging @staging --curated @curated --quarantine @bad --log @log"
+    load = f"load-events-with-quarantine {layers} --run-date 2026-09-22 --now {NOW.isoformat()}"
+    assert run(load) == cli.REFUSED
+    assert run(load, "--max-bad-percent", "50") == cli.DONE
+    assert run("run-log --log @log --output @runs") == cli.DONE
+    assert bag(read_table(spark, f"{tmp_path}/runs").select("status")) == bag([("published",)])
+
+    replay = f"replay-events --input @bad/2026-09-22 --curated @curated --output @replayed --now {NOW.isoformat()}"
+    assert run(replay, "--aliases", "eventType=event_type") == run("compact-days --table @curated") == cli.DONE
+    assert bag(read_table(spark, f"{tmp_path}/curated").select("event_type")) == bag([("click",), ("view",)])
+    assert run("unify-batches --input @refined --output @unified --columns", "amount double") == cli.DONE
+    assert bag(read_table(spark, f"{tmp_path}/unified").select("event_id", "amount")) == bag([("e1", None)])
+
+
 def test_a_query_takes_its_arguments_as_options(spark, run, awkward, tmp_path, capsys):
     assert run(f"query heaviest_customers --data-dir {awkward} --top 3 --output @top") == cli.DONE
     assert read_table(spark, f"{tmp_path}/top").count() == 3
@@ -121,6 +134,8 @@ def test_a_query_takes_its_arguments_as_options(spark, run, awkward, tmp_path, c
         "quarantine-events --landing @landing --output @out --run-date 2026-09-22",
         "backfill-events --raw {raw_events} --listing {landing_files} --curated @out --last 2026-09-01 --now {now}",
         "backfill-customers --raw {raw_customers} --staging @staging --curated @out --first 2026-09-21",
+        "load-customer-lines --lines {customer_lines} --curated @out --quarantine @quarantine",
+        "trace-events --lines {event_lines} --listing {landing_files} --output @out",
         "catch-up-customers --raw {raw_customers} --curated @out",
         "restage-customers --raw {raw_customers} --staging @out --first 2026-09-01 --last 2026-09-02",
         "publish-customers --staging {staging_customers} --curated @out",

@@ -1,6 +1,5 @@
 """Loading customers: dated staging, the gate, recovery and backfills. The people are made up."""
 
-from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -12,15 +11,12 @@ from millrace.plans.customers import (
     CustomerLoad,
     backfill_customers,
     catch_up_customers,
-    clean_customers,
     publish_staged_customers,
     restage_customers,
     upsert_newer_customers,
 )
 from millrace.plans.publish import published_days
 from millrace.plans.runs import LoadPaths
-from millrace.queries.loads import customers_version_history
-from millrace.sources.dataset import Dataset
 from millrace.sources.versioned import VersionedTable
 from tests.support import (
     CUSTOMER,
@@ -33,7 +29,6 @@ from tests.support import (
     data_files,
     day,
     frame,
-    nulls_lowest,
     stop_before_publishing,
     write_lines,
 )
@@ -161,27 +156,15 @@ def test_a_restart_finds_the_remaining_days_in_the_table_itself(spark, paths, cu
 
     reopened = VersionedTable(spark, paths.curated)
     finished = catch_up_customers(raw, reopened)
-    assert (names(reopened), published_days(finished)) == ({"C1": "Three"}, {day(1), day(3)})
+    assert (names(reopened), published_days(finished, CustomerLoad.kind)) == ({"C1": "Three"}, {day(1), day(3)})
     assert catch_up_customers(raw, reopened) == finished
 
     catch_up_customers(raw_versions(spark, ("C1", "Two", 9, 2), ("C2", "Two", 9, 2)), reopened)
     assert names(reopened) == {"C1": "Three", "C2": "Two"}
 
 
-def test_the_history_of_a_rollback_matches_a_replay_by_hand(spark, awkward):
-    data = Dataset(spark, awkward)
-    stored = data["curated_customers"].select("customer_id", "name", "email", "updated_at")
-    states = [{key: (None, time, name, email) for key, name, email, time in bag(stored)}]
-    raw = clean_customers(data["raw_customers"]).select("batch_date", "updated_at", "seq", *stored.columns[:3])
-    versions = sorted(bag(raw), key=lambda version: nulls_lowest(*version[:3]))
-    for last in (day(2), day(21)):
-        sent = {key: (batch, time, name, email) for batch, time, _, key, name, email in versions if batch <= last}
-        states.append(states[0] | sent)
-    states.append(states[1])
-
-    expected = [
-        (len(new.keys() - old), len(old.keys() - new), sum(old[key] != new[key] for key in old.keys() & new))
-        for old, new in pairwise(states)
-    ]
-    history = customers_version_history(spark, awkward, week_ends=[day(2), day(21)])
-    assert bag(history) == bag([(2, day(2), *expected[0]), (3, day(21), *expected[1]), (4, day(2), *expected[2])])
+def test_a_contacts_load_does_not_stand_in_for_a_catch_up(spark, paths, curated):
+    deliver(paths, day(22), customer("C1", email=" Ann@Example.test"))
+    ContactLoad(spark, paths, NOW).run(day(22))
+    catch_up_customers(frame(spark, RAW_CUSTOMER, (1, "C1", "Ann", " Ann@Example.test", "US", at(22), day(22))), curated)
+    assert bag(curated.read().select(*CUSTOMERS.fields)) == bag([("C1", "Ann", "ann@example.test", "SE", at(22))])

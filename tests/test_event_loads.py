@@ -1,5 +1,6 @@
 """Loading events: the gate, reruns, stopped runs, and backfills that equal daily loads."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from millrace.errors import EmptyDatasetError, InputNotReadyError, MissingColumn
 from millrace.feeds import EVENTS
 from millrace.plans.events import EventLoad, backfill_events, event_table, upsert_events
 from millrace.plans.publish import published_days
+from millrace.plans.run_log import event_run_summary, read_run_log
 from millrace.plans.runs import LoadPaths
 from tests.support import (
     EVENT,
@@ -16,6 +18,7 @@ from tests.support import (
     STAGED_EVENT,
     at,
     bag,
+    data_files,
     day,
     event,
     frame,
@@ -83,6 +86,40 @@ def test_a_refused_day_publishes_nothing(spark, paths, curated, record, marked,
     assert curated.version().number == 1
 
 
+def test_a_resend_leaves_its_day_alone_and_a_repeated_load_rewrites_nothing(spark, paths, curated):
+    deliver(paths, day(22), event("e1"), event("old", "2026-09-01", event_type="view"))
+    load = EventLoad(spark, paths, NOW)
+    first = load.run(day(22))
+    assert first.changed_since(curated.version(1)) == ["2026-09-22"]
+    files = data_files(Path(paths.curated))
+    assert load.run(day(22)).changed_since(first) == []
+    assert data_files(Path(paths.curated)) == files
+
+
+def test_every_run_records_itself_once(spark, paths, curated, tmp_path):
+    resend = event("old", "2026-09-01", event_type="view")
+    deliver(paths, day(21), event("e1"), event("e1"), event("corrected"), resend, event(None), "", "{oops")
+    deliver(paths, day(22), event("e2", event_type=None), event("e3", "2026-10-01"))
+    deliver(paths, day(23), {"event_id": "e4", "customer_id": "C1", "event_timestamp": ""}, "[]")
+    deliver(paths, day(24), event(None))
+    deliver(paths, day(25), event("e5"), marked=False)
+    log = str(tmp_path / "log")
+    load = EventLoad(spark, replace(paths, log=log), NOW)
+    load.run_days(map(day, range(21, 26)))
+    load.run_days([day(22)])
+    assert bag(event_run_summary(read_run_log(spark, log))) == bag(
+        [
+            (day(21), "published", 7, 3, 3, 0, 0, 1, 1, 3),
+            (day(22), "refused", 2, 0, 2, 1, 1, 0, 0, 3),
+            (day(23), "refused", 2, 1, 1, 1, 0, 0, 0, 3),
+            (day(24), "refused", 1, 1, 0, 0, 0, 0, 0, 3),
+            (day(25), "no_marker", *[None] * 8),
+        ]
+    )
+    checks = read_run_log(spark, log).where("batch_date = '2026-09-22'").first().checks
+    assert {name for name, verdict in checks.items() if not verdict.passed} == {"null_event_type", "future_timestamp"}
+
+
 def test_a_fault_of_the_cluster_stops_a_run_over_several_days(spark, paths, curated):
     deliver(paths, day(22), event("e1"))
     settings = spark.conf.getAll
@@ -104,7 +141,8 @@ def test_a_backfill_equals_daily_loads_in_order(spark, paths, curated, tmp_path)
     assert report.published == daily.published == [day(21), day(23)]
     assert report.held_back == {day(22): ["future_timestamp"], day(24): ["row_count"], day(25): ["no_marker"]}
     assert report.held_back.keys() == daily.held_back.keys()
-    assert published_days(backfilled.version()) == published_days(curated.version()) == {day(21), day(23)}
+    for table in (backfilled, curated):
+        assert published_days(table.version(), EventLoad.kind) == {day(21), day(23)}
     assert bag(backfilled.read()) == bag(curated.read())
     assert bag(backfilled.read().select("event_id", "event_timestamp", "source_date")) == bag(
         [("old", at(1), None), ("corrected", None, day(23)), ("e1", at(20), day(23)), ("e2", at(22, 10), day(21))]

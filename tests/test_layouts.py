@@ -2,24 +2,13 @@
 
 from collections import Counter, defaultdict
 from itertools import pairwise
-from pathlib import Path
 
-import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from millrace.queries.layouts import customers_clustered, events_spread_by_customer, small_files_check
+from millrace.queries.layouts import customers_clustered, events_spread_by_customer
 from millrace.session import session_settings
-from millrace.sources.dataset import TABLE_SCHEMAS, Dataset
-from millrace.sources.parquet import (
-    check_file_sizes,
-    compact_files,
-    read_parquet,
-    write_date_partitioned,
-    write_sliced,
-    write_text_partitioned,
-)
+from millrace.sources.dataset import Dataset
+from millrace.sources.parquet import write_date_partitioned, write_sliced, write_text_partitioned
 from millrace.sources.versioned import read_table
 from tests.awkward_data import COUNTRIES
 from tests.support import AS_IF_LARGE, at, bag, data_files, day, frame
@@ -80,27 +69,3 @@ def test_a_heavy_partition_is_written_by_several_tasks(spark, tmp_path):
         stored = write_sliced(rows, str(tmp_path), "key", slices=4)
     assert stored.count() == 200_000
     assert len(data_files(tmp_path)) >= 4
-
-
-@pytest.mark.parametrize(("max_files", "expected_files"), [(3, 3), (None, 1)])
-def test_compaction_changes_nothing_but_the_number_of_files(spark, awkward, tmp_path, max_files, expected_files):
-    events, small = Dataset(spark, awkward)["raw_events"].limit(40), tmp_path / "small"
-    events.write.option("maxRecordsPerFile", 2).parquet(str(small))
-    files = data_files(small)
-    assert not check_file_sizes(read_parquet(spark, str(small)), target_bytes=2**20).first().passed
-
-    compacted = compact_files(spark, str(small), str(tmp_path / "large"), max_files)
-    assert bag(compacted) == bag(events)
-    assert len(data_files(tmp_path / "large")) == expected_files
-    with pytest.raises(AnalysisException, match="already exists"):
-        compact_files(spark, str(small), str(small), max_files)
-    assert data_files(small) == files
-
-
-def test_file_sizes_are_those_on_disk(spark, awkward):
-    expected = []
-    for name in TABLE_SCHEMAS:
-        file = Path(awkward, f"{name}.parquet")
-        size = file.stat().st_size
-        expected.append((name, 1, pq.read_metadata(file).num_rows, size, size, size, 1, True))
-    assert bag(small_files_check(spark, awkward)) == bag(expected)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from millrace.queries import customers, landed, layouts, monitoring, quality
+from millrace.queries import customers, estimates, landed, layouts, monitoring, quality
 from millrace.session import session_settings
 from tests.support import AS_IF_LARGE, plan_of
 
@@ -44,3 +44,21 @@ def test_versions_are_reduced_before_they_are_shuffled_once(plan):
 
 def test_counts_and_their_total_share_one_snapshot(plan):
     assert plan(customers.country_counts).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "scans", "shuffles"),
+    [(estimates.approx_published_screen, 2, 1), (monitoring.duplicate_event_keys, 1, 2)],
+)
+def test_the_number_of_scans_and_shuffles(plan, query, scans, shuffles):
+    text = plan(query)
+    assert (text.count("FileScan"), text.count("Exchange")) == (scans, shuffles)
+
+
+def test_all_quality_rules_share_one_scan_of_each_table(plan):
+    text = plan(quality.quality_rule_suite)
+    assert text.count("staging_events.parquet") == text.count("staging_customers.parquet") == 1
+
+
+def test_file_sizes_are_checked_without_reading_rows(plan):
+    assert all(columns == {"path", "length"} for columns in scanned_columns(plan(layouts.small_files_check)))

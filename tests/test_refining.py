@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.errors import EmptyDatasetError, MissingColumnsError
 from millrace.operators.cleaning import drop_null_rows, parse_timestamp, require_columns, require_rows
-from millrace.operators.dedupe import dedupe_by_key, duplicate_candidates, duplicate_keys, latest_per_key, tied_versions
+from millrace.operators.dedupe import duplicate_keys, latest_per_key, tied_versions
 from millrace.plans.contacts import snapshot_customer_files
 from millrace.plans.customers import EMPTY_INPUT, EMPTY_OUTPUT, clean_customers, refine_customer_files
 from millrace.plans.events import refine_event_files
@@ -65,9 +65,8 @@ def test_the_latest_row_does_not_depend_on_order_or_partitioning(spark, partitio
 def test_duplicates_are_found_and_reduced_to_one_whole_row(spark):
     repeated = [("a", 1, 9), ("a", 2, 0), (None, 3, 3), (None, 3, 3)]
     rows = frame(spark, "id string, x int, y int", *repeated, ("b", 4, 4))
-    assert bag(dedupe_by_key(rows, ["id"])) == bag([("a", 2, 0), (None, 3, 3), ("b", 4, 4)])
-    assert bag(duplicate_keys(rows, ["id"])) == bag([("a", 2), (None, 2)])
-    assert bag(duplicate_candidates(rows, "id")) == bag(repeated)
+    assert bag(latest_per_key(rows, ["id"])) == bag([("a", 2, 0), (None, 3, 3), ("b", 4, 4)])
+    assert bag(duplicate_keys(rows, "id", ["x"], "y")) == bag([("a", 2, 2, 2, 0, 9), (None, 2, 1, 1, 3, 3)])
 
 
 def test_only_conflicts_at_the_latest_time_are_ties(spark):

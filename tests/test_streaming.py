@@ -1,5 +1,6 @@
 """Streams give the same result whatever the arrival order, and survive a stop at the worst moment."""
 
+import json
 from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,11 +15,11 @@ from millrace.feeds import CUSTOMERS, EVENTS
 from millrace.plans.events import event_table, usable_events
 from millrace.queries import bad_lines, streams
 from millrace.queries.inputs import curated_events
-from millrace.sources.dataset import Dataset
+from millrace.sources.dataset import TABLE_SCHEMAS, Dataset
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming import ingest, monitors
 from millrace.streaming.increments import StreamRun
-from tests.support import NOW, bag, day, duck
+from tests.support import NOW, arrow_table, at, bag, data_files, day, duck, event, frame
 
 PARTS = 3
 
@@ -81,7 +82,7 @@ def test_events_are_upserted_and_bad_lines_quarantined_once(spark, awkward, arri
 
 
 def test_a_stale_customer_version_never_replaces_a_newer_one(spark, arrivals, tmp_path):
-    table = ingest.latest_customer_table(spark, str(tmp_path / "customers"))
+    table = ingest.latest_customers(spark, str(tmp_path / "customers"))
     arrivals.feed(["raw_customers"], lambda versions, run: ingest.track_latest_customers(versions, table, run))
     assert bag(table.read().select(*CUSTOMERS.fields, "seq")) == arrivals.expected(streams.STREAM_CUSTOMERS_UPSERT_SQL)
 
@@ -122,13 +123,13 @@ def test_a_correction_moves_an_event_to_another_count(spark, arrivals, tmp_path)
 
 
 def test_orphans_are_cleared_by_customers_that_arrive_later(spark, awkward, arrivals, tmp_path):
-    known, ledger = Dataset(spark, awkward)["curated_customers"], VersionedTable(spark, str(tmp_path / "ledger"))
+    known, ledger = Dataset(spark, awkward)["curated_customers"], monitors.sightings_ledger(spark, f"{tmp_path}/ledger")
 
     def start(events, customers, run):
         return monitors.track_orphan_events(events, customers, known, ledger, run, grace_days=1)
 
     arrivals.feed(["staging_events", "staging_customers"], start)
-    assert bag(monitors.read_orphans(ledger)) == arrivals.expected(streams.STREAM_ORPHAN_EVENTS_SQL)
+    assert bag(monitors.read_orphans(ledger, known, 1)) == arrivals.expected(streams.STREAM_ORPHAN_EVENTS_SQL)
 
 
 def test_a_running_stream_picks_up_new_partitions(spark, awkward, tmp_path):
@@ -153,3 +154,73 @@ def test_a_running_stream_picks_up_new_partitions(spark, awkward, tmp_path):
     finally:
         query.stop()
     assert bag(metrics.read()) == bag(monitors.quality_metrics(raw.where(F.col("batch_date") <= day(2)), NOW))
+
+
+def rows_written(arrivals, name, start, table, *increments):
+    """Deliver each list of rows as an increment, and count the rows of the files that it adds to a table."""
+    written, folder = [], Path(arrivals.data.path(name))
+    folder.mkdir(parents=True)
+    for number, rows in enumerate(increments):
+        before = data_files(table)
+        pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), folder / f"{number}.parquet")
+        start(arrivals.data.stream(name), StreamRun(arrivals.progress)).awaitTermination()
+        written.append(sum(pq.read_metadata(table / file).num_rows for file in data_files(table).keys() - before))
+    return written
+
+
+# Ten days of 100 events, then one correction that moves an event, and then a stale record and a repeated one.
+SENT_EVENTS = [
+    [(f"e{number}", at(1 + number % 10), day(20)) for number in range(1000)],
+    [("e0", at(2), day(21))],
+    [("e0", at(5), day(19)), ("e1", at(2), day(20))],
+]
+
+
+def test_an_ingest_rewrites_only_the_days_that_an_increment_changes(spark, arrivals, tmp_path):
+    curated = event_table(spark, f"{tmp_path}/table")
+    lines = [[(0, batch, "a", json.dumps(event(key, str(time)))) for key, time, batch in sent] for sent in SENT_EVENTS]
+
+    def start(stream, run):
+        return ingest.ingest_event_lines(stream, curated, f"{tmp_path}/routed", run, NOW)
+
+    assert rows_written(arrivals, "event_lines", start, tmp_path / "table", *lines) == [1000, 200, 0]
+
+
+def test_daily_counts_rewrite_only_the_days_that_an_increment_changes(spark, arrivals, tmp_path):
+    events, counts = event_table(spark, f"{tmp_path}/table"), VersionedTable(spark, f"{tmp_path}/counts")
+    staged = [[(key, "C1", "click", time, batch, NOW) for key, time, batch in sent] for sent in SENT_EVENTS]
+
+    def start(stream, run):
+        return monitors.track_daily_counts(stream, events, counts, run)
+
+    assert rows_written(arrivals, "staging_events", start, tmp_path / "table", *staged) == [1000, 200, 0]
+    assert bag(counts.read().select("event_count")) == Counter({(99,): 1, (101,): 1, (100,): 8})
+
+
+def test_a_small_or_stale_increment_of_customers_writes_only_its_own_rows(spark, arrivals, tmp_path):
+    latest = ingest.latest_customers(spark, f"{tmp_path}/table")
+
+    def versions(count, name, time):
+        return [(number, f"C{number}", name, None, None, time, day(20)) for number in range(count)]
+
+    def start(stream, run):
+        return ingest.track_latest_customers(stream, latest, run)
+
+    increments = versions(1000, "first", at(5)), versions(30, "newer", at(6)), versions(10, "stale", at(4))
+    assert rows_written(arrivals, "raw_customers", start, tmp_path / "table", *increments) == [1000, 30, 10]
+    assert bag(latest.read().select("name")) == Counter({("first",): 970, ("newer",): 30})
+
+
+def test_a_ledger_keeps_few_runs_and_is_pruned_only_when_folded_whole(spark, tmp_path):
+    ledger, pruned = monitors.sightings_ledger(spark, str(tmp_path)), []
+    columns = "customer_id string, batch_date date, orphan_rows long, first_staged date"
+
+    def prune(entries):
+        pruned.append(ledger.table.version().number)
+        return entries
+
+    for customers in (200, 1, 1, 1, 1, 1, 150):
+        rows = frame(spark, columns, *[(f"C{number}", day(1), 1, None) for number in range(customers)])
+        assert len(ledger.table.publish(ledger.prepare(rows, prune)).folders) <= 3
+    assert pruned == [0, 6]
+    assert bag(ledger.read().select("orphan_rows")) == Counter({(7,): 1, (2,): 149, (1,): 50})

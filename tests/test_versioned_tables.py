@@ -60,14 +60,11 @@ def test_adopted_files_are_only_read(spark, tmp_path):
     assert data_files(tmp_path / "old") == files
 
 
-def test_a_restore_brings_back_an_earlier_version(spark, table):
-    undone = table.overwrite(frame(spark, ROW, ("z", at(9))))
-    assert table.restore(1).number == 3
-    assert ids(table.read()) == ["a", "b", "c"]
-    assert table.unused_folders(keep_versions=2) == []
-    assert table.unused_folders(keep_versions=1) == [f"{table.root.path}/{undone.folders['2026-09-09']}"]
-    with pytest.raises(FileNotFoundError):
-        table.restore(9)
+def test_folders_that_no_kept_version_names_are_unused(spark, table):
+    replaced = table.overwrite(frame(spark, ROW, ("z", at(9))))
+    table.overwrite(frame(spark, ROW, ("y", at(9))))
+    assert table.unused_folders(keep_versions=3) == []
+    assert set(table.unused_folders(keep_versions=1)) == {*table.paths(table.version(1)), *table.paths(replaced)}
 
 
 def test_retention_drops_whole_days_without_touching_a_file(spark, table, tmp_path):
