@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.slabs import plain_text, with_text_columns
 from millrace.llm.words import utf8_bytes
+from millrace.operators.frames import union_all
 from millrace.sources.workspace import scratch
 
 THRESHOLD = 0.7
@@ -55,15 +56,17 @@ def fit_quality(
     """Learn from the documents that ``labels`` marks 1 (good) or 0 (bad); other and null labels are ignored.
 
     At most ``max_per_class`` documents of each class are used, chosen by a hash of their key. Half of them give one
-    piece each to a dictionary, and the others calibrate it. Without any label, every text will score 0.5.
+    piece each to a dictionary, and the others calibrate it. A key with several texts counts once, with the greatest.
+    Without any label, every text will score 0.5.
     """
-    texts = docs.select(F.col(key).alias("key"), plain_text(text).alias("text"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("good")).where("good IN (0, 1)")
-    keys = _first_per_class(marked.distinct().join(texts, "key", "semi"), max_per_class, "key").drop("rank")
-    chosen = texts.where(F.col("text") != "").join(F.broadcast(keys), "key")
+    usable = marked.distinct().join(texts, "key", "semi")
+    keys = union_all(_first_by_hash(usable.where(F.col("good") == good), max_per_class) for good in (0, 1))
+    chosen = texts.join(F.broadcast(keys), "key").groupBy("good", "rank").agg(F.max("text").alias("text"))
 
     with scratch(docs.sparkSession, "quality") as folder:
-        sample = folder.store(_first_per_class(chosen, max_per_class, "key", "text"))
+        sample = folder.store(chosen.withColumn("text", plain_text("text")).where(F.col("text") != ""))
         dictionaries = _dictionaries(sample.where(F.col("rank") % 2 == 1))
         held_back = sample.where(F.col("rank") % 2 == 0)
         measured = with_text_columns(
@@ -85,15 +88,16 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
-    """The rows, unchanged, that score at least ``threshold``."""
+    """The rows, unchanged, that score at least ``threshold``. A model without labels rejects only empty texts."""
+    threshold = threshold if any(model.weights) else 0.5
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     return score_quality(packed, model).where(F.col("quality_score") >= threshold).select("row.*")
 
 
-def _first_per_class(df: DataFrame, limit: int, *identity: str) -> DataFrame:
-    """The rows of each class with the smallest hashes, and their ``rank``. Each task cuts its own rows first."""
-    order = Window.partitionBy("good").orderBy(F.xxhash64(*identity), "key")
-    return df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+def _first_by_hash(df: DataFrame, limit: int) -> DataFrame:
+    """The rows whose keys have the smallest hashes, and their ``rank``. Each task cuts its own rows first."""
+    order = (F.xxhash64("key"), F.col("key"))
+    return df.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:

@@ -55,7 +55,9 @@ def test_the_model_does_not_depend_on_partitioning(training, model):
 
 def test_without_labels_every_text_is_undecided_and_with_one_class_all_are_of_it(spark, training):
     docs, labels = training
-    assert scores(spark, fit_quality(docs, frame(spark, LABELS)), ["any text"]) == [0.5]
+    untrained = fit_quality(docs, frame(spark, LABELS))
+    assert scores(spark, untrained, ["any text"]) == [0.5]
+    assert records(keep_good(texts_frame(spark, ["any text", ""]), untrained)) == [{"doc_id": 0, "text": "any text"}]
     assert scores(spark, fit_quality(docs, labels.where("quality = 1")), [prose(random.Random(3), 99)])[0] > 0.9
 
 
