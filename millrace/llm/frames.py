@@ -11,6 +11,9 @@ from millrace.sources.workspace import Scratch, new_workspace
 
 _RUN_ROWS = 2**16
 
+# Salts land in tasks by hash, so a handful of them would load the tasks unevenly.
+_MIN_SALTS = 200
+
 
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a temporary column that none of the frame's own columns has, in any case."""
@@ -43,7 +46,7 @@ def with_group_values(
     Unlike a window, this never gathers a group in one task: groups are salted by ``member``, and only the aggregates
     of their salts meet.
     """
-    salted = df.withColumn("salt", bucket_of(F.col(member), shuffle_partitions(df.sparkSession)))
+    salted = df.withColumn("salt", bucket_of(F.col(member), max(shuffle_partitions(df.sparkSession), _MIN_SALTS)))
     partial = salted.groupBy(group, "salt").agg(*(combine(of).alias(name) for name, (combine, of) in values.items()))
     whole = {name: combine(F.col(name)).over(Window.partitionBy(group)) for name, (combine, _) in values.items()}
     return salted.join(partial.withColumns(whole), [group, "salt"]).drop("salt")

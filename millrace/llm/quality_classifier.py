@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.slabs import plain_text, with_text_columns
@@ -33,6 +33,7 @@ _PRIOR_BYTES = 256
 # What the calibration sees. A text that is short, or that compresses well by itself, leaves a dictionary less to save.
 _EVIDENCE = ("constant", "saving", "shortness", "compressed share")
 
+_FOLDS = 4
 _NEWTON_STEPS = 50
 _RIDGE = 0.01
 
@@ -55,9 +56,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks 1 (good) or 0 (bad); other and null labels are ignored.
 
-    At most ``max_per_class`` documents of each class are used, chosen by a hash of their key. Half of them give one
-    piece each to a dictionary, and the others calibrate it. A key with several texts counts once, with the greatest.
-    Without any label, every text will score 0.5.
+    At most ``max_per_class`` documents of each class are used, chosen by a hash of their key. Each gives one piece to
+    its class's dictionary. For calibration each is compressed whole, with dictionaries from the other folds. A key with
+    several texts counts once, with the greatest. Without any label, every text will score 0.5.
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("good")).where("good IN (0, 1)")
@@ -67,14 +68,11 @@ def fit_quality(
 
     with scratch(docs.sparkSession, "quality") as folder:
         sample = folder.store(chosen.withColumn("text", plain_text("text")).where(F.col("text") != ""))
-        dictionaries = _dictionaries(sample.where(F.col("rank") % 2 == 1))
-        held_back = sample.where(F.col("rank") % 2 == 0)
-        measured = with_text_columns(
-            held_back, "text", lambda slab: [_evidence(slab, dictionaries).tolist()], "evidence array<double>"
-        )
-        cases = sorted(measured.select("good", "evidence").collect())
+        pieces = _pieces(sample)
+        folds = (_with_evidence(sample, fold, _dictionaries(pieces, without=fold)) for fold in range(_FOLDS))
+        cases = sorted(union_all(folds).select("good", "evidence").collect())
     evidence = np.array([case.evidence for case in cases]).reshape(-1, len(_EVIDENCE))
-    return QualityModel(dictionaries, _calibrate(evidence, np.array([case.good for case in cases])))
+    return QualityModel(_dictionaries(pieces), _calibrate(evidence, np.array([case.good for case in cases])))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -100,11 +98,22 @@ def _first_by_hash(df: DataFrame, limit: int) -> DataFrame:
     return df.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
+def _pieces(sample: DataFrame) -> list[Row]:
+    """``rank, good`` and one piece, from anywhere in its text, of each document."""
     start = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") - _PIECE_BYTES, F.lit(1))).cast("int") + 1
-    cut = F.substring(F.col("text").cast("binary"), start, _PIECE_BYTES)
-    pieces = sorted(sample.select("rank", "good", cut).collect())
-    bad, good = ([bytes(piece) for _, label, piece in pieces if label == wanted] for wanted in (0, 1))
+    piece = F.substring(F.col("text").cast("binary"), start, _PIECE_BYTES)
+    return sorted(sample.select("rank", "good", piece).collect())
+
+
+def _with_evidence(sample: DataFrame, fold: int, dictionaries: Sequence[bytes]) -> DataFrame:
+    own = sample.where(F.col("rank") % _FOLDS == fold)
+    return with_text_columns(own, "text", lambda slab: [list(_evidence(slab, dictionaries))], "evidence array<double>")
+
+
+def _dictionaries(pieces: Sequence[Row], without: int | None = None) -> tuple[bytes, bytes]:
+    """The dictionaries of bad and of good text, from all pieces or from all but one fold."""
+    used = [(good, bytes(piece)) for rank, good, piece in pieces if rank % _FOLDS != without]
+    bad, good = ([piece for label, piece in used if label == wanted] for wanted in (0, 1))
     return _dictionary(bad), _dictionary(good)
 
 
