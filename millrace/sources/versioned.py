@@ -218,11 +218,11 @@ class VersionedTable:
         adopted = [folder for folder in version.folders.values() if not folder.startswith("data/")]
         day, data = StructField(version.layout.column, DateType()), (self.root / "data").path
         with_write_id = StructType([*fields, StructField(_WRITE_ID, StringType()), day])
-        scans = [read_parquet(self.spark, own, with_write_id, basePath=data)] if own or not adopted else []
+        scans = [read_parquet(self.spark, own, with_write_id, basePath=data)] if own else []
         if adopted:
             source = adopted[0].rpartition("/")[0]
             scans.append(read_parquet(self.spark, adopted, StructType([*fields, day]), basePath=source))
-        return scans
+        return scans or [read_parquet(self.spark, [], with_write_id)]
 
     def _write_partitions(
         self, rows: DataFrame, folder: str, layout: Layout, rows_per_file: int | None
