@@ -34,7 +34,8 @@ def evaluate_rules(rules: DataFrame, tables: Mapping[str, DataFrame], allowed_va
     rules = rules.withColumn("applies", any_of(_applies_to(name, table) for name, table in tables.items()))
     wanted = rules.where("applies").select(*_MEASUREMENT).distinct().collect()
     measured = [_measure(table, [each for each in wanted if each.table_name == name]) for name, table in tables.items()]
-    histograms = _histograms(union_all(measured), allowed_values)
+    looked_up = F.col("field_name").isin([each.column_name for each in wanted if each.rule_kind == "allowed"])
+    histograms = _histograms(union_all([_measure(rules, []), *measured]), allowed_values.where(looked_up))
 
     applies, checked, failed = F.col("applies"), F.col("checked_rows"), F.col("failed_rows")
     limit = F.when(F.col("rule_kind") == "max_length", F.col("max_length")).otherwise(0)
