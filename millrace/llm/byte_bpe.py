@@ -27,6 +27,7 @@ from millrace.llm.words import strings
 # The pattern that cuts a text into words for the public 50k vocabularies. No merge crosses a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_SLAB_BYTES = 4 * 2**20
 _NONE = -1
 
 
@@ -59,7 +60,7 @@ class Vocabulary:
         return np.where((self._pairs[found] == pairs) & (right != _NONE), self._merged[found], _NONE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", slab_bytes: int = 4 * 2**20) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", slab_bytes: int = _SLAB_BYTES) -> DataFrame:
     """Add ``token_ids`` to every row; a null or empty text has none. Special tokens are ordinary text.
 
     Larger slabs share more work between documents, and take about twenty times their size in memory.
@@ -67,10 +68,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", slab_byt
     return with_text_columns(docs, text, lambda texts: [_encode(texts, vocabulary)], "token_ids array<int>", slab_bytes)
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode``, and add what its ids decode to as ``decoded``. This takes half the Python workers of the two apart."""
+    by_id = _tokens_by_id(vocabulary)
+
+    def round_trip(texts: pa.Array) -> list[pa.Array]:
+        token_ids = _encode(texts, vocabulary)
+        return [token_ids, _decode(token_ids, by_id)]
+
+    return with_text_columns(docs, text, round_trip, "token_ids array<int>, decoded binary", _SLAB_BYTES)
+
+
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for; null if they are null or any of them is no token."""
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    by_id = pa.array([*map(tokens.get, range(vocabulary.size)), None], pa.binary())
+    by_id = _tokens_by_id(vocabulary)
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
@@ -79,6 +90,12 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return decoded(token_ids)
 
 
+def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and a last entry of null for any other number."""
+    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array([*map(tokens.get, range(vocabulary.size)), None], pa.binary())
+
+
 def _decode(rows: pa.ListArray, by_id: pa.Array) -> pa.Array:
     ids, unknown = rows.flatten().fill_null(_NONE).to_numpy(), len(by_id) - 1
     tokens = by_id.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))

@@ -1,6 +1,7 @@
 """Each stage's decisions take effect, and the pipeline survives odd and empty corpora."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 
@@ -38,6 +39,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_data):
     library, texts[None] = library_encoding(), backwards
     assert Counter(row["doc_id"] for row in tokens) == mixed
     assert all(row["token_ids"] == library.encode_ordinary(texts[row["doc_id"]]) for row in tokens)
+    assert all(row["decoded_sha256"] == sha256(texts[row["doc_id"]].encode()).hexdigest() for row in tokens)
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
