@@ -12,7 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.byte_bpe import Vocabulary, decode, encode
+from millrace.llm.byte_bpe import Vocabulary, encode_and_decode
 from millrace.llm.corpus import (
     BYTE_BPE_FILE,
     held_out_for_language,
@@ -52,13 +52,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, and the digest of their decoding, to verify them by."""
-    vocabulary, ids = Vocabulary.from_file(tokenizer_path(BYTE_BPE_FILE)), F.col("token_ids")
-    return encode(docs, vocabulary).select(
+    return encode_and_decode(docs, Vocabulary.from_file(tokenizer_path(BYTE_BPE_FILE))).select(
         "doc_id",
         "source",
-        ids,
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
