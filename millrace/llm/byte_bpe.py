@@ -69,7 +69,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", slab_byt
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """``encode``, and add what its ids decode to as ``decoded``. This takes half the Python workers of the two apart."""
+    """``encode``, and add what its ids decode to as ``decoded``. One Python worker per task does both."""
     by_id = _tokens_by_id(vocabulary)
 
     def round_trip(texts: pa.Array) -> list[pa.Array]:

@@ -1,27 +1,25 @@
-"""The tables of a corpus folder, each stored as ``<name>.parquet``, and the tokenizer files that go with them."""
+"""The tables of a corpus folder, each stored as ``<name>.parquet``, and the tokenizer files that go with them.
+
+- ``documents``: ``doc_id, text, lang, source``
+- ``labels``: ``doc_id, quality, toxic``, the last two 0 or 1, for the documents that have been reviewed
+- ``pages``: ``page_id, url, html``
+- ``embeddings``: ``vec_id, embedding``
+"""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.sources.parquet import read_parquet
 
-TABLE_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<double>",
-}
-
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder. Its schema is declared, so opening it reads no data."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", StructType.fromDDL(TABLE_SCHEMAS[name]))
+    """One table of the folder, with any further columns that it has."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

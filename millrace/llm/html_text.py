@@ -14,7 +14,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,9 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo recommended related replies reply respond share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+
+# Names that say something about the article or its surroundings, such as ``has-comments``, and so mark nothing.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]|(?:article|entry|post|story)[-_]+head)\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -42,6 +45,10 @@ _HINT_WEIGHT = 4.0
 _THRESHOLD = 0.5
 _MAX_LINK_SHARE = 0.7
 
+# A headline may stand this many blocks above its text. Of the blocks between, only a long one is a lead, not a byline.
+_MAX_PREAMBLE_BLOCKS = 4
+_MIN_LEAD_CHARS = 80
+
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``: the blocks of each page's article in page order, one per line. Nothing is shuffled.
@@ -92,6 +99,9 @@ def _fused_ratio(blocks: Sequence[Block]) -> float:
 
 
 def _container(element: Element) -> Element:
+    """The nearest element that holds paragraphs. A ``div`` around a single block of text is a paragraph itself."""
+    if element.tag == "div" and element.end - element.start == 1:
+        element = element.parent
     return next(each for each in element.lineage() if each.tag in _CONTAINERS)
 
 
@@ -106,7 +116,7 @@ def _is_main(element: Element) -> bool:
 def _furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
     """The elements that are marked as no part of the article, and all inside them.
 
-    A form or a class such as ``with-sidebar`` may also wrap the whole page. It is then no mark: that is taken to be so
+    A form or a class such as ``sidebar-layout`` may also wrap the whole page. It is taken to do so, and marks nothing,
     if it holds the main element, or the first headline and most of the text.
     """
     before = list(accumulate((len(block.text) for block in blocks), initial=0))
@@ -128,10 +138,10 @@ def _furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Elem
 def _marks(element: Element) -> set[str]:
     marks = {element.tag} if element.tag in _FURNITURE_TAGS or element.tag == "form" else set()
     if attributes := element.attributes:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        names = _DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
         if element.tag not in HEADINGS:
             marks |= _FURNITURE_WORDS.intersection(word.lower() for word in _NAME_WORD.findall(names))
-        if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
+        if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
             marks.add("hidden")
     return marks
 
@@ -161,22 +171,33 @@ def _weights(blocks: Sequence[Block], readable: Sequence[int], elements: Sequenc
 
 
 def _reach(blocks: Sequence[Block], own: Sequence[int]) -> set[int]:
-    """The blocks over which a path's score is smoothed: its own, the rest of its containers, and headings just above.
-
-    Lists of links are left out. Outside an article element, so is text in a box of its own, and in a bare body all
-    that is in a box.
-    """
+    """The blocks over which a path's score is smoothed: its own, the rest of its containers, and their preambles."""
     reached = set(own)
     containers = {_container(blocks[number].element) for number in own}
     for scope in {next(filter(_is_article, container.lineage()), container) for container in containers}:
-        for number in range(scope.start, scope.end):
-            block = blocks[number]
-            box = _container(block.element)
-            belongs = box is scope or _is_article(scope) or scope.parent and block.element.tag != "div"
-            if belongs and (block.linked <= _MAX_LINK_SHARE * len(block.text) or block.element.tag == "h1"):
-                reached.add(number)
-        above = scope.start - 1
-        while above >= 0 and blocks[above].element.tag in HEADINGS:
-            reached.add(above)
-            above -= 1
+        reached.update(number for number in range(scope.start, scope.end) if _belongs(blocks[number], scope))
+        reached.update(_preamble(blocks, scope))
     return reached
+
+
+def _belongs(block: Block, scope: Element) -> bool:
+    """Links do not. Outside an article element, neither does text in a ``div`` of its own, or any box of the body."""
+    element = block.element
+    if block.linked > _MAX_LINK_SHARE * len(block.text) and element.tag != "h1":
+        return False
+    if element is scope or _is_article(scope):
+        return True
+    return element.tag != "div" and (scope.parent is not None or _container(element) is scope)
+
+
+def _preamble(blocks: Sequence[Block], scope: Element) -> list[int]:
+    """The headline and lead of a container that starts without one, or else the headings just above it."""
+    if blocks[scope.start].element.tag == "h1":
+        return []
+    above = range(scope.start - 1, max(scope.start - _MAX_PREAMBLE_BLOCKS, 0) - 1, -1)
+    headings = [number for number in above if blocks[number].element.tag in HEADINGS]
+    headline = next((number for number in headings if blocks[number].element.tag == "h1"), None)
+    if headline is None:
+        return list(takewhile(headings.__contains__, above))
+    leads = [number for number in above if len(blocks[number].text) - blocks[number].linked >= _MIN_LEAD_CHARS]
+    return [number for number in headings + leads if number >= headline]

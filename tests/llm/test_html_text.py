@@ -24,13 +24,18 @@ LAYOUTS = {
         <div class="ad-slot">{REMARK}</div><script>var p = "</p>";</script><footer>Filed under news.</footer></article>
         <section id="comments">{f"<article><p>{REMARK * 9}</p></article>" * 5}</section></main>
         <form><label>{REMARK}</label><textarea>x</textarea></form><footer>{REMARK}</footer></body></html>""",
-    "named boxes": f"""<div class="page with-sidebar"><div id="topMenu">{LINKS}</div>
+    "named boxes": f"""<div class="page sidebar-layout"><div id="topMenu">{LINKS}</div>
         <div class="cookie-notice">{REMARK}</div><div class="post"><h1>Flood</h1><div class="text">{BODY}</div></div>
         <div class="sidebar"><p>{REMARK * 3}</p></div><div class="comment-list"><p>{REMARK * 20}</p></div></div>""",
     "meaningless names": f"""<div class="a">{LINKS}</div><div class="b">We use biscuits. Agreed?</div>
         <div class="c"><h1>Flood</h1>{BODY}<div class="x">Buy boots.</div>{LINKS}</div>
         <div class="d">{f"<div class='e'><b>Kim</b><p>{REMARK * 2}</p></div>" * 6}</div>
         <div class="f">All rights reserved.</div>""",
+    "only divs": f"""<div>{LINKS}</div><div>Biscuits?</div><div><h1>Flood</h1>{BODY.replace("p>", "div>")}</div>
+        <section>{f"<div><div>Kim</div><div>{REMARK}</div></div>" * 4}</section><div>Imprint</div>""",
+    "byline and lead": f"""<div class="post has-comments"><div class="post-header"><h1>Flood</h1><div>By Kim</div></div>
+        <div class="lead">{FIRST}</div><div class="text">{BODY.partition("</p>")[2]}</div></div>
+        <div id="comments"><p>{REMARK * 40}</p></div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Flood</h1>{BODY}<td>Weather: wet.<tr><td>Imprint</table>""",
     "flat": f"<div>{LINKS}</div><h1>Flood</h1>{BODY}<div><p>Imprint</p></div>",
     "inside a form": f"<form><nav>{LINKS}</nav><div><h1>Flood</h1>{BODY}</div><button>Send</button></form>",

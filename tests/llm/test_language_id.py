@@ -31,8 +31,8 @@ def test_only_labelled_texts_with_letters_are_learned(model):
 
 def test_a_mixed_text_gets_the_shares_of_its_languages_and_a_pure_one_a_single_language(spark, model):
     rng = random.Random(2)
-    texts = [f"{prose(rng, 90, LETTERS['aa'])} {prose(rng, 210, LETTERS['bb'])}", prose(rng, 300, LETTERS["cc"]).upper()]
-    mixed, pure = identify(spark, model, texts)
+    both = f"{prose(rng, 90, LETTERS['aa'])} {prose(rng, 210, LETTERS['bb'])}"
+    mixed, pure = identify(spark, model, [both, prose(rng, 300, LETTERS["cc"]).upper()])
     assert mixed["lang_pred"] == "bb"
     assert {each["lang"]: each["share"] for each in mixed["lang_shares"]} == pytest.approx({"bb": 0.7, "aa": 0.3}, 0.1)
     assert pure["lang_shares"] == [{"lang": "cc", "share": 1.0}]

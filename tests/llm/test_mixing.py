@@ -82,7 +82,7 @@ def test_the_corpus_is_mixed_without_python(spark, sample_data):
 
 
 def test_repeated_rows_count_each_and_unweighted_sources_are_left_out(spark):
-    docs = frame(spark, DOCS, (1, "a", "x y"), (1, "a", "x y"), (None, "a", "z z"), (2, "b", "p q r"), (3, "c", "p q r"))
+    docs = frame(spark, DOCS, *[(1, "a", "x y")] * 2, (None, "a", "z z"), (2, "b", "p q r"), (3, "c", "p q r"))
     weights = frame(spark, "source string, weight double", ("a", 1.0), ("b", 0.0), ("unknown", 5.0))
     found = mix_report(docs, weights, Recipe(min_shards=1)).select("doc_id", "source_size", "target", "taken")
     assert bag(found) == bag([(1, 6, 12.0, 4), (1, 6, 12.0, 4), (None, 6, 12.0, 4), (2, 3, 0.0, 0), (3, 3, 0.0, 0)])

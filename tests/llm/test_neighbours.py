@@ -54,7 +54,7 @@ def test_clumps_of_exact_and_near_copies_do_not_trap_the_search(spark):
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (9, [1e300, 0.0]), (8, [1e-300, 0.0]), (7, [-2.0, 0.0]), (6, [1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
-    rows = frame(spark, VECTORS, *usable, (None, [1.0, 0.0]), *[(50 * (n + 1), each) for n, each in enumerate(unusable)])
+    rows = frame(spark, VECTORS, *usable, (None, [1.0, 0.0]), *zip(range(50, 999, 50), unusable))
     found = build_index(rows).search(rows.where("vec_id % 50 = 0"))
     assert bag(found) == bag([(0, 1, 8, 1.0), (0, 2, 9, 1.0), (0, 3, 7, -1.0)])
 

@@ -6,11 +6,15 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from millrace.llm.corpus import TABLE_SCHEMAS
 from millrace.llm.frames import stored
 from tests.llm.support import exact_components, library_encoding, records, table_rows, words_of
 from tests.support import arrow_table, frame
 
+TABLE_SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+}
+
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample_data):
     rows = [tuple(doc.values()) for doc in table_rows(sample_data, "documents")]

@@ -71,7 +71,8 @@ def test_mined_rules_equal_those_of_trying_every_combination(spark):
 
 def test_long_urls_are_mined_to_their_end(spark):
     words = ["".join(letters) for letters in combinations("abcdefghijkl", 2)]
-    rows = [(f"http://test/{'/'.join(words[: None if bad else -1])}/{n}", bad) for bad in (True, False) for n in range(6)]
+    paths = {True: "/".join(words), False: "/".join(words[:-1])}
+    rows = [(f"http://test/{path}/{number}", blocked) for blocked, path in paths.items() for number in range(6)]
     assert bag(mine_block_rules(frame(spark, LABELLED, *rows))) == bag([([f"path:{words[-1]}"], 6, 1.0)])
 
 
