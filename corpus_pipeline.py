@@ -29,7 +29,7 @@ from millrace.session import build_session
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter, or are not mainly in one language that the corpus is marked with."""
+    """Drop documents that are null, have no letter, or are not mainly in one of the corpus's own languages."""
     return keep_identified(docs, fit_languages(docs.where(~held_out_for_language())))
 
 
