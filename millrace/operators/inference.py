@@ -49,7 +49,7 @@ def infer_schema(lines: DataFrame, text_fields: Sequence[str] = ()) -> StructTyp
     """The schema that fits all records; empty if there are none. Field names are case-sensitive.
 
     Those ``text_fields`` that occur come first and are text, so that an id does not turn into a number on a day when
-    all ids happen to be digits. The others follow by name. A field of mixed kinds, or only ever null or ``{}``, is text.
+    all ids happen to be digits. The others follow by name. A field of mixed kinds, or always null or ``{}``, is text.
     """
     objects = with_json_object(lines, "fields", mark_strings(F.col(LINE)), _OBJECT)
     entries = objects.select(F.explode("fields").alias("name", "value"))

@@ -85,27 +85,5 @@ def preview_merges(target: DataFrame, batches: DataFrame, key: str, batch: str,
     )
 
 
-def count_differences(before: DataFrame, after: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count, per ``by`` group, the rows of two states of a keyed table and the keys added, removed and altered.
-
-    A key that moves from one group to another is removed from the first and added to the second.
-    """
-    values = [name for name in before.columns if name in after.columns and name not in (key, *by)]
-    pairs = before.select(key, *by, row_of(values).alias("old")).alias("before")
-    pairs = pairs.join(
-        after.select(key, *by, row_of(values).alias("new")).alias("after"),
-        [F.col(f"before.{name}").eqNullSafe(F.col(f"after.{name}")) for name in (key, *by)],
-        "full",
-    )
-    old, new = F.col("old"), F.col("new")
-    return pairs.groupBy(*[F.coalesce(f"before.{name}", f"after.{name}").alias(name) for name in by]).agg(
-        F.count(old).alias("rows_before"),
-        F.count(new).alias("rows_after"),
-        F.count_if(old.isNull()).alias("added"),
-        F.count_if(new.isNull()).alias("removed"),
-        F.count_if(old != new).alias("altered"),
-    )
-
-
 def _pick(row: Column, names: Sequence[str]) -> Column:
     return F.struct(*[row[name].alias(name) for name in names])

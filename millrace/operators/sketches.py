@@ -88,7 +88,7 @@ def quantiles_by(df: DataFrame, value: str, by: str, percents: tuple[int, ...],
 def screen_keys(sent: DataFrame, known: DataFrame, key: str, day: str) -> DataFrame:
     """Each non-null key of ``sent`` with its ``first_day``, and ``maybe_known``. False proves that it is not ``known``.
 
-    The known keys form a blocked Bloom filter (Putze, Sanders and Singler, 2007) that is never put together in one place.
+    The known keys form a blocked Bloom filter (Putze, Sanders and Singler, 2007) that is never assembled.
     One aggregation by block merges their bits and gathers the few sent keys that fall into it, so there is one shuffle,
     no join, and no known key is moved.
     """

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import total
-from millrace.session import file_settings, session_settings
+from millrace.session import session_settings
 from millrace.sources.parquet import read_parquet, write_parquet
-from millrace.sources.storage import Location
+from millrace.sources.storage import Location, file_metadata
 from millrace.sources.versioned import Version, VersionedTable
 
 # Partition values are copied as the text that they are, so that a folder named 01 does not become one named 1.
@@ -17,9 +17,7 @@ _PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled":
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``path, folder, length`` of every data file at or below the paths. No file is opened."""
-    with file_settings(spark):
-        files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    return files.select("path", F.regexp_replace("path", "/[^/]*$", "").alias("folder"), "length")
+    return file_metadata(spark, paths).select("path", F.regexp_replace("path", "/[^/]*$", "").alias("folder"), "length")
 
 
 def table_files(spark: SparkSession, path: str) -> DataFrame:
@@ -98,4 +96,5 @@ def _with_new_file(rows: DataFrame, day: str, rows_per_file: int) -> DataFrame:
     """Number each day's rows file by file, which needs no sort of the day, and fill one new file after another."""
     before = F.sum("count").over(Window.partitionBy(day).orderBy("_file")) - F.col("count")
     starts = rows.groupBy(day, "_file").count().select("_file", before.alias("_start"))
-    return rows.join(starts, "_file").withColumn("_new_file", F.floor((F.col("_start") + F.col("_row")) / rows_per_file))
+    new_file = F.floor((F.col("_start") + F.col("_row")) / rows_per_file)
+    return rows.join(starts, "_file").withColumn("_new_file", new_file)

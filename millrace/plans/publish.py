@@ -3,26 +3,38 @@
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import ColumnTypeError
+from millrace.functions.columns import total
+from millrace.functions.times import utc_day
 from millrace.operators.frames import union_all
-from millrace.operators.merge import ACTION, BEFORE, UNTOUCHED, count_differences, is_change, merge_rows, replace_rows
+from millrace.operators.merge import ACTION, BEFORE, UNTOUCHED, is_change, merge_rows, replace_rows
 from millrace.session import cached
-from millrace.sources.versioned import Layout, Version, VersionedTable
+from millrace.sources.versioned import WHOLE_TABLE, Layout, Version, VersionedTable, day_label
 
 # The batch that last set a curated row.
 SOURCE_DATE = "source_date"
 
-# Notes in which a merge that compares rows leaves how many it added and how many it altered.
-INSERTED_ROWS, CHANGED_ROWS = "inserted_rows", "changed_rows"
+# The note in which a merge that compares rows leaves what it changed, as a list of ``Flow``.
+_FLOWS = "flows"
 
 # Up to this many keys are looked up in the Bloom filters of a table's files. More would match nearly every file.
 _MAX_PROBED_KEYS = 2000
 
 
+class Flow(NamedTuple):
+    """How many changed rows went from one partition to the same or another. New rows have no ``origin``."""
+
+    origin: str | None
+    destination: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class Merge:
     """How a source is merged into a stored table; ``operators.merge.merge_rows`` gives the rules for rows.
@@ -67,11 +79,12 @@ class Merge:
     def _write_changes(self, table: VersionedTable, base: Version, target: DataFrame, source: DataFrame) -> Version:
         merged = merge_rows(target, source, self.key, self.newer_by, self.wins_ties, keep_untouched=False)
         with cached(merged.where(is_change(self.compared))) as changes:
-            changed, counts = _survey(changes, base.layout if base.partitioned else None)
-            if base.number and not any(counts.values()):
-                return base.successor().noting(**counts)
+            flows = _survey(changes, base.layout)
+            if base.number and not flows:
+                return base.successor().noting(**{_FLOWS: flows})
+            changed = {label for flow in flows for label in flow[:2] if label} if base.partitioned else None
             rows = replace_rows(_rows_in(table, base, changed, source), changes.drop(ACTION, BEFORE), self.key)
-            return table.write(rows, base, replacing=changed).noting(**counts)
+            return table.write(rows, base, replacing=changed).noting(**{_FLOWS: flows})
 
     def _merged(self, target: DataFrame, source: DataFrame) -> DataFrame:
         if not self.trace and not self.newer_by and set(target.columns) <= set(source.columns):
@@ -93,7 +106,7 @@ class Merge:
             key_hash = F.xxhash64(self.key).alias("_key_hash")
             holders = stored.select(key_hash, layout.column).join(source.select(key_hash), "_key_hash", "left_semi")
         as_inserted = union_all([source, stored.limit(0)])
-        return partition_labels(union_all([layout.add_to(as_inserted), holders]), layout)
+        return _labels(union_all([layout.add_to(as_inserted), holders]), layout)
 
 
 def _rows_in(table: VersionedTable, base: Version, labels: Collection[str] | None, like: DataFrame) -> DataFrame:
@@ -111,21 +124,20 @@ def _require_same_types(source: DataFrame, base: Version) -> None:
         raise ColumnTypeError(differing)
 
 
-def _survey(changes: DataFrame, layout: Layout | None) -> tuple[list[str] | None, dict[str, int]]:
-    """The partitions that changed rows of ``merge_rows`` lie in before or after the merge, and how many rows they are."""
-    before, places = F.col(BEFORE), []
+def _survey(changes: DataFrame, layout: Layout | None) -> list[Flow]:
+    """The flows of the changed rows of ``merge_rows``. Their number is bounded by the calendar."""
+    before, origin, destination = F.col(BEFORE), F.lit(WHOLE_TABLE), F.lit(WHOLE_TABLE)
     if layout:
-        old_time = F.when(before.isNull(), F.col(layout.source)).otherwise(before[layout.source])
-        changes = layout.add_to(changes).withColumns({"_after": layout.label(), layout.source: old_time})
-        changes, places = layout.add_to(changes), [F.col("_after"), layout.label()]
-    groups = changes.groupBy(before.isNull(), *places).count().collect()
-    counts = dict.fromkeys([INSERTED_ROWS, CHANGED_ROWS], 0)
-    for is_new, *_, rows in groups:
-        counts[INSERTED_ROWS if is_new else CHANGED_ROWS] += rows
-    return sorted({label for group in groups for label in group[1:-1]}) if layout else None, counts
+        origin, destination = (day_label(utc_day(time)) for time in (before[layout.source], F.col(layout.source)))
+    return [Flow(*row) for row in changes.groupBy(F.when(before.isNotNull(), origin), destination).count().collect()]
+
 
+def merged_flows(version: Version) -> list[Flow]:
+    """What the merge that wrote a version changed, if it was one that compares rows."""
+    return [Flow(*flow) for flow in version.notes[_FLOWS]]
 
-def partition_labels(rows: DataFrame, layout: Layout) -> list[str]:
+
+def _labels(rows: DataFrame, layout: Layout) -> list[str]:
     """The partitions that the rows lie in. The list grows with the calendar, not with the rows."""
     return [row[0] for row in rows.select(layout.column).distinct().select(layout.label()).collect()]
 
@@ -152,18 +164,27 @@ def with_published_days(draft: Version, load: str, days: Iterable[date]) -> Vers
     return draft.noting(**{f"{load}_days": sorted(map(str, published_days(draft, load).union(days)))})
 
 
-def partition_changes(table: VersionedTable, before: Version, after: Version, key: str) -> DataFrame:
-    """Per partition, its rows in two versions, the keys added, removed and altered, and whether it was ``rewritten``.
-
-    Partitions that kept their files are only counted, from the Parquet footers.
+def partition_changes(table: VersionedTable, merged: Version) -> DataFrame:
+    """Per partition, its rows before and after a merge that compared rows, the keys added, removed and altered, and
+    whether it was ``rewritten``. The merge has counted its changes, and the rows are counted from the Parquet footers.
     """
-    layout, rewritten = after.layout, _rewritten_between(before, after)
-    old, new = table.read(before), table.read(after)
-    compared = count_differences(old.where(rewritten), new.where(rewritten), key, [layout.column])
-    counted = new.where(~rewritten).groupBy(layout.column)
-    counted = counted.agg(F.count("*").alias("rows_before"), F.count("*").alias("rows_after"))
-    report = union_all([compared, counted]).fillna(0, ["added", "removed", "altered"])
-    return report.withColumn("rewritten", rewritten)
+    entries = []
+    for origin, destination, rows in merged_flows(merged):
+        if origin == destination:
+            entries.append({"label": origin, "altered": rows})
+        else:
+            entries += [{"label": destination, "added": rows}, {"label": origin, "removed": rows}]
+    day, kinds = merged.layout.column, ("added", "removed", "altered")
+    listed = pa.Table.from_pylist(entries, pa.schema({"label": pa.string()} | dict.fromkeys(kinds, pa.int64())))
+    changes = table.spark.createDataFrame(listed).dropna(subset="label")
+    changes = changes.withColumn(day, F.col("label").try_cast("date"))
+    counted = union_all([table.read(merged).groupBy(day).count(), changes]).groupBy(day)
+    report = counted.agg(
+        (total("count") - total("added") + total("removed")).alias("rows_before"),
+        total("count").alias("rows_after"),
+        *[total(kind).alias(kind) for kind in kinds],
+    )
+    return report.withColumn("rewritten", _rewritten_between(table.version(merged.number - 1), merged))
 
 
 def _rewritten_between(before: Version, after: Version) -> Column:

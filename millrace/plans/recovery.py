@@ -97,7 +97,7 @@ def load_customer_lines(lines: DataFrame, curated: VersionedTable, quarantine: V
 
 
 def replay_customers(quarantine: VersionedTable, curated: VersionedTable, aliases: Mapping[str, str]) -> None:
-    """Publish the quarantined lines that are valid with ``aliases``, unless a line loaded or replayed before beats them.
+    """Publish the quarantined lines that are valid with ``aliases``, unless a line merged before beats them.
 
     Only stored state is read. Lines leave the quarantine after the merge is published, so a replay that is stopped or
     repeated loses and doubles nothing.

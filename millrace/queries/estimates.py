@@ -9,7 +9,6 @@ from millrace.feeds import EVENTS
 from millrace.functions.columns import any_of, first_match
 from millrace.functions.times import MICROS_PER_SECOND, micros_between, utc_day
 from millrace.operators.baselines import batch_features, hourly_volume_forecast, score_batches
-from millrace.operators.cleaning import drop_null_rows
 from millrace.operators.sampling import sample_per_group
 from millrace.operators.sketches import distinct_to_date, frequent_keys, quantiles_by, screen_keys
 from millrace.plans.quarantine import REASON, missing_essentials

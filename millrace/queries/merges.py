@@ -41,9 +41,8 @@ def events_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply late and corrected events to a table stored by day; shows what changed per day and which were rewritten."""
     data = Dataset(spark, data_dir)
     curated = event_table(spark, new_workspace(spark, "events-refresh"))
-    before = curated.overwrite(data["curated_events"])
-    after = refresh_event_days(data["staging_events"], curated)
-    return partition_changes(curated, before, after, EVENTS.key)
+    curated.overwrite(data["curated_events"])
+    return partition_changes(curated, refresh_event_days(data["staging_events"], curated))
 
 
 EVENTS_PARTITION_REFRESH_SQL = f"""

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from millrace.errors import InputNotReadyError
 from millrace.feeds import MARKER_FILE, Feed
 from millrace.operators.parsing import LINE
-from millrace.session import file_settings
 from millrace.sources.parquet import NULL_PARTITION
-from millrace.sources.storage import Location
+from millrace.sources.storage import Location, file_metadata
 
 _DAY_PREFIX = "batch_date="
 _FILE_PREFIX = "file_name="
@@ -67,8 +66,7 @@ class LandingZone:
         looked up by name.
         """
         folders = self._folders()
-        with file_settings(self.spark):
-            files = self.spark.read.load([each.path for each in folders.values()], "binaryFile", recursiveFileLookup=True)
+        files = file_metadata(self.spark, [folder.path for folder in folders.values()])
         listed = self._located(files, F.col("modificationTime").alias("landed_at"))
         found = dict(listed.groupBy("batch_date").agg(F.count_distinct("file_name")).collect())
         others = [
@@ -78,7 +76,8 @@ class LandingZone:
         ]
         entries = listed.unionByName(self.spark.createDataFrame(others, listed.schema))
         delivered = entries.groupBy("batch_date", "file_name").agg(F.max("landed_at").alias("landed_at"))
-        return delivered.select(F.lit(self.feed.name).alias("feed"), "*", F.lit(None).cast("int").alias("expected_files"))
+        unannounced = F.lit(None).cast("int").alias("expected_files")
+        return delivered.select(F.lit(self.feed.name).alias("feed"), "*", unannounced)
 
     def restore(self, lines: DataFrame, marked_days: Iterable[date] = ()) -> "LandingZone":
         """Lay archived lines out as the files they came from, so that past deliveries can be loaded again.
@@ -99,7 +98,7 @@ class LandingZone:
         return _entry(folder, _FILE_PREFIX, self.feed.awaited_file)
 
     def _located(self, files: DataFrame, content: Column | None = None) -> DataFrame:
-        """Give each line, or other ``content``, the day and file that the two levels of its path after the root name."""
+        """Give each line, or other ``content``, the day and file named by its path's two levels after the root."""
         root_levels = len(self.root.absolute().rstrip("/").split("/"))
         day, file = (
             _percent_decoded(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(root_levels + level)))

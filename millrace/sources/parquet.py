@@ -109,8 +109,8 @@ def replace_day(df: DataFrame, path: str, by: str, day: date) -> DataFrame:
 def write_text_partitioned(df: DataFrame, path: str, by: str) -> DataFrame:
     """``write_partitioned`` for a column of text that nobody has vetted. Empty text comes back as null.
 
-    Every value gets its own folder, unless the file system could not hold its name, which would fail the whole job. Such
-    values share one folder whose files carry them in an extra column, from which ``read_text_partitioned`` restores them.
+    Every value gets its own folder, unless the file system could not hold its name, which would fail the whole job.
+    Such values share one folder whose files carry them in an extra column, for ``read_text_partitioned`` to restore.
     """
     spark, value = df.sparkSession, F.col(by)
     unnamed = _unfit_as_name(spark, value, by)

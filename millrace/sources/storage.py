@@ -11,7 +11,9 @@ from functools import lru_cache
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.session import file_settings
 
 
 @dataclass(frozen=True)
@@ -95,6 +97,12 @@ def _hadoop_settings(spark: SparkSession) -> JavaObject:
     return spark._jsparkSession.sessionState().newHadoopConf()
 
 
+def file_metadata(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path, modificationTime, length`` of the files that Spark would read at or below the paths. None is opened."""
+    with file_settings(spark):
+        return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def protect_input(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an ``output`` folder that is or contains the ``source``, because replacing it would destroy the input."""
     source_path, output_path = (Location(spark, path).absolute().rstrip("/") + "/" for path in (source, output))

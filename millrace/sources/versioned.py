@@ -32,9 +32,14 @@ WHOLE_TABLE = "*"
 _WRITE_ID = "write_id"
 
 
+def day_label(day: Column) -> Column:
+    """A day as the folder of its partition spells it."""
+    return F.coalesce(day.cast("string"), F.lit(NULL_PARTITION))
+
+
 @dataclass(frozen=True)
 class Layout:
-    """Partitioning by ``column``, the UTC day of ``source``. Files are sorted and indexed for lookups of any ``key``."""
+    """Partitioning by ``column``, the UTC day of ``source``. With a ``key``, files are sorted and indexed by it."""
 
     column: str
     source: str
@@ -46,7 +51,7 @@ class Layout:
 
     def label(self) -> Column:
         """A row's partition as its folder spells it."""
-        return F.coalesce(F.col(self.column).cast("string"), F.lit(NULL_PARTITION))
+        return day_label(F.col(self.column))
 
 
 @dataclass(frozen=True)

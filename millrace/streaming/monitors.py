@@ -65,7 +65,7 @@ def track_daily_counts(
 
     The stream's state holds each event's winning record and the days it was ever sent with, so an increment knows
     which days of ``events``, the table of winners, to look at, and reads no other. Days are counted again, never
-    adjusted, and only those whose files changed since the version last counted. A stop between the tables loses nothing.
+    adjusted, and only those whose files changed since they were last counted. A stop between the tables loses nothing.
     """
     keyed = drop_null_rows(staged, [EVENTS.key]).withColumnRenamed("batch_date", SOURCE_DATE)
     sightings = BY_EVENT_DAY.add_to(keyed).withColumn("seen_at", F.unix_micros(F.current_timestamp()))

@@ -166,5 +166,6 @@ def test_a_restart_finds_the_remaining_days_in_the_table_itself(spark, paths, cu
 def test_a_contacts_load_does_not_stand_in_for_a_catch_up(spark, paths, curated):
     deliver(paths, day(22), customer("C1", email=" Ann@Example.test"))
     ContactLoad(spark, paths, NOW).run(day(22))
-    catch_up_customers(frame(spark, RAW_CUSTOMER, (1, "C1", "Ann", " Ann@Example.test", "US", at(22), day(22))), curated)
+    raw = frame(spark, RAW_CUSTOMER, (1, "C1", "Ann", " Ann@Example.test", "US", at(22), day(22)))
+    catch_up_customers(raw, curated)
     assert bag(curated.read().select(*CUSTOMERS.fields)) == bag([("C1", "Ann", "ann@example.test", "SE", at(22))])
