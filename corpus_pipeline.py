@@ -26,6 +26,7 @@ from millrace.llm.mixing import cycled_weights, mix_sources
 from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.quality_classifier import fit_quality, keep_good
 from millrace.session import build_session
+from millrace.sources.workspace import scratch
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +72,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``. Only the last one's table outlasts the run."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with scratch(spark, "corpus-stages") as folder:
+        for _, stage in earlier:
+            docs = folder.store(stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
