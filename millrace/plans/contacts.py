@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.feeds import CUSTOMERS
 from millrace.operators.cleaning import add_processed_at, drop_null_rows, require_columns
 from millrace.operators.dedupe import latest_per_key
+from millrace.operators.profiling import RowCounter
 from millrace.plans.publish import SOURCE_DATE, Merge
 from millrace.plans.run_log import Run
 from millrace.plans.runs import DailyLoad
@@ -50,7 +51,9 @@ class ContactLoad(DailyLoad):
 
     def publish(self, refined: DataFrame, run: Run) -> Version:
         """Replace staging with the day's snapshot and merge it."""
-        staged = replace_table(refined, self.paths.staging)
+        kept = RowCounter()
+        staged = replace_table(kept.watch(refined), self.paths.staging)
+        run.counts["kept_records"] = kept.rows
         contacts = staged.select(*CONTACT_COLUMNS, F.lit(run.day).alias(SOURCE_DATE))
         curated = VersionedTable(self.spark, self.paths.curated)
         return Merge(CUSTOMERS.key).apply(curated, contacts, self.kind, [run.day])

@@ -107,7 +107,7 @@ def required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the required fields that each landed file lacks."""
     data = Dataset(spark, data_dir)
     reports = {
-        feed.name: check_required_fields(data.lines(table), feed.fields, by=["batch_date", "file_name"])
+        feed.name: check_required_fields(data[table], feed.fields, by=["batch_date", "file_name"])
         for feed, table, _ in _FEED_TABLES
     }
     return union_labelled(reports, "feed")
@@ -127,7 +127,7 @@ def field_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per day and declared field, the landed values that do not fit its type."""
     data = Dataset(spark, data_dir)
     reports = {
-        feed.name: check_schema(data.lines(table), feed.schema, by=["batch_date"]) for feed, table, _ in _FEED_TABLES
+        feed.name: check_schema(data[table], feed.schema, by=["batch_date"]) for feed, table, _ in _FEED_TABLES
     }
     return union_labelled(reports, "feed")
 
