@@ -31,7 +31,7 @@ from millrace.operators.inference import infer_schema
 from millrace.operators.parsing import parse_objects
 from millrace.operators.periods import days_to_reprocess
 from millrace.operators.profiling import RowCounter
-from millrace.plans.publish import SOURCE_DATE, Merge, merged_flows
+from millrace.plans.publish import SOURCE_DATE, Merge, merge_tallies
 from millrace.plans.run_log import Run
 from millrace.plans.runs import DailyLoad, LoadReport, report_days
 from millrace.session import cached
@@ -139,8 +139,8 @@ class EventLoad(DailyLoad):
         staged = replace_table(refined.withColumn("batch_date", F.lit(run.day)), self.paths.staging)
         batch = run.gate(staged, event_checks(self.now)).select(*EVENTS.fields, F.lit(run.day).alias(SOURCE_DATE))
         version = _merge_and_verify(self.merge, event_table(self.spark, self.paths.curated), batch, [run.day])
-        run.counts["inserted_rows"] = sum(flow.rows for flow in merged_flows(version) if not flow.origin)
-        run.counts["changed_rows"] = sum(flow.rows for flow in merged_flows(version) if flow.origin)
+        run.counts["inserted_rows"] = sum(tally.inserted for tally in merge_tallies(version))
+        run.counts["changed_rows"] = sum(tally.altered + tally.moved_in for tally in merge_tallies(version))
         return version
 
     def _describe_refused(self, lines: DataFrame, run: Run) -> None:

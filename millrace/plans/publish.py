@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import ColumnTypeError
-from millrace.functions.columns import total
+from millrace.functions.columns import first_match, total
 from millrace.functions.times import utc_day
 from millrace.operators.frames import union_all
 from millrace.operators.merge import ACTION, BEFORE, UNTOUCHED, is_change, merge_rows, replace_rows
@@ -20,19 +20,21 @@ from millrace.sources.versioned import WHOLE_TABLE, Layout, Version, VersionedTa
 # The batch that last set a curated row.
 SOURCE_DATE = "source_date"
 
-# The note in which a merge that compares rows leaves what it changed, as a list of ``Flow``.
-_FLOWS = "flows"
+# The note in which a merge that compares rows leaves a ``Tally`` for each partition that it changed.
+_TALLIES = "tallies"
 
 # Up to this many keys are looked up in the Bloom filters of a table's files. More would match nearly every file.
 _MAX_PROBED_KEYS = 2000
 
 
-class Flow(NamedTuple):
-    """How many changed rows went from one partition to the same or another. New rows have no ``origin``."""
+class Tally(NamedTuple):
+    """The rows of one partition that a merge inserted, altered in place, and moved in from or out to another."""
 
-    origin: str | None
-    destination: str
-    rows: int
+    label: str
+    inserted: int
+    altered: int
+    moved_in: int
+    moved_out: int
 
 
 @dataclass(frozen=True)
@@ -79,12 +81,12 @@ class Merge:
     def _write_changes(self, table: VersionedTable, base: Version, target: DataFrame, source: DataFrame) -> Version:
         merged = merge_rows(target, source, self.key, self.newer_by, self.wins_ties, keep_untouched=False)
         with cached(merged.where(is_change(self.compared))) as changes:
-            flows = _survey(changes, base.layout)
-            if base.number and not flows:
-                return base.successor().noting(**{_FLOWS: flows})
-            changed = {label for flow in flows for label in flow[:2] if label} if base.partitioned else None
+            tallies = _tally(changes, base.layout)
+            if base.number and not tallies:
+                return base.successor().noting(**{_TALLIES: tallies})
+            changed = [tally.label for tally in tallies] if base.partitioned else None
             rows = replace_rows(_rows_in(table, base, changed, source), changes.drop(ACTION, BEFORE), self.key)
-            return table.write(rows, base, replacing=changed).noting(**{_FLOWS: flows})
+            return table.write(rows, base, replacing=changed).noting(**{_TALLIES: tallies})
 
     def _merged(self, target: DataFrame, source: DataFrame) -> DataFrame:
         if not self.trace and not self.newer_by and set(target.columns) <= set(source.columns):
@@ -124,17 +126,21 @@ def _require_same_types(source: DataFrame, base: Version) -> None:
         raise ColumnTypeError(differing)
 
 
-def _survey(changes: DataFrame, layout: Layout | None) -> list[Flow]:
-    """The flows of the changed rows of ``merge_rows``. Their number is bounded by the calendar."""
+def _tally(changes: DataFrame, layout: Layout | None) -> list[Tally]:
+    """Count the changed rows of ``merge_rows`` by the partitions that they lie in, before and after the merge."""
     before, origin, destination = F.col(BEFORE), F.lit(WHOLE_TABLE), F.lit(WHOLE_TABLE)
     if layout:
         origin, destination = (day_label(utc_day(time)) for time in (before[layout.source], F.col(layout.source)))
-    return [Flow(*row) for row in changes.groupBy(F.when(before.isNotNull(), origin), destination).count().collect()]
+    arrival = first_match({"inserted": before.isNull(), "altered": origin == destination}, default="moved_in")
+    left = F.when(arrival == "moved_in", origin)
+    effects = changes.select(F.stack(F.lit(2), destination, arrival, left, F.lit("moved_out")).alias("label", "kind"))
+    counted = effects.dropna().groupBy("label").agg(*(F.count_if(F.col("kind") == kind) for kind in Tally._fields[1:]))
+    return sorted(Tally(*row) for row in counted.collect())
 
 
-def merged_flows(version: Version) -> list[Flow]:
+def merge_tallies(version: Version) -> list[Tally]:
     """What the merge that wrote a version changed, if it was one that compares rows."""
-    return [Flow(*flow) for flow in version.notes[_FLOWS]]
+    return [Tally(*tally) for tally in version.notes[_TALLIES]]
 
 
 def _labels(rows: DataFrame, layout: Layout) -> list[str]:
@@ -165,25 +171,17 @@ def with_published_days(draft: Version, load: str, days: Iterable[date]) -> Vers
 
 
 def partition_changes(table: VersionedTable, merged: Version) -> DataFrame:
-    """Per partition, its rows before and after a merge that compared rows, the keys added, removed and altered, and
-    whether it was ``rewritten``. The merge has counted its changes, and the rows are counted from the Parquet footers.
+    """Per partition: its rows before and after a merge, the keys added, removed and altered, and if it was rewritten.
+
+    The merge must be one that compares rows, so that it has counted its changes. Rows are counted from the footers.
     """
-    entries = []
-    for origin, destination, rows in merged_flows(merged):
-        if origin == destination:
-            entries.append({"label": origin, "altered": rows})
-        else:
-            entries += [{"label": destination, "added": rows}, {"label": origin, "removed": rows}]
-    day, kinds = merged.layout.column, ("added", "removed", "altered")
-    listed = pa.Table.from_pylist(entries, pa.schema({"label": pa.string()} | dict.fromkeys(kinds, pa.int64())))
-    changes = table.spark.createDataFrame(listed).dropna(subset="label")
-    changes = changes.withColumn(day, F.col("label").try_cast("date"))
-    counted = union_all([table.read(merged).groupBy(day).count(), changes]).groupBy(day)
-    report = counted.agg(
-        (total("count") - total("added") + total("removed")).alias("rows_before"),
-        total("count").alias("rows_after"),
-        *[total(kind).alias(kind) for kind in kinds],
-    )
+    day, tallies = merged.layout.column, [tally._asdict() for tally in merge_tallies(merged)]
+    columns = pa.schema(dict.fromkeys(Tally._fields, pa.int64()) | {"label": pa.string()})
+    changes = table.spark.createDataFrame(pa.Table.from_pylist(tallies, columns))
+    counts = [table.read(merged).groupBy(day).count(), changes.withColumn(day, F.col("label").try_cast("date"))]
+    rows, added, removed = total("count"), total("inserted") + total("moved_in"), total("moved_out")
+    report = union_all(counts).groupBy(day).agg(rows - added + removed, rows, added, removed, total("altered"))
+    report = report.toDF(day, "rows_before", "rows_after", "added", "removed", "altered")
     return report.withColumn("rewritten", _rewritten_between(table.version(merged.number - 1), merged))
 
 
