@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import first_match
-from millrace.llm.frames import attach, repeated, row_key, stored
+from millrace.llm.frames import attach, row_key, stored
 from millrace.operators.joins import broadcast_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -76,12 +76,12 @@ def mine_block_rules(
     URL counts once per label. With three tokens there are at most ``175 / min_support`` candidates, whatever the input.
     """
     urls = labelled.select(F.col(url).alias("url"), F.col(blocked).alias("blocked")).dropna().distinct()
-    tallies = urls.groupBy(url_tokens(F.col("url")).alias("has"))
-    examples = stored(tallies.agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("urls")), "url-examples")
+    examples = stored(urls.select(url_tokens(F.col("url")).alias("has"), "blocked"), "url-examples")
+    tallies = examples.groupBy("has").agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("urls"))
 
     candidates = _frequent_combinations(examples, min_support, min_count).where(F.size("tokens") <= max_tokens)
     counted = (
-        _matches(examples, candidates)
+        _matches(tallies, candidates)
         .groupBy("tokens")
         .agg(F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("urls")).alias("confidence"))
     )
@@ -127,8 +127,7 @@ def _frequent_combinations(examples: DataFrame, min_support: float, min_count: i
     step = _BASKET_TOKENS // 2
     starts = F.sequence(F.lit(1), F.greatest(F.size("has") - step, F.lit(1)), F.lit(step))
     cut = F.transform(starts, lambda start: F.slice("has", start, _BASKET_TOKENS))
-    distinct = examples.where(F.col("blocked") > 0).select(F.explode(cut).alias("items"), "blocked")
-    baskets = repeated(distinct, "blocked").select("items")
+    baskets = examples.where("blocked").select(F.explode(cut).alias("items"))
     support = min(max(min_support, (min_count - 0.5) / max(baskets.count(), 1)), 1.0)
     return FPGrowth(minSupport=support).fit(baskets).freqItemsets.select(F.sort_array("items").alias("tokens"))
 
