@@ -100,11 +100,13 @@ class _Page:
         self._open = self.elements[:1]
         self._unseen: list[str] = []
         self._pieces: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._linked = 0
+        # How many elements were open where the current link began. It ends with the last of them, if not before.
+        self._link_depth = 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if self._unseen:
-            if tag == self._unseen[0]:
+            if (tag in _BLOCKS or tag in _UNSEEN) and len(self._unseen) < _MAX_DEPTH:
                 self._unseen.append(tag)
         elif tag in _BLOCKS:
             self._end_block()
@@ -113,29 +115,30 @@ class _Page:
             self.elements.append(Element(tag, _attributes(attributes), self._open[-1], len(self.blocks)))
             self._open.append(self.elements[-1])
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+            self._link_depth = len(self._open) if "href" in attributes.lower() else 0
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag in _UNSEEN and not attributes.endswith("/"):
             self._unseen.append(tag)
 
     def end_tag(self, tag: str) -> None:
-        if self._unseen:
-            if tag == self._unseen[0]:
-                self._unseen.pop()
+        if tag in self._unseen:
+            while self._unseen.pop() != tag:
+                continue
         elif tag in _BLOCKS:
             self._end_block()
             for depth in range(len(self._open) - 1, 0, -1):
                 if self._open[depth].tag == tag:
+                    self._unseen.clear()
                     self._end_elements(depth)
                     break
         elif tag == "a":
-            self._in_link = False
+            self._link_depth = 0
 
     def add_text(self, text: str) -> None:
         if text and not self._unseen:
             self._pieces.append(unescape(text))
-            if self._in_link:
+            if self._link_depth:
                 self._linked += len(self._pieces[-1].strip())
 
     def close(self) -> None:
@@ -152,3 +155,5 @@ class _Page:
         for element in self._open[depth:]:
             element.end = len(self.blocks)
         del self._open[depth:]
+        if self._link_depth > depth:
+            self._link_depth = 0

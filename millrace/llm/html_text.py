@@ -13,7 +13,7 @@ number of nodes. Menus, notices and comments have little, or have it spread over
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame
@@ -49,6 +49,9 @@ _MAX_LINK_SHARE = 0.7
 _MAX_PREAMBLE_BLOCKS = 4
 _MIN_LEAD_CHARS = 80
 
+# Scores by the number of the block in its page.
+_Scores = dict[int, float]
+
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``: the blocks of each page's article in page order, one per line. Nothing is shuffled.
@@ -64,32 +67,45 @@ def main_text(html: str) -> str:
     blocks, elements = parse_blocks(html)
     furniture = _furniture(blocks, elements)
     readable = [number for number, block in enumerate(blocks) if block.element not in furniture]
-    weights = _weights(blocks, readable, elements)
-    paths = _tag_paths(elements)
-    by_path = defaultdict(list)
-    for number, weight in weights.items():
-        by_path[paths[blocks[number].element], weight].append(number)
-
-    scores = {path: path[1] * _fused_ratio([blocks[number] for number in own]) for path, own in by_path.items()}
-    smoothed = dict.fromkeys(weights, 0.0)
+    scores = _path_scores(blocks, _tag_paths(elements), _weights(blocks, readable, elements))
     threshold = _THRESHOLD * max(scores.values(), default=0)
-    for path, score in scores.items():
-        # A path below the threshold could lift no block above it.
-        if score >= threshold:
-            for number in smoothed.keys() & _reach(blocks, by_path[path]):
-                smoothed[number] = max(smoothed[number], score)
-    return "\n".join(blocks[number].text for number, score in smoothed.items() if score >= threshold > 0)
+    smoothed = _smooth(blocks, scores)
+    return "\n".join(blocks[number].text for number in sorted(smoothed) if smoothed[number] >= threshold > 0)
 
 
 def _tag_paths(elements: Sequence[Element]) -> dict[Element, int]:
-    """A number for each element's path of tags and classes from the root."""
+    """A number for each element's path of tags from the root. Containers are also told apart by their class."""
     numbers, paths = {}, {}
     for element in elements:
-        step = (paths.get(element.parent), element.tag, element.attributes.get("class"))
+        step = (paths.get(element.parent), element.tag, element.tag in _CONTAINERS and element.attributes.get("class"))
         paths[element] = numbers.setdefault(step, len(numbers))
     return paths
 
 
+def _path_scores(blocks: Sequence[Block], paths: Mapping[Element, int], weights: Mapping[int, float]) -> _Scores:
+    """Each weighted block's score, which is that of all blocks with its path and weight."""
+    by_path, scores = defaultdict(list), {}
+    for number, weight in weights.items():
+        by_path[paths[blocks[number].element], weight].append(number)
+    for (_, weight), own in by_path.items():
+        scores |= dict.fromkeys(own, weight * _fused_ratio([blocks[number] for number in own]))
+    return scores
+
+
+def _smooth(blocks: Sequence[Block], scores: _Scores) -> _Scores:
+    """Raise each block to the best score of any article or container that it belongs to, or is the preamble of."""
+    best, smoothed = defaultdict(float), dict(scores)
+    for number, score in scores.items():
+        container = _container(blocks[number].element)
+        scope = next(filter(_is_article, container.lineage()), container)
+        best[scope] = max(best[scope], score)
+    for scope, score in best.items():
+        inside = [number for number in range(scope.start, scope.end) if _belongs(blocks[number], scope)]
+        for number in filter(scores.__contains__, inside + _preamble(blocks, scope)):
+            smoothed[number] = max(smoothed[number], score)
+    return smoothed
+
+
 def _fused_ratio(blocks: Sequence[Block]) -> float:
     """The geometric mean of a path's text and punctuation, each relative to its nodes and their containers."""
     text = sum(len(block.text) - block.linked for block in blocks)
@@ -170,16 +186,6 @@ def _weights(blocks: Sequence[Block], readable: Sequence[int], elements: Sequenc
     }
 
 
-def _reach(blocks: Sequence[Block], own: Sequence[int]) -> set[int]:
-    """The blocks over which a path's score is smoothed: its own, the rest of its containers, and their preambles."""
-    reached = set(own)
-    containers = {_container(blocks[number].element) for number in own}
-    for scope in {next(filter(_is_article, container.lineage()), container) for container in containers}:
-        reached.update(number for number in range(scope.start, scope.end) if _belongs(blocks[number], scope))
-        reached.update(_preamble(blocks, scope))
-    return reached
-
-
 def _belongs(block: Block, scope: Element) -> bool:
     """Links do not. Outside an article element, neither does text in a ``div`` of its own, or any box of the body."""
     element = block.element

@@ -60,8 +60,9 @@ def test_the_article_and_nothing_else_is_extracted(layout):
         ("<p>Cut off in a ta<a href='", "Cut off in a ta"),
         ("<p>a &#" + "9" * 5000 + "; b<![odd[ x ]]></p>", "a \N{REPLACEMENT CHARACTER} b"),
         ("<div>" * 3000 + "Deep.", "Deep."),
+        ("<nav><a href=/>Home</nav><form><button><div>Go</div></form><p>Left open before.", "Left open before."),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_odd_markup(html, text):
     assert main_text(html) == text
