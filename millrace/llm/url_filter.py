@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import first_match
@@ -135,8 +135,8 @@ def _frequent_combinations(examples: DataFrame, min_support: float, min_count: i
 def _matches(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of ``df`` with each rule whose ``tokens`` it ``has``. A rule is indexed under its least used token."""
     postings = rules.withColumn("token", F.explode("tokens"))
-    postings = postings.withColumn("uses", F.count("*").over(Window.partitionBy("token")))
-    ranked = postings.withColumn("place", F.row_number().over(Window.partitionBy("tokens").orderBy("uses", "token")))
-    index = stored(ranked.where(F.col("place") == 1).drop("uses", "place"), "url-index")
+    with_uses = postings.join(postings.groupBy("token").count(), "token")
+    least_used = F.min(F.struct("count", "token"))["token"].alias("token")
+    index = stored(with_uses.groupBy(*rules.columns).agg(least_used), "url-index")
     proposed = broadcast_join(df.withColumn("token", F.explode("has")), index, "token")
     return proposed.where(F.size(F.array_except("tokens", "has")) == 0).drop("token")
