@@ -23,8 +23,8 @@ SOURCE_DATE = "source_date"
 # The note in which a merge that compares rows leaves a ``Tally`` for each partition that it changed.
 _TALLIES = "tallies"
 
-# Up to this many keys are looked up in the Bloom filters of a table's files. More would match nearly every file.
-_MAX_PROBED_KEYS = 2000
+# Up to this many keys are looked up in the Bloom filters of a table's files. Many more would match most files anyway.
+_MAX_PROBED_KEYS = 500
 
 
 class Tally(NamedTuple):

@@ -70,15 +70,15 @@ def write_partitions(
 
 
 def bloom_filter(column: str) -> dict[str, str | int]:
-    """Write options by which a lookup of some thousand values of the column can skip most row groups without them."""
+    """Write options by which a lookup of some hundred values of the column can skip most row groups without them."""
     return {
         f"parquet.bloom.filter.enabled#{column}": "true",
         f"parquet.bloom.filter.fpp#{column}": "0.0001",
         # Parquet keeps the smallest filter that suffices for a row group, out of this size and its halves.
         "parquet.bloom.filter.adaptive.enabled": "true",
-        "parquet.bloom.filter.max.bytes": 2**23,
-        f"parquet.bloom.filter.candidates.number#{column}": 10,
-        "parquet.block.row.count.limit": 2**20,
+        "parquet.bloom.filter.max.bytes": 2**20,
+        f"parquet.bloom.filter.candidates.number#{column}": 6,
+        "parquet.block.row.count.limit": 2**18,
     }
 
 
