@@ -118,7 +118,8 @@ def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe, key: str, source:
 
     shards = max(recipe.min_shards, math.ceil(sources.agg(total("goal")).first()[0] / recipe.shard_words))
     copies = _copies(weighed.where(F.col("words") > 0).join(sources, "source"), recipe)
-    placements = copies.join(_draws(sources, shards, recipe.seed), ["source", "block"])
+    # The draws grow out of a single row, so Spark would take them for small enough to broadcast.
+    placements = copies.join(_draws(sources, shards, recipe.seed).hint("merge"), ["source", "block"])
     return _Plan(documents, sources, placements.select("key", "epoch", "shard"))
 
 
