@@ -51,6 +51,7 @@ class _Plan:
     documents: DataFrame
     sources: DataFrame
     placements: DataFrame
+    shards: int
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), source: str = "source") -> DataFrame:
@@ -70,14 +71,14 @@ def mix_sources(
 ) -> DataFrame:
     """The mix: each row as often as it is taken, with its ``epoch``, its ``shard`` and its ``position`` in that.
 
-    The rows come partitioned by shard and sorted by position, ready to be written. ``weights`` has ``source, weight``.
+    Each shard is a partition, sorted by position and ready to be written. ``weights`` has ``source, weight``.
     Null is a source like any other, and a source without a positive weight is left out, as are texts without words.
     Documents are taken whole. Repeated rows count each, and are taken together.
     """
-    placements = _plan(docs, weights, recipe, key, source, text).placements
-    positioned = placements.withColumn("position", F.xxhash64(F.lit(recipe.seed), "epoch", "key"))
+    plan = _plan(docs, weights, recipe, key, source, text)
+    positioned = plan.placements.withColumn("position", F.xxhash64(F.lit(recipe.seed), "epoch", "key"))
     mixed = attach(docs, row_key(key, source, text), positioned)
-    return mixed.repartition("shard").sortWithinPartitions("shard", "position")
+    return mixed.repartitionById(plan.shards, "shard").sortWithinPartitions("shard", "position")
 
 
 def mix_report(
@@ -120,7 +121,7 @@ def _plan(docs: DataFrame, weights: DataFrame, recipe: Recipe, key: str, source:
     copies = _copies(weighed.where(F.col("words") > 0).join(sources, "source"), recipe)
     # The draws grow out of a single row, so Spark would take them for small enough to broadcast.
     placements = copies.join(_draws(sources, shards, recipe.seed).hint("merge"), ["source", "block"])
-    return _Plan(documents, sources, placements.select("key", "epoch", "shard"))
+    return _Plan(documents, sources, placements.select("key", "epoch", "shard"), shards)
 
 
 def _source_key(name: str) -> Column:
