@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line behind every column costs a dozen calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A Python worker holds a batch several times over, which at the default of 64 MB is much of its memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 _FILE_SETTINGS = {
