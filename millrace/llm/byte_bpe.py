@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, run_positions
-from millrace.llm.slabs import with_text_columns
+from millrace.llm.slabs import SLAB_BYTES, with_text_columns
 from millrace.llm.words import strings
 
 # The pattern that cuts a text into words for the public 50k vocabularies. No merge crosses a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLAB_BYTES = 4 * 2**20
 _NONE = -1
 
 
@@ -60,7 +59,7 @@ class Vocabulary:
         return np.where((self._pairs[found] == pairs) & (right != _NONE), self._merged[found], _NONE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", slab_bytes: int = _SLAB_BYTES) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", slab_bytes: int = SLAB_BYTES) -> DataFrame:
     """Add ``token_ids`` to every row; a null or empty text has none. Special tokens are ordinary text.
 
     Larger slabs share more work between documents, and take about twenty times their size in memory.
@@ -76,7 +75,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
         token_ids = _encode(texts, vocabulary)
         return [token_ids, _decode(token_ids, by_id)]
 
-    return with_text_columns(docs, text, round_trip, "token_ids array<int>, decoded binary", _SLAB_BYTES)
+    return with_text_columns(docs, text, round_trip, "token_ids array<int>, decoded binary")
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import extend_hashes
 from millrace.llm.frames import collect_at_most
-from millrace.llm.slabs import SLAB_BYTES, plain_text, slabs_by_label, with_text_columns
+from millrace.llm.slabs import SLAB_BYTES, limit_batches, plain_text, slabs_by_label, with_text_columns
 from millrace.llm.words import character_classes, code_points, split_words, strings
 
 UNDETERMINED = "und"
@@ -68,6 +68,7 @@ def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text") -> La
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells].astype(np.int64)})
 
+    limit_batches(docs.sparkSession)
     partial = labelled.mapInArrow(count_ngrams, "cell long, count long")
     summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros((len(labels), _BUCKETS), np.float32)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import window_hashes
 from millrace.llm.frames import collect_at_most
 from millrace.llm.language_id import MAX_LANGUAGES, UNDETERMINED
-from millrace.llm.slabs import plain_text, slabs_by_label, with_text_columns
+from millrace.llm.slabs import limit_batches, plain_text, slabs_by_label, with_text_columns
 from millrace.llm.words import Words, character_classes, code_points, split_words, strings, word_hashes
 
 # A character is in the first class that fits it. One more class holds all the rest, such as control characters.
@@ -91,6 +91,7 @@ def fit_references(
                 labels, kinds = pa.repeat(label, len(terms)), pa.repeat(kind, len(terms))
                 yield pa.record_batch({"lang": labels, "kind": kinds, "term": terms, "n": counts.astype(np.int64)})
 
+    limit_batches(docs.sparkSession)
     label = F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED))
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "term"))
     histograms = (

@@ -1,7 +1,7 @@
 """Running array code on a text column, one slab of texts at a time.
 
-Spark sizes its Arrow batches by rows, which says little about their memory. A slab is bounded in bytes instead: it
-exceeds its size by at most one text, because texts are never cut.
+A slab has a set size in bytes, whatever batches Spark sends. It exceeds that by at most one text, because texts are
+never cut.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,24 +10,36 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from millrace.llm.frames import unused_name
+from millrace.session import SESSION_DEFAULTS
 
 SLAB_BYTES = 2 * 2**20
 
 # What a row costs apart from its text, so that a slab of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def plain_text(name: str) -> Column:
     """The column as text that Python can decode: empty for null, and with U+FFFD in place of invalid bytes."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session send small batches to Python, unless it has a size of its own.
+
+    The setting stays, because Spark reads it only when a result is computed. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, SESSION_DEFAULTS[_BATCH_LIMIT])
+
+
 def with_text_columns(
     df: DataFrame,
     text: str,
@@ -39,6 +51,7 @@ def with_text_columns(
 
     Only the text goes to Python, so other columns can have any type and are still pruned from the scan.
     """
+    limit_batches(df.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -47,6 +60,8 @@ def with_text_columns(
         for texts in _gather(batches, slab_bytes):
             columns = [pa.array(values, field.type) for values, field in zip(compute(texts), fields, strict=True)]
             yield pa.StructArray.from_arrays(columns, fields=fields)
+        # The worker outlives its task, and Arrow would hold on to the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     # Catalyst would repeat a deterministic function in every later filter on its result.
     computed = unused_name(df, "computed")
@@ -62,17 +77,26 @@ def slabs_by_label(batches: Iterable[pa.RecordBatch], slab_bytes: int = SLAB_BYT
                 yield label.as_py(), texts
 
 
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+
+
 def _cut(texts: pa.Array, slab_bytes: int) -> Iterator[pa.Array]:
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+    sizes = _sizes(texts)
     _, starts = np.unique((np.cumsum(sizes) - sizes) // slab_bytes, return_index=True)
     return (texts[start:end] for start, end in pairwise([*starts, len(texts)]))
 
 
 def _gather(batches: Iterable[pa.Array], slab_bytes: int) -> Iterator[pa.Array]:
     """The same texts in the same order, with large batches cut and small ones joined."""
-    rest = []
-    for batch in filter(len, batches):
-        *full, last = _cut(pa.concat_arrays([*rest, batch]), slab_bytes)
-        yield from full
-        rest = [last]
-    yield from rest
+    pieces, room = [], slab_bytes
+    for piece in (piece for batch in batches for piece in _cut(batch, slab_bytes)):
+        size = _sizes(piece).sum()
+        if pieces and size > room:
+            yield pa.concat_arrays(pieces)
+            pieces, room = [], slab_bytes
+        # A copy, because a view would keep its whole batch in memory while the next one is read.
+        pieces.append(pa.concat_arrays([piece]))
+        room -= size
+    if pieces:
+        yield pa.concat_arrays(pieces)
