@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        # Spark merges small tasks down to this many, so tests of balance would otherwise depend on the machine's cores.
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "2g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
