@@ -24,13 +24,16 @@ from millrace.operators.joins import broadcast_join, salted_join
 from millrace.operators.linking import connected_components
 from millrace.sources.workspace import Scratch, scratch
 
+# The narrowest column of tiles that is worth a call to Python, in shingles.
+_MIN_COLUMN = 2**13
+
 
 @dataclass(frozen=True)
 class Similarity:
     """Documents are linked if their shingle sets have a Jaccard similarity of at least ``min_percent``.
 
     A pair of similarity s shares no bucket with probability ``(1 - s ** rows) ** bands``. With the defaults that is two
-    in a million at 75% and five in a billion at 80%. The other two settings only steer the work: a task compares about
+    in a million at 75% and five in a billion at 80%. The other two settings only steer the work: a task compares up to
     two blocks of ``block_shingles``, and a lookup table is broadcast if it measures at most ``max_broadcast_bytes``.
     """
 
@@ -125,9 +128,9 @@ def _candidate_sets(
 
 
 def _stars(sets: DataFrame) -> DataFrame:
-    """A pool for each hub, with the hub as its only centre."""
+    """A pool for each hub, with the hub as its only centre. For tiling, a hub is as large as its largest spoke."""
     spokes = sets.where(F.col("node") != F.col("hub")).select(F.col("hub").alias("pool"), "node", "n_shingles")
-    hubs = spokes.select("pool").distinct().withColumns({"node": F.col("pool"), "n_shingles": F.lit(0)})
+    hubs = spokes.groupBy("pool").agg(F.max("n_shingles").alias("n_shingles")).withColumn("node", F.col("pool"))
     return spokes.unionByName(hubs).withColumns({"label": F.col("node"), "centre": F.col("node") == F.col("pool")})
 
 
@@ -153,10 +156,17 @@ def _components(pools: DataFrame, sets: DataFrame, similarity: Similarity, folde
 
 
 def _tiles(pools: DataFrame, block_shingles: int) -> DataFrame:
-    """Cut each pool into a grid, with a row per block of centres and a column per block of nodes. Most are one tile."""
+    """Cut each pool into a grid, with a row per block of centres and a column per block of nodes. Most are one tile.
+
+    Every column gets a copy of the centres. Where those are less than a block, columns are made as narrow as they are,
+    which spreads a large group of near copies over many tasks, and at most doubles what is shuffled for it.
+    """
     of_centres = F.when(F.col("centre"), F.col("n_shingles"))
-    sized = with_group_values(pools, "pool", "node", height=(F.sum, of_centres), width=(F.sum, "n_shingles"))
-    rows, columns = (F.greatest(F.ceil(F.col(side) / block_shingles), F.lit(1)) for side in ("height", "width"))
+    sums = {"height": of_centres, "width": "n_shingles", "centres": F.col("centre").cast("long")}
+    sized = with_group_values(pools, "pool", "node", **{name: (F.sum, summed) for name, summed in sums.items()})
+    column_shingles = F.least(F.greatest("height", F.lit(_MIN_COLUMN)), F.lit(block_shingles))
+    rows = F.least(F.ceil(F.col("height") / block_shingles), "centres")
+    columns = F.ceil(F.col("width") / column_shingles)
     row, column = (F.pmod(F.xxhash64("node"), blocks) for blocks in (rows, columns))
     own_column = F.transform(_numbers_below(rows), lambda each: each * columns + column)
     own_row = F.transform(_numbers_below(columns), lambda each: row * columns + each)

@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm.minhash import OnePermutationHasher
-from millrace.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from millrace.llm.near_duplicates import Similarity, _tiles, drop_near_duplicates, near_duplicate_groups
 from millrace.llm.queries import near_duplicates
 from tests.llm.support import ODD_TEXTS, exact_components, prose, records, shingles_of, table_rows, texts_frame
 from tests.support import bag, frame
@@ -59,6 +60,17 @@ def test_one_row_of_each_group_stays_whatever_its_ids_and_other_columns(spark):
     assert bag(kept) == bag(rows[: len(stay)])
 
 
+@pytest.mark.parametrize("centres", [1, 40])
+def test_a_large_pool_with_few_centres_is_spread_and_every_node_meets_each_centre(spark, centres):
+    nodes = [(0, node, 60, node, node < centres) for node in range(3000)]
+    pool = frame(spark, "pool long, node long, n_shingles long, label long, centre boolean", *nodes)
+    tiles = [set(row[1]) for row in _tiles(pool, 2**18).groupBy("tile").agg(F.collect_list("node")).collect()]
+    assert set.union(*tiles) == set(range(3000))
+    assert set.intersection(*tiles) == set(range(centres))
+    assert max(map(len, tiles)) < 300
+    assert sum(map(len, tiles)) <= 2 * 3000
+
+
 def test_no_documents_give_no_groups(spark):
     assert records(near_duplicate_groups(texts_frame(spark, []))) == []
 
