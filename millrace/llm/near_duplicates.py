@@ -4,7 +4,8 @@
 2. Nodes that agree in a band of their signatures share a bucket. Each is tied only to a hub, the smallest node of its
    buckets, so a bucket of n nodes proposes n edges and not n squared. These stars are confirmed on the full sets.
 3. A star misses the links of a node that is unlike its hub. Buckets that still span several groups are therefore
-   finished exactly: the nodes outside the first group become centres of further stars.
+   finished exactly: nodes with too many shingles of their own to link with any other are set aside, and the rest
+   outside the first group become centres of further stars.
 
 Only nodes that share a bucket have their sets built and shuffled, and a task compares blocks of bounded size.
 """
@@ -27,6 +28,9 @@ from millrace.sources.workspace import Scratch, scratch
 # The narrowest column of tiles that is worth a call to Python, in shingles.
 _MIN_COLUMN = 2**13
 
+# With fewer centres than this, comparing a pool costs less than counting its shingles to spare comparisons.
+_MIN_CROWD = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -77,7 +81,8 @@ def _groups(docs: DataFrame, key: str, text: str, similarity: Similarity) -> Dat
 
         by_stars = _components(_stars(sets), sets, similarity, folder)
         unsettled = folder.store(_unsettled(members, _relabel(sets.withColumn("label", F.col("node")), by_stars)))
-        by_rest = _components(unsettled, sets, similarity, folder)
+        linkable = folder.store(_linkable(unsettled, sets, similarity.min_percent))
+        by_rest = _components(linkable, sets, similarity, folder)
 
         labelled = _relabel(_relabel(nodes.withColumn("label", F.col("node")), by_stars), by_rest)
         leaders = with_group_values(labelled, "label", "node", leader=(F.min, "key")).select("digest", "leader")
@@ -142,6 +147,25 @@ def _unsettled(members: DataFrame, labelled: DataFrame) -> DataFrame:
     return pooled.withColumn("centre", F.col("label") != F.col("pool"))
 
 
+def _linkable(pools: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The pools without the nodes that provably link with no other of theirs.
+
+    At best, a node shares all shingles that are not its own alone, with a set as small as any in the pool. That bound
+    takes one aggregation, and spares most of a crowd of heavily edited copies from being compared with each other.
+    """
+    centres = F.col("centre").cast("long")
+    sized = with_group_values(pools, "pool", "node", smallest=(F.min, "n_shingles"), centres=(F.sum, centres))
+    crowds = sized.where(F.col("centres") >= _MIN_CROWD).join(sets.select("node", "shingles"), "node")
+    held = crowds.select("pool", "node", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("pool", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    unshared = holders.where(F.col("holders") == 1).groupBy("pool", "node").agg(F.count("*").alias("unshared"))
+
+    overlap = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
+    union = F.col("n_shingles") + F.greatest("smallest", overlap) - overlap
+    bounded = sized.join(unshared, ["pool", "node"], "left")
+    return bounded.where(100 * overlap >= min_percent * union).select(*pools.columns)
+
+
 def _components(pools: DataFrame, sets: DataFrame, similarity: Similarity, folder: Scratch) -> DataFrame:
     """``label, merged``: the labels that fall together when each pool's centres are compared with all its nodes."""
 
@@ -158,20 +182,20 @@ def _components(pools: DataFrame, sets: DataFrame, similarity: Similarity, folde
 def _tiles(pools: DataFrame, block_shingles: int) -> DataFrame:
     """Cut each pool into a grid, with a row per block of centres and a column per block of nodes. Most are one tile.
 
-    Every column gets a copy of the centres. Where those are less than a block, columns are made as narrow as they are,
-    which spreads a large group of near copies over many tasks, and at most doubles what is shuffled for it.
+    Every column gets a copy of the centres. Where those are few, a column is only twice their size, which spreads a
+    large group of near copies over many tasks and adds at most half to its shuffle. A pool without centres has no tile.
     """
     of_centres = F.when(F.col("centre"), F.col("n_shingles"))
     sums = {"height": of_centres, "width": "n_shingles", "centres": F.col("centre").cast("long")}
     sized = with_group_values(pools, "pool", "node", **{name: (F.sum, summed) for name, summed in sums.items()})
-    column_shingles = F.least(F.greatest("height", F.lit(_MIN_COLUMN)), F.lit(block_shingles))
+    column_shingles = F.least(F.greatest(2 * F.col("height"), F.lit(_MIN_COLUMN)), F.lit(block_shingles))
     rows = F.least(F.ceil(F.col("height") / block_shingles), "centres")
     columns = F.ceil(F.col("width") / column_shingles)
     row, column = (F.pmod(F.xxhash64("node"), blocks) for blocks in (rows, columns))
     own_column = F.transform(_numbers_below(rows), lambda each: each * columns + column)
     own_row = F.transform(_numbers_below(columns), lambda each: row * columns + each)
     tiles = F.when(F.col("centre"), F.array_union(own_column, own_row)).otherwise(own_column)
-    return sized.select("pool", F.explode(tiles).alias("tile"), "node", "label")
+    return sized.where(F.col("centres") > 0).select("pool", F.explode(tiles).alias("tile"), "node", "label")
 
 
 def _numbers_below(limit: Column) -> Column:
