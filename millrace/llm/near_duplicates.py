@@ -81,7 +81,7 @@ def _groups(docs: DataFrame, key: str, text: str, similarity: Similarity) -> Dat
 
         by_stars = _components(_stars(sets), sets, similarity, folder)
         unsettled = folder.store(_unsettled(members, _relabel(sets.withColumn("label", F.col("node")), by_stars)))
-        linkable = folder.store(_linkable(unsettled, sets, similarity.min_percent))
+        linkable = folder.store(_linkable(unsettled, sets, similarity, folder))
         by_rest = _components(linkable, sets, similarity, folder)
 
         labelled = _relabel(_relabel(nodes.withColumn("label", F.col("node")), by_stars), by_rest)
@@ -147,7 +147,7 @@ def _unsettled(members: DataFrame, labelled: DataFrame) -> DataFrame:
     return pooled.withColumn("centre", F.col("label") != F.col("pool"))
 
 
-def _linkable(pools: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _linkable(pools: DataFrame, sets: DataFrame, similarity: Similarity, folder: Scratch) -> DataFrame:
     """The pools without the nodes that provably link with no other of theirs.
 
     At best, a node shares all shingles that are not its own alone, with a set as small as any in the pool. That bound
@@ -155,7 +155,7 @@ def _linkable(pools: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """
     centres = F.col("centre").cast("long")
     sized = with_group_values(pools, "pool", "node", smallest=(F.min, "n_shingles"), centres=(F.sum, centres))
-    crowds = sized.where(F.col("centres") >= _MIN_CROWD).join(sets.select("node", "shingles"), "node")
+    crowds = _with_sets(sized.where(F.col("centres") >= _MIN_CROWD).select("pool", "node"), sets, similarity, folder)
     held = crowds.select("pool", "node", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("pool", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     unshared = holders.where(F.col("holders") == 1).groupBy("pool", "node").agg(F.count("*").alias("unshared"))
@@ -163,7 +163,7 @@ def _linkable(pools: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     overlap = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
     union = F.col("n_shingles") + F.greatest("smallest", overlap) - overlap
     bounded = sized.join(unshared, ["pool", "node"], "left")
-    return bounded.where(100 * overlap >= min_percent * union).select(*pools.columns)
+    return bounded.where(100 * overlap >= similarity.min_percent * union).select(*pools.columns)
 
 
 def _components(pools: DataFrame, sets: DataFrame, similarity: Similarity, folder: Scratch) -> DataFrame:
@@ -174,7 +174,7 @@ def _components(pools: DataFrame, sets: DataFrame, similarity: Similarity, folde
         merged = merge_similar(tile["shingles"].combine_chunks(), labels, similarity.min_percent)
         return pa.table({"node": labels[labels != merged], "neighbour": merged[labels != merged]})
 
-    tiles = _tiles(pools, similarity.block_shingles).join(sets.select("node", "shingles"), "node")
+    tiles = _with_sets(_tiles(pools, similarity.block_shingles), sets, similarity, folder)
     links = tiles.groupBy("pool", "tile").applyInArrow(confirm, "node long, neighbour long")
     return folder.store(connected_components(links).select("node", "group_id").toDF("label", "merged"))
 
@@ -198,6 +198,12 @@ def _tiles(pools: DataFrame, block_shingles: int) -> DataFrame:
     return sized.where(F.col("centres") > 0).select("pool", F.explode(tiles).alias("tile"), "node", "label")
 
 
+def _with_sets(df: DataFrame, sets: DataFrame, similarity: Similarity, folder: Scratch) -> DataFrame:
+    """Add each node's ``shingles``. They are large, so they stay where they lie if ``df`` can be broadcast."""
+    shingles = sets.select("node", "shingles")
+    return broadcast_join(shingles, folder.store(df), "node", max_bytes=similarity.max_broadcast_bytes)
+
+
 def _numbers_below(limit: Column) -> Column:
     return F.sequence(F.lit(0), limit - 1)
 

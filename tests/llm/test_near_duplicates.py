@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.llm.minhash import OnePermutationHasher
 from millrace.llm.near_duplicates import Similarity, _linkable, _tiles, drop_near_duplicates, near_duplicate_groups
 from millrace.llm.queries import near_duplicates
+from millrace.sources.workspace import Scratch
 from tests.llm.support import ODD_TEXTS, exact_components, prose, records, shingles_of, table_rows, texts_frame
 from tests.support import bag, frame
 
@@ -71,12 +72,13 @@ def test_a_large_pool_with_few_centres_is_spread_and_every_node_meets_each_centr
     assert sum(map(len, tiles)) <= 2 * 3000
 
 
-def test_a_crowd_keeps_just_the_copies_that_could_still_be_linked(spark):
+def test_a_crowd_keeps_just_the_copies_that_could_still_be_linked(spark, tmp_path):
     # Copy n has n of the original's 70 shingles replaced by its own. With 10 it is exactly 75% like the original.
     copies = [(n, [*range(n, 70), *range(100 * n, 101 * n)]) for n in range(60)]
     nodes = [(0, n, 70, n, n > 0) for n, _ in copies]
     pool = frame(spark, "pool long, node long, n_shingles long, label long, centre boolean", *nodes)
-    assert bag(_linkable(pool, frame(spark, "node long, shingles array<long>", *copies), 75)) == bag(nodes[:11])
+    sets = frame(spark, "node long, shingles array<long>", *copies)
+    assert bag(_linkable(pool, sets, Similarity(), Scratch(str(tmp_path)))) == bag(nodes[:11])
 
 
 def test_no_documents_give_no_groups(spark):
