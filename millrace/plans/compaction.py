@@ -1,6 +1,7 @@
 """Finding and mending tables that are split into too many files. Each partition is judged by itself."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from millrace.functions.columns import total
 from millrace.session import session_settings
 from millrace.sources.parquet import read_parquet, write_parquet
 from millrace.sources.storage import Location, file_metadata
-from millrace.sources.versioned import Version, VersionedTable
+from millrace.sources.versioned import Layout, Version, VersionedTable
 
 # Partition values are copied as the text that they are, so that a folder named 01 does not become one named 1.
 _PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
@@ -70,10 +71,9 @@ def compact_partitions(table: VersionedTable, rows_per_file: int) -> list[str]:
     fragmented = _fragmented_partitions(table, base, rows_per_file)
     if fragmented:
         rows = table.read_located(base.successor(without=base.folders.keys() - set(fragmented)))
-        day = base.layout.column
-        dealt = _with_new_file(rows, day, rows_per_file).repartition(day, "_new_file").select(*base.schema.names)
+        dealt = _one_task_per_new_file(rows, base.layout, fragmented, rows_per_file).select(*base.schema.names)
         table.publish(table.write(dealt, base, replacing=fragmented, rows_per_file=rows_per_file))
-    return fragmented
+    return sorted(fragmented)
 
 
 def _partition_columns(folder: Location) -> list[str]:
@@ -85,16 +85,27 @@ def _label_of(folder: Column) -> Column:
     return F.substring_index(folder, "=", -1).alias("label")
 
 
-def _fragmented_partitions(table: VersionedTable, base: Version, rows_per_file: int) -> list[str]:
-    """Files are counted from the listing, so that empty ones count too, and rows from the Parquet footers."""
+def _fragmented_partitions(table: VersionedTable, base: Version, rows_per_file: int) -> dict[str, int]:
+    """The labels of the days with too many files, each with the number of files that it needs.
+
+    Files are counted from the listing, so that empty ones count too, and rows from the Parquet footers.
+    """
     files = list_files(table.spark, table.paths(base)).groupBy(_label_of(F.col("folder"))).count().collect()
     rows = dict(table.read(base).groupBy(base.layout.label()).count().collect())
-    return sorted(label for label, count in files if (count - 1) * rows_per_file >= rows.get(label, 0))
+    labels = sorted(label for label, count in files if (count - 1) * rows_per_file >= rows.get(label, 0))
+    return {label: -(-rows.get(label, 0) // rows_per_file) for label in labels}
 
 
-def _with_new_file(rows: DataFrame, day: str, rows_per_file: int) -> DataFrame:
-    """Number each day's rows file by file, which needs no sort of the day, and fill one new file after another."""
-    before = F.sum("count").over(Window.partitionBy(day).orderBy("_file")) - F.col("count")
-    starts = rows.groupBy(day, "_file").count().select("_file", before.alias("_start"))
-    new_file = F.floor((F.col("_start") + F.col("_row")) / rows_per_file)
-    return rows.join(starts, "_file").withColumn("_new_file", new_file)
+def _one_task_per_new_file(rows: DataFrame, layout: Layout, needed: Mapping[str, int], rows_per_file: int) -> DataFrame:
+    """Number each day's rows file by file, which needs no sort of the day, and fill one new file after another.
+
+    No task gets more than ``rows_per_file`` rows, however large the table, a day or an old file is.
+    """
+    *first_tasks, tasks = accumulate(needed.values(), initial=0)
+    first_task = F.map_from_arrays(F.lit(list(needed)), F.lit(first_tasks))[layout.label()]
+    before = F.sum("count").over(Window.partitionBy(layout.column).orderBy("_file")) - F.col("count")
+    files = rows.groupBy(layout.column, "_file").count()
+    starts = files.select("_file", before.alias("_start"), first_task.alias("_first_task"))
+    task = F.col("_first_task") + F.floor((F.col("_start") + F.col("_row")) / rows_per_file)
+    # Spark cannot tell that there is just one start per file, and would first shuffle all rows by their old file.
+    return rows.join(F.broadcast(starts), "_file").repartitionById(tasks or 1, task.cast("int"))

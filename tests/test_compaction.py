@@ -1,16 +1,19 @@
 """Fragmented tables are recognised from their files alone, and compacting changes nothing but the files."""
 
 import os
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from millrace.plans.compaction import check_file_sizes, compact_files, compact_partitions, table_files
 from millrace.queries.layouts import small_files_check
+from millrace.session import session_settings
 from millrace.sources.dataset import TABLE_SCHEMAS, Dataset
 from millrace.sources.versioned import Layout, VersionedTable
-from tests.support import arrow_table, at, bag, data_files, day, frame, stop_before_publishing
+from tests.support import AS_IF_LARGE, arrow_table, at, bag, data_files, day, frame, plan_of, stop_before_publishing
 
 ROW = "id int, time timestamp"
 BY_DAY = Layout("day", source="time")
@@ -26,6 +29,13 @@ def verdict(spark, path):
     return check_file_sizes(table_files(spark, str(path)), target_bytes=2**20).select("file_count", "passed").first()
 
 
+def rows_to_write(table, rows_per_file):
+    """Compact the table, and return the rows as they were spread over the writing tasks."""
+    with patch.object(table, "write", wraps=table.write) as write:
+        compact_partitions(table, rows_per_file)
+    return write.call_args.args[0]
+
+
 def test_empty_files_count_against_a_table(spark, tmp_path):
     write_files(tmp_path / "table", at(1), 10, *[0] * 200)
     assert verdict(spark, tmp_path / "table") == (201, False)
@@ -82,3 +92,33 @@ def test_only_fragmented_days_are_rewritten_and_a_stop_changes_nothing(spark, tm
     assert bag(sizes) == bag([(day(1), 10), (day(1), 10), (day(1), 2), (day(2), 6), (day(2), 5), (None, 10)])
     assert (bag(table.read()), data_files(tmp_path / "appended")) == (rows, files)
     assert compact_partitions(table, rows_per_file=10) == []
+
+
+def test_no_task_gets_more_rows_than_one_new_file_holds(spark, tmp_path):
+    write_files(tmp_path / "appended/day=2026-09-01", at(1), 100, *[1] * 13)
+    write_files(tmp_path / "appended/day=2026-09-02", at(2), 25)
+    write_files(tmp_path / "appended/day=2026-09-03", at(3), 0, 0)
+    write_files(tmp_path / "appended/day=2026-09-04", at(4), 7, 7, 6)
+    write_files(tmp_path / "appended/day=__HIVE_DEFAULT_PARTITION__", None, 5, 5, 5)
+    table = VersionedTable(spark, f"{tmp_path}/table", BY_DAY)
+    rows = bag(table.read(table.adopt(f"{tmp_path}/appended")))
+    tasks = bag(rows_to_write(table, rows_per_file=10).select(F.spark_partition_id()))
+    assert sorted(tasks.values()) == [3, 5, *[10] * 14]
+    assert (bag(table.read()), len(data_files(tmp_path / "table"))) == (rows, 16)
+
+
+def test_rows_are_not_gathered_by_the_file_they_come_from(spark, tmp_path):
+    write_files(tmp_path / "appended/day=2026-09-01", at(1), 25, 1, 1, 1)
+    table = VersionedTable(spark, f"{tmp_path}/table", BY_DAY)
+    table.adopt(f"{tmp_path}/appended")
+    with session_settings(spark, AS_IF_LARGE):
+        assert "hashpartitioning(_file" not in plan_of(rows_to_write(table, rows_per_file=10))
+
+
+def test_a_day_of_nothing_but_empty_files_needs_no_file(spark, tmp_path):
+    write_files(tmp_path / "appended/day=2026-09-01", at(1), 0, 0)
+    write_files(tmp_path / "appended/day=2026-09-02", at(2), 3)
+    table = VersionedTable(spark, f"{tmp_path}/table", BY_DAY)
+    rows = bag(table.read(table.adopt(f"{tmp_path}/appended")))
+    assert compact_partitions(table, rows_per_file=10) == ["2026-09-01"]
+    assert (bag(table.read()), list(table.version().folders)) == (rows, ["2026-09-02"])
